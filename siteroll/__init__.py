@@ -6,4 +6,12 @@ activities. The API is in English; column names and labels stay in Portuguese be
 of the reports depend on them.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with the job, so executors need no copy of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ partitions. It can't do so when one side is aggregated on the join key, nor does
 whose inputs are modest while its output is huge. Those joins go through ``salted_join``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +19,21 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_SALTED_KEYS = 10_000
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The size of a row's values, as text."""
-    return F.octet_length(F.concat_ws("", *rows.columns))
+def measure(rows: DataFrame, *summaries: Column) -> list | None:
+    """The given aggregates over ``rows`` if these may be broadcast, or ``None`` if they may not.
 
-
-def fits_broadcast(row_count: int, byte_count: int | None) -> bool:
-    """Whether a table of the measured size may be copied to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
+    One task reads up to the limit and then stops, so asking costs little even for a huge table.
+    """
+    size = F.sum(F.octet_length(F.concat_ws("", *rows.columns)))
+    within_limit = rows.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
+    row_count, byte_count, *values = within_limit.agg(F.count("*"), size, *summaries).collect()[0]
+    fits = row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
+    return values if fits else None
 
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether ``rows`` may be broadcast."""
-    return fits_broadcast(*rows.agg(F.count("*"), F.sum(row_bytes(rows))).first())
+    return measure(rows) is not None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -39,13 +41,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows of a large table that a later join with ``keys`` won't need, if that is cheap.
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops the rows of a large table that a later join with ``keys`` won't need.
 
-    With few keys the table is filtered while it is scanned and never shuffled whole. With many, it
-    comes back unchanged. ``keys`` is computed twice, so it should be stored or cheap.
+    With few keys the table is filtered while it is scanned, and never shuffled whole. With many, it
+    comes back unchanged. ``keys`` is read more than once, so it should be stored.
     """
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else table
+    if not is_small(keys):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def salted_join(

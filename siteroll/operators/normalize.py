@@ -18,11 +18,10 @@ NORMALIZED_COLUMNS = """
 """.split()
 
 
-def normalize(sites: DataFrame, registry: Registry) -> DataFrame:
-    """Clean sites that already carry their company and tax columns.
+def normalize_sites(sites: DataFrame, registry: Registry) -> DataFrame:
+    """Title-case the labels, spell out the city and the status reason, and parse the opening date.
 
-    Labels are title-cased, the tax flag, status reason and city are spelled out, the opening date
-    is parsed and the postcode is text. A value that can't be read becomes null; no row is lost.
+    A value that can't be read becomes null; no row is lost. The postcode is text, and not padded.
     """
     cities = registry.cities.withColumn("descricao", title_case(F.col("descricao")))
     return (
@@ -32,8 +31,6 @@ def normalize(sites: DataFrame, registry: Registry) -> DataFrame:
             {
                 "situacao": title_case(F.col("situacao"), USUAL_STATUSES),
                 "matriz_filial": title_case(F.col("matriz_filial"), USUAL_SITE_KINDS),
-                "porte": title_case(F.col("porte"), USUAL_SIZE_CLASSES),
-                "opcao_simples": decode_flag(F.col("opcao_simples")),
                 "data_inicio_ativ": opening_date(),
                 "cep": F.col("cep").cast("string"),
             }
@@ -41,6 +38,16 @@ def normalize(sites: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
+def normalize_companies(companies: DataFrame) -> DataFrame:
+    """Title-case the size class, and spell out the flag of the simplified tax regime."""
+    return companies.withColumns(
+        {
+            "porte": title_case(F.col("porte"), USUAL_SIZE_CLASSES),
+            "opcao_simples": decode_flag(F.col("opcao_simples")),
+        }
+    )
+
+
 def status_reasons(registry: Registry) -> DataFrame:
     """Every site with the code and the text of the reason for its status."""
     coded = registry.sites.select("cnpj", reason_code().alias("reason_code"))
@@ -51,4 +58,4 @@ def normalize_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site of the registry with its labels, status reason and opening date cleaned."""
     registry = Registry.from_parquet(spark, data_dir)
     sites = registry.sites.join(companies_with_tax_regime(registry), "cnpj_basico", "left")
-    return normalize(sites, registry).select(*NORMALIZED_COLUMNS)
+    return normalize_sites(normalize_companies(sites), registry).select(*NORMALIZED_COLUMNS)

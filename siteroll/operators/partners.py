@@ -36,17 +36,20 @@ def company_partners(partners: DataFrame) -> DataFrame:
     )
 
 
-def summarize_partners(members: DataFrame, partners: DataFrame) -> DataFrame:
-    """One row per plan and company, with its counts and its most senior partner.
+def plan_companies(members: DataFrame) -> DataFrame:
+    """One row per plan and company, with its number of ``sites`` in that plan."""
+    return members.groupBy("nome_plano", "cnpj_basico").agg(F.count("*").alias("sites"))
+
+
+def summarize_partners(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add the partner counts and the most senior partner to the rows of ``plan_companies``.
 
     ``partners`` is the true count. ``qtd_socios``, the figure that the reports have always shown,
     is the number of rows that the company has in ``site_partners``: its ``sites`` in the plan times
     its partners, or times one if it has none. It is multiplied out, so those rows are never made.
     """
     return (
-        members.groupBy("nome_plano", "cnpj_basico")
-        .agg(F.count("*").alias("sites"))
-        .join(company_partners(partners), "cnpj_basico", "left")
+        companies.join(company_partners(partners), "cnpj_basico", "left")
         .fillna({"partners": 0})
         .withColumn("qtd_socios", F.col("sites") * F.greatest("partners", F.lit(1)))
     )
@@ -84,7 +87,7 @@ def partner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's companies with their partner count, as reported and true, and one partner."""
     registry = Registry.from_parquet(spark, data_dir)
     return (
-        summarize_partners(plan_sites(registry), registry.partners)
+        summarize_partners(plan_companies(plan_sites(registry)), registry.partners)
         .transform(describe_partners, registry)
         .select("nome_plano", "cnpj_basico", "sites", "partners", "qtd_socios", *PARTNER_COLUMNS)
     )

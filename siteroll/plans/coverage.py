@@ -75,15 +75,20 @@ def coverage_gaps(sites: DataFrame, filings: DataFrame, index: PlanIndex) -> Dat
 
 def secondary_prospects(sites: DataFrame, index: PlanIndex) -> DataFrame:
     """Active sites in a plan's cities that have its activities only as secondary ones."""
-    candidates = sites.where(is_active() & F.col("cnae_fiscal_secundaria").isNotNull())
+    under_each_secondary = sites.where(is_active()).select(
+        "cnpj",
+        "uf",
+        "cod_municipio",
+        F.col("cnae_fiscal").alias("main"),
+        F.explode(split_codes(F.col("cnae_fiscal_secundaria"))).alias("cnae_fiscal"),
+    )
     return (
-        index.in_territory(candidates)
+        index.assign(under_each_secondary)
+        .selectExpr("nome_plano", "cnpj", "main AS cnae_fiscal", "cnae_fiscal AS secondary")
         .join(index.activities, ["nome_plano", "cnae_fiscal"], "left_anti")
-        .withColumn("code", F.explode(split_codes(F.col("cnae_fiscal_secundaria"))))
-        .join(index.activities.toDF("nome_plano", "code"), ["nome_plano", "code"], "left_semi")
         .groupBy("nome_plano", "cnpj", "cnae_fiscal")
         .agg(
-            F.array_join(F.sort_array(F.collect_list("code")), ",").alias("matched_cnaes"),
+            F.array_join(F.sort_array(F.collect_list("secondary")), ",").alias("matched_cnaes"),
             F.count("*").cast("int").alias("matches"),
         )
     )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroll.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, row_bytes
+from siteroll.operators.joins import measure
 from siteroll.sources.registry import Registry
 
 MATCH_COLUMNS = ("uf", "cod_municipio", "cnae_fiscal")
@@ -37,17 +37,11 @@ class PlanIndex:
         """Resolve and measure the plans. Unless they are huge, matching shuffles no site."""
         cities = plan_cities(registry.plans, registry.table("municipios"))
         activities = plan_activities(registry.plans)
-        entries = cities.unionByName(activities, allowMissingColumns=True)
-        row_count, byte_count, *value_lists = (
-            entries.limit(MAX_BROADCAST_ROWS + 1)
-            .agg(
-                F.count("*"),
-                F.sum(row_bytes(entries)),
-                *(F.slice(F.collect_set(c), 1, MAX_PUSHED_VALUES + 1) for c in MATCH_COLUMNS),
-            )
-            .first()
+        value_lists = measure(
+            cities.unionByName(activities, allowMissingColumns=True),
+            *(F.slice(F.collect_set(name), 1, MAX_PUSHED_VALUES + 1) for name in MATCH_COLUMNS),
         )
-        if not fits_broadcast(row_count, byte_count):
+        if value_lists is None:
             return cls(cities, activities, {})
         scan_values = {
             column: sorted(values)
@@ -58,24 +52,16 @@ class PlanIndex:
 
     def assign(self, sites: DataFrame) -> DataFrame:
         """One row per plan and site in it: ``nome_plano``, then the site's own columns."""
+        # Unlike a join, literal filters prune partitions, row groups and database reads.
+        for column, values in self.scan_values.items():
+            sites = sites.where(F.col(column).isin(values))
+        # Few of a state's plans share an activity, while most share its large cities.
         return (
-            self.in_territory(self._prefilter(sites, "cnae_fiscal"))
-            .join(self.activities, ["nome_plano", "cnae_fiscal"], "left_semi")
-            .select("nome_plano", *sites.columns)
+            sites.join(self.activities, ["uf", "cnae_fiscal"])
+            .join(self.cities, ["nome_plano", "cod_municipio"], "left_semi")
+            .selectExpr("nome_plano", *sites.columns)
         )
 
-    def in_territory(self, sites: DataFrame) -> DataFrame:
-        """One row per plan and site in its state and cities, whatever the site's activity."""
-        place = ["uf", "cod_municipio"]
-        return self._prefilter(sites, *place).join(self.cities, place)
-
-    def _prefilter(self, sites: DataFrame, *columns: str) -> DataFrame:
-        """Unlike a join, literal filters prune partitions, row groups and database reads."""
-        for column in columns:
-            if column in self.scan_values:
-                sites = sites.where(F.col(column).isin(self.scan_values[column]))
-        return sites
-
 
 def plan_cities(plans: DataFrame, cities: DataFrame) -> DataFrame:
     """Each plan's state and city codes. All namesakes of a city match; unknown names vanish."""
@@ -88,9 +74,9 @@ def plan_cities(plans: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def plan_activities(plans: DataFrame) -> DataFrame:
-    """Each plan's activity codes, once each."""
-    codes = plans.select("nome_plano", F.explode(F.array_distinct("cnaes")).alias("cnae_fiscal"))
-    return codes.where(F.col("cnae_fiscal").isNotNull())
+    """Each plan's state and activity codes, once each."""
+    codes = plans.selectExpr("nome_plano", "uf", "explode(array_distinct(cnaes)) AS cnae_fiscal")
+    return codes.where("cnae_fiscal IS NOT NULL")
 
 
 def plan_sites(registry: Registry) -> DataFrame:
@@ -103,7 +89,7 @@ def resolve_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.from_parquet(spark, data_dir)
     return (
         plan_cities(registry.plans, registry.table("municipios"))
-        .join(plan_activities(registry.plans), "nome_plano")
+        .join(plan_activities(registry.plans), ["nome_plano", "uf"])
         .select("nome_plano", "cod_municipio", "cnae_fiscal", "uf")
     )
 

@@ -7,7 +7,7 @@ from siteroll.functions.numbers import sum_or_zero
 from siteroll.functions.sites import is_active
 from siteroll.operators.bands import with_capital_band, with_employee_band
 from siteroll.operators.headcount import with_headcount
-from siteroll.operators.joins import narrow_to
+from siteroll.operators.joins import key_filter
 from siteroll.plans.segments import plan_sites
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import materialize
@@ -54,7 +54,7 @@ def largest_employers(registry: Registry, count: int = 10) -> DataFrame:
         .where(F.col("position") <= count)
         .transform(materialize, "largest-employers")
     )
-    companies = narrow_to(registry.companies, largest.select("cnpj_basico"))
+    companies = registry.companies.transform(key_filter(largest.select("cnpj_basico")))
     return (
         largest.join(totals, "nome_plano")
         .join(companies, "cnpj_basico", "left")

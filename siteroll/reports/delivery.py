@@ -37,19 +37,19 @@ class Delivery:
     def month(self) -> RunMonth:
         return RunMonth.of(self.run_date)
 
-    def write_workbooks(
-        self,
-        report: Report,
-        rows: DataFrame,
-        plans: DataFrame,
-        receipts_dir: str | None = None,
-        skip: DataFrame | None = None,
-    ) -> DataFrame:
-        """Write the report's workbook for each of ``plans``, and return a receipt per file."""
-        writer = WorkbookWriter(
+    def writer(self, receipts_dir: str | None = None) -> WorkbookWriter:
+        """A writer of one workbook per plan, sorted by site."""
+        return WorkbookWriter(
             self.output_dir, "nome_plano", "cnpj", SHEET_NAME, self.sheet_rows, receipts_dir
         )
-        return writer.write(rows, report.paths(plans, self.month, self.prefix), skip)
+
+    def paths(self, report: Report, plans: DataFrame) -> DataFrame:
+        """Each plan with the ``path`` of its workbook for the report."""
+        return report.paths(plans, self.month, self.prefix)
+
+    def write_workbooks(self, report: Report, rows: DataFrame, plans: DataFrame) -> DataFrame:
+        """Write the report's workbook for each of ``plans``, and return a receipt per file."""
+        return self.writer().write(rows, self.paths(report, plans))
 
 
 def roster_table(spark: SparkSession, output_dir: str) -> StoredTable:

@@ -20,6 +20,7 @@ from siteroll.reports.records import (
 )
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import output_folder, scratch_tables
+from siteroll.storage.workbooks import finish_writes
 
 
 def run_month(
@@ -47,7 +48,6 @@ def run_month(
     views = _report_views(delivery, previous)
     ledger = RunLedger(spark, delivery, resume)
     finished = ledger.finished()
-    receipts = [] if finished is None else [finished]
     with scratch_tables(spark, "monthly-run") as save:
         pending = save(_pending_reports(registry.plans, list(views), finished, stop_after))
         if finished is not None and pending.isEmpty():
@@ -55,17 +55,14 @@ def run_month(
         ledger.begin()
         plans = registry.plans.join(pending, "nome_plano", "left_semi")
         records = save(site_records(registry.with_tables(planos=plans), true_partner_count))
+        writes = []
         for report, view in views.items():
-            written = delivery.write_workbooks(
-                report,
-                view(records),
-                pending.where(F.col("report") == report.name),
-                ledger.receipts_dir(report),
-                skip=finished,
-            )
+            paths = delivery.paths(report, pending.where(F.col("report") == report.name))
+            writer = delivery.writer(ledger.receipts_dir(report))
             labels = {"attempt": F.lit(ledger.attempt), "report": F.lit(report.name)}
-            receipts.append(written.withColumns(labels))
-    return _finished_reports(reduce(DataFrame.unionByName, receipts))
+            writes.append(writer.deferred(view(records), paths, skip=finished).withColumns(labels))
+        written = finish_writes(reduce(DataFrame.union, writes))
+    return _finished_reports(written if finished is None else written.unionByName(finished))
 
 
 def run_plans(

@@ -1,4 +1,4 @@
-"""The full record of each plan's sites, and the four reports as views of it. Nothing is written."""
+"""The full record of each plan's sites, and the four reports as views of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,14 @@ from siteroll.functions.sites import listed_as_active
 from siteroll.operators.bands import with_capital_band, with_employee_band
 from siteroll.operators.enrich import describe, describe_companies
 from siteroll.operators.headcount import with_headcount, with_reported_headcount
-from siteroll.operators.normalize import normalize
-from siteroll.operators.partners import describe_partners, summarize_partners
+from siteroll.operators.joins import key_filter
+from siteroll.operators.normalize import normalize_companies, normalize_sites
+from siteroll.operators.partners import describe_partners, plan_companies, summarize_partners
 from siteroll.period import RunMonth
 from siteroll.plans.segments import plan_sites
 from siteroll.reports.layouts import BI_COLUMNS, ROSTER_COLUMNS
 from siteroll.sources.registry import Registry
+from siteroll.storage.scratch import materialize
 
 RECORD_COLUMNS = ["nome_plano", *dict.fromkeys(ROSTER_COLUMNS + BI_COLUMNS)]
 
@@ -28,22 +30,14 @@ def site_records(registry: Registry, true_partner_count: bool = False) -> DataFr
     customary figure that ``summarize_partners`` explains.
     """
     members = plan_sites(registry)
-    companies = (
-        summarize_partners(members, registry.partners)
-        .join(registry.companies, "cnpj_basico", "left")
-        .join(registry.tax_regimes, "cnpj_basico", "left")
-    )
+    companies = _company_records(members, registry)
     if true_partner_count:
         companies = companies.withColumn("qtd_socios", F.col("partners"))
     return (
         with_headcount(members, registry.filings)
         .join(companies, ["nome_plano", "cnpj_basico"], "left")
         .transform(describe, "cnae_fiscal", registry.activities, "cnae")
-        .transform(describe_companies, registry)
-        .transform(describe_partners, registry)
-        .transform(normalize, registry)
-        .transform(with_capital_band)
-        .transform(with_employee_band)
+        .transform(normalize_sites, registry)
         .transform(with_reported_headcount)
         .select(*RECORD_COLUMNS)
     )
@@ -78,3 +72,19 @@ def newly_inactive_rows(records: DataFrame, previous: DataFrame) -> DataFrame:
     key = [name for name in ("nome_plano", "cnpj") if name in previous.columns]
     were_active = previous.where(listed_as_active()).select(*key)
     return roster_rows(records.where(~listed_as_active()).join(were_active, key))
+
+
+def _company_records(members: DataFrame, registry: Registry) -> DataFrame:
+    """When the plans hold few companies, the three company tables are filtered, not shuffled."""
+    companies = materialize(plan_companies(members), "plan-companies")
+    in_plans = key_filter(companies.select("cnpj_basico"))
+    return (
+        summarize_partners(companies, in_plans(registry.partners))
+        .join(in_plans(registry.companies), "cnpj_basico", "left")
+        .join(in_plans(registry.tax_regimes), "cnpj_basico", "left")
+        .transform(describe_companies, registry)
+        .transform(describe_partners, registry)
+        .transform(normalize_companies)
+        .transform(with_capital_band)
+        .transform(with_employee_band)
+    )

@@ -6,19 +6,20 @@ than about one sheet of a group's rows at a time, and it streams even those.
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteroll.operators.joins import broadcast_if_small, task_count
-from siteroll.storage import xlsx
+from siteroll.operators.joins import task_count
 from siteroll.storage.files import Folder, publish, task_filesystem
 from siteroll.storage.scratch import materialize
+from siteroll.storage.xlsx import write_workbook
 
 # The data rows that fit under the header of one sheet.
 SHEET_ROWS = 1_048_575
@@ -51,123 +52,110 @@ class WorkbookWriter:
     sheet_rows: int = SHEET_ROWS
     receipts_dir: str | None = None
 
-    def write(self, rows: DataFrame, paths: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, paths: DataFrame) -> DataFrame:
         """Write a workbook for each key and relative ``path`` in ``paths``; return the receipts.
 
-        A key without rows gets a header-only file. Files whose ``path`` is in ``skip`` are left as
-        they are. ``rows`` is computed twice, so it should be stored.
+        A key without rows gets a header-only file. ``rows`` is read twice, so it should be stored.
         """
-        spark = rows.sparkSession
-        task = _WriteTask(
-            Folder(spark, self.output_dir).uri,
-            self.receipts_dir and Folder(spark, self.receipts_dir).uri,
-            self.sheet_name,
-            rows.drop(self.key).columns,
-        )
-        files = broadcast_if_small(materialize(self._volumes(rows, paths), "workbook-files"))
-        pending = files if skip is None else files.join(skip, "path", "left_anti")
-        rendered = self._render(self._deal(rows, files, pending), pending)
-        return materialize(rendered.mapInArrow(task.run, RECEIPT_SCHEMA), "workbook-receipts")
-
-    def _volumes(self, rows: DataFrame, paths: DataFrame) -> DataFrame:
-        """One row per file. A group's first keeps its path; the next ends in ``_parte_2.xlsx``."""
-        sizes = rows.groupBy(self.key).agg(F.count("*").alias("_rows"))
-        size, volume = F.col("_rows"), F.col("_volume")
-        needed = F.ceil(size / (self.sheet_rows * _VOLUME_FILL))
-        numbered = F.format_string(
-            "%s_parte_%d.xlsx", F.regexp_replace("path", r"\.xlsx\z", ""), volume
-        )
-        return (
-            paths.join(sizes, self.key, "left")
-            .withColumn("_volumes", F.when(size > self.sheet_rows, needed).otherwise(1))
-            .withColumn("_volume", F.explode(F.sequence(F.lit(1), "_volumes")))
-            .withColumn("path", F.when(volume == 1, F.col("path")).otherwise(numbered))
-        )
+        return finish_writes(self.deferred(rows, paths))
 
-    def _deal(self, rows: DataFrame, files: DataFrame, pending: DataFrame) -> DataFrame:
-        """Give each row its ``_volume``, and keep those whose file is still to be written."""
-        volumes = files.where(F.col("_volume") == 1).select(self.key, "_volumes")
-        return (
-            rows.join(volumes, self.key)
-            .withColumn("_volume", F.pmod(F.xxhash64(self.order_by), "_volumes") + 1)
-            .join(pending, [self.key, "_volume"], "left_semi")
-            .select("_volume", *rows.columns)
-        )
+    def deferred(
+        self, rows: DataFrame, paths: DataFrame, skip: DataFrame | None = None
+    ) -> DataFrame:
+        """Like ``write``, but nothing happens until the result goes to ``finish_writes``.
 
-    def _render(self, rows: DataFrame, files: DataFrame) -> DataFrame:
-        """Rows of ``file``, ``sheet`` and ``xml``, file by file. Each file's first has no XML."""
-        file_key = [self.key, "_volume"]
-        fields = rows.drop(*file_key).schema.fields
+        Files whose ``path`` is in ``skip`` are left as they are.
+        """
+        spark = rows.sparkSession
+        rows, files = self._split_into_volumes(rows, paths)
+        if skip is not None:
+            files = files.join(skip, "path", "left_anti")
         description = F.struct(
             F.col(self.key).cast("string").alias("group"),
             F.col("_volume").alias("volume"),
             F.col("_volumes").alias("volumes"),
+            F.col("_large").alias("large"),
             "path",
-            (F.col("_rows") / F.col("_volumes") * len(fields) > _LARGE_SHEET_CELLS).alias("large"),
         )
-        openers = files.select(*file_key, F.to_json(description).alias("_file"))
-        order = ["_is_data", self.order_by]
-        in_file = (
-            Window.partitionBy(*file_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        # Each file is opened by a row that describes it, which is all that an empty one has.
+        openers = files.select(self.key, "_volume", F.to_json(description).alias("_opens"))
+        on_executors = replace(
+            self,
+            output_dir=Folder(spark, self.output_dir).uri,
+            receipts_dir=self.receipts_dir and Folder(spark, self.receipts_dir).uri,
         )
-        position = F.col("_position")
         return (
             rows.unionByName(openers, allowMissingColumns=True)
-            .withColumn("_is_data", F.col("_file").isNull())
-            .repartition(task_count(rows.sparkSession), *file_key)
-            .withColumns(
-                {
-                    "_file": F.first("_file").over(in_file),
-                    "_position": F.greatest(F.row_number().over(in_file) - 2, F.lit(0)),
-                }
-            )
-            .sortWithinPartitions(*file_key, *order)
-            .withColumn("_number", (position % self.sheet_rows + 2).cast("string"))
-            .select(
-                F.col("_file").alias("file"),
-                F.floor(position / self.sheet_rows).alias("sheet"),
-                F.when(F.col("_is_data"), xlsx.row_xml(fields, "_number"))
-                .cast("binary")
-                .alias("xml"),
-            )
+            .withColumn("_file", F.concat_ws("/", self.key, "_volume"))
+            .drop(self.key, "_volume")
+            .repartition(task_count(spark), "_file")
+            .sortWithinPartitions("_file", F.asc_nulls_last("_opens"), self.order_by)
+            .mapInArrow(on_executors._write_files, RECEIPT_SCHEMA)
         )
 
+    def _split_into_volumes(self, rows: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with their ``_volume``, and one row per file.
 
-@dataclass(frozen=True)
-class _WriteTask:
-    """What a task needs to turn its rendered rows into files."""
-
-    output_uri: str
-    receipts_uri: str | None
-    sheet_name: str
-    header: list[str]
-
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, runs in groupby(_sheet_runs(batches), key=itemgetter(0)):
-            sheets = ((xml for *_, xml in sheet) for _, sheet in groupby(runs, key=itemgetter(1)))
-            receipt = self._write_file(json.loads(file), sheets)
-            if self.receipts_uri:
-                self._record(receipt)
-            yield pa.RecordBatch.from_pylist([receipt])
-
-    def _write_file(self, file: dict, sheets: Iterator[Iterator[list[bytes]]]) -> dict:
+        A group's first volume keeps the group's path; the next ends in ``_parte_2.xlsx``.
+        """
+        size, volume = F.col("_rows"), F.col("_volume")
+        overflows, is_large = size > self.sheet_rows, size * len(rows.columns) > _LARGE_SHEET_CELLS
+        sizes = rows.groupBy(self.key).agg(F.count("*").alias("_rows"))
+        # There is at most one of these per full sheet, or per ten million cells.
+        big_groups = F.broadcast(sizes.where(overflows | is_large))
+        volumes = F.when(overflows, F.ceil(size / (self.sheet_rows * _VOLUME_FILL))).otherwise(1)
+        stem = F.regexp_replace("path", r"\.xlsx\z", "")
+        numbered = F.format_string("%s_parte_%d.xlsx", stem, volume)
+        files = (
+            paths.join(big_groups, self.key, "left")
+            .withColumns({"_volumes": volumes, "_large": is_large})
+            .withColumn("_volume", F.explode(F.sequence(F.lit(1), "_volumes")))
+            .withColumn("path", F.when(volume == 1, F.col("path")).otherwise(numbered))
+        )
+        dealt = rows.join(big_groups, self.key, "left").withColumn(
+            "_volume", F.pmod(F.xxhash64(self.order_by), volumes) + 1
+        )
+        return dealt.drop("_rows"), files
+
+    def _write_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The task: turn sorted rows into files. Rows that no opener precedes are not wanted."""
+        for _, runs in groupby(_runs_by_file(batches), key=itemgetter(0)):
+            _, first = next(runs)
+            if description := first["_opens"][0].as_py():
+                pieces = chain([first[1:]], (run for _, run in runs))
+                receipt = self._write_file(
+                    json.loads(description),
+                    first.drop_columns("_opens").column_names,
+                    (piece.drop_columns("_opens") for piece in pieces),
+                )
+                if self.receipts_dir:
+                    self._record(receipt)
+                yield pa.RecordBatch.from_pylist([receipt])
+
+    def _write_file(self, file: dict, header: list[str], rows: Iterator[pa.RecordBatch]) -> dict:
         large = file.pop("large", False)
-        filesystem, root = task_filesystem(self.output_uri)
+        filesystem, root = task_filesystem(self.output_dir)
         with publish(filesystem, f"{root}/{file['path']}") as stream:
-            rows = xlsx.write_package(stream, self.sheet_name, self.header, sheets, large)
+            count = write_workbook(stream, rows, header, self.sheet_name, self.sheet_rows, large)
             size = stream.tell()
-        return {**file, "row_count": rows, "column_count": len(self.header), "byte_count": size}
+        return {**file, "row_count": count, "column_count": len(header), "byte_count": size}
 
     def _record(self, receipt: dict) -> None:
-        filesystem, root = task_filesystem(self.receipts_uri)
+        filesystem, root = task_filesystem(self.receipts_dir)
         name = sha256(receipt["path"].encode()).hexdigest()
         with publish(filesystem, f"{root}/{name}.json") as stream:
             stream.write(json.dumps(receipt).encode())
 
 
-def _sheet_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, list[bytes]]]:
-    """Cut each batch where the file or the sheet changes."""
+def finish_writes(receipts: DataFrame) -> DataFrame:
+    """Carry out a deferred write, or a union of several in one job, and return the receipts."""
+    return materialize(receipts.hint("rebalance"), "workbook-receipts")
+
+
+def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut each batch where the file changes."""
     for batch in batches:
-        rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
-        for (file, sheet), run in groupby(rows, key=itemgetter(0, 1)):
-            yield file, sheet, [xml for *_, xml in run if xml]
+        runs, rows = pc.run_end_encode(batch["_file"]), batch.drop_columns("_file")
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for file, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield file, rows[start:end]

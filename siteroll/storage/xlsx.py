@@ -1,19 +1,18 @@
-"""The XLSX format, as far as plain tables need it.
-
-Spark renders the rows (``row_xml``). All that is left for Python is to put them in a ZIP archive
-beside a few fixed parts (``write_package``).
-"""
+"""Writing Arrow batches as one XLSX file of plain cells."""
 
 import re
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+from itertools import groupby
+from operator import itemgetter
 from string import ascii_uppercase
 from typing import BinaryIO
 from xml.sax.saxutils import escape, quoteattr
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, StructField
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -32,76 +31,43 @@ _STYLES = (
     '<cellXfs count="2"><xf/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
 
+# Spreadsheets number the days from this one, and do so correctly only from March 1900 on.
+_DAY_ZERO = date(1899, 12, 30)
+_FIRST_NUMBERED_DAY = date(1900, 3, 1)
+
 # Characters that XML can't carry, and underscores that would be mistaken for the start of the
 # format's escape for them, _xHHHH_.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _CONTROL_BYTES = bytes([*range(0x09), *range(0x0B, 0x20)])
 
 
-def column_letters(index: int) -> str:
-    """The name of a sheet's column: ``A`` for index 0, ``AA`` for 26."""
-    higher, last = divmod(index, len(ascii_uppercase))
-    return (column_letters(higher - 1) if higher else "") + ascii_uppercase[last]
-
-
-def row_xml(fields: Sequence[StructField], number: str) -> Column:
-    """The ``<row>`` element for the given columns. ``number`` names a column with its row number.
-
-    Text is always written as a text cell, so leading zeros stay and ``=`` starts no formula.
-    """
-    cells = (
-        f"""concat('<c r="{column_letters(index)}', {number}, {_cell_content(field)})"""
-        for index, field in enumerate(fields)
-    )
-    return F.expr(f"""concat_ws('', '<row r="', {number}, '">', {", ".join(cells)}, '</row>')""")
-
-
-def _cell_content(field: StructField) -> str:
-    """SQL for the rest of a cell after its address; null for a null value, which gets no cell."""
-    value = f"`{field.name}`"
-    escaped = f"CAST({value} AS STRING)"
-    for character in "&<>":
-        escaped = f"replace({escaped}, '{character}', '{escape(character)}')"
-    text = f"""concat('" t="inlineStr"><is><t xml:space="preserve">', {escaped}, '</t></is></c>')"""
-    number = f"""concat('"><v>', CAST({value} AS STRING), '</v></c>')"""
-    if isinstance(field.dataType, IntegralType | DecimalType):
-        return number
-    if isinstance(field.dataType, NumericType):
-        return f"if(abs({value}) < double('inf'), {number}, {text})"
-    if isinstance(field.dataType, DateType):
-        # Spreadsheets number the days, and do so correctly only from March 1900 on.
-        serial = f"CAST(datediff({value}, DATE'1899-12-30') AS STRING)"
-        day = f"""concat('" s="1"><v>', {serial}, '</v></c>')"""
-        return f"if({value} >= DATE'1900-03-01', {day}, {text})"
-    return text
-
-
-def write_package(
+def write_workbook(
     stream: BinaryIO,
-    sheet_name: str,
+    batches: Iterable[pa.RecordBatch],
     header: Sequence[str],
-    sheets: Iterable[Iterable[Sequence[bytes]]],
+    sheet_name: str,
+    sheet_rows: int,
     large: bool = False,
 ) -> int:
-    """Write a workbook and return its number of data rows. Only one batch is held at a time.
+    """Write the batches under a header and return their number of rows, holding one at a time.
 
-    Each sheet is given as batches of ``row_xml`` values. ``large`` lets a sheet exceed 2 GiB, at
+    Rows beyond ``sheet_rows`` continue on further sheets. ``large`` lets a sheet exceed 2 GiB, at
     the price of a ZIP variant that older programs can't open.
     """
-    header_cells = "".join(
-        f'<c r="{column_letters(index)}1" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
+    titles = "".join(
+        f'<c r="{_column_letters(index)}1" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
         for index, title in enumerate(header)
     )
-    opening = f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{header_cells}</row>'
+    opening = f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{titles}</row>'
     names, row_count = [], 0
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for number, batches in enumerate(sheets, start=1):
+        for number, pieces in groupby(_fill_sheets(batches, sheet_rows), key=itemgetter(0)):
             names.append(sheet_name if number == 1 else f"{sheet_name}_{number}")
             with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=large) as part:
                 part.write(opening.encode())
-                for rows in batches:
-                    part.write(_escape_controls(b"".join(rows)))
-                    row_count += len(rows)
+                for _, rows, xml in pieces:
+                    part.write(xml)
+                    row_count += rows
                 part.write(b"</sheetData></worksheet>")
         for name, xml in _fixed_parts(names).items():
             with archive.open(name, "w") as part:
@@ -109,6 +75,59 @@ def write_package(
     return row_count
 
 
+def _fill_sheets(
+    batches: Iterable[pa.RecordBatch], sheet_rows: int
+) -> Iterator[tuple[int, int, bytes]]:
+    """Pieces as sheet number, row count and XML. The first sheet is there even without rows."""
+    yield 1, 0, b""
+    done = 0
+    for batch in batches:
+        while len(batch):
+            full_sheets, used = divmod(done, sheet_rows)
+            piece, batch = batch[: sheet_rows - used], batch[sheet_rows - used :]
+            yield full_sheets + 1, len(piece), _rows_xml(piece, first_number=used + 2)
+            done += len(piece)
+
+
+def _rows_xml(batch: pa.RecordBatch, first_number: int) -> bytes:
+    """The ``<row>`` elements, built a column at a time. A null value gets no cell."""
+    numbers = pa.array(np.arange(len(batch)) + first_number).cast(pa.string())
+    cells = (
+        _concat(f'<c r="{_column_letters(index)}', numbers, _cell_content(values))
+        for index, values in enumerate(batch.columns)
+    )
+    rows = _concat('<row r="', numbers, '">', *cells, "</row>", null_handling="skip")
+    return _escape_controls(b"".join(rows.cast(pa.binary()).to_pylist()))
+
+
+def _cell_content(values: pa.Array) -> pa.Array:
+    """What follows a cell's address. Text stays text, so zeros survive and ``=`` is no formula."""
+    kind, shown = values.type, values.cast(pa.string())
+    if pa.types.is_integer(kind) or pa.types.is_decimal(kind):
+        return _concat('"><v>', shown, "</v></c>")
+    escaped = shown
+    for character in "&<>":
+        escaped = pc.replace_substring(escaped, character, escape(character))
+    text = _concat('" t="inlineStr"><is><t xml:space="preserve">', escaped, "</t></is></c>")
+    if pa.types.is_floating(kind):
+        return pc.if_else(pc.is_finite(values), _concat('"><v>', shown, "</v></c>"), text)
+    if pa.types.is_date(kind):
+        serial = pc.days_between(pa.scalar(_DAY_ZERO, kind), values).cast(pa.string())
+        is_numbered = pc.greater_equal(values, pa.scalar(_FIRST_NUMBERED_DAY, kind))
+        return pc.if_else(is_numbered, _concat('" s="1"><v>', serial, "</v></c>"), text)
+    return text
+
+
+def _concat(*parts: pa.Array | str, null_handling: str = "emit_null") -> pa.Array:
+    typed = (pa.scalar(p, pa.string()) if isinstance(p, str) else p for p in (*parts, ""))
+    return pc.binary_join_element_wise(*typed, null_handling=null_handling)
+
+
+def _column_letters(index: int) -> str:
+    higher, last = divmod(index, len(ascii_uppercase))
+    return (_column_letters(higher - 1) if higher else "") + ascii_uppercase[last]
+
+
 def _escape_controls(xml: bytes) -> bytes:
     """Apply ``_NEEDS_ESCAPE``, after a much faster test that nearly all data passes."""
     has_controls = len(xml.translate(None, _CONTROL_BYTES)) < len(xml)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteroll.operators.joins import narrow_to
+from siteroll.operators.joins import key_filter
 from siteroll.plans.segments import plan_sites
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import materialize, scratch_tables
@@ -44,10 +44,10 @@ class PlanHeadcounts(StreamJob):
 
     def _new_leaders(self, arrived: DataFrame) -> DataFrame:
         """Per plan, the records filed before all known ones, with the headcount they ``replaced``."""
-        keys = arrived.select("cnpj")
-        log = narrow_to(self._leaders.read(), keys) if self._leaders.exists() else arrived.limit(0)
+        in_batch = key_filter(arrived.select("cnpj"))
+        log = in_batch(self._leaders.read()) if self._leaders.exists() else arrived.limit(0)
         return (
-            arrived.join(narrow_to(self._members, keys), "cnpj")
+            arrived.join(in_batch(self._members), "cnpj")
             .join(_first_per_site(log).toDF("cnpj", "known_pos", "replaced"), "cnpj", "left")
             .where(F.col("known_pos").isNull() | (F.col("source_pos") < F.col("known_pos")))
             .drop("known_pos")

@@ -28,6 +28,8 @@ class StreamJob(ABC):
     is, it counts.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
@@ -36,7 +38,7 @@ class StreamJob(ABC):
         """Start in the background, with a trigger such as ``processingTime="1 minute"``."""
         return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)

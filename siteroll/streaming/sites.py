@@ -7,7 +7,7 @@ from siteroll.functions.dates import opening_window, run_months
 from siteroll.functions.sites import is_active, opening_date
 from siteroll.history.snapshots import active_listings
 from siteroll.operators.bands import with_capital_band, with_employee_band
-from siteroll.operators.joins import narrow_to
+from siteroll.operators.joins import key_filter
 from siteroll.period import RunMonth
 from siteroll.plans.segments import PlanIndex
 from siteroll.sources.registry import Registry
@@ -34,7 +34,7 @@ class PlanRouting(StreamJob):
         with scratch_tables(self.spark, "routing") as save:
             sites = save(batch)
             # A plain stream-static join would shuffle all companies for every batch.
-            companies = narrow_to(self._companies, sites.select("cnpj_basico"))
+            companies = self._companies.transform(key_filter(sites.select("cnpj_basico")))
             routed = (
                 sites.join(companies, "cnpj_basico", "left")
                 .transform(with_employee_band)
@@ -53,6 +53,8 @@ class OpeningCounts(StreamJob):
     The streaming state has one row per plan and month, so it stays small without a watermark.
     """
 
+    output_mode = "complete"
+
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.plans.sparkSession, output_dir)
         self._index = PlanIndex.of(registry)
@@ -70,13 +72,8 @@ class OpeningCounts(StreamJob):
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        with scratch_tables(self.spark, "opening-counts") as save:
-            # Reading the batch is what advances the state, so it is read once, even in a replay.
-            counts = save(batch)
-            if self._counts.exists():
-                unchanged = self._counts.read().join(counts, ["nome_plano", "window_start"], "anti")
-                counts = counts.unionByName(unchanged)
-            self._counts.replace(counts.hint("rebalance"), tag)
+        # Reading the batch is what advances the state, so even a replay must not be skipped.
+        self._counts.replace(batch)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -102,10 +99,10 @@ class InactiveAlerts(StreamJob):
         with scratch_tables(self.spark, "alerts") as save:
             earliest = F.min(F.struct("data_situacao", "situacao")).alias("status")
             sites = save(batch.groupBy(*_PLAN_SITE).agg(earliest))
-            keys = sites.select(*_PLAN_SITE)
-            alerts = sites.join(narrow_to(self._watched, keys), _PLAN_SITE, "left_semi")
+            in_batch = key_filter(sites.select(*_PLAN_SITE))
+            alerts = sites.join(in_batch(self._watched), _PLAN_SITE, "left_semi")
             if self._alerts.exists():
-                alerts = alerts.join(narrow_to(self._alerts.read(), keys), _PLAN_SITE, "left_anti")
+                alerts = alerts.join(in_batch(self._alerts.read()), _PLAN_SITE, "left_anti")
             self._alerts.append(
                 alerts.select(*_PLAN_SITE, "status.situacao", "status.data_situacao"), tag
             )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.functions.sites import listed_as_active
-from siteroll.operators.joins import narrow_to
+from siteroll.operators.joins import key_filter
 from siteroll.sources.workbooks import parse_status_workbooks, rejected_files, status_rows
 from siteroll.storage.scratch import scratch_tables
 from siteroll.streaming.job import StreamJob
@@ -58,7 +58,7 @@ class WorkbookInbox(StreamJob):
         newest = F.max(F.struct("modificado_em", "nome_plano", "conteudo")).alias("file")
         files = batch.groupBy("caminho").agg(newest).select("caminho", "file.*")
         if self._log.exists():
-            logged = narrow_to(self._log.read(), batch.select("caminho"))
+            logged = self._log.read().transform(key_filter(batch.select("caminho")))
             files = files.join(logged, "caminho", "left_anti")
         with scratch_tables(self.spark, "inbox") as save:
             parsed = save(parse_status_workbooks(files))
