@@ -15,6 +15,11 @@ def _statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, the shared subqueries included."""
+    return set(_statement_files())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL that computes ``name``."""
     return expand(_statement_files()[name].read_text(encoding="utf-8"))

@@ -58,7 +58,7 @@ def merge_statuses(stored: DataFrame, current: DataFrame, month: RunMonth) -> Da
 
 def merge_month(registry: Registry, output_dir: str, month: RunMonth) -> DataFrame:
     """Merge the status of every site in a plan into the stored table, and return the table."""
-    table = StoredTable(registry.plans.sparkSession, f"{output_dir}/tables/last_known_status")
+    table = StoredTable(registry.spark, f"{output_dir}/tables/last_known_status")
     if not table.exists():
         table.replace(last_listed_statuses(registry.snapshots))
     current = (

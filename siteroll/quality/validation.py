@@ -7,7 +7,7 @@ from siteroll.functions.identifiers import is_valid_cnpj
 from siteroll.functions.numbers import is_integer, whole_amount
 from siteroll.functions.sites import opening_date
 from siteroll.operators.enrich import describe
-from siteroll.sources.registry import Registry, check_parquet_schemas
+from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import output_folder
 from siteroll.storage.tables import StoredTable
 
@@ -40,7 +40,7 @@ def sort_out_sites(registry: Registry, output_dir: str) -> DataFrame:
     """
     outcome = F.when(F.col("problems") == "", "valid").otherwise("quarantine")
     table = StoredTable(
-        registry.sites.sparkSession, f"{output_dir}/tables/checked_sites", ["outcome"], gather=False
+        registry.spark, f"{output_dir}/tables/checked_sites", ["outcome"], gather=False
     )
     table.replace(check_sites(registry).withColumn("outcome", outcome))
     return table.read()
@@ -50,7 +50,6 @@ def registry_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the inputs' layout and every site; quarantine the bad ones and list all verdicts."""
-    check_parquet_schemas(spark, data_dir, ["estabelecimentos", "empresas", "municipios"])
-    registry = Registry.from_parquet(spark, data_dir)
+    registry = Registry.from_parquet(spark, data_dir, check=True)
     checked = sort_out_sites(registry, output_folder(spark, "validation", output_dir))
     return checked.select("cnpj", (F.col("outcome") == "valid").alias("valid"), "problems")

@@ -19,6 +19,12 @@ from siteroll.reports.records import (
     site_records,
 )
 from siteroll.sources.registry import Registry
+from siteroll.sources.workbooks import (
+    fetch_workbooks,
+    parse_status_workbooks,
+    require_all_loaded,
+    status_rows,
+)
 from siteroll.storage.scratch import output_folder, scratch_tables
 from siteroll.storage.workbooks import finish_writes
 
@@ -44,7 +50,7 @@ def run_month(
         stop_after: write at most this many reports, and leave the rest to a resumed run.
         true_partner_count: see ``site_records``.
     """
-    spark = registry.plans.sparkSession
+    spark = registry.spark
     views = _report_views(delivery, previous)
     ledger = RunLedger(spark, delivery, resume)
     finished = ledger.finished()
@@ -65,6 +71,17 @@ def run_month(
     return _finished_reports(written if finished is None else written.unionByName(finished))
 
 
+def delivered_statuses(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """Plan, site and status from the roster workbooks of an earlier run, to pass as ``previous``."""
+    finished = RunLedger(spark, delivery, resume=True).finished()
+    if finished is None:
+        raise FileNotFoundError(f"{delivery.output_dir} has no run for {delivery.month.label}")
+    rosters = finished.where(F.col("report") == ROSTER.name)
+    files = rosters.selectExpr("path AS caminho", "group AS nome_plano")
+    parsed = parse_status_workbooks(fetch_workbooks(files, delivery.output_dir))
+    return status_rows(require_all_loaded(parsed))
+
+
 def run_plans(
     spark: SparkSession,
     data_dir: str,

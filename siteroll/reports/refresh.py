@@ -21,7 +21,7 @@ def refresh_dashboard(registry: Registry, output_dir: str, month: RunMonth) -> D
     A plan that now has no active site is emptied; a retired plan keeps its last rows. A table that
     doesn't exist yet starts from the sites that last month's rosters listed as active.
     """
-    spark = registry.plans.sparkSession
+    spark = registry.spark
     table = StoredTable(spark, f"{output_dir}/tables/dashboard_sites", ["nome_plano"])
     if not table.exists():
         last_month = month.shifted(-1)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,33 @@ class Registry:
     The lookups are measured on first use and marked for broadcast if they are as small as usual.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+        self.spark = spark
         self.table = cache(load)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Registry:
-        """Read each table from ``<data_dir>/<name>.parquet`` with its declared schema."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name)))
+    def from_parquet(cls, spark: SparkSession, data_dir: str, check: bool = False) -> Registry:
+        """Read each table from ``<data_dir>/<name>.parquet`` with its declared schema.
+
+        With ``check``, opening a table fails on missing or mistyped columns. Without, a missing
+        column reads as nulls.
+        """
+
+        def load(name: str) -> DataFrame:
+            path = f"{data_dir}/{name}.parquet"
+            if check:
+                check_schema(name, spark.read.parquet(path))
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+        return cls(spark, load)
 
     def with_tables(self, **tables: DataFrame) -> Registry:
         """A registry in which the named tables come from elsewhere, such as ``planos=...``."""
         if unknown := tables.keys() - SCHEMAS.keys():
             raise KeyError(f"no such tables: {', '.join(sorted(unknown))}")
-        return Registry(lambda name: tables[name] if name in tables else self.table(name))
+        return Registry(
+            self.spark, lambda name: tables[name] if name in tables else self.table(name)
+        )
 
     @property
     def sites(self) -> DataFrame:
@@ -94,13 +108,3 @@ class Registry:
     @cached_property
     def _codes(self) -> DataFrame:
         return broadcast_if_small(self.table("codigos"))
-
-
-def check_parquet_schemas(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> None:
-    """Fail on missing or mistyped columns. A declared schema would read the former as nulls."""
-    for name in tables:
-        check_schema(name, spark.read.parquet(_path(data_dir, name)))
-
-
-def _path(data_dir: str, table: str) -> str:
-    return f"{data_dir}/{table}.parquet"

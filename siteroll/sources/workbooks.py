@@ -6,12 +6,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from siteroll.functions.numbers import parse_integer
 from siteroll.operators.joins import task_count
 from siteroll.sources.registry import Registry
 from siteroll.sources.xlsx import MissingColumnError, read_columns
+from siteroll.storage.files import Folder, task_filesystem
 from siteroll.storage.scratch import materialize, output_folder, scratch_tables
 from siteroll.storage.tables import StoredTable
 
@@ -37,6 +38,14 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fetch_workbooks(files: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes (``conteudo``) of each file whose ``caminho`` is relative to ``folder``."""
+    spark = files.sparkSession
+    schema = StructType([*files.schema, StructField("conteudo", BinaryType())])
+    fetch = partial(_fetch_batches, folder_uri=Folder(spark, folder).uri)
+    return files.repartition(task_count(spark), "caminho").mapInArrow(fetch, schema)
+
+
 def parse_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Read the columns with the given headers from the first sheet of each file's ``conteudo``.
 
@@ -71,13 +80,19 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") != LOADED).select("caminho", "outcome", "reason")
 
 
+def require_all_loaded(parsed: DataFrame) -> DataFrame:
+    """Store the results of ``parse_workbooks``, and raise if any file was rejected."""
+    parsed = materialize(parsed, "workbook-rows")
+    if rejected := rejected_files(parsed).first():
+        raise WorkbookError(f"{rejected.caminho}: {rejected.reason}")
+    return parsed
+
+
 def read_workbooks(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
     """The named columns of a workbook or a folder of them, as text. Any bad file is an error."""
-    parsed = materialize(parse_workbooks(workbook_files(spark, path), headers), "workbook-rows")
+    parsed = require_all_loaded(parse_workbooks(workbook_files(spark, path), headers))
     if parsed.isEmpty():
         raise WorkbookError(f"no workbook found at {path}")
-    if rejected := rejected_files(parsed).first():
-        raise WorkbookError(f"{rejected.caminho}: {rejected.reason}")
     return sheet_rows(parsed)
 
 
@@ -109,10 +124,10 @@ def status_rows(parsed: DataFrame) -> DataFrame:
 def load_archive(files: DataFrame, output_dir: str) -> DataFrame:
     """Store archived reports as the table ``snapshots``, and list bad files in ``quarantine``."""
     spark = files.sparkSession
-    snapshots = StoredTable(spark, f"{output_dir}/snapshots")
+    snapshots = StoredTable(spark, f"{output_dir}/tables/snapshots")
     with scratch_tables(spark, "archive") as save:
         parsed = save(parse_status_workbooks(files))
-        StoredTable(spark, f"{output_dir}/quarantine").replace(rejected_files(parsed))
+        StoredTable(spark, f"{output_dir}/tables/quarantine").replace(rejected_files(parsed))
         snapshots.replace(status_rows(parsed))
     return snapshots.read()
 
@@ -125,6 +140,15 @@ def snapshot_workbook_load(
     return load_archive(files, output_folder(spark, "archive", output_dir))
 
 
+def _fetch_batches(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    filesystem, root = task_filesystem(folder_uri)
+    for batch in batches:
+        for index, path in enumerate(batch["caminho"].to_pylist()):
+            with filesystem.open_input_file(f"{root}/{path}") as file:
+                content = pa.array([file.read()], pa.binary())
+            yield batch.slice(index, 1).append_column("conteudo", content)
+
+
 def _parse_batches(
     batches: Iterator[pa.RecordBatch], headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

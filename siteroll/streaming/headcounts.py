@@ -20,7 +20,7 @@ class PlanHeadcounts(StreamJob):
     """
 
     def __init__(self, registry: Registry, output_dir: str):
-        super().__init__(registry.plans.sparkSession, output_dir)
+        super().__init__(registry.spark, output_dir)
         self._members = materialize(plan_sites(registry).select("nome_plano", "cnpj"), "plan-sites")
         self._leaders = self.table("leading_filings")
         self._sizes = self.table("site_sizes")

@@ -21,7 +21,7 @@ class PlanRouting(StreamJob):
     """Appends each arriving site to its plans, with its company's name and bands."""
 
     def __init__(self, registry: Registry, output_dir: str):
-        super().__init__(registry.plans.sparkSession, output_dir)
+        super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
         self._companies = registry.companies
         self._routed = self.table("routed_sites")
@@ -56,7 +56,7 @@ class OpeningCounts(StreamJob):
     output_mode = "complete"
 
     def __init__(self, registry: Registry, output_dir: str):
-        super().__init__(registry.plans.sparkSession, output_dir)
+        super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
         self._counts = self.table("opening_counts")
 
@@ -86,7 +86,7 @@ class InactiveAlerts(StreamJob):
     """
 
     def __init__(self, registry: Registry, output_dir: str, snapshot_month: RunMonth):
-        super().__init__(registry.plans.sparkSession, output_dir)
+        super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
         self._watched = materialize(active_listings(registry.snapshots, snapshot_month), "watched")
         self._alerts = self.table("alerts")
