@@ -75,17 +75,30 @@ def _lowest_relatives(edges: DataFrame, seed: int, save: Save) -> DataFrame:
 def _smallest_ancestors(edges: DataFrame, save: Save) -> DataFrame:
     """Each ``node`` with, as its ``label``, the smallest node that reaches it, itself included.
 
-    A node takes its predecessors' labels and also its label's label. That shortcut carries a label
-    down a chain or around a ring in a logarithmic number of passes.
+    Besides its predecessors, a node hears from its label's node and from a ``far`` ancestor, whose
+    distance doubles in every pass. These shortcuts carry a label down a chain or around a ring in a
+    logarithmic number of passes.
     """
-    offers = edges.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, label)")
-    labels = save(offers.groupBy("node").agg(F.min("label").alias("label"), F.lit(True).alias("new")))
-    while not (news := labels.where("new").selectExpr("node AS src", "label")).isEmpty():
-        links = edges.union(labels.selectExpr("label AS src", "node AS dst"))
-        offers = links.join(news, "src").selectExpr("dst AS node", "label", "NULL AS held")
+    ends = edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, above)")
+    labels = save(
+        ends.groupBy("node")
+        .agg(F.coalesce(F.min("above"), "node").alias("far"))
+        .withColumns({"label": F.least("node", "far"), "changed": F.lit(True)})
+    )
+    while not labels.where("changed").isEmpty():
+        links = labels.selectExpr("node AS dst", "stack(2, label, false, far, true) AS (src, is_far)")
+        offers = (
+            links.unionByName(edges, allowMissingColumns=True)
+            .join(labels.withColumnRenamed("node", "src"), "src")
+            .selectExpr("dst AS node", "label", "if(is_far, far, NULL) AS far", "NULL AS held")
+        )
         labels = save(
-            offers.union(labels.selectExpr("node", "label", "label AS held"))
+            offers.union(labels.selectExpr("node", "label", "NULL AS far", "label AS held"))
             .groupBy("node")
-            .agg(F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("new"))
+            .agg(
+                F.min("far").alias("far"),
+                F.min("label").alias("label"),
+                (F.min("label") < F.min("held")).alias("changed"),
+            )
         )
     return labels

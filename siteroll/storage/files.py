@@ -30,9 +30,11 @@ class Folder:
         self.uri: str = self._fs.makeQualified(location).toString()
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
+        """The sorted relative paths of the entries that match a glob pattern."""
         found = self._fs.globStatus(self._path_type(f"{_escape_glob(self.uri)}/{pattern}"))
-        return sorted(status.getPath().getName() for status in found or ())
+        paths = (status.getPath().toString() for status in found or ())
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def create(self, name: str) -> None:
         """Make a subfolder."""

@@ -9,14 +9,18 @@ up the table. A job that fails earlier has changed nothing. Nothing is ever dele
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteroll.storage.files import Folder
 
+# The folder name under which Spark stores a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoredTable:
     """A table at ``path``, optionally split into one folder per value of some columns.
@@ -51,7 +55,8 @@ class StoredTable:
         paths = [f"{self._loads.uri}/{load['folder']}" for load in version["loads"]]
         if not version["split_by"]:
             return reader.parquet(*paths)
-        key = _partition_key(version["split_by"])
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in version["split_by"])
+        key = F.concat_ws("/", *values)
         parts = (
             reader.parquet(path).where(~key.isin(load["replaced"]))
             for path, load in zip(paths, version["loads"], strict=True)
@@ -62,31 +67,41 @@ class StoredTable:
         self, rows: DataFrame, tag: str | None = None, expected_rows: int | None = None
     ) -> None:
         """Make ``rows`` the whole table, unless their number differs from ``expected_rows``."""
-        self._commit(rows, self._latest(), kept=[], tag=tag, expected_rows=expected_rows)
+        if base := self._base_for(tag):
+            load = self._write(rows, base)
+            if expected_rows is not None:
+                path = f"{self._loads.uri}/{load['folder']}"
+                written = self._spark.read.schema(rows.schema).parquet(path).count()
+                if written != expected_rows:
+                    raise ValueError(f"{path} got {written} rows instead of {expected_rows}")
+            self._commit(base, [load], rows.schema, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        version = self._latest()
-        self._commit(rows, version, kept=version["loads"], tag=tag)
+        if base := self._base_for(tag):
+            self._commit(base, [*base["loads"], self._write(rows, base)], rows.schema, tag)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Sequence], tag: str | None = None
+        self, rows: DataFrame, emptied: Iterable[Sequence] = (), tag: str | None = None
     ) -> None:
-        """Make ``rows`` the content of the given partitions, and leave the others' files alone.
+        """Replace the partitions that ``rows`` lie in, and leave the others' files alone.
 
-        Each partition is a tuple of values for the ``split_by`` columns. All rows must lie in one
-        of them; a partition that gets no row ends up empty.
+        ``emptied`` names further partitions, as tuples of values for the ``split_by`` columns. They
+        lose their old rows even if they get no new ones.
         """
-        keys = {"/".join("" if value is None else str(value) for value in p) for p in partitions}
-        version = self._latest()
-        kept = []
-        for load in version["loads"]:
-            replaced = keys.union(load["replaced"])
-            if load["covers"] is None:
-                kept.append({**load, "replaced": sorted(replaced)})
-            elif not replaced.issuperset(load["covers"]):
-                kept.append({**load, "replaced": sorted(replaced.intersection(load["covers"]))})
-        self._commit(rows, version, kept=kept, covers=sorted(keys), tag=tag)
+        if base := self._base_for(tag):
+            load = self._write(rows, base)
+            keys = {*load["live"], *("/".join(map(str, values)) for values in emptied)}
+            kept = [
+                {
+                    "folder": old["folder"],
+                    "live": [key for key in old["live"] if key not in keys],
+                    "replaced": old["replaced"] + [key for key in old["live"] if key in keys],
+                }
+                for old in base["loads"]
+                if not keys.issuperset(old["live"])
+            ]
+            self._commit(base, [*kept, load], rows.schema, tag)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or failed loads, which can go once no job reads or writes them."""
@@ -94,42 +109,34 @@ class StoredTable:
         return [f"{self._loads.uri}/{name}" for name in self._loads.names() if name not in used]
 
     def _latest(self) -> dict:
-        names = self._versions.names("*.json")
-        if not names:
-            return {"number": 0, "tag": None, "loads": []}
-        return json.loads(self._versions.read_text(names[-1]))
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        base: dict,
-        kept: list[dict],
-        tag: str | None,
-        covers: list[str] | None = None,
-        expected_rows: int | None = None,
-    ) -> None:
-        if tag is not None and tag == base["tag"]:
-            return
-        if kept and base["split_by"] != self._split_by:
-            raise ValueError(f"the table is split by {base['split_by']}, not {self._split_by}")
-        number = base["number"] + 1
-        folder = f"{number:08d}-{uuid4().hex[:12]}"
+        if names := self._versions.names("*.json"):
+            return json.loads(self._versions.read_text(names[-1]))
+        return {"number": 0, "tag": None, "split_by": self._split_by, "loads": []}
+
+    def _base_for(self, tag: str | None) -> dict | None:
+        """The version that a change builds on, or ``None`` if that version is this very change."""
+        version = self._latest()
+        if version["split_by"] != self._split_by:
+            raise ValueError(f"the table is split by {version['split_by']}, not {self._split_by}")
+        return None if tag is not None and tag == version["tag"] else version
+
+    def _write(self, rows: DataFrame, base: dict) -> dict:
+        """Write a new load, and describe it: its folder and the keys of its partitions."""
+        name = f"{base['number'] + 1:08d}-{uuid4().hex[:12]}"
+        folder = Folder(self._spark, f"{self._loads.uri}/{name}")
         arranged = rows.hint("rebalance", *self._split_by) if self._gather else rows
-        path = f"{self._loads.uri}/{folder}"
-        arranged.write.parquet(path, partitionBy=self._split_by or None)
-        if expected_rows is not None:
-            written = self._spark.read.schema(rows.schema).parquet(path).count()
-            if written != expected_rows:
-                raise ValueError(f"{path} got {written} rows instead of {expected_rows}")
-        version = {
-            "number": number,
-            "tag": tag,
-            "split_by": self._split_by,
-            "loads": [*kept, {"folder": folder, "covers": covers, "replaced": []}],
-            "schema": rows.schema.jsonValue(),
-        }
-        self._versions.add_text(f"{number:08d}.json", json.dumps(version))
-
-
-def _partition_key(columns: Sequence[str]) -> Column:
-    return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
+        arranged.write.parquet(folder.uri, partitionBy=self._split_by or None)
+        pattern = "/".join(f"{column}=*" for column in self._split_by)
+        partitions = folder.names(pattern) if pattern else []
+        return {"folder": name, "live": list(map(_partition_key, partitions)), "replaced": []}
+
+    def _commit(self, base: dict, loads: list[dict], schema: StructType, tag: str | None) -> None:
+        number = base["number"] + 1
+        changes = {"number": number, "tag": tag, "loads": loads, "schema": schema.jsonValue()}
+        self._versions.add_text(f"{number:08d}.json", json.dumps(base | changes))
+
+
+def _partition_key(path: str) -> str:
+    """``month=2024-10/plan=007`` as ``2024-10/007``."""
+    values = (unquote(part.partition("=")[2]) for part in path.split("/"))
+    return "/".join("" if value == _NO_VALUE else value for value in values)

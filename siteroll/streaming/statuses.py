@@ -32,11 +32,10 @@ class LatestStatus(StreamJob):
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        touched = batch.select("shard").distinct().collect()
         if self._statuses.exists():
-            is_touched = F.col("shard").isin([row.shard for row in touched])
-            batch = batch.unionByName(self._statuses.read().where(is_touched))
-        self._statuses.replace_partitions(_latest(batch), touched, tag)
+            touched = [row.shard for row in batch.select("shard").distinct().collect()]
+            batch = batch.unionByName(self._statuses.read().where(F.col("shard").isin(touched)))
+        self._statuses.replace_partitions(_latest(batch), tag=tag)
 
     def result(self) -> DataFrame:
         return self._statuses.read().drop("gravado_em", "shard")
