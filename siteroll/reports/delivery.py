@@ -19,6 +19,7 @@ from siteroll.reports.records import (
     site_records,
 )
 from siteroll.sources.registry import Registry
+from siteroll.sources.workbooks import last_archived_statuses
 from siteroll.storage.scratch import materialize, output_folder
 from siteroll.storage.tables import StoredTable
 from siteroll.storage.workbooks import SHEET_ROWS, WorkbookWriter
@@ -138,3 +139,18 @@ def newly_inactive(
     rows = materialize(newly_inactive_rows(site_records(registry), previous), "newly-inactive")
     delivery.write_workbooks(INACTIVE, rows, registry.plans)
     return rows
+
+
+def inactive_since_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """The newly-inactive report against each plan's last archived workbook, each site once."""
+    registry = Registry.from_parquet(spark, data_dir)
+    delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
+    previous = last_archived_statuses(registry.workbooks).distinct()
+    rows = materialize(newly_inactive_rows(site_records(registry), previous), "newly-inactive")
+    delivery.write_workbooks(INACTIVE, rows, registry.plans)
+    return rows

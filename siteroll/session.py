@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle further up the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs repeat more distinct plans than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

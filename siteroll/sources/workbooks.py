@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from siteroll.functions.identifiers import restore_zeros
 from siteroll.functions.numbers import parse_integer
 from siteroll.operators.joins import task_count
 from siteroll.sources.registry import Registry
@@ -50,8 +51,7 @@ def parse_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     """Read the columns with the given headers from the first sheet of each file's ``conteudo``.
 
     Each file gives one row with its ``outcome`` and, if it is rejected, the ``reason``. A loaded
-    file also gives one row per ``sheet_row``. All of them carry the file's other columns. Use
-    ``file_outcomes`` and ``sheet_rows`` to tell them apart.
+    file also gives one row per ``sheet_row``. All of them carry the file's other columns.
     """
     added = ", ".join(f"`{header}` string" for header in headers)
     schema = StructType(
@@ -70,11 +70,6 @@ def sheet_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("sheet_row").isNotNull()).drop("outcome", "reason")
 
 
-def file_outcomes(parsed: DataFrame) -> DataFrame:
-    """The one row per file among the results of ``parse_workbooks``."""
-    return parsed.where(F.col("outcome").isNotNull())
-
-
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The path, outcome and reason of each file that ``parse_workbooks`` could not load."""
     return parsed.where(F.col("outcome") != LOADED).select("caminho", "outcome", "reason")
@@ -121,6 +116,21 @@ def status_rows(parsed: DataFrame) -> DataFrame:
     return sheet_rows(parsed).select("caminho", "sheet_row", "nome_plano", *STATUS_COLUMNS)
 
 
+def last_archived_statuses(files: DataFrame) -> DataFrame:
+    """Plan, site and status from the newest usable workbook that each plan has in the archive.
+
+    Ids that were typed as numbers get their leading zeros back.
+    """
+    parsed = materialize(parse_workbooks(files, STATUS_COLUMNS), "archive-rows")
+    newest = F.max_by("caminho", F.struct("modificado_em", "caminho")).alias("caminho")
+    chosen = parsed.where(F.col("outcome") == LOADED).groupBy("nome_plano").agg(newest)
+    return (
+        sheet_rows(parsed)
+        .join(chosen, ["nome_plano", "caminho"], "left_semi")
+        .select("nome_plano", restore_zeros(F.col("cnpj")).alias("cnpj"), "situacao")
+    )
+
+
 def load_archive(files: DataFrame, output_dir: str) -> DataFrame:
     """Store archived reports as the table ``snapshots``, and list bad files in ``quarantine``."""
     spark = files.sparkSession

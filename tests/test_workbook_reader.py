@@ -1,5 +1,8 @@
+from datetime import datetime
+
 import pytest
 
+from siteroll.reports.delivery import inactive_since_archive
 from siteroll.sources.workbooks import (
     WorkbookError,
     load_archive,
@@ -9,7 +12,7 @@ from siteroll.sources.workbooks import (
 )
 from siteroll.sources.xlsx import MissingColumnError, read_columns
 from siteroll.storage.tables import StoredTable
-from tests.builders import rows_of, table
+from tests.builders import cnpj, rows_of, site, table, write_registry
 from tests.sheets import text_cell, text_rows, workbook
 
 HEADERS = ["cnpj", "situacao"]
@@ -72,7 +75,30 @@ def test_bad_files_are_quarantined_whole(spark, tmp_path):
 def test_the_sample_archive_loads_without_its_notes(spark, sample_dir):
     rows = rows_of(snapshot_workbook_load(spark, sample_dir), "caminho", "sheet_row", "cnpj")
     assert len({row[:2] for row in rows}) == len(rows) > 500
-    assert all(site is None or site.strip().isdigit() for *_, site in rows)
+    assert all(listed is None or listed.strip().isdigit() for *_, listed in rows)
+
+
+def test_closures_are_found_against_the_newest_usable_workbook(spark, tmp_path):
+    def archived(month, *listings, plan_name="007", headers=HEADERS):
+        return {
+            "caminho": f"{plan_name}/{month}",
+            "nome_plano": plan_name,
+            "modificado_em": datetime(2023, month, 20),
+            "conteudo": workbook(text_rows(headers, *listings)),
+        }
+
+    without_zeros = cnpj(2).lstrip("0")
+    data_dir = write_registry(
+        tmp_path / "data",
+        estabelecimentos=[site(company, situacao="BAIXADA") for company in (1, 2, 3)] + [site(4)],
+        planilhas=[
+            archived(9, [cnpj(1), "Ativa"]),
+            archived(10, [without_zeros, "Ativa"], [without_zeros, "Ativa"], [cnpj(4), "Ativa"]),
+            archived(11, [cnpj(3), "Ativa"], headers=["cnpj", "estado"]),
+            archived(12, [cnpj(3), "Ativa"], plan_name="008"),
+        ],
+    )
+    assert rows_of(inactive_since_archive(spark, data_dir), "cnpj") == [(cnpj(2),)]
 
 
 def test_reasons_come_from_every_workbook_in_a_folder(spark, tmp_path):
