@@ -1,4 +1,4 @@
-"""Graph algorithms as sequences of Spark jobs, over edges with the text columns ``src`` and ``dst``.
+"""Graph algorithms as sequences of Spark jobs, over edges from ``src`` to ``dst``, both text.
 
 Each pass is saved to shared storage, so lineage stays short and a lost executor costs one pass.
 Saved tables also meet in plain joins, which adaptive execution can split at a hub.

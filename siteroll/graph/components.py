@@ -22,7 +22,7 @@ BATCH_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, save: Save, batch_edges: int = BATCH_EDGES) -> DataFrame:
-    """Each ``node`` with its ``component``, named after an arbitrary member. Direction is ignored."""
+    """Each ``node`` with its ``component``, named after some member. Direction is ignored."""
     levels = []
     for seed in count():
         roots = save(_roots_per_node(edges, seed, batch_edges))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, save: Save, batch_edges: int = BATCH_
     labels = levels.pop()
     for level in reversed(levels):
         merged = level.join(labels.toDF("component", "merged_into"), "component", "left")
-        labels = save(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
+        labels = save(merged.selectExpr("node", "coalesce(merged_into, component) AS component"))
     return labels
 
 
@@ -48,6 +48,8 @@ def _roots_per_node(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
         .withColumn("higher_rank", F.greatest(*ranks))
         # Rebalancing brings a node's edges together, but splits them up again for a hub.
         .hint("rebalance", "higher_rank")
+        # A task that is run again must cut the same batches, or its two outputs wouldn't fit.
+        .sortWithinPartitions("higher_rank", "src", "dst")
         .mapInArrow(partial(_batch_roots, batch_edges=batch_edges), "node string, root string")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))

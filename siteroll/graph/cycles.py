@@ -49,7 +49,8 @@ def _without_loose_ends(edges: DataFrame, save: Save) -> DataFrame:
 def _lowest_relatives(edges: DataFrame, seed: int, save: Save) -> DataFrame:
     """Each node with the lowest-ranking one ``above`` and ``below`` it, itself included.
 
-    Both directions spread in the same passes, over two copies of the graph.
+    Both directions spread in the same passes, over two copies of the graph. In these, a node's name
+    is prefixed with its copy, ``a`` or ``b``, and its rank, so that the smallest name ranks lowest.
     """
 
     def ranked(direction: str, end: str) -> Column:
@@ -62,11 +63,10 @@ def _lowest_relatives(edges: DataFrame, seed: int, save: Save) -> DataFrame:
     def label_from(direction: str) -> Column:
         return F.max(F.when(F.col("node").startswith(direction), plain("label")))
 
-    both_ways = edges.select(ranked("a", "src").alias("src"), ranked("a", "dst").alias("dst")).union(
-        edges.select(ranked("b", "dst"), ranked("b", "src"))
-    )
+    downward = edges.select(ranked("a", "src"), ranked("a", "dst"))
+    upward = edges.select(ranked("b", "dst"), ranked("b", "src"))
     return (
-        _smallest_ancestors(both_ways, save)
+        _smallest_ancestors(downward.union(upward).toDF("src", "dst"), save)
         .groupBy(plain("node").alias("node"))
         .agg(label_from("a").alias("above"), label_from("b").alias("below"))
     )
@@ -86,7 +86,9 @@ def _smallest_ancestors(edges: DataFrame, save: Save) -> DataFrame:
         .withColumns({"label": F.least("node", "far"), "changed": F.lit(True)})
     )
     while not labels.where("changed").isEmpty():
-        links = labels.selectExpr("node AS dst", "stack(2, label, false, far, true) AS (src, is_far)")
+        links = labels.selectExpr(
+            "node AS dst", "stack(2, label, false, far, true) AS (src, is_far)"
+        )
         offers = (
             links.unionByName(edges, allowMissingColumns=True)
             .join(labels.withColumnRenamed("node", "src"), "src")

@@ -44,17 +44,11 @@ def downstream_totals(edges: DataFrame, weights: DataFrame, save: Save) -> DataF
         return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
 
     forest = _Forest.of(edges, save)
-    junctions = forest.anchors.where("is_junction").select("node")
-    upward = save(forest.shortcuts().selectExpr("dst AS src", "src AS dst", "length"))
-    entered = _shortest_paths(upward, junctions, save).selectExpr("source AS junction", "node AS dst")
-    above_junctions = save(
-        salted_join(entered, forest.entries, ["dst"]).selectExpr("src AS node", "junction").distinct()
-    )
-    subtrees = weights
+    subtrees, ancestors = weights, save(forest.ways_to_junctions(save))
     for jump in forest.jumps:
         subtrees = save(summed(subtrees.unionByName(_lifted(subtrees, jump))))
-        above_junctions = save(above_junctions.unionByName(_lifted(above_junctions, jump)).distinct())
-    junction_trees = above_junctions.join(subtrees.withColumnRenamed("node", "junction"), "junction")
+        ancestors = save(ancestors.unionByName(_lifted(ancestors, jump)).distinct())
+    junction_trees = ancestors.join(subtrees.withColumnRenamed("node", "junction"), "junction")
     return summed(subtrees.unionByName(junction_trees.drop("junction")))
 
 
@@ -78,24 +72,23 @@ class _Forest:
     @classmethod
     def of(cls, edges: DataFrame, save: Save) -> _Forest:
         ends = edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, above)")
-        nodes = save(
-            ends.groupBy("node").agg(F.count("above").alias("ways_in"), F.min("above").alias("above"))
-        )
+        predecessors = [F.count("above").alias("ways_in"), F.min("above").alias("above")]
+        nodes = save(ends.groupBy("node").agg(*predecessors))
         ways_in = F.col("ways_in")
         anchors = nodes.where(ways_in != 1).select("node", (ways_in > 1).alias("is_junction"))
         entries = edges.join(nodes.where(ways_in > 1).selectExpr("node AS dst"), "dst", "left_semi")
         members = anchors.selectExpr("node", "node AS anchor", "0 AS depth")
         jumps, jump = [], nodes.where(ways_in == 1).select("node", "above")
         while True:
-            deeper = jump.join(members.withColumnRenamed("node", "above"), "above")
-            deeper = save(deeper.selectExpr("node", "anchor", f"depth + {2 ** len(jumps)} AS depth"))
+            depth = (F.col("depth") + 2 ** len(jumps)).alias("depth")
+            below_members = jump.join(members.withColumnRenamed("node", "above"), "above")
+            deeper = save(below_members.select("node", "anchor", depth))
             if deeper.isEmpty():
                 return cls(anchors, members, entries, jumps)
             members = members.union(deeper)
             jumps.append(jump)
-            jump = save(
-                jump.join(jump.toDF("above", "further"), "above").selectExpr("node", "further AS above")
-            )
+            twice = jump.join(jump.toDF("above", "further"), "above")
+            jump = save(twice.selectExpr("node", "further AS above"))
 
     def shortcuts(self) -> DataFrame:
         """The graph of the anchors, with the ``length`` of the way through each tree."""
@@ -105,6 +98,14 @@ class _Forest:
             .agg((F.min("depth") + 1).alias("length"))
         )
 
+    def ways_to_junctions(self, save: Save) -> DataFrame:
+        """Each ``junction`` with every ``node`` at which some path to it leaves a tree."""
+        junctions = self.anchors.where("is_junction").select("node")
+        upward = save(self.shortcuts().selectExpr("dst AS src", "src AS dst", "length"))
+        passed = _shortest_paths(upward, junctions, save).toDF("junction", "dst", "distance")
+        exits = salted_join(passed, self.entries, ["dst"])
+        return exits.selectExpr("src AS node", "junction").distinct()
+
 
 def _lifted(rows: DataFrame, jump: DataFrame) -> DataFrame:
     """The same rows, each moved to the node one jump above its own."""

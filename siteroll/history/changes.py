@@ -21,7 +21,8 @@ def reconcile_active_sites(plans: DataFrame, members: DataFrame, previous: DataF
     ``previous_active - closed - departed + reactivated + entered = current_active``.
     """
     site = ["nome_plano", "cnpj"]
-    listed = previous.dropna(subset="cnpj").groupBy(*site).agg(F.max(listed_as_active()).alias("was"))
+    listings = previous.dropna(subset="cnpj")
+    listed = listings.groupBy(*site).agg(F.max(listed_as_active()).alias("was"))
     # Each flag is null for a site that is absent on its side.
     was, now = F.col("was"), F.col("now")
     movements = {
@@ -52,13 +53,14 @@ def missed_openings(members: DataFrame, snapshots: DataFrame, month: RunMonth) -
     spellings = F.array_distinct(F.array("cnpj", restore_zeros(F.col("cnpj"))))
     listed = snapshots.select("nome_plano", F.explode(spellings).alias("cnpj")).distinct()
     window_start, _ = month.opening_window
+    months_late = F.months_between(F.lit(month.first_day), "due_month")
     return (
         members.select("nome_plano", "cnpj", opening_date().alias("opened"))
         .join(broadcast_if_small(running_plans), "nome_plano", "left_semi")
         .join(listed, ["nome_plano", "cnpj"], "left_anti")
         .where(F.col("opened") < window_start)
         .withColumn("due_month", first_run_month(F.col("opened")))
-        .withColumn("months_late", F.months_between(F.lit(month.first_day), "due_month").cast("int"))
+        .withColumn("months_late", months_late.cast("int"))
     )
 
 

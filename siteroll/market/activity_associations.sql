@@ -1,7 +1,7 @@
 WITH listed AS (
     SELECT DISTINCT cnpj, trim(entry, ' ') AS code
     FROM estabelecimentos,
-         unnest(list_append(string_split(cnae_fiscal_secundaria, ','), cnae_fiscal)) AS entries(entry)
+         unnest(list_append(string_split(cnae_fiscal_secundaria, ','), cnae_fiscal)) AS t(entry)
     WHERE code <> ''
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY code) AS sites FROM listed

@@ -10,5 +10,6 @@ WITH observed AS (
     FROM observed
     GROUP BY division, age_years
 )
-SELECT *, product(1 - closures / at_risk) OVER (PARTITION BY division ORDER BY age_years) AS survival
+SELECT *,
+       product(1 - closures / at_risk) OVER (PARTITION BY division ORDER BY age_years) AS survival
 FROM counted

@@ -24,9 +24,10 @@ def association_rules(sites: DataFrame, min_sites: int = 3) -> DataFrame:
     )
     all_sites = lists.where(F.size(codes) > 0).agg(F.sum("sites")).scalar()
     entries = lists.select("*", F.posexplode(codes).alias("position", "first"))
+    later_codes = F.slice(codes, F.col("position") + 2, F.size(codes))
     singles = entries.groupBy("first").agg(F.sum("sites"))
     return (
-        entries.withColumn("second", F.explode(F.slice(codes, F.col("position") + 2, F.size(codes))))
+        entries.withColumn("second", F.explode(later_codes))
         .groupBy("first", "second")
         .agg(F.sum("sites").alias("sites_both"))
         .where(F.col("sites_both") >= min_sites)

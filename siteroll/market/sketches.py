@@ -60,7 +60,9 @@ def frequent_contacts(sites: DataFrame, min_share: float = 0.0025) -> DataFrame:
         .groupBy("kind", F.pmod(F.xxhash64("contact"), F.lit(CONTACT_SHARDS)))
         .agg(F.count("*").alias("holders"), most_frequent.alias("leaders"))
         .groupBy("kind")
-        .agg(F.sum("holders").alias("holders"), F.flatten(F.collect_list("leaders")).alias("leaders"))
+        .agg(
+            F.sum("holders").alias("holders"), F.flatten(F.collect_list("leaders")).alias("leaders")
+        )
         .select("kind", "holders", F.inline("leaders").alias("contact", "sites"))
         .where(F.col("sites") >= F.col("holders") * min_share)
         .drop("holders")

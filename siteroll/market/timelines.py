@@ -67,7 +67,9 @@ def site_timeline(members: DataFrame, through: date) -> DataFrame:
 def regime_timeline(tax_regimes: DataFrame, through: date) -> DataFrame:
     """Each regime's entries, exits and enrolled companies by month, going by the dates alone."""
     enrolments = (
-        F.struct(F.lit(regime).alias("regime"), F.col(start).alias("start"), F.col(end).alias("end"))
+        F.struct(
+            F.lit(regime).alias("regime"), F.col(start).alias("start"), F.col(end).alias("end")
+        )
         for regime, (start, end) in REGIME_DATES.items()
     )
     periods = tax_regimes.select(F.inline(F.array(*enrolments))).where(

@@ -5,7 +5,7 @@ MinHash banding of each city's distinct names and are then measured exactly, so
 a true one. Sites only come in at the end, when the pairs of names are known.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteroll.operators.joins import salted_join, task_count
@@ -20,10 +20,13 @@ GRAM_LENGTH = 3
 BANDS = 16
 HASHES_PER_BAND = 6
 
+# A bucket with more names than this is subdivided before any of them are compared.
+CROWDED_BUCKET = 30
+
 _CITY = "cod_municipio"
 
 
-def similar_sites(sites: DataFrame) -> DataFrame:
+def similar_sites(sites: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """Pairs of sites with the ``similarity`` of their names. Equal names are always found."""
     name = F.regexp_replace(F.upper("nome_fantasia"), r"[^\p{L}\p{Nd}]+", "")
     with scratch_tables(sites.sparkSession, "trade-names") as save:
@@ -34,7 +37,7 @@ def similar_sites(sites: DataFrame) -> DataFrame:
         ).where(F.length("name") >= GRAM_LENGTH)
         names = save(_signed_names(named))
         equal = names.where("is_shared").select(_CITY, "name", "name", F.lit(1.0))
-        pairs = save(_similar_names(names, save).union(equal))
+        pairs = save(_similar_names(_bucket_entries(names, crowded_bucket, save)).union(equal))
         return materialize(_site_pairs(pairs, named, save), "similar-sites")
 
 
@@ -57,7 +60,7 @@ def _signed_names(named: DataFrame) -> DataFrame:
     return (
         named.groupBy(_CITY, "name")
         .agg((F.min("company") != F.max("company")).alias("is_shared"))
-        .repartition(task_count(named.sparkSession), _CITY, "name")
+        .repartition(task_count(named.sparkSession), "name", _CITY)
         .withColumn("gram", F.explode(_grams("name")))
         .withColumn("gram", F.hash("gram"))
         .groupBy(_CITY, "name", "is_shared")
@@ -65,25 +68,49 @@ def _signed_names(named: DataFrame) -> DataFrame:
     )
 
 
-def _similar_names(names: DataFrame, save: Save) -> DataFrame:
-    """Pairs of different names that meet in a bucket and then prove to be similar enough."""
+def _bucket_entries(names: DataFrame, crowded_bucket: int, save: Save) -> DataFrame:
+    """Each name with its ``grams``, once for every ``bucket`` that it shares with another."""
     entries = names.select(F.explode("buckets").alias("bucket"), _CITY, "name")
-    shared = save(entries.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    entries = save(entries.join(shared, "bucket", "left_semi"))
-    grams_a, grams_b = _grams("name_a"), _grams("name_b")
+    sizes = save(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    entries = save(entries.join(sizes, "bucket").withColumn("grams", _grams("name")))
+    is_crowded = F.col("count") > crowded_bucket
+    if sizes.where(is_crowded).isEmpty():
+        return entries.drop("count")
+    subdivided = _by_rare_grams(entries.where(is_crowded).drop("count"), save)
+    return entries.where(~is_crowded).drop("count").unionByName(save(subdivided))
+
+
+def _by_rare_grams(entries: DataFrame, save: Save) -> DataFrame:
+    """Subdivide buckets without losing a similar pair, by prefix filtering.
+
+    A bucket is crowded because its names share a common word. But a similar name lacks at most a
+    fifth of a name's grams, so the two must also share one of the few that are rarest there.
+    """
+    grams = entries.withColumn("gram", F.explode("grams"))
+    frequencies = save(grams.groupBy("bucket", "gram").count())
+    rarest_first = Window.partitionBy("bucket", _CITY, "name").orderBy("count", "gram")
+    grams_from_here = F.size("grams") - F.col("rank") + 1
+    return (
+        grams.join(frequencies, ["bucket", "gram"])
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where((grams_from_here / F.size("grams") >= MIN_SIMILARITY) & (F.col("count") > 1))
+        .withColumn("bucket", F.xxhash64("bucket", "gram"))
+        .select(*entries.columns)
+    )
+
+
+def _similar_names(entries: DataFrame) -> DataFrame:
+    """Pairs of different names that meet in a bucket and then prove to be similar enough."""
+    side_a, side_b = (
+        entries.withColumnsRenamed({"name": f"name_{side}", "grams": f"grams_{side}"})
+        for side in "ab"
+    )
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    similarity = shared / (F.size("grams_a") + F.size("grams_b") - shared)
     return (
-        salted_join(
-            entries.withColumnRenamed("name", "name_a"),
-            entries.withColumnRenamed("name", "name_b"),
-            ["bucket", _CITY],
-        )
-        .where(F.col("name_a") < F.col("name_b"))
-        .select(_CITY, "name_a", "name_b")
-        .withColumn(
-            "similarity",
-            F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b)),
-        )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        salted_join(side_a, side_b, ["bucket", _CITY])
+        .where((F.col("name_a") < F.col("name_b")) & (similarity >= MIN_SIMILARITY))
+        .select(_CITY, "name_a", "name_b", similarity.alias("similarity"))
         .distinct()
     )
 

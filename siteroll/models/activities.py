@@ -32,11 +32,13 @@ def predict_divisions(sites: DataFrame, output_dir: str) -> DataFrame:
         F.regexp_extract_all(caseless_name, F.lit(r"[\p{L}\p{M}]+"), 0).alias("words"),
     )
     # A division is two digits, so there are at most a hundred.
-    by_frequency = labelled(examples, TRAIN).groupBy("label").count().orderBy(F.desc("count"), "label")
-    divisions = [row.label for row in by_frequency.limit(100).collect()]
+    counts = labelled(examples, TRAIN).groupBy("label").count().collect()
+    divisions = [label for label, _ in sorted(counts, key=lambda row: (-row["count"], row.label))]
     stages = [
         StringIndexerModel.from_labels(divisions, "label", "class", handleInvalid="keep"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
+        CountVectorizer(
+            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
         NaiveBayes(labelCol="class", smoothing=0.2),
         IndexToString(inputCol="prediction", outputCol="predicted_division", labels=divisions),
     ]

@@ -30,7 +30,7 @@ def cluster_cities(
     shares = F.transform(
         names, lambda name: F.coalesce(F.try_element_at("counts", name), F.lit(0)) / F.col("sites")
     )
-    profiles = cities.withColumn("profile", shares).withColumn("features", array_to_vector("profile"))
+    profiles = cities.withColumns({"profile": shares, "features": array_to_vector(shares)})
     if divisions:
         k_means = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster")
         clustered = k_means.fit(profiles).transform(profiles)
@@ -40,11 +40,11 @@ def cluster_cities(
     means = materialize(clustered.groupBy("cluster").agg(mean.alias("mean")), "cluster-means")
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    placed = clustered.join(means, "cluster").withColumn("distance", distance)
+    mean_shares = F.explode(F.map_from_arrays(names, "mean")).alias("division", "share")
     return (
-        clustered.join(means, "cluster").select(
-            "cod_municipio", "sites", "cluster", distance.alias("distance")
-        ),
-        means.select("cluster", F.explode(F.map_from_arrays(names, "mean")).alias("division", "share")),
+        placed.select("cod_municipio", "sites", "cluster", "distance"),
+        means.select("cluster", mean_shares),
     )
 
 

@@ -24,7 +24,7 @@ _LOG_CEILING = 16.0
 
 
 def estimate_headcounts(registry: Registry, output_dir: str, extract_date: date) -> DataFrame:
-    """Every site's ``observed`` and ``predicted`` headcount, by ridge regression on its logarithm."""
+    """Every site's ``observed`` and ``predicted`` headcount, by ridge regression on its log."""
     size_class = F.upper("porte")
     age_years = F.greatest(F.datediff(F.lit(extract_date), opening_date()) / 365, F.lit(0.0))
     features = {
@@ -68,7 +68,7 @@ def headcount_model(
     output_dir: str | None = None,
     extract_date: date = DEFAULT_EXTRACT_DATE,
 ) -> DataFrame:
-    """A learnt headcount for every site: a better figure than its size class where none is filed."""
+    """A learnt headcount for every site, to replace its size class where none is filed."""
     output_dir = output_folder(spark, "headcount-model", output_dir)
     return estimate_headcounts(Registry.from_parquet(spark, data_dir), output_dir, extract_date)
 

@@ -85,6 +85,8 @@ def _f1(scores: DataFrame) -> dict:
         return F.try_divide(hits * 2, F.sum(answer) + F.sum("label"))
 
     measures = labelled(scores, TEST).agg(
-        F.count("*").alias("test_rows"), f1("predicted").alias("f1"), f1("guessed").alias("baseline_f1")
+        F.count("*").alias("test_rows"), f1("predicted").alias("f1"), f1("guessed").alias(
+            "baseline_f1"
+        )
     )
     return measures.first().asDict()

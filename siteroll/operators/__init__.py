@@ -1 +1 @@
-"""The steps that turn raw registry rows into report records, each from DataFrames to a DataFrame."""
+"""The steps that turn raw registry rows into report records, as functions over DataFrames."""

@@ -6,10 +6,10 @@ shuffle. A family above a size limit is never gathered; it goes to the distribut
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +24,28 @@ SMALL_FAMILY_LINKS = 2_000
 
 _ROWS_PER_BATCH = 50_000
 
-# Each owner in a family, with the companies that it owns directly.
-Family = dict[str, list[str]]
+
+class Family:
+    """One small family, inside a task. ``links`` are its rows, as mappings."""
+
+    def __init__(self, links: Sequence[Mapping]):
+        self.links = links
+        self.owns: dict[str, list[str]] = {}
+        self.owned_by: dict[str, list[str]] = {}
+        for link in links:
+            self.owns.setdefault(link["src"], []).append(link["dst"])
+            self.owned_by.setdefault(link["dst"], []).append(link["src"])
+
+    def below(self, company: str) -> dict[str, int]:
+        """Its subsidiaries, each with the length of the shortest chain down to it."""
+        return _distances(self.owns, company)
+
+    def above(self, company: str) -> dict[str, int]:
+        """Its direct and indirect owners, each with the length of the shortest chain up to it."""
+        return _distances(self.owned_by, company)
+
+
+Walk = Callable[[Family], Iterable[tuple]]
 
 
 @dataclass(frozen=True)
@@ -47,38 +67,28 @@ class Families:
             save(links.join(large, "family", "left_semi").select("src", "dst")),
         )
 
-    def walk_small(self, walk: Callable[[Family], Iterable[tuple]], schema: str) -> DataFrame:
-        """The rows that ``walk`` gives for each small family."""
-        return (
-            self.small.groupBy("family")
-            .agg(F.collect_list(F.array("src", "dst")).alias("links"))
-            .mapInPandas(partial(_walk_batches, walk=walk), schema)
-        )
 
+def walk_families(small_links: DataFrame, walk: Walk, schema: str) -> DataFrame:
+    """The rows that ``walk`` gives for each ``family``. The links may carry further columns."""
+    return (
+        small_links.groupBy("family")
+        .agg(F.collect_list(F.struct(*small_links.drop("family").columns)).alias("links"))
+        .mapInPandas(partial(_walk_batches, walk=walk), schema)
+    )
 
-def depths_below(family: Family, owner: str) -> dict[str, int]:
-    """The other companies that ``owner`` reaches, with the length of the shortest chain to each."""
-    depths, queue = {owner: 0}, [owner]
-    for company in queue:
-        for owned in family.get(company, ()):
-            if owned not in depths:
-                depths[owned] = depths[company] + 1
-                queue.append(owned)
-    del depths[owner]
-    return depths
-
-
-def _walk_batches(
-    batches: Iterator[pd.DataFrame], walk: Callable[[Family], Iterable[tuple]]
-) -> Iterator[pd.DataFrame]:
-    families = (_as_family(links) for batch in batches for links in batch["links"])
-    rows = chain.from_iterable(map(walk, families))
+
+def _walk_batches(batches: Iterator[pd.DataFrame], walk: Walk) -> Iterator[pd.DataFrame]:
+    rows = (row for batch in batches for links in batch["links"] for row in walk(Family(links)))
     while some := list(islice(rows, _ROWS_PER_BATCH)):
         yield pd.DataFrame(some)
 
 
-def _as_family(links: Iterable[tuple[str, str]]) -> Family:
-    family: Family = {}
-    for owner, owned in links:
-        family.setdefault(owner, []).append(owned)
-    return family
+def _distances(neighbours: Mapping[str, list[str]], start: str) -> dict[str, int]:
+    distances, queue = {start: 0}, [start]
+    for company in queue:
+        for other in neighbours.get(company, ()):
+            if other not in distances:
+                distances[other] = distances[company] + 1
+                queue.append(other)
+    del distances[start]
+    return distances

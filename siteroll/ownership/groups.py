@@ -26,8 +26,9 @@ def company_groups(partners: DataFrame) -> DataFrame:
 
     company = company_node(F.col("cnpj_basico"))
     holder = F.coalesce(F.to_json(person()), company_node(owning_company()), company)
+    stakes = partners.select(holder.alias("src"), company.alias("dst"))
     with scratch_tables(partners.sparkSession, "groups") as save:
-        nodes = connected_components(partners.select(holder.alias("src"), company.alias("dst")), save)
+        nodes = connected_components(stakes, save)
         companies = nodes.where(F.col("node").startswith(_COMPANY_NODE)).withColumn(
             "node", F.substr("node", F.lit(len(_COMPANY_NODE) + 1))
         )
@@ -68,6 +69,6 @@ def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The persons who are partners in several companies, and the sites and employees behind them."""
+    """Persons who are partners in several companies, and the sites and employees behind them."""
     registry = Registry.from_parquet(spark, data_dir)
     return portfolios(registry.partners, company_workforce(registry))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siteroll.graph.cycles import strong_components
 from siteroll.graph.paths import distances_from_sources, downstream_totals
 from siteroll.operators.headcount import company_workforce
-from siteroll.ownership.families import SMALL_FAMILY_LINKS, Families, Family, depths_below
+from siteroll.ownership.families import SMALL_FAMILY_LINKS, Families, Family, walk_families
 from siteroll.ownership.groups import name_components
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import Save, materialize, scratch_tables
@@ -21,7 +21,8 @@ def top_owners(partners: DataFrame, small_links: int = SMALL_FAMILY_LINKS) -> Da
     """
     with scratch_tables(partners.sparkSession, "top-owners") as save:
         families = Families.of(partners, save, small_links)
-        owners = families.walk_small(_top_owners, "cnpj_basico string, top_owner string, depth int")
+        schema = "cnpj_basico string, top_owner string, depth int"
+        owners = walk_families(families.small, _top_owners, schema)
         if not families.large.isEmpty():
             distances = distances_from_sources(families.large, save)
             owners = owners.union(distances.select("node", "source", "distance"))
@@ -32,7 +33,8 @@ def ownership_rings(partners: DataFrame, small_links: int = SMALL_FAMILY_LINKS)
     """Each company that owns itself through others, with its ring's smallest id and size."""
     with scratch_tables(partners.sparkSession, "rings") as save:
         families = Families.of(partners, save, small_links)
-        rings = families.walk_small(_rings, "cnpj_basico string, ring_id string, ring_size bigint")
+        schema = "cnpj_basico string, ring_id string, ring_size bigint"
+        rings = walk_families(families.small, _rings, schema)
         if not families.large.isEmpty():
             named = name_components(strong_components(families.large, save), save)
             rings = rings.union(named.where(F.col("size") > 1))
@@ -48,20 +50,18 @@ def consolidate(
     """
     with scratch_tables(partners.sparkSession, "consolidation") as save:
         families = Families.of(partners, save, small_links)
-        workforce = save(workforce.withColumnRenamed("cnpj_basico", "member"))
-        members = families.walk_small(_members, "node string, member string")
-        totals = _workforce_totals(members, workforce)
+        workforce = save(workforce)
+        links = families.small
+        for end in ("src", "dst"):
+            links = links.join(workforce.toDF(end, f"{end}_sites", f"{end}_employees"), end, "left")
+        schema = """
+            cnpj_basico string, subsidiaries bigint, active_sites bigint, own_employees bigint,
+            employees bigint
+        """
+        totals = walk_families(links.fillna(0), _totals, schema)
         if not families.large.isEmpty():
             totals = totals.unionByName(_large_family_totals(families.large, workforce, save))
-        own = workforce.selectExpr("member AS node", "employees AS own_employees")
-        holdings = totals.join(own, "node", "left").selectExpr(
-            "node AS cnpj_basico",
-            "companies - 1 AS subsidiaries",
-            "active_sites",
-            "own_employees",
-            "employees",
-        )
-        return materialize(holdings.fillna(0), "holdings")
+        return materialize(totals, "holdings")
 
 
 def ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,51 +81,43 @@ def consolidated_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_owners(family: Family) -> Iterator[tuple[str, str, int]]:
-    for top in set(family).difference(*family.values()):
-        for company, depth in depths_below(family, top).items():
+    for top in family.owns.keys() - family.owned_by.keys():
+        for company, depth in family.below(top).items():
             yield company, top, depth
 
 
 def _rings(family: Family) -> Iterator[tuple[str, str, int]]:
-    owners: Family = {}
-    for owner, companies in family.items():
-        for company in companies:
-            owners.setdefault(company, []).append(owner)
-    candidates = family.keys() & owners.keys()
+    candidates = family.owns.keys() & family.owned_by.keys()
     while candidates:
         company = candidates.pop()
-        others = depths_below(family, company).keys() & depths_below(owners, company).keys()
-        if others:
+        if others := family.below(company).keys() & family.above(company).keys():
             candidates -= others
             ring = sorted({company, *others})
             yield from ((member, ring[0], len(ring)) for member in ring)
 
 
-def _members(family: Family) -> Iterator[tuple[str, str]]:
-    for owner in family:
-        yield from ((owner, member) for member in (owner, *depths_below(family, owner)))
-
-
-def _workforce_totals(members: DataFrame, workforce: DataFrame) -> DataFrame:
-    """For each ``node``, the number of its members and their workforce."""
-    return (
-        members.join(workforce, "member", "left")
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("companies"),
-            F.sum("active_sites").alias("active_sites"),
-            F.sum("employees").alias("employees"),
-        )
-    )
+def _totals(family: Family) -> Iterator[tuple[str, int, int, int, int]]:
+    ends = [(link, end) for link in family.links for end in ("src", "dst")]
+    sites = {link[end]: link[f"{end}_sites"] for link, end in ends}
+    employees = {link[end]: link[f"{end}_employees"] for link, end in ends}
+    for owner in family.owns:
+        group = [owner, *family.below(owner)]
+        all_sites, all_employees = sum(map(sites.get, group)), sum(map(employees.get, group))
+        yield owner, len(group) - 1, all_sites, employees[owner], all_employees
 
 
 def _large_family_totals(links: DataFrame, workforce: DataFrame, save: Save) -> DataFrame:
     """Each ring becomes one node, since its companies all reach the same ones."""
-    companies = links.select(F.explode(F.array("src", "dst")).alias("member")).distinct()
-    rings = strong_components(links, save).toDF("member", "ring")
-    nodes = save(
-        companies.join(rings, "member", "left").selectExpr("member", "coalesce(ring, member) AS node")
+    companies = save(
+        links.selectExpr("stack(2, src, true, dst, false) AS (cnpj_basico, is_owner)")
+        .groupBy("cnpj_basico")
+        .agg(F.max("is_owner").alias("is_owner"))
+        .join(strong_components(links, save).toDF("cnpj_basico", "ring"), "cnpj_basico", "left")
+        .join(workforce, "cnpj_basico", "left")
+        .fillna(0)
+        .withColumn("node", F.coalesce("ring", "cnpj_basico"))
     )
+    nodes = companies.select("cnpj_basico", "node")
     between_nodes = save(
         links.join(nodes.toDF("src", "src_node"), "src")
         .join(nodes.toDF("dst", "dst_node"), "dst")
@@ -133,6 +125,15 @@ def _large_family_totals(links: DataFrame, workforce: DataFrame, save: Save) ->
         .selectExpr("src_node AS src", "dst_node AS dst")
         .distinct()
     )
-    totals = downstream_totals(between_nodes, save(_workforce_totals(nodes, workforce)), save)
-    owners = nodes.join(links.selectExpr("src AS member").distinct(), "member")
-    return owners.join(save(totals), "node").drop("node").withColumnRenamed("member", "node")
+    weights = companies.groupBy("node").agg(
+        F.count("*").alias("companies"),
+        F.sum("active_sites").alias("active_sites"),
+        F.sum("employees").alias("employees"),
+    )
+    return (
+        companies.where("is_owner")
+        .selectExpr("cnpj_basico", "node", "employees AS own_employees")
+        .join(save(downstream_totals(between_nodes, save(weights), save)), "node")
+        .withColumn("subsidiaries", F.col("companies") - 1)
+        .drop("node", "companies")
+    )

@@ -89,7 +89,9 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
     partner_id, name = F.col("cnpj_cpf_socio"), F.col("name")
     is_company = F.coalesce(F.col("tipo_socio") == LEGAL_ENTITY, is_cnpj_shaped(partner_id))
     home_cities = (
-        sites.where(is_head_office()).groupBy("cnpj_basico").agg(F.min("cod_municipio").alias("city"))
+        sites.where(is_head_office())
+        .groupBy("cnpj_basico")
+        .agg(F.min("cod_municipio").alias("city"))
     )
     matched_by = F.col("matched_by")
     return (
@@ -123,7 +125,7 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
 def _join_known_persons(
     seekers: DataFrame, sought: Keys, known: DataFrame, offered: Keys, save: Save
 ) -> DataFrame:
-    """Move each seeker to the one known person who offers its key, under the first rule with one."""
+    """Move each seeker to the only known person with its key, under the first rule with one."""
     wanted = _keys(seekers, sought, "record_id")
     sole_holders = save(
         _keys(known, offered, "person_id")

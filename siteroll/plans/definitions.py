@@ -17,7 +17,12 @@ def plans_from(spark: SparkSession, definitions: Iterable[Mapping]) -> DataFrame
     already lost its leading zeros and would silently select nothing.
     """
     rows = [
-        (_text(plan, "nome_plano"), _texts(plan, "cidades"), _texts(plan, "cnaes"), _text(plan, "uf"))
+        (
+            _text(plan, "nome_plano"),
+            _texts(plan, "cidades"),
+            _texts(plan, "cnaes"),
+            _text(plan, "uf"),
+        )
         for plan in definitions
     ]
     uses = Counter(name for name, *_ in rows)

@@ -42,7 +42,7 @@ def plan_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(plans: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
-    """A list's entries, with how often the plan has them (``listed``) and the lookup (``known``)."""
+    """A list's entries, with their count in the plan (``listed``) and in the lookup (``known``)."""
     known = vocabulary.toDF("entry").groupBy("entry").agg(F.count("*").alias("known"))
     return (
         plans.select("nome_plano", F.explode(column).alias("entry"))

@@ -38,7 +38,7 @@ def company_totals(registry: Registry) -> DataFrame:
 def largest_employers(registry: Registry, count: int = 10) -> DataFrame:
     """Each plan's ``count`` companies with most employees at active sites, and their share.
 
-    Every task passes on only its own best ``count`` per plan, so a large plan is never sorted whole.
+    Every task passes on only its own best ``count`` per plan, so no plan is sorted whole.
     """
     employers = (
         with_headcount(plan_sites(registry).where(is_active()), registry.filings)

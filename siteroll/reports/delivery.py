@@ -132,7 +132,7 @@ def newly_inactive(
     run_date: date = DEFAULT_RUN_DATE,
     snapshot_month: RunMonth | None = None,
 ) -> DataFrame:
-    """Each plan's sites that were active in an earlier roster, by default last month's, and aren't."""
+    """Each plan's sites that were active last month, or in ``snapshot_month``, and now aren't."""
     registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     previous = snapshot_of(registry.snapshots, snapshot_month or delivery.month.shifted(-1))

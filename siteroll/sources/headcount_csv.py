@@ -10,18 +10,20 @@ from siteroll.schemas import SchemaError
 NEEDED_COLUMNS = ("cnpj_raiz", "cnpj", "qtd_vinculos_ativos")
 
 
-def read_filings(spark: SparkSession, path: str, line_feeds: bool = True) -> DataFrame:
-    """The three needed columns, taken by header name, and a ``source_pos`` that sorts in file order.
+def read_filings(spark: SparkSession, path: str) -> DataFrame:
+    """The three needed columns, by header name, and a ``source_pos`` that sorts in file order.
 
     Several files count in the order of their names and must have the same header. A missing column
     is an error at once; a count that is no integer is one when the rows are read.
 
-    Files whose quoted fields may hold ``line_feeds`` are each read by one task. Say that there are
-    none, and a single large file is read by many.
+    A large file is read by many tasks, unless quoted fields hold line feeds. Spark can't find where
+    a record starts in the middle of such a file, so that report should come in many files.
     """
-    # A declared schema would be applied by position, so all is read as text and then picked by name.
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    has_line_feeds = not spark.read.text(str(path)).where(quotes % 2 == 1).isEmpty()
+    # A declared schema would be applied by position, so all is read as text and picked by name.
     records = spark.read.csv(
-        str(path), header=True, enforceSchema=False, multiLine=line_feeds, escape='"'
+        str(path), header=True, enforceSchema=False, multiLine=has_line_feeds, escape='"'
     )
     if missing := [name for name in NEEDED_COLUMNS if name not in records.columns]:
         raise SchemaError(f"{path} has no column {', '.join(missing)}")
@@ -44,7 +46,7 @@ def read_filings(spark: SparkSession, path: str, line_feeds: bool = True) -> Dat
 
 
 def first_filings(filings: DataFrame) -> DataFrame:
-    """Each site's first record, even if its count is zero or negative, and its number of records."""
+    """Each site's first record, even with a count of zero or less, and its number of records."""
     first = F.min_by(F.struct("cnpj_raiz", "qtd_vinculos_ativos"), "source_pos")
     return (
         filings.groupBy("cnpj")

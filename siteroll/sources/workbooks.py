@@ -61,7 +61,7 @@ def parse_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
         ]
     )
     # Parsing costs far more than moving the compressed bytes, so the files are spread out first.
-    spread = files.repartition(task_count(files.sparkSession), "caminho")
+    spread = files.repartition(task_count(files.sparkSession), F.xxhash64("caminho"))
     return spread.mapInArrow(partial(_parse_batches, headers=tuple(headers)), schema)
 
 

@@ -31,11 +31,15 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._path_type(f"{_escape_glob(self.uri)}/{pattern}"))
-        paths = (status.getPath().toString() for status in found or ())
+        paths = (status.getPath().toString() for status in self._glob(pattern))
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match, without fetching the others."""
+        found = self._glob(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def create(self, name: str) -> None:
         """Make a subfolder."""
         self._fs.mkdirs(self._entry(name))
@@ -69,6 +73,10 @@ class Folder:
         finally:
             self._fs.delete(self._entry(name), True)
 
+    def _glob(self, pattern: str):
+        """Hadoop returns the matches sorted by path."""
+        return self._fs.globStatus(self._path_type(f"{_escape_glob(self.uri)}/{pattern}")) or ()
+
     def _entry(self, name: str):
         return self._path_type(f"{self.uri}/{name}")
 

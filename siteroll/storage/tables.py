@@ -45,6 +45,10 @@ class StoredTable:
         """Whether anything has been stored yet."""
         return self._latest()["number"] > 0
 
+    def load_count(self) -> int:
+        """The number of separate writes that the table now consists of."""
+        return len(self._latest()["loads"])
+
     def read(self) -> DataFrame:
         """The current rows, with the types they were written with. Later changes don't show."""
         version = self._latest()
@@ -109,8 +113,8 @@ class StoredTable:
         return [f"{self._loads.uri}/{name}" for name in self._loads.names() if name not in used]
 
     def _latest(self) -> dict:
-        if names := self._versions.names("*.json"):
-            return json.loads(self._versions.read_text(names[-1]))
+        if name := self._versions.last_name("*.json"):
+            return json.loads(self._versions.read_text(name))
         return {"number": 0, "tag": None, "split_by": self._split_by, "loads": []}
 
     def _base_for(self, tag: str | None) -> dict | None:

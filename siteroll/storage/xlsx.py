@@ -138,7 +138,9 @@ def _escape_controls(xml: bytes) -> bytes:
 
 def _fixed_parts(sheet_names: Sequence[str]) -> dict[str, str]:
     numbers = range(1, len(sheet_names) + 1)
-    parts = [*(("worksheet", f"worksheets/sheet{n}.xml") for n in numbers), ("styles", "styles.xml")]
+    parts = [
+        *(("worksheet", f"worksheets/sheet{n}.xml") for n in numbers), ("styles", "styles.xml")
+    ]
     overrides = "".join(
         f'<Override PartName="/xl/{target}" ContentType="{_CONTENT}.{kind}+xml"/>'
         for kind, target in [("sheet.main", "workbook.xml"), *parts]

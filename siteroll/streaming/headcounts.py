@@ -32,7 +32,8 @@ class PlanHeadcounts(StreamJob):
             # Once the log has the batch, a replay finds no changes. So the sizes must come first.
             self._sizes.replace(self._sizes_after(changes), tag)
             self._leaders.append(changes.drop("nome_plano", "replaced").distinct(), tag)
-        totals = self._sizes.read().groupBy("nome_plano").agg(
+        sizes = self._sizes.read()
+        totals = sizes.groupBy("nome_plano").agg(
             F.sum("sites").alias("reporting_sites"),
             F.sum(F.col("sites") * F.col("headcount")).alias("employees"),
             F.max("headcount").alias("largest_site"),
@@ -43,7 +44,7 @@ class PlanHeadcounts(StreamJob):
         return self._totals.read()
 
     def _new_leaders(self, arrived: DataFrame) -> DataFrame:
-        """Per plan, the records filed before all known ones, with the headcount they ``replaced``."""
+        """Per plan, the records filed before all known ones, with the count they ``replaced``."""
         in_batch = key_filter(arrived.select("cnpj"))
         log = in_batch(self._leaders.read()) if self._leaders.exists() else arrived.limit(0)
         return (

@@ -1,7 +1,6 @@
 """What the streaming jobs share: their source, their saved progress and exactly-once output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +10,7 @@ from siteroll.storage.tables import StoredTable
 
 
 def arrivals(spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that appear under ``inbox``, as a stream with the table's declared schema."""
+    """The Parquet files that appear under ``inbox``, as a stream of the declared ``table``."""
     return (
         spark.readStream.schema(SCHEMAS[table])
         # By default Spark would skip a file that is a week older than the newest it has seen.
@@ -49,9 +48,9 @@ class StreamJob(ABC):
         """Process all that has arrived since the last stop, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def table(self, name: str, split_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.output_dir}/tables/{name}", split_by)
+        return StoredTable(self.spark, f"{self.output_dir}/tables/{name}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, before it is cut into batches."""

@@ -13,32 +13,29 @@ from siteroll.streaming.job import StreamJob
 class LatestStatus(StreamJob):
     """Keeps the latest status of each plan's sites, however late or often snapshots arrive.
 
-    A snapshot lists most sites of one plan, so the table is split into shards of plans and a batch
-    rewrites only the shards it touches. The number of ``shards`` must stay the same for a table.
+    A batch is upserted by storing just its own winners, which are merged with the earlier ones on
+    reading. It thus costs the same however large the table is. Once ``merge_after`` loads have
+    piled up, the next batch folds them into one.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, shards: int = 16):
+    def __init__(self, spark: SparkSession, output_dir: str, merge_after: int = 100):
         super().__init__(spark, output_dir)
-        self._shards = shards
-        self._statuses = self.table("latest_status", ["shard"])
+        self._merge_after = merge_after
+        self._statuses = self.table("latest_status")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("cnpj").isNotNull()).withColumns(
-            {
-                "first_month": F.col("mes_referencia"),
-                "ever_active": listed_as_active(),
-                "shard": F.pmod(F.xxhash64("nome_plano"), F.lit(self._shards)),
-            }
+            {"first_month": F.col("mes_referencia"), "ever_active": listed_as_active()}
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        if self._statuses.exists():
-            touched = [row.shard for row in batch.select("shard").distinct().collect()]
-            batch = batch.unionByName(self._statuses.read().where(F.col("shard").isin(touched)))
-        self._statuses.replace_partitions(_latest(batch), tag=tag)
+        if self._statuses.load_count() < self._merge_after:
+            self._statuses.append(_latest(batch), tag)
+        else:
+            self._statuses.replace(_latest(batch.unionByName(self._statuses.read())), tag)
 
     def result(self) -> DataFrame:
-        return self._statuses.read().drop("gravado_em", "shard")
+        return _latest(self._statuses.read()).drop("gravado_em")
 
 
 class WorkbookInbox(StreamJob):
@@ -88,7 +85,7 @@ def _latest(rows: DataFrame) -> DataFrame:
         "mes_referencia",
         "gravado_em",
     )
-    key = ["shard", "nome_plano", "cnpj"]
+    key = ["nome_plano", "cnpj"]
     latest = [f"latest.{name}" for name in ("situacao", "mes_referencia", "gravado_em")]
     return (
         rows.groupBy(*key)

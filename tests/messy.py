@@ -16,14 +16,18 @@ STATUSES = ["ATIVA", "BAIXADA", "ativa", "INAPTA", "ATIVA ", "em-análise", "",
 LISTED_STATUSES = ["Ativa", "Baixada", "ATIVA", "Ativa ", "", None]
 OPENINGS = [
     *("2024-08-15", "20240915", "2024-08-14", "2024-09-16", "2023-09-15", "20231215", "2023-10-13"),
-    *("2020-02-29", "2024-10-12", "2024-10-13", "1999-12-31", "2023-02-30", "00000000", "2024-8-15"),
-    *("2024-0815", " 2024-08-20", "2024-08-20\n", "2024-08-20 00:00", "0000-01-01", "", None),
+    *("2020-02-29", "2024-10-12", "2024-10-13", "1999-12-31", "2023-02-30", "00000000"),
+    *("2024-8-15", "2024-0815", " 2024-08-20", "2024-08-20\n", "2024-08-20 00:00", "0000-01-01"),
+    *("", None),
 ]
 DAYS = [
     *(date(2023, 9, 15), date(2023, 8, 16), date(2024, 8, 15), date(2024, 10, 12)),
     *(date(2024, 10, 13), date(2020, 2, 28), date(2023, 8, 15), None),
 ]
-REASONS = ["01", "1", " 01 ", "+2", "-1", "3", "1.0", "1\n", "\t1", "4294967297", "١", "X", "", None]
+REASONS = [
+    *("01", "1", " 01 ", "+2", "-1", "3"),
+    *("1.0", "1\n", "\t1", "4294967297", "١", "X", "", None),
+]
 CAPITALS = [
     *("10000.99", "10001", "0", "-30.90", " 45000 ", "1.5e5", ".5", "7.", "+1E10", "10000000001"),
     *("9223372036854775808", "-9223372036854775808", "1e400", "NaN", "Infinity", "2500,75", "1d"),
@@ -33,14 +37,22 @@ LEGAL_NAMES = [
     *("PADARIA TESTE LTDA", "ANA TESTE 00000000191", "12.345.678 ANA TESTE", "BANCA 310 420"),
     *("BANCA 310420", "321.654", "LOJA ４５０ ４５０", "LOJA 310\n420", "LOJA 310\r420", "", None),
 ]
-SIZES = ["MICRO EMPRESA", "DEMAIS", "pequeno porte", "DEMAIS ", "NÃO INFORMADO", "MICROEMPRESA", None]
+SIZES = [
+    "MICRO EMPRESA",
+    "DEMAIS",
+    "pequeno porte",
+    "DEMAIS ",
+    "NÃO INFORMADO",
+    "MICROEMPRESA",
+    None,
+]
 EMAILS = ["a@x.example", " A@X.EXAMPLE ", "b@x.example", "a b@x", "a@@x", "@x", "a@", "", None]
 PHONES = ["3333-4444", "33334444", "999998888", "00000000", "1234567", "", None]
 PERSONS = ["ANA TESTE", " Ana Teste ", "BIA TESTE", "ÉDER TESTE", "ZECA TESTE", " ", None]
 PLANS = [
     ("007", "BA", ["ALFA", "POUSO D'OXA-MIRIM 3A", "ALFA", "NENHUMA"], ["0100001", "0100001", "9"]),
     ("7", "BA", ["ALFA", None], ["0100001", "0100002", None]),
-    ("a b=c", "BA", ["ALFA", "SÃO JOÃO"], ["4700001", "0100001", ""]),
+    ("São b=c", "BA", ["ALFA", "SÃO JOÃO"], ["4700001", "0100001", ""]),
     ("010", "PE", ["ALFA", "alfa"], ["0100002"]),
     ("empty", "BA", [], None),
     ("unset", "BA", None, []),
@@ -77,7 +89,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             numero=["1", "1 ", "2"],
             complemento=TEXTS,
             cep=["01000000", "1000000", None],
-            uf=["BA", "BA", "PE", "ba", "", None],
+            uf=["BA", "BA", "PE", "ba", "É ", "", None],
             cod_municipio=CITY_CODES,
             ddd_1=["71", "(71)", "071", None],
             telefone_1=PHONES,
@@ -140,8 +152,12 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "simples": [
             {"cnpj_basico": company}
-            | row(opcao_simples=["S", "N", "s", "", None], data_opcao=DAYS, data_exclusao=DAYS[::-1])
-            | row(opcao_mei=["N", "S", "X", None], data_opcao_mei=DAYS[::-1], data_exclusao_mei=DAYS)
+            | row(
+                opcao_simples=["S", "N", "s", "", None], data_opcao=DAYS, data_exclusao=DAYS[::-1]
+            )
+            | row(
+                opcao_mei=["N", "S", "X", None], data_opcao_mei=DAYS[::-1], data_exclusao_mei=DAYS
+            )
             for company in [*companies[1:90], "99999999"]
         ],
         "socios": partners + partners[:40],
@@ -154,12 +170,18 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "planos": [dict(zip(("nome_plano", "uf", "cidades", "cnaes"), plan)) for plan in PLANS],
         "municipios": [
             {"id": code, "descricao": name}
-            for code, name in zip("12345", ["ALFA", "POUSO D'OXA-MIRIM 3A", "ALFA", "SÃO JOÃO", None])
+            for code, name in zip(
+                "12345", ["ALFA", "POUSO D'OXA-MIRIM 3A", "ALFA", "SÃO JOÃO", None]
+            )
         ],
         "cnaes": [{"id": "0100001", "descricao": "Cultivo"}, {"id": "4700001", "descricao": None}],
         "codigos": [
             {"tabela": name, "id": code, "descricao": f"{name} {code}"}
-            for name, codes in ((LEGAL_FORMS, ["01"]), (ROLES, ["01", "02"]), (COUNTRIES, ["02", ""]))
+            for name, codes in (
+                (LEGAL_FORMS, ["01"]),
+                (ROLES, ["01", "02"]),
+                (COUNTRIES, ["02", ""]),
+            )
             for code in codes
         ],
         "motivos": [

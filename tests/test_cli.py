@@ -11,9 +11,18 @@ def test_the_monthly_run_takes_its_side_files(spark, tmp_path, capsys):
     closed = site(1, situacao="BAIXADA", motivo_situacao="01")
     side_files = {
         "--plans": ("plans.json", json.dumps([plan("042", cnaes="0100001")]).encode()),
-        "--headcount-csv": ("a.csv", f"cnpj,cnpj_raiz,qtd_vinculos_ativos\n{cnpj(1)},,12\n".encode()),
-        "--reasons": ("a.xlsx", workbook(text_rows(["motivo_situacao", "descricao"], ["1", "Fim"]))),
-        "--since-workbook": ("b.xlsx", workbook(text_rows(["cnpj", "situacao"], [cnpj(1), "Ativa"]))),
+        "--headcount-csv": (
+            "a.csv",
+            f"cnpj,cnpj_raiz,qtd_vinculos_ativos\n{cnpj(1)},,12\n".encode(),
+        ),
+        "--reasons": (
+            "a.xlsx",
+            workbook(text_rows(["motivo_situacao", "descricao"], ["1", "Fim"])),
+        ),
+        "--since-workbook": (
+            "b.xlsx",
+            workbook(text_rows(["cnpj", "situacao"], [cnpj(1), "Ativa"])),
+        ),
     }
     arguments = ["monthly", "--run-date", "2025-01-05", "--output", str(tmp_path / "out")]
     arguments += ["--data", write_registry(tmp_path / "data", estabelecimentos=[closed, site(2)])]

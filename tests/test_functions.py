@@ -81,7 +81,13 @@ def test_capital_bands_can_be_replaced(check):
 
 def test_sole_proprietors_are_guessed_from_digits_in_the_name(check):
     # The names and tax ids are made up for the test.
-    alike = ["ANA TESTE 00000000191", "12.345.678 ANA", "POSTO 100 200", "BAR１２３ ４５６", "BAR123\r456"]
+    alike = [
+        "ANA TESTE 00000000191",
+        "12.345.678 ANA",
+        "POSTO 100 200",
+        "BAR１２３ ４５６",
+        "BAR123\r456",
+    ]
     unalike = ["LOJA 123456 LTDA", "123.456", "BAR123\n456", "BA\n123 456", "😀😀123 456", None]
     check(bands.mei_guess, dict.fromkeys(alike, "Sim") | dict.fromkeys(unalike, "Não"))
 
@@ -149,7 +155,11 @@ def test_only_short_ids_are_padded(check):
 def test_unusable_contacts_become_null(check):
     unusable = ["a b@x", "a@b@c", "@x", "a@", None]
     check(contacts.usable_email, {" A@X.Example ": "a@x.example", **dict.fromkeys(unusable)})
-    phones = {("(71)", "3333-4444"): "7133334444", ("71", "00000000"): None, ("7", "33334444"): None}
+    phones = {
+        ("(71)", "3333-4444"): "7133334444",
+        ("71", "00000000"): None,
+        ("7", "33334444"): None,
+    }
     check(contacts.usable_phone, phones, "string string")
 
 

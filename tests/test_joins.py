@@ -26,7 +26,9 @@ def test_a_salted_join_spreads_the_hot_key(sides):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_BROADCAST_ROWS", 9), ("MAX_BROADCAST_BYTES", 9)])
+@pytest.mark.parametrize(
+    ("limit", "value"), [("MAX_BROADCAST_ROWS", 9), ("MAX_BROADCAST_BYTES", 9)]
+)
 def test_too_many_keys_are_not_broadcast(spark, monkeypatch, limit, value):
     keys, table = spark.range(10), spark.range(100)
     assert joins.key_filter(keys)(table).count() == 10

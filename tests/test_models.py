@@ -36,7 +36,9 @@ def test_headcounts_beat_the_mean_of_the_size_class(spark, sample_dir, tmp_path)
     known = known.assign(log=np.log1p(known.observed), size_class=known.porte.str.upper())
     train, test = known[known.split == "train"], known[known.split == "test"]
     means = test.size_class.map(train.groupby("size_class").log.mean()).fillna(train.log.mean())
-    error, baseline = (np.sqrt(((x - test.log) ** 2).mean()) for x in (np.log1p(test.predicted), means))
+    error, baseline = (
+        np.sqrt(((x - test.log) ** 2).mean()) for x in (np.log1p(test.predicted), means)
+    )
     assert len(scores) == len(sites) and error <= 0.95 * baseline
     assert recorded(tmp_path) == pytest.approx(
         {"test_rows": len(test), "log_rmse": error, "baseline_log_rmse": baseline}
@@ -55,7 +57,9 @@ def test_closure_risk_ranks_held_out_sites(spark, sample_dir, tmp_path):
 def test_closure_risk_ignores_the_status_and_the_held_out_labels(spark, messy_dir, tmp_path):
     registry = Registry.from_parquet(spark, messy_dir)
     all_closed = F.when(split() == TEST, "BAIXADA").otherwise(F.col("situacao"))
-    changed = registry.with_tables(estabelecimentos=registry.sites.withColumn("situacao", all_closed))
+    changed = registry.with_tables(
+        estabelecimentos=registry.sites.withColumn("situacao", all_closed)
+    )
     before, after = (
         dict(rows_of(score_closure_risk(source, tmp_path, DEFAULT_EXTRACT_DATE), "cnpj", "risk"))
         for source in (registry, changed)
@@ -135,7 +139,8 @@ def test_predicted_divisions_come_from_training_and_ignore_case(spark, tmp_path)
 
 
 def test_city_clusters_are_tight_and_their_means_stored(spark, sample_dir, tmp_path):
-    cities = city_profile_clusters(spark, sample_dir, tmp_path).toPandas().set_index("cod_municipio")
+    cities = city_profile_clusters(spark, sample_dir, tmp_path).toPandas()
+    cities = cities.set_index("cod_municipio")
     sites = read(sample_dir, "estabelecimentos")
     active = sites[sites.situacao.str.lower() == "ativa"]
     counts = pd.crosstab(active.cod_municipio, active.cnae_fiscal.str[:2])
@@ -146,10 +151,13 @@ def test_city_clusters_are_tight_and_their_means_stored(spark, sample_dir, tmp_p
     means = profiles.groupby(cities.cluster).mean()
     distances = ((profiles.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     assert list(means.index) == list(range(6))
-    assert distances[range(len(cities)), cities.cluster] == pytest.approx(cities.distance.to_numpy())
+    assert distances[range(len(cities)), cities.cluster] == pytest.approx(
+        cities.distance.to_numpy()
+    )
     assert (distances.argmin(axis=1) == cities.cluster).mean() >= 0.95
     assert cities.distance.sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).sum(axis=0).sum()
-    for cluster, division, share in rows_of(StoredTable(spark, tmp_path / "tables/cluster_profiles").read()):
+    stored = StoredTable(spark, tmp_path / "tables/cluster_profiles").read()
+    for cluster, division, share in rows_of(stored):
         assert share == pytest.approx(means.loc[cluster, division])
 
 

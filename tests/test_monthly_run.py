@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -122,8 +123,9 @@ def test_files_finished_before_a_crash_are_kept(spark, data_dir, tmp_path, monke
     obstacle.write_text("a file where the last plan's folder should be")
     with pytest.raises(PythonException):
         run_month(registry, delivery)
-    while spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()[0].numRunningTasks():
-        pass
+    tracker = spark.sparkContext._jsc.sc().statusTracker()
+    while tracker.getExecutorInfos()[0].numRunningTasks():
+        time.sleep(0.1)
     obstacle.unlink()
     before = stamps(tmp_path, "*.xlsx")
 
@@ -136,7 +138,8 @@ def test_files_finished_before_a_crash_are_kept(spark, data_dir, tmp_path, monke
 def test_a_fresh_start_does_not_inherit_an_earlier_runs_files(
     spark, data_dir, later_data_dir, tmp_path
 ):
-    delivery, corrected = Delivery(str(tmp_path), OCTOBER), Registry.from_parquet(spark, later_data_dir)
+    delivery = Delivery(str(tmp_path), OCTOBER)
+    corrected = Registry.from_parquet(spark, later_data_dir)
     run_month(Registry.from_parquet(spark, data_dir), delivery)
     run_month(corrected, delivery, stop_after=0)
     reports = run_month(corrected, delivery, resume=True).where("report = 'roster'")

@@ -54,7 +54,11 @@ both_ways = pytest.mark.parametrize("small_links", [4, 1000])
 @pytest.fixture
 def partners(spark):
     rows = [
-        {"tipo_socio": "PESSOA JURIDICA", "cnpj_cpf_socio": f"{name(a)}000100", "cnpj_basico": name(b)}
+        {
+            "tipo_socio": "PESSOA JURIDICA",
+            "cnpj_cpf_socio": f"{name(a)}000100",
+            "cnpj_basico": name(b),
+        }
         for a, b in LINKS
     ]
     return table(spark, "socios", rows)

@@ -49,7 +49,12 @@ def records(registry):
 
 def test_the_partner_count_is_multiplied_by_the_sites_in_the_plan(records):
     companies = records.select("cnpj_basico", "qtd_socios", "nome_socio").distinct()
-    assert [row[1:] for row in rows_of(companies)] == [(2, "BIA"), (6, "ANA"), (2, "BIA"), (2, None)]
+    assert [row[1:] for row in rows_of(companies)] == [
+        (2, "BIA"),
+        (6, "ANA"),
+        (2, "BIA"),
+        (2, None),
+    ]
 
 
 def test_the_true_partner_count_can_be_asked_for(registry):

@@ -14,7 +14,9 @@ def test_state_city_and_main_activity_must_all_match(spark):
     registry = registry_of(
         spark,
         planos=[plan(cidades=["ALFA", "BETA", "ALFA", "NENHUMA"], cnaes=["0100001", "0100001"])],
-        municipios=[{"id": i, "descricao": n} for i, n in zip("1234", "ALFA BETA ALFA GAMA".split())],
+        municipios=[
+            {"id": i, "descricao": n} for i, n in zip("1234", "ALFA BETA ALFA GAMA".split())
+        ],
         estabelecimentos=[
             site(1),
             site(2, cod_municipio="3", situacao="BAIXADA"),

@@ -34,7 +34,7 @@ def test_a_spreadsheet_export_with_byte_order_mark_is_read(spark, tmp_path):
 def test_file_order_holds_when_one_file_is_read_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     (tmp_path / "a.csv").write_text(HEADER + "".join(f",{n},{n % 700},BA,\n" for n in range(2000)))
-    filings = read_filings(spark, tmp_path, line_feeds=False)
+    filings = read_filings(spark, tmp_path)
     assert filings.select(F.spark_partition_id()).distinct().count() > 10
     firsts = rows_of(first_filings(filings), "qtd_vinculos_ativos", "cnpj")
     assert firsts == [(n, str(n)) for n in range(700)]

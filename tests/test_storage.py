@@ -32,7 +32,9 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path, frame):
 def test_partition_values_keep_their_type(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["month"])
     for day, number in ((date(2024, 9, 1), 1), (date(2024, 10, 1), 1), (date(2024, 9, 1), 2)):
-        table.replace_partitions(spark.createDataFrame([(day, number)], "month date, n int"), [[day]])
+        table.replace_partitions(
+            spark.createDataFrame([(day, number)], "month date, n int"), [[day]]
+        )
     assert rows_of(table.read()) == [(date(2024, 9, 1), 2), (date(2024, 10, 1), 1)]
 
 

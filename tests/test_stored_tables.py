@@ -35,7 +35,9 @@ def test_a_refresh_clears_empty_plans_and_keeps_retired_ones(spark, tmp_path):
 
 def test_a_backfill_replaces_only_the_months_it_covers(spark, tmp_path):
     sites = [site(1, data_inicio_ativ="2024-08-15")]
-    new_establishments_backfill(spark, write_registry(tmp_path / "a", estabelecimentos=sites), tmp_path)
+    new_establishments_backfill(
+        spark, write_registry(tmp_path / "a", estabelecimentos=sites), tmp_path
+    )
     new_establishments_backfill(spark, write_registry(tmp_path / "b"), tmp_path, months=1)
     stored = StoredTable(spark, tmp_path / "tables/new_sites").read()
     assert rows_of(stored) == [(SEPTEMBER, "007", cnpj(1), "September-2024", "15-08-2024")]

@@ -43,7 +43,7 @@ def registry(spark, tmp_path_factory):
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Feed deliveries to a job. The last one crashes after ``crash_after`` changes to its tables."""
+    """Feed deliveries to a job. The last one crashes after ``crash_after`` table changes."""
     commit = StoredTable._commit
 
     def run(new_job, table, deliveries, crash_after=1):
@@ -89,7 +89,10 @@ def test_late_openings_still_count(registry, deliver):
     opened = partial(site, cod_municipio="2")
     deliveries = [
         [opened(1, data_inicio_ativ="2024-09-15"), opened(2, data_inicio_ativ="junk")],
-        [opened(3, data_inicio_ativ="19990101"), opened(4, data_inicio_ativ="20240914", situacao="")],
+        [
+            opened(3, data_inicio_ativ="19990101"),
+            opened(4, data_inicio_ativ="20240914", situacao=""),
+        ],
     ]
     job = deliver(partial(OpeningCounts, registry), "estabelecimentos", deliveries)
     assert rows_of(job.result()) == [
@@ -109,12 +112,24 @@ def test_a_site_raises_one_alert(registry, deliver):
     assert rows_of(alerts) == [("007", cnpj(1), "BAIXADA", None), ("007", cnpj(4), None, None)]
 
 
-def test_an_older_month_never_overwrites_a_newer_one(spark, deliver):
+@pytest.mark.parametrize("merge_after", [1, 100])
+def test_an_older_month_never_overwrites_a_newer_one(spark, deliver, merge_after):
     deliveries = [
-        [listing(1, "Baixada"), listing(2, "Inapta"), listing(3, None), listing(1, "", plan_name="9")],
-        [listing(1, "Ativa", AUGUST, 25), listing(2, None, day=21), listing(3, "Nula"), listing(None, "")],
+        [
+            listing(1, "Baixada"),
+            listing(2, "Inapta"),
+            listing(3, None),
+            listing(1, "", plan_name="9"),
+        ],
+        [
+            listing(1, "Ativa", AUGUST, 25),
+            listing(2, None, day=21),
+            listing(3, "Nula"),
+            listing(None, ""),
+        ],
     ]
-    job = deliver(partial(LatestStatus, spark), "situacoes_anteriores", deliveries)
+    new_job = partial(LatestStatus, spark, merge_after=merge_after)
+    job = deliver(new_job, "situacoes_anteriores", deliveries)
     assert rows_of(job.result()) == [
         ("007", cnpj(1), "Baixada", SEPTEMBER, AUGUST, True),
         ("007", cnpj(2), None, SEPTEMBER, SEPTEMBER, False),
@@ -126,10 +141,20 @@ def test_an_older_month_never_overwrites_a_newer_one(spark, deliver):
 @pytest.mark.parametrize("crash_after", [1, 2, 3])
 def test_an_earlier_filing_replaces_a_later_one(registry, deliver, crash_after):
     def filing(company, position, count):
-        return {"cnpj": company and cnpj(company), "source_pos": position, "qtd_vinculos_ativos": count}
+        return {
+            "cnpj": company and cnpj(company),
+            "source_pos": position,
+            "qtd_vinculos_ativos": count,
+        }
 
     deliveries = [
-        [filing(1, 50, 900), filing(1, 60, 1), filing(2, 5, 7), filing(3, 6, 5), filing(None, 7, 5)],
+        [
+            filing(1, 50, 900),
+            filing(1, 60, 1),
+            filing(2, 5, 7),
+            filing(3, 6, 5),
+            filing(None, 7, 5),
+        ],
         [filing(1, 10, -2), filing(2, 70, 800)],
     ]
     job = deliver(partial(PlanHeadcounts, registry), "rais", deliveries, crash_after)
@@ -146,7 +171,13 @@ def test_each_workbook_is_loaded_once(spark, deliver, crash_after):
     # The damaged file is made up for the test.
     deliveries = [
         [file("a", good), file("b", workbook(text_rows(header)))],
-        [file("a", good), file("c", good[:90]), file("d", workbook("")), file("e", good), file("e", good)],
+        [
+            file("a", good),
+            file("c", good[:90]),
+            file("d", workbook("")),
+            file("e", good),
+            file("e", good),
+        ],
     ]
     job = deliver(partial(WorkbookInbox, spark), "planilhas", deliveries, crash_after)
     assert rows_of(job.result().drop("nome_plano")) == [

@@ -37,6 +37,7 @@ def near_copies() -> list[dict]:
     for _ in range(150):
         stem = "".join(random.choices(ascii_uppercase, k=random.randrange(6, 30)))
         names += [stem, f"{stem}S", f"X {stem[:-1]}"]
+    names += [f"CONDOMINIO DO EDIFICIO {number * 37}" for number in range(120)]
     return [
         *(site(number, nome_fantasia=name) for number, name in enumerate(names)),
         *(site(900, branch, nome_fantasia="REDE GRANDE") for branch in range(30)),
@@ -58,3 +59,9 @@ def test_pairs_are_true_and_nearly_complete(spark, sample_dir, source):
     assert len(found) == len(rows) and found.items() <= truth.items()
     assert {pair for pair, similarity in truth.items() if similarity == 1} <= found.keys()
     assert len(found) >= 0.97 * len(truth) > 50
+
+
+def test_subdividing_crowded_buckets_loses_no_pair(spark):
+    sites = table(spark, "estabelecimentos", near_copies())
+    always, never = (rows_of(similar_sites(sites, crowded_bucket=size)) for size in (1, 10**6))
+    assert always == never

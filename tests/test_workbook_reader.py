@@ -26,7 +26,8 @@ def test_every_kind_of_cell_is_read_as_text():
     rows = f"""
         <row r="1">{text_cell("B1", "situacao")}<c r="AB1" t="s"><v>0</v></c>
             {text_cell("AC1", "cnpj")}</row>
-        <row r="2"><c r="B2" t="s"><v>1</v></c>{text_cell("AB2", "007")}{text_cell("AC2", "x")}</row>
+        <row r="2"><c r="B2" t="s"><v>1</v></c>{text_cell("AB2", "007")}
+            {text_cell("AC2", "x")}</row>
         <row r="3">{text_cell("A3", "only another column")}<c r="B3" t="s"><v>2</v></c></row>
         <row r="7"><c r="AB7"><v>1.2345678000195E13</v></c></row>
         <row><c/><c t="str"><f>A1</f><v>Baixada</v></c></row>

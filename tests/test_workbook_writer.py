@@ -17,7 +17,9 @@ AWKWARD_TEXTS = [
 
 
 def paths(spark, *keys):
-    return spark.createDataFrame([(k, f"sub dir/{k}%20.xlsx") for k in keys], "key string, path string")
+    return spark.createDataFrame(
+        [(k, f"sub dir/{k}%20.xlsx") for k in keys], "key string, path string"
+    )
 
 
 def test_cells_keep_their_values_and_types(spark, tmp_path):
@@ -39,9 +41,14 @@ def test_cells_keep_their_values_and_types(spark, tmp_path):
 
 def test_every_listed_group_gets_a_file_and_no_other(spark, tmp_path):
     table = spark.createDataFrame([("a", 1), ("unlisted", 2)], "key string, n int")
-    receipts = WorkbookWriter(str(tmp_path), "key", "n", "dados").write(table, paths(spark, "a", "b"))
+    receipts = WorkbookWriter(str(tmp_path), "key", "n", "dados").write(
+        table, paths(spark, "a", "b")
+    )
     assert rows_of(receipts, "group", "row_count", "column_count") == [("a", 1, 1), ("b", 0, 1)]
-    assert sorted(file.name for file in (tmp_path / "sub dir").iterdir()) == ["a%20.xlsx", "b%20.xlsx"]
+    assert sorted(file.name for file in (tmp_path / "sub dir").iterdir()) == [
+        "a%20.xlsx",
+        "b%20.xlsx",
+    ]
     assert read_sheets(tmp_path / "sub dir/b%20.xlsx") == {"dados": [("n",)]}
 
 
