@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +40,11 @@ def score_closure_risk(registry: Registry, output_dir: str, extract_date: date)
             *training.feature_columns(features),
         )
     )
-    stages = [
-        training.hashed(features, FEATURE_COUNT),
-        LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4),
-    ]
+    stages = [training.hashed(features, FEATURE_COUNT), training.logistic_regression(0.01)]
     outputs = ["cnpj", "split", "label", vector_to_array(F.col("probability"))[1].alias("risk")]
-    return training.train_and_score(examples, stages, outputs, _area_under_roc, output_dir)
+    return training.train_and_score(
+        examples, stages, outputs, _area_under_roc, output_dir, count_by=features
+    )
 
 
 def closure_risk_model(

@@ -4,7 +4,6 @@ The reports' guess from the legal name can't tell a present sole proprietor from
 form of the name, the legal form, the capital and whether a site is still active can.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +54,7 @@ def score_sole_proprietors(registry: Registry, output_dir: str) -> DataFrame:
             *training.feature_columns(features),
         )
     )
-    stages = [
-        training.hashed(features, FEATURE_COUNT),
-        LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4),
-    ]
+    stages = [training.hashed(features, FEATURE_COUNT), training.logistic_regression(0.002)]
     probability = vector_to_array(F.col("probability"))[1]
     outputs = [
         "cnpj_basico",
@@ -68,7 +64,8 @@ def score_sole_proprietors(registry: Registry, output_dir: str) -> DataFrame:
         (probability >= 0.5).cast("int").alias("predicted"),
         "guessed",
     ]
-    return training.train_and_score(examples, stages, outputs, _f1, output_dir).drop("guessed")
+    scores = training.train_and_score(examples, stages, outputs, _f1, output_dir, count_by=features)
+    return scores.drop("guessed")
 
 
 def mei_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

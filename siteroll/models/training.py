@@ -1,10 +1,11 @@
 """What all the supervised models share: the split, the saved copy and the record of its quality."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,23 +49,36 @@ def hashed(features: Mapping[str, Column], size: int) -> FeatureHasher:
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=size)
 
 
+def logistic_regression(regularization: float) -> LogisticRegression:
+    """A binary classifier for examples that ``train_and_score`` has counted."""
+    return LogisticRegression(
+        family="binomial", weightCol="count", regParam=regularization, maxIter=30, tol=1e-4
+    )
+
+
 def train_and_score(
     examples: DataFrame,
     stages: Sequence[Estimator | Transformer],
     outputs: Sequence[Column | str],
     evaluate: Callable[[DataFrame], Mapping[str, float | None]],
     output_dir: str,
+    count_by: Iterable[str] = (),
 ) -> DataFrame:
     """Fit on the labelled training examples, save the model, and score all with the saved copy.
 
     Returns the ``outputs`` for every example. Each call makes a new folder under ``output_dir``,
     with the ``model`` and with ``measures.json``, which holds what ``evaluate`` says of the scores.
+
+    Examples that agree in their label and in the columns ``count_by`` are fitted as one, with a
+    ``count`` to weigh it by. An iterative fit then passes over a table that hardly grows.
     """
     spark = examples.sparkSession
     folder = Folder(spark, f"{output_dir}/training-{uuid4().hex[:12]}")
     with scratch_tables(spark, "examples") as save:
         examples = save(examples)
         training = labelled(examples, TRAIN)
+        if count_by:
+            training = save(training.groupBy("label", *count_by).count())
         if training.isEmpty():
             raise ValueError("there are no labelled training rows to learn from")
         Pipeline(stages=list(stages)).fit(training).save(f"{folder.uri}/model")

@@ -1,6 +1,6 @@
 """The partners behind the sites of a plan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.operators.enrich import describe
@@ -36,9 +36,18 @@ def company_partners(partners: DataFrame) -> DataFrame:
     )
 
 
-def plan_companies(members: DataFrame) -> DataFrame:
-    """One row per plan and company, with its number of ``sites`` in that plan."""
-    return members.groupBy("nome_plano", "cnpj_basico").agg(F.count("*").alias("sites"))
+def plan_companies(members: DataFrame, having: Column | None = None) -> DataFrame:
+    """One row per plan and company, with its number of ``sites`` in that plan.
+
+    With ``having``, only companies with a site that meets it are kept; all their sites count.
+    """
+    wanted = F.bool_or(F.lit(True) if having is None else having)
+    return (
+        members.groupBy("nome_plano", "cnpj_basico")
+        .agg(F.count("*").alias("sites"), wanted.alias("wanted"))
+        .where("wanted")
+        .drop("wanted")
+    )
 
 
 def summarize_partners(companies: DataFrame, partners: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteroll.functions.sites import is_active, opening_date
 from siteroll.history.snapshots import snapshot_of
 from siteroll.period import DEFAULT_RUN_DATE, RunMonth
+from siteroll.plans.definitions import plan_names
 from siteroll.reports.layouts import BI, DEFAULT_PREFIX, INACTIVE, NEW, ROSTER, SHEET_NAME, Report
 from siteroll.reports.records import (
     bi_rows,
@@ -63,22 +65,42 @@ def bi_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/tables/bi_extract", ["nome_plano"])
 
 
-def plan_names(plans: DataFrame) -> list[str]:
-    """The names of the plans. These are configuration, and don't grow with the registry."""
-    return [plan.nome_plano for plan in plans.select("nome_plano").collect()]
-
-
-def store_roster(rows: DataFrame, plans: DataFrame, delivery: Delivery) -> None:
-    """Replace this month's roster of the given plans. Other months and plans stay."""
+def deliver_roster(registry: Registry, delivery: Delivery) -> DataFrame:
+    """Write the rosters, and replace this month's rows of these plans in the ``roster_table``."""
     month = delivery.month.key
-    roster_table(rows.sparkSession, delivery.output_dir).replace_partitions(
-        rows.withColumn("run_month", F.lit(month)), [(month, name) for name in plan_names(plans)]
+    rows = materialize(roster_rows(site_records(registry)), "roster")
+    roster_table(registry.spark, delivery.output_dir).replace_partitions(
+        rows.withColumn("run_month", F.lit(month)),
+        emptied=[(month, name) for name in plan_names(registry.plans)],
     )
+    delivery.write_workbooks(ROSTER, rows, registry.plans)
+    return rows
+
 
+def deliver_bi_extract(registry: Registry, delivery: Delivery) -> DataFrame:
+    """Replace the dashboard workbooks and the ``bi_table``."""
+    rows = materialize(bi_rows(site_records(registry, only=is_active())), "bi-extract")
+    bi_table(registry.spark, delivery.output_dir).replace(rows)
+    delivery.write_workbooks(BI, rows, registry.plans)
+    return rows
 
-def replace_plans(table: StoredTable, rows: DataFrame, plans: DataFrame) -> None:
-    """Replace all rows of the given plans, emptying those without new ones. Other plans stay."""
-    table.replace_partitions(rows, [(name,) for name in plan_names(plans)])
+
+def deliver_new_sites(registry: Registry, delivery: Delivery) -> DataFrame:
+    """Write the workbooks of the sites that opened in the month's window."""
+    records = site_records(registry, only=opening_date().between(*delivery.month.opening_window))
+    rows = materialize(new_rows(records, delivery.month), "new-sites")
+    delivery.write_workbooks(NEW, rows, registry.plans)
+    return rows
+
+
+def deliver_newly_inactive(
+    registry: Registry, delivery: Delivery, previous: DataFrame
+) -> DataFrame:
+    """Write the workbooks of the sites that ``previous`` lists as active and that no longer are."""
+    records = site_records(registry, only=~is_active())
+    rows = materialize(newly_inactive_rows(records, previous), "newly-inactive")
+    delivery.write_workbooks(INACTIVE, rows, registry.plans)
+    return rows
 
 
 def roster(
@@ -88,12 +110,8 @@ def roster(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Each plan's full roster, stored by month and plan and written as month-stamped workbooks."""
-    registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    rows = materialize(roster_rows(site_records(registry)), "roster")
-    store_roster(rows, registry.plans, delivery)
-    delivery.write_workbooks(ROSTER, rows, registry.plans)
-    return rows
+    return deliver_roster(Registry.from_parquet(spark, data_dir), delivery)
 
 
 def bi_extract(
@@ -103,12 +121,8 @@ def bi_extract(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Each plan's active sites for the dashboards; table and workbooks replace the last run's."""
-    registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    rows = materialize(bi_rows(site_records(registry)), "bi-extract")
-    bi_table(spark, delivery.output_dir).replace(rows)
-    delivery.write_workbooks(BI, rows, registry.plans)
-    return rows
+    return deliver_bi_extract(Registry.from_parquet(spark, data_dir), delivery)
 
 
 def new_establishments(
@@ -118,11 +132,8 @@ def new_establishments(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Each plan's sites opened from the 15th of two months ago through the 15th of last month."""
-    registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    rows = materialize(new_rows(site_records(registry), delivery.month), "new-sites")
-    delivery.write_workbooks(NEW, rows, registry.plans)
-    return rows
+    return deliver_new_sites(Registry.from_parquet(spark, data_dir), delivery)
 
 
 def newly_inactive(
@@ -136,9 +147,7 @@ def newly_inactive(
     registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     previous = snapshot_of(registry.snapshots, snapshot_month or delivery.month.shifted(-1))
-    rows = materialize(newly_inactive_rows(site_records(registry), previous), "newly-inactive")
-    delivery.write_workbooks(INACTIVE, rows, registry.plans)
-    return rows
+    return deliver_newly_inactive(registry, delivery, previous)
 
 
 def inactive_since_archive(
@@ -151,6 +160,4 @@ def inactive_since_archive(
     registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     previous = last_archived_statuses(registry.workbooks).distinct()
-    rows = materialize(newly_inactive_rows(site_records(registry), previous), "newly-inactive")
-    delivery.write_workbooks(INACTIVE, rows, registry.plans)
-    return rows
+    return deliver_newly_inactive(registry, delivery, previous)

@@ -60,7 +60,8 @@ def run_month(
             return _finished_reports(finished)
         ledger.begin()
         plans = registry.plans.join(pending, "nome_plano", "left_semi")
-        records = save(site_records(registry.with_tables(planos=plans), true_partner_count))
+        unfinished = registry.with_tables(planos=plans)
+        records = save(site_records(unfinished, true_partner_count=true_partner_count))
         writes = []
         for report, view in views.items():
             paths = delivery.paths(report, pending.where(F.col("report") == report.name))

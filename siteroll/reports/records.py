@@ -1,6 +1,6 @@
 """The full record of each plan's sites, and the four reports as views of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteroll.functions.dates import format_day
@@ -20,17 +20,24 @@ from siteroll.storage.scratch import materialize
 RECORD_COLUMNS = ["nome_plano", *dict.fromkeys(ROSTER_COLUMNS + BI_COLUMNS)]
 
 
-def site_records(registry: Registry, true_partner_count: bool = False) -> DataFrame:
+def site_records(
+    registry: Registry, only: Column | None = None, true_partner_count: bool = False
+) -> DataFrame:
     """One row per plan and site, of any status, with every column that some report shows.
 
     All that is known of a company is gathered on one narrow row per plan and company. The wide
     site rows meet it in a single join, which adaptive execution can split for a very large chain.
 
-    With ``true_partner_count``, ``qtd_socios`` is the company's number of partners, and not the
-    customary figure that ``summarize_partners`` explains.
+    Args:
+        only: a condition on the raw site columns. Just the sites that meet it get their record, and
+            no work is spent on the companies of the others.
+        true_partner_count: make ``qtd_socios`` the company's number of partners, and not the
+            customary figure that ``summarize_partners`` explains.
     """
     members = plan_sites(registry)
-    companies = _company_records(members, registry)
+    companies = _company_records(plan_companies(members, having=only), registry)
+    if only is not None:
+        members = members.where(only)
     if true_partner_count:
         companies = companies.withColumn("qtd_socios", F.col("partners"))
     return (
@@ -74,9 +81,9 @@ def newly_inactive_rows(records: DataFrame, previous: DataFrame) -> DataFrame:
     return roster_rows(records.where(~listed_as_active()).join(were_active, key))
 
 
-def _company_records(members: DataFrame, registry: Registry) -> DataFrame:
+def _company_records(companies: DataFrame, registry: Registry) -> DataFrame:
     """When the plans hold few companies, the three company tables are filtered, not shuffled."""
-    companies = materialize(plan_companies(members), "plan-companies")
+    companies = materialize(companies, "plan-companies")
     in_plans = key_filter(companies.select("cnpj_basico"))
     return (
         summarize_partners(companies, in_plans(registry.partners))

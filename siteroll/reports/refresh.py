@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from siteroll.functions.sites import is_active
 from siteroll.history.snapshots import active_listings
 from siteroll.period import DEFAULT_RUN_DATE, RunMonth
+from siteroll.plans.definitions import plan_names
 from siteroll.plans.segments import plan_sites
-from siteroll.reports.delivery import replace_plans
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import output_folder
 from siteroll.storage.tables import StoredTable
@@ -27,7 +27,8 @@ def refresh_dashboard(registry: Registry, output_dir: str, month: RunMonth) -> D
         last_month = month.shifted(-1)
         table.replace(_loaded_in(active_listings(registry.snapshots, last_month), last_month))
     active_sites = plan_sites(registry).where(is_active())
-    replace_plans(table, _loaded_in(active_sites, month), registry.plans)
+    configured = [(name,) for name in plan_names(registry.plans)]
+    table.replace_partitions(_loaded_in(active_sites, month), emptied=configured)
     return table.read()
 
 
