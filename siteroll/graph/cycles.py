@@ -73,34 +73,32 @@ def _lowest_relatives(edges: DataFrame, seed: int, save: Save) -> DataFrame:
 
 
 def _smallest_ancestors(edges: DataFrame, save: Save) -> DataFrame:
-    """Each ``node`` with, as its ``label``, the smallest node that reaches it, itself included.
-
-    Besides its predecessors, a node hears from its label's node and from a ``far`` ancestor, whose
-    distance doubles in every pass. These shortcuts carry a label down a chain or around a ring in a
-    logarithmic number of passes.
-    """
-    ends = edges.selectExpr("stack(2, dst, src, src, NULL) AS (node, above)")
-    labels = save(
-        ends.groupBy("node")
-        .agg(F.coalesce(F.min("above"), "node").alias("far"))
-        .withColumns({"label": F.least("node", "far"), "changed": F.lit(True)})
-    )
-    while not labels.where("changed").isEmpty():
-        links = labels.selectExpr(
-            "node AS dst", "stack(2, label, false, far, true) AS (src, is_far)"
-        )
+    """Each ``node`` with, as its ``label``, the smallest node that reaches it, itself included."""
+    offers = edges.selectExpr("stack(3, src, src, dst, dst, dst, src) AS (node, label)")
+    labels = save(offers.groupBy("node").agg(F.min("label").alias("label")))
+    labels = labels.withColumn("former", F.col("node"))
+    while True:
         offers = (
-            links.unionByName(edges, allowMissingColumns=True)
+            edges.union(_shortcuts(labels))
             .join(labels.withColumnRenamed("node", "src"), "src")
-            .selectExpr("dst AS node", "label", "if(is_far, far, NULL) AS far", "NULL AS held")
-        )
-        labels = save(
-            offers.union(labels.selectExpr("node", "label", "NULL AS far", "label AS held"))
-            .groupBy("node")
-            .agg(
-                F.min("far").alias("far"),
-                F.min("label").alias("label"),
-                (F.min("label") < F.min("held")).alias("changed"),
-            )
+            .selectExpr("dst AS node", "label", "NULL AS former")
+            .union(labels.selectExpr("node", "label", "label AS former"))
         )
-    return labels
+        smallest = (F.min(name).alias(name) for name in ("label", "former"))
+        labels = save(offers.groupBy("node").agg(*smallest))
+        if labels.where(F.col("label") != F.col("former")).isEmpty():
+            return labels
+
+
+def _shortcuts(labels: DataFrame) -> DataFrame:
+    """Extra edges along known paths, on which a label crosses a long chain or ring in few passes.
+
+    A node is reached from its label. In the other copy of the graph, it is the node that reaches
+    its ``former`` label, and so hands on a better one to all that still follow that.
+    """
+
+    def in_other_copy(name: str) -> Column:
+        return F.overlay(name, F.when(F.col(name).startswith("a"), "b").otherwise("a"), 1)
+
+    mirrored = labels.select(in_other_copy("node"), in_other_copy("former"))
+    return labels.select("label", "node").union(mirrored)

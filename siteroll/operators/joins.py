@@ -90,9 +90,13 @@ def salted_join(
 
 
 def task_count(spark: SparkSession) -> int:
-    """A partition count for work that costs far more than its size in bytes suggests."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """A partition count for work that costs far more than its size in bytes suggests.
+
+    Adaptive execution would merge such work into too few tasks. This keeps every core busy, for at
+    most a few waves.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
 
 
 def _sliced(

@@ -73,7 +73,10 @@ def run_month(
 
 
 def delivered_statuses(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """Plan, site and status from an earlier run's roster workbooks, to pass as ``previous``."""
+    """Plan, site and status from an earlier run's roster workbooks, to pass as ``previous``.
+
+    Only workbooks that the run finished, and that haven't been changed since, are read.
+    """
     finished = RunLedger(spark, delivery, resume=True).finished()
     if finished is None:
         raise FileNotFoundError(f"{delivery.output_dir} has no run for {delivery.month.label}")

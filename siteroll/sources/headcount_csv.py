@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siteroll.functions.numbers import parse_integer
 from siteroll.functions.text import non_empty
 from siteroll.schemas import SchemaError
+from siteroll.sources.csv_records import read_csv
 
 NEEDED_COLUMNS = ("cnpj_raiz", "cnpj", "qtd_vinculos_ativos")
 
@@ -15,28 +16,15 @@ def read_filings(spark: SparkSession, path: str) -> DataFrame:
 
     Several files count in the order of their names and must have the same header. A missing column
     is an error at once; a count that is no integer is one when the rows are read.
-
-    A large file is read by many tasks, unless quoted fields hold line feeds. Spark can't find where
-    a record starts in the middle of such a file, so that report should come in many files.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    has_line_feeds = not spark.read.text(str(path)).where(quotes % 2 == 1).isEmpty()
     # A declared schema would be applied by position, so all is read as text and picked by name.
-    records = spark.read.csv(
-        str(path), header=True, enforceSchema=False, multiLine=has_line_feeds, escape='"'
-    )
+    records = read_csv(spark, path)
     if missing := [name for name in NEEDED_COLUMNS if name not in records.columns]:
         raise SchemaError(f"{path} has no column {', '.join(missing)}")
-    file, count = F.col("_metadata.file_path"), F.col("qtd_vinculos_ativos")
-    # The id only orders the records within one block, which always falls to a single task.
-    position = F.struct(
-        F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B"))).alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("record"),
-    )
+    file, count = F.col("source_pos.file"), F.col("qtd_vinculos_ativos")
     complaint = F.format_string("qtd_vinculos_ativos is no integer in %s: '%s'", file, count)
     return records.select(
-        position.alias("source_pos"),
+        "source_pos",
         non_empty(F.col("cnpj_raiz")).alias("cnpj_raiz"),
         non_empty(F.col("cnpj")).alias("cnpj"),
         F.coalesce(parse_integer(count, "bigint"), F.raise_error(complaint)).alias(

@@ -5,14 +5,15 @@ than about one sheet of a group's rows at a time, and it streams even those.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from itertools import chain, groupby, pairwise
+from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ RECEIPT_SCHEMA = """
     column_count bigint, byte_count bigint
 """
 
+# A group's first volume has the group's path; the others are numbered from 2.
+_LATER_VOLUME = "%s_parte_%d.xlsx"
 # Rows are dealt to volumes by hash, so each volume is planned with room to spare. One that
 # overflows all the same continues on a second sheet.
 _VOLUME_FILL = 0.95
@@ -75,6 +78,7 @@ class WorkbookWriter:
             F.col("_volume").alias("volume"),
             F.col("_volumes").alias("volumes"),
             F.col("_large").alias("large"),
+            F.col("_stem").alias("stem"),
             "path",
         )
         # Each file is opened by a row that describes it, which is all that an empty one has.
@@ -94,10 +98,7 @@ class WorkbookWriter:
         )
 
     def _split_into_volumes(self, rows: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with their ``_volume``, and one row per file.
-
-        A group's first volume keeps the group's path; the next ends in ``_parte_2.xlsx``.
-        """
+        """The rows with their ``_volume``, and one row per file."""
         size, volume = F.col("_rows"), F.col("_volume")
         overflows, is_large = size > self.sheet_rows, size * len(rows.columns) > _LARGE_SHEET_CELLS
         sizes = rows.groupBy(self.key).agg(F.count("*").alias("_rows"))
@@ -105,10 +106,10 @@ class WorkbookWriter:
         big_groups = F.broadcast(sizes.where(overflows | is_large))
         volumes = F.when(overflows, F.ceil(size / (self.sheet_rows * _VOLUME_FILL))).otherwise(1)
         stem = F.regexp_replace("path", r"\.xlsx\z", "")
-        numbered = F.format_string("%s_parte_%d.xlsx", stem, volume)
+        numbered = F.format_string(_LATER_VOLUME, "_stem", volume)
         files = (
             paths.join(big_groups, self.key, "left")
-            .withColumns({"_volumes": volumes, "_large": is_large})
+            .withColumns({"_volumes": volumes, "_large": is_large, "_stem": stem})
             .withColumn("_volume", F.explode(F.sequence(F.lit(1), "_volumes")))
             .withColumn("path", F.when(volume == 1, F.col("path")).otherwise(numbered))
         )
@@ -121,24 +122,35 @@ class WorkbookWriter:
         """The task: turn sorted rows into files. Rows that no opener precedes are not wanted."""
         for _, runs in groupby(_runs_by_file(batches), key=itemgetter(0)):
             _, first = next(runs)
-            if description := first["_opens"][0].as_py():
-                pieces = chain([first[1:]], (run for _, run in runs))
-                receipt = self._write_file(
-                    json.loads(description),
-                    first.drop_columns("_opens").column_names,
-                    (piece.drop_columns("_opens") for piece in pieces),
-                )
-                if self.receipts_dir:
-                    self._record(receipt)
-                yield pa.RecordBatch.from_pylist([receipt])
-
-    def _write_file(self, file: dict, header: list[str], rows: Iterator[pa.RecordBatch]) -> dict:
-        large = file.pop("large", False)
+            description = first["_opens"][0].as_py()
+            if description is None:
+                continue
+            file, header = json.loads(description), first.drop_columns("_opens").column_names
+            stem, large = file.pop("stem"), file.pop("large", False)
+            rows = (run.select(header) for run in chain([first[1:]], (run for _, run in runs)))
+            receipt = file | self._write_file(file["path"], header, rows, large)
+            if file["volume"] == file["volumes"]:
+                self._empty_surplus_volumes(stem, file["volumes"], header)
+            if self.receipts_dir:
+                self._record(receipt)
+            yield pa.RecordBatch.from_pylist([receipt])
+
+    def _write_file(
+        self, path: str, header: list[str], rows: Iterable[pa.RecordBatch], large: bool = False
+    ) -> dict:
+        filesystem, root = task_filesystem(self.output_dir)
+        with publish(filesystem, f"{root}/{path}") as stream:
+            written = write_workbook(stream, rows, header, self.sheet_name, self.sheet_rows, large)
+            return {"row_count": written, "column_count": len(header), "byte_count": stream.tell()}
+
+    def _empty_surplus_volumes(self, stem: str, volumes: int, header: list[str]) -> None:
+        """When a report replaces one that had more volumes, no rows of that one may linger."""
         filesystem, root = task_filesystem(self.output_dir)
-        with publish(filesystem, f"{root}/{file['path']}") as stream:
-            count = write_workbook(stream, rows, header, self.sheet_name, self.sheet_rows, large)
-            size = stream.tell()
-        return {**file, "row_count": count, "column_count": len(header), "byte_count": size}
+        for volume in count(volumes + 1):
+            path = _LATER_VOLUME % (stem, volume)
+            if filesystem.get_file_info(f"{root}/{path}").type != FileType.File:
+                break
+            self._write_file(path, header, rows=[])
 
     def _record(self, receipt: dict) -> None:
         filesystem, root = task_filesystem(self.receipts_dir)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from siteroll.schemas import SCHEMAS
 from siteroll.storage.tables import StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arrivals(spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that appear under ``inbox``, as a stream of the declared ``table``."""
@@ -28,6 +30,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Set for a small state, which would otherwise be written as one file per shuffle partition.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
@@ -35,14 +39,20 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start in the background, with a trigger such as ``processingTime="1 minute"``."""
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/progress")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
-            .trigger(**trigger)
-            .start()
+            .trigger(**trigger or {"processingTime": "0 seconds"})
         )
+        # A query keeps the settings that the session has at the moment it starts.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last stop, then stop."""

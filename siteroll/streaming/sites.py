@@ -54,6 +54,7 @@ class OpeningCounts(StreamJob):
     """
 
     output_mode = "complete"
+    state_partitions = 4
 
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.spark, output_dir)

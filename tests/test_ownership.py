@@ -126,7 +126,9 @@ def test_a_long_chain_is_followed_in_few_passes(spark, save):
     assert save.calls < 30
 
 
-def test_a_long_ring_is_found_in_few_passes(spark, save):
-    components = rows_of(strong_components(edges_of(spark, pairwise([*range(500), 0])), save))
+@pytest.mark.parametrize("way_back", [[0], range(498, -1, -1)], ids=["one link", "link by link"])
+def test_a_long_ring_is_found_in_few_passes(spark, save, way_back):
+    edges = edges_of(spark, pairwise([*range(500), *way_back]))
+    components = rows_of(strong_components(edges, save))
     assert len(components) == 500 and len({component for _, component in components}) == 1
     assert save.calls < 40

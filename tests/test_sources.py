@@ -1,4 +1,6 @@
+import csv
 from datetime import date
+from random import Random
 from uuid import uuid4
 
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siteroll.reports.records import site_records
 from siteroll.schemas import COUNTRIES, LEGAL_FORMS, ROLES, SchemaError
+from siteroll.sources import csv_records
 from siteroll.sources.database import Database, land_sites
 from siteroll.sources.headcount_csv import first_filings, read_filings
 from siteroll.sources.registry import Registry
@@ -40,6 +43,45 @@ def test_file_order_holds_when_one_file_is_read_by_many_tasks(spark, tmp_path, c
     assert firsts == [(n, str(n)) for n in range(700)]
 
 
+@pytest.fixture
+def all_files_are_large(configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    monkeypatch.setattr(csv_records, "SINGLE_TASK_BYTES", 0)
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_large_files_with_line_feeds_in_fields_are_split(
+    spark, tmp_path, all_files_are_large, line_end, encoding
+):
+    random = Random(2)
+    records = [
+        (str(number), "".join(random.choices('aç ,"\n\\', k=random.randrange(1, 30))), None)
+        for number in range(300)
+    ]
+    records[70] = ("70", "longer than a block\n" * 60, '"\n')
+    for name, part in (("a.csv", records[:200]), ("b.csv", records[200:])):
+        with open(tmp_path / name, "w", newline="", encoding=encoding) as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "a b", "c"), *part, ()])
+    read = sorted(csv_records.read_csv(spark, tmp_path).collect(), key=lambda row: row.source_pos)
+    assert [row[:3] for row in read] == records
+    assert len({row.source_pos.block for row in read}) > 5
+
+
+@pytest.mark.parametrize(
+    ("other_file", "complaint"), [
+        ('a,b\n5" pipe,1\n2,3\n', "stray quote"),
+        ("b,a\n1,2\n", "header"),
+    ]
+)
+def test_large_files_that_would_be_misread_are_refused(
+    spark, tmp_path, all_files_are_large, other_file, complaint
+):
+    (tmp_path / "a.csv").write_text('a,b\n"one\ntwo",3\n')
+    (tmp_path / "b.csv").write_text(other_file)
+    with pytest.raises(Exception, match=complaint):
+        csv_records.read_csv(spark, tmp_path).collect()
+
+
 def test_a_missing_csv_column_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cnpj,qtd_vinculos_ativos\n1,2\n")
     with pytest.raises(SchemaError, match="cnpj_raiz"):

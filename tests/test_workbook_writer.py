@@ -72,6 +72,13 @@ def test_a_large_group_is_spread_over_volumes(spark, tmp_path, configure, monkey
     assert (tmp_path / "sub dir/big%20_parte_11.xlsx").exists()
 
 
+def test_a_smaller_report_leaves_no_rows_in_the_last_ones_volumes(spark, tmp_path):
+    writer = WorkbookWriter(str(tmp_path), "key", "id", "dados", sheet_rows=10)
+    for size in (35, 3):
+        writer.write(spark.range(size).selectExpr("'a' AS key", "id"), paths(spark, "a"))
+    assert rows_of(read_workbooks(spark, tmp_path, ["id"]), "id") == [("0",), ("1",), ("2",)]
+
+
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     target = tmp_path / "report.xlsx"
     target.write_bytes(b"earlier")
