@@ -3,7 +3,7 @@
 The registry shows only six digits of a tax id, which unrelated people share, and some records have
 a placeholder for the id or no name. Nothing identifies a person alone, so:
 
-1. Records with the same digits and the same name, spelling aside, are one person.
+1. Records with the same digits and the same name, spelling and a typo aside, are one person.
 2. A name with its middle names shortened or left out joins the full name under the same digits.
 3. A record that lacks the digits or the name joins a known person through other evidence: the same
    company, or the same age range and city, or the same age range and an otherwise unique name.
@@ -40,6 +40,12 @@ EVIDENCE = {
 # The six visible digits of a masked id, or the same six of a whole one, unless all are equal.
 _VISIBLE_DIGITS = r"\A(?:(?=\d{11}\z)\d{3}|(?=\d{6}\z))(?!(\d)\1{5})(\d{6})"
 
+# A name is compared with the most frequent one that starts, or ends, with the same few letters.
+_AFFIX_LENGTH = 5
+# One edit is forgiven for every so many letters, up to a limit.
+_LETTERS_PER_EDIT = 8
+_MAX_EDITS = 2
+
 Keys = Mapping[str, Sequence[Column | str]]
 
 
@@ -47,17 +53,18 @@ def resolve_persons(partners: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per distinct record of a person in a company, with a ``person_id``.
 
     ``records`` counts the partner rows behind it, and ``matched_by`` names the rule that placed it.
-    Nameless leftovers are ``unmatched``; those without digits are grouped as ``namesakes`` of one
-    age range and city. Ids are hashes of the evidence, so they are the same in every run.
+    Leftovers with one name, age range and city are grouped as ``namesakes``; the rest are
+    ``unmatched``. Ids are hashes of the evidence, so they are the same in every run.
     """
     name, digits = F.col("name"), F.col("digits")
     is_complete = name.isNotNull() & digits.isNotNull()
     is_short = name == with_middle_initials(name)
     with scratch_tables(partners.sparkSession, "identities") as save:
         records = save(_person_records(partners, sites, save))
-        full_names = records.where(is_complete & ~is_short)
+        complete = save(_correct_typos(records.where(is_complete), save))
+        full_names = complete.where(~is_short)
         short_names = _join_known_persons(
-            records.where(is_complete & is_short),
+            complete.where(is_short),
             {"id_and_initials": [digits, name], "id_and_short_name": [digits, name]},
             full_names,
             {
@@ -122,6 +129,37 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
     )
 
 
+def _correct_typos(records: DataFrame, save: Save) -> DataFrame:
+    """Give a record the more frequent, nearly equal name that occurs under its digits."""
+    name, usual = F.col("name"), F.col("usual.name")
+    affixes = F.array(F.left(name, F.lit(_AFFIX_LENGTH)), F.right(name, F.lit(_AFFIX_LENGTH)))
+    spellings = (
+        records.groupBy("digits", "name")
+        .count()
+        .withColumns({"words": F.size(F.split(name, " ")), "affix": F.explode(affixes)})
+    )
+    block = ["digits", "words", "affix"]
+    usual_spellings = (
+        spellings.groupBy(*block)
+        .agg(F.max(F.struct("count", "name")).alias("usual"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    forgiven = F.least(F.floor(F.length(name) / _LETTERS_PER_EDIT), F.lit(_MAX_EDITS))
+    corrections = (
+        spellings.join(save(usual_spellings), block)
+        .where(F.levenshtein(name, usual, _MAX_EDITS).between(1, forgiven))
+        .groupBy("digits", "name")
+        .agg(F.max("usual").alias("usual"))
+    )
+    rule = F.when(usual.isNotNull(), "id_and_similar_name").otherwise(F.col("matched_by"))
+    return (
+        records.join(save(corrections), ["digits", "name"], "left")
+        .withColumns({"name": F.coalesce(usual, name), "matched_by": rule})
+        .withColumn("person_id", _fingerprint("digits", "name"))
+        .drop("usual")
+    )
+
+
 def _join_known_persons(
     seekers: DataFrame, sought: Keys, known: DataFrame, offered: Keys, save: Save
 ) -> DataFrame:

@@ -32,8 +32,12 @@ RECORDS = [
     (11, "IVO ALVES MOTA", "***555666**", OLD, "ivo alves", "id_and_name"),
     (12, "IVO ARAGAO MOTA", "***555666**", OLD, "ivo aragao", "id_and_name"),
     (13, "IVO A MOTA", "***555666**", OLD, "either ivo", "id_and_name"),
-    (14, None, None, None, "nobody", "unmatched"),
-    (15, None, None, None, "nobody else", "unmatched"),
+    (16, "ANA RITA DE SUOZA LIMA", "***777888**", OLD, "another ana", "id_and_similar_name"),
+    (17, "ANA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_name"),
+    (18, "ANA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_name"),
+    (19, "AMA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_similar_name"),
+    (20, None, None, None, "nobody", "unmatched"),
+    (21, None, None, None, "nobody else", "unmatched"),
 ]
 
 
