@@ -70,7 +70,7 @@ def frequent_contacts(sites: DataFrame, min_share: float = 0.0025) -> DataFrame:
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share-capital quantiles per legal form and overall, to judge the fixed capital bands by."""
+    """Share-capital quantiles per legal form and overall, to check the fixed capital bands by."""
     return capital_quantiles(Registry.from_parquet(spark, data_dir).companies)
 
 

@@ -24,11 +24,12 @@ HASHES_PER_BAND = 6
 CROWDED_BUCKET = 30
 
 _CITY = "cod_municipio"
+_LETTERS_AND_DIGITS = r"\p{L}\p{Nd}"
 
 
 def similar_sites(sites: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """Pairs of sites with the ``similarity`` of their names. Equal names are always found."""
-    name = F.regexp_replace(F.upper("nome_fantasia"), r"[^\p{L}\p{Nd}]+", "")
+    name = F.regexp_replace(F.upper("nome_fantasia"), f"[^{_LETTERS_AND_DIGITS}]+", "")
     with scratch_tables(sites.sparkSession, "trade-names") as save:
         named = save(
             sites.dropna(subset=[_CITY, "nome_fantasia"]).select(
@@ -47,7 +48,9 @@ def similar_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grams(name: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(name, F.lit(f"(?=(.{{{GRAM_LENGTH}}}))"), 1))
+    # With a dot for the letters, a match could start in the middle of a surrogate pair.
+    overlapping = f"(?=([{_LETTERS_AND_DIGITS}]{{{GRAM_LENGTH}}}))"
+    return F.array_distinct(F.regexp_extract_all(name, F.lit(overlapping), 1))
 
 
 def _signed_names(named: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins that stay safe when a side is larger, or a key more frequent, than expected.
 
 A plain join of two shuffled tables needs nothing from here: adaptive execution splits its hot
-partitions. It can't do so when one side is aggregated on the join key, nor does it notice a key
-whose inputs are modest while its output is huge. Those joins go through ``salted_join``.
+partitions. It can't do so when one side has just been aggregated on the join key, so the jobs store
+such a side first. Nor does it notice a key whose inputs are modest while its output is huge, so
+many-to-many joins go through ``salted_join``.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,40 +54,24 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int = 2_000
+    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int = 1_000
 ) -> DataFrame:
     """An inner join that spreads each heavy key over many tasks.
 
     Both sides of such a key are cut into slices of about ``slice_rows`` rows, and every pair of
-    slices becomes a join key of its own. Slices come from a hash of the row, so a task that is run
-    again cuts the same ones. Both inputs are computed twice, so they should be stored or cheap.
+    slices becomes a join key of its own. The inputs are read twice, so they should be stored.
     """
-    sides = left.select(*on, F.lit(True).alias("is_left")).unionByName(
-        right.select(*on, F.lit(False).alias("is_left"))
-    )
-    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-    heavy = F.broadcast(
-        sides.groupBy(*on)
-        .agg(
-            F.count_if("is_left").alias("left_rows"),
-            F.count_if(~F.col("is_left")).alias("right_rows"),
-        )
-        .where(F.greatest(left_rows, right_rows) > slice_rows)
-        .where(F.least(left_rows, right_rows) > 0)
-        .orderBy((left_rows.cast("double") * right_rows).desc(), *on)
-        .limit(MAX_SALTED_KEYS)
-        .select(
-            *on,
-            F.ceil(left_rows / slice_rows).alias("left_slices"),
-            F.ceil(right_rows / slice_rows).alias("right_slices"),
-        )
-    )
+    spark = left.sparkSession
+    heavy_keys = _heavy_keys(left, right, on, slice_rows).toArrow()
+    if not heavy_keys.num_rows:
+        return left.join(right, list(on))
+    heavy = F.broadcast(spark.createDataFrame(heavy_keys))
     slices = ["left_slice", "right_slice"]
-    return (
-        _sliced(left, heavy, on, own="left", other="right")
-        .join(_sliced(right, heavy, on, own="right", other="left"), [*on, *slices])
-        .drop(*slices)
-    )
+    # Left to itself, adaptive execution would merge the slices again, since they are small.
+    tasks = max(task_count(spark), _shuffle_partitions(spark))
+    left = _sliced(left, heavy, on, own="left", other="right").repartition(tasks, *on, *slices)
+    right = _sliced(right, heavy, on, own="right", other="left").repartition(tasks, *on, *slices)
+    return left.join(right, [*on, *slices]).drop(*slices)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -96,17 +81,46 @@ def task_count(spark: SparkSession) -> int:
     most a few waves.
     """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+    return max(cores, min(_shuffle_partitions(spark), 4 * cores))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int) -> DataFrame:
+    """The keys with most output among those that need slicing, with their slices per side."""
+    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
+    return (
+        left.selectExpr(*on, "1 AS left_rows", "0 AS right_rows")
+        .union(right.selectExpr(*on, "0", "1"))
+        .groupBy(*on)
+        .agg(F.sum(left_rows).alias("left_rows"), F.sum(right_rows).alias("right_rows"))
+        .where(F.greatest(left_rows, right_rows) > slice_rows)
+        .where(F.least(left_rows, right_rows) > 0)
+        .orderBy((left_rows.cast("double") * right_rows).desc())
+        .limit(MAX_SALTED_KEYS)
+        .select(
+            *on,
+            F.ceil(left_rows / slice_rows).alias("left_slices"),
+            F.ceil(right_rows / slice_rows).alias("right_slices"),
+        )
+    )
 
 
 def _sliced(
     rows: DataFrame, heavy: DataFrame, on: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Put each row in one slice of its own side, and copy it for every slice of the other."""
+    """Put each row in one slice of its own side, and copy it for every slice of the other.
+
+    The salt is a hash of the row and its partition. That spreads even exact copies, and unlike a
+    random number it is the same when a task is run again.
+    """
+    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
     own_slices = F.coalesce(f"{own}_slices", F.lit(1))
     other_slices = F.coalesce(f"{other}_slices", F.lit(1))
     return rows.join(heavy, list(on), "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), own_slices).alias(f"{own}_slice"),
+        F.pmod(salt, own_slices).alias(f"{own}_slice"),
         F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"{other}_slice"),
     )

@@ -71,10 +71,11 @@ def site_partners(members: DataFrame, partners: DataFrame) -> DataFrame:
     """
     sites = materialize(members.select("nome_plano", "cnpj", "cnpj_basico"), "plan-sites")
     records = partners.select("cnpj_basico", *PARTNER_COLUMNS, "cod_pais")
-    without_partners = sites.join(records, "cnpj_basico", "left_anti")
-    return salted_join(sites, records, ["cnpj_basico"]).unionByName(
-        without_partners, allowMissingColumns=True
-    )
+    # Both sides are reduced to distinct companies first, so neither has a hot key here.
+    in_plans, with_partners = (rows.select("cnpj_basico").distinct() for rows in (sites, records))
+    blanks = materialize(in_plans.join(with_partners, "cnpj_basico", "left_anti"), "no-partners")
+    padded = records.unionByName(blanks, allowMissingColumns=True)
+    return salted_join(sites, padded, ["cnpj_basico"])
 
 
 def describe_partners(rows: DataFrame, registry: Registry) -> DataFrame:

@@ -20,8 +20,10 @@ def test_a_salted_join_equals_a_plain_one(sides, monkeypatch, salted_keys):
     assert rows_of(salted) == rows_of(left.join(right, "key"))
 
 
-def test_a_salted_join_spreads_the_hot_key(sides):
-    salted = joins.salted_join(*sides, ["key"], slice_rows=20)
+@pytest.mark.parametrize("columns", [["*"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_salted_join_spreads_the_hot_key(sides, configure, columns):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
+    salted = joins.salted_join(*(side.select(columns) for side in sides), ["key"], slice_rows=20)
     sizes = [size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.4 * sum(sizes)
 

@@ -33,7 +33,7 @@ def true_pairs(sites) -> dict[tuple[str, str, str], float]:
 def near_copies() -> list[dict]:
     random = Random(5)
     names = ["Café & Cia", "CAFÉCIA", "CAFE CIA", "AB", "A.B", "ABC", "a-b-c", "★★★", "", None]
-    names += ["ABABAB", "BABA", "𝐀𝐁𝐂𝐃", "𝐀𝐁𝐂𝐃!"]
+    names += ["ABABAB", "BABA", "𝐀𝐁𝐂𝐃EFGHIJKLMNOPQ", "𝐀𝐁𝐂𝐃EFGHIJKLMNOPQR"]
     for _ in range(150):
         stem = "".join(random.choices(ascii_uppercase, k=random.randrange(6, 30)))
         names += [stem, f"{stem}S", f"X {stem[:-1]}"]
