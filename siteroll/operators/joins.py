@@ -21,13 +21,9 @@ MAX_SALTED_KEYS = 10_000
 
 
 def measure(rows: DataFrame, *summaries: Column) -> list | None:
-    """The given aggregates over ``rows`` if these may be broadcast, or ``None`` if they may not.
-
-    One task reads up to the limit and then stops, so asking costs little even for a huge table.
-    """
+    """The given aggregates over ``rows`` if these may be broadcast, or else ``None``."""
     size = F.sum(F.octet_length(F.concat_ws("", *rows.columns)))
-    within_limit = rows.coalesce(1).limit(MAX_BROADCAST_ROWS + 1)
-    row_count, byte_count, *values = within_limit.agg(F.count("*"), size, *summaries).collect()[0]
+    row_count, byte_count, *values = rows.agg(F.count("*"), size, *summaries).first()
     fits = row_count <= MAX_BROADCAST_ROWS and (byte_count or 0) <= MAX_BROADCAST_BYTES
     return values if fits else None
 

@@ -20,7 +20,7 @@ from siteroll.ownership.stakes import ownership_links
 from siteroll.storage.scratch import Save
 
 # The most links that a family may have to be walked inside one task.
-SMALL_FAMILY_LINKS = 2_000
+SMALL_FAMILY_LINKS = 10_000
 
 _ROWS_PER_BATCH = 50_000
 
