@@ -10,6 +10,7 @@ from siteroll.functions.text import matches_whole
 
 CNPJ_LENGTH = 14
 ROOT_LENGTH = 8
+ACTIVITY_LENGTH = 7
 
 
 def is_cnpj_shaped(text: Column) -> Column:
@@ -26,9 +27,9 @@ def is_valid_cnpj(text: Column) -> Column:
     )
 
 
-def restore_zeros(text: Column) -> Column:
+def restore_zeros(text: Column, length: int = CNPJ_LENGTH) -> Column:
     """Give a short id back the leading zeros that a spreadsheet dropped. Long ids are not cut."""
-    return F.when(F.length(text) < CNPJ_LENGTH, F.lpad(text, CNPJ_LENGTH, "0")).otherwise(text)
+    return F.when(F.length(text) < length, F.lpad(text, length, "0")).otherwise(text)
 
 
 def company_root(cnpj: Column) -> Column:

@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siteroll.functions.text import non_empty
-
-# Accented letters of Portuguese and Spanish, and the plain letters that stand for them.
-_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
-_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
+from siteroll.functions.text import non_empty, without_accents
 
 # Linking words that are often left out, as in MARIA (DA) SILVA.
 _PARTICLES = "DA|DAS|DE|DO|DOS"
@@ -22,8 +18,8 @@ def name_key(name: Column) -> Column:
 
     It is null if the name has no letters.
     """
-    plain = F.translate(F.upper(name), _ACCENTED + _VARIANT_LETTERS, _PLAIN + _USUAL_LETTERS)
-    words = F.regexp_replace(F.regexp_replace(plain, r"[\p{M}']", ""), r"\P{L}+", " ")
+    plain = F.translate(without_accents(F.upper(name)), _VARIANT_LETTERS, _USUAL_LETTERS)
+    words = F.regexp_replace(F.replace(plain, F.lit("'")), r"\P{L}+", " ")
     without_particles = F.regexp_replace(F.trim(words), f" (?:{_PARTICLES})(?= )", "")
     return non_empty(F.regexp_replace(without_particles, r"(\p{L})\1+|(T)H", "$1$2"))
 

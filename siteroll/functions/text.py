@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 YES = "Sim"
 NO = "Não"
 
+# Accented capitals of Portuguese and Spanish, and the plain letters that stand for them.
+_ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+_PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
+
 
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches. Unlike with ``$``, a final line feed is not forgiven."""
@@ -48,6 +52,11 @@ def comparable(text: Column) -> Column:
     return non_empty(F.upper(F.trim(text)))
 
 
+def without_accents(text: Column) -> Column:
+    """Upper-case text without its accents, be they part of a letter or a combining mark."""
+    return F.regexp_replace(F.translate(text, _ACCENTED, _PLAIN), r"\p{M}", "")
+
+
 def digits_of(text: Column) -> Column:
     """Only the ASCII digits of the text."""
     return F.regexp_replace(text, "[^0-9]+", "")

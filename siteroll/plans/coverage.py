@@ -94,6 +94,29 @@ def secondary_prospects(sites: DataFrame, index: PlanIndex) -> DataFrame:
     )
 
 
+def suggest_activities(sites: DataFrame, index: PlanIndex) -> DataFrame:
+    """Activities that would suit a plan and would bring it sites that no plan has yet.
+
+    ``practising_sites`` are the plan's active sites with that activity as a secondary one, and
+    ``uncovered_sites`` the active ones in its cities that have it as their main activity.
+    """
+    active, cell = sites.where(is_active()), list(MATCH_COLUMNS)
+    practised = (
+        index.assign(active)
+        .withColumn("cnae", F.explode(split_codes(F.col("cnae_fiscal_secundaria"))))
+        .groupBy("nome_plano", "cnae")
+        .agg(F.count("*").alias("practising_sites"))
+    )
+    cells = materialize(active.groupBy(*cell).count(), "cells")
+    gained = (
+        cells.join(index.assign(cells), cell, "left_anti")
+        .join(index.cities, ["uf", "cod_municipio"])
+        .groupBy("nome_plano", F.col("cnae_fiscal").alias("cnae"))
+        .agg(F.sum("count").alias("uncovered_sites"))
+    )
+    return practised.join(gained, ["nome_plano", "cnae"])
+
+
 def estimate_reach(members: DataFrame) -> DataFrame:
     """Estimated distinct sites and companies per plan, per state and over all plans.
 
@@ -134,6 +157,12 @@ def secondary_activity_prospects(spark: SparkSession, data_dir: str) -> DataFram
     return secondary_prospects(registry.sites, PlanIndex.of(registry))
 
 
+def plan_activity_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities that a plan's sites also practise, and the uncovered sites that each would add."""
+    registry = Registry.from_parquet(spark, data_dir)
+    return suggest_activities(registry.sites, PlanIndex.of(registry))
+
+
 def approx_plan_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sites and companies that the plans reach, without double counting."""
     return estimate_reach(plan_sites(Registry.from_parquet(spark, data_dir)))

@@ -51,7 +51,7 @@ PHONES = ["3333-4444", "33334444", "999998888", "00000000", "1234567", "", None]
 PERSONS = ["ANA TESTE", " Ana Teste ", "BIA TESTE", "ÉDER TESTE", "ZECA TESTE", " ", None]
 PLANS = [
     ("007", "BA", ["ALFA", "POUSO D'OXA-MIRIM 3A", "ALFA", "NENHUMA"], ["0100001", "0100001", "9"]),
-    ("7", "BA", ["ALFA", None], ["0100001", "0100002", None]),
+    ("7", "BA", ["ALFA", None, "Sao Joao "], ["0100001", "0100002", None]),
     ("São b=c", "BA", ["ALFA", "SÃO JOÃO"], ["4700001", "0100001", ""]),
     ("010", "PE", ["ALFA", "alfa"], ["0100002"]),
     ("empty", "BA", [], None),

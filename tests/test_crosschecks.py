@@ -11,7 +11,7 @@ STATED_JOBS = sorted(JOBS.keys() & statement_names())
 
 
 def test_most_jobs_have_a_statement():
-    assert len(STATED_JOBS) >= 48
+    assert len(STATED_JOBS) >= 50
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
