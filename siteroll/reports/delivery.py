@@ -65,22 +65,31 @@ def bi_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/tables/bi_extract", ["nome_plano"])
 
 
+def read_by_plan(table: StoredTable) -> DataFrame:
+    """The rows of a table split by plan. Its folder names can't tell an empty name from null."""
+    return table.read().fillna({"nome_plano": ""})
+
+
 def deliver_roster(registry: Registry, delivery: Delivery) -> DataFrame:
-    """Write the rosters, and replace this month's rows of these plans in the ``roster_table``."""
-    month = delivery.month.key
-    rows = materialize(roster_rows(site_records(registry)), "roster")
-    roster_table(registry.spark, delivery.output_dir).replace_partitions(
-        rows.withColumn("run_month", F.lit(month)),
+    """Replace these plans' rows for the month in the ``roster_table``, and write the workbooks.
+
+    Returns all that the table then holds for the month.
+    """
+    month, table = delivery.month.key, roster_table(registry.spark, delivery.output_dir)
+    table.replace_partitions(
+        roster_rows(site_records(registry)).withColumn("run_month", F.lit(month)),
         emptied=[(month, name) for name in plan_names(registry.plans)],
     )
+    rows = read_by_plan(table).where(F.col("run_month") == month).drop("run_month")
     delivery.write_workbooks(ROSTER, rows, registry.plans)
     return rows
 
 
 def deliver_bi_extract(registry: Registry, delivery: Delivery) -> DataFrame:
-    """Replace the dashboard workbooks and the ``bi_table``."""
-    rows = materialize(bi_rows(site_records(registry, only=is_active())), "bi-extract")
-    bi_table(registry.spark, delivery.output_dir).replace(rows)
+    """Replace the ``bi_table`` and the dashboard workbooks."""
+    table = bi_table(registry.spark, delivery.output_dir)
+    table.replace(bi_rows(site_records(registry, only=is_active())))
+    rows = read_by_plan(table)
     delivery.write_workbooks(BI, rows, registry.plans)
     return rows
 

@@ -10,6 +10,7 @@ from siteroll.history.snapshots import active_listings
 from siteroll.period import DEFAULT_RUN_DATE, RunMonth
 from siteroll.plans.definitions import plan_names
 from siteroll.plans.segments import plan_sites
+from siteroll.reports.delivery import read_by_plan
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import output_folder
 from siteroll.storage.tables import StoredTable
@@ -29,7 +30,7 @@ def refresh_dashboard(registry: Registry, output_dir: str, month: RunMonth) -> D
     active_sites = plan_sites(registry).where(is_active())
     configured = [(name,) for name in plan_names(registry.plans)]
     table.replace_partitions(_loaded_in(active_sites, month), emptied=configured)
-    return table.read()
+    return read_by_plan(table)
 
 
 def bi_extract_refresh(

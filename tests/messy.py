@@ -54,6 +54,7 @@ PLANS = [
     ("7", "BA", ["ALFA", None, "Sao Joao "], ["0100001", "0100002", None]),
     ("São b=c", "BA", ["ALFA", "SÃO JOÃO"], ["4700001", "0100001", ""]),
     ("010", "PE", ["ALFA", "alfa"], ["0100002"]),
+    ("", "PE", ["ALFA"], ["0100001"]),
     ("empty", "BA", [], None),
     ("unset", "BA", None, []),
 ]
