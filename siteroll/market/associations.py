@@ -7,6 +7,9 @@ from siteroll.functions.text import split_codes
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import materialize
 
+# The registry allows a site a hundred activities. A longer list is most likely a garbled field.
+LONG_LIST = 100
+
 
 def association_rules(sites: DataFrame, min_sites: int = 3) -> DataFrame:
     """Confidence and lift, in both directions, of activities found together at ``min_sites``.
@@ -23,9 +26,12 @@ def association_rules(sites: DataFrame, min_sites: int = 3) -> DataFrame:
         .transform(materialize, "activity-lists")
     )
     all_sites = lists.where(F.size(codes) > 0).agg(F.sum("sites")).scalar()
-    entries = lists.select("*", F.posexplode(codes).alias("position", "first"))
+    singles = lists.withColumn("code", F.explode(codes)).groupBy("code").agg(F.sum("sites"))
+    frequent = singles.toDF("code", "sites").where(F.col("sites") >= min_sites)
+    entries = _without_rare_codes(lists, frequent).select(
+        "*", F.posexplode(codes).alias("position", "first")
+    )
     later_codes = F.slice(codes, F.col("position") + 2, F.size(codes))
-    singles = entries.groupBy("first").agg(F.sum("sites"))
     return (
         entries.withColumn("second", F.explode(later_codes))
         .groupBy("first", "second")
@@ -43,3 +49,17 @@ def association_rules(sites: DataFrame, min_sites: int = 3) -> DataFrame:
 def activity_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of activities that go together, to suggest codes that a plan should add."""
     return association_rules(Registry.from_parquet(spark, data_dir).sites)
+
+
+def _without_rare_codes(lists: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Shorten overlong lists to their ``frequent`` codes; no other can be in a frequent pair."""
+    is_long = F.size("codes") > LONG_LIST
+    shortened = (
+        lists.where(is_long)
+        .withColumn("list", F.sha2(F.to_json("codes"), 256))
+        .select("list", "sites", F.explode("codes").alias("code"))
+        .join(frequent, "code", "left_semi")
+        .groupBy("list", "sites")
+        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    )
+    return lists.where(~is_long).unionByName(shortened.drop("list"))

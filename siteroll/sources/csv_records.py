@@ -82,7 +82,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
     """Split records into fields, without the blank ones and the headers."""
-    text = F.regexp_replace("value", r"\A﻿|\r\z", "")
+    text = F.regexp_replace("value", r"\A\ufeff|\r\z", "")
     fields = F.from_csv(text, F.lit(schema.toDDL()), {"escape": '"'})
     header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
     is_data = (

@@ -39,7 +39,7 @@ def test_any_non_letter_ends_a_word(check):
 
 def test_title_case_agrees_with_python_on_latin_text(check):
     random = Random(1)
-    samples = ["".join(random.choices("aZçÃé  -'3_$\\\n\t.★́", k=12)) for _ in range(500)]
+    samples = ["".join(random.choices("aZçÃé  -'3_$\\\n\t.★\u0301", k=12)) for _ in range(500)]
     check(text.title_case, {sample: sample.title() for sample in samples})
 
 
@@ -165,7 +165,7 @@ def test_unusable_contacts_become_null(check):
 
 def test_spellings_of_a_name_share_a_key(check):
     # The names are made up for the test.
-    spellings = ["Thaís de Souza Mello", " TAIS  SOUSA MELO ", "Taís da Sousa-Melo."]
+    spellings = ["Thaís de Souza Mello", " TAIS  SOUSA MELO ", "Tai\u0301s da Sousa-Melo."]
     check(names.name_key, {**dict.fromkeys(spellings, "TAIS SOUSA MELO"), " - ": None})
     check(names.with_middle_initials, {"ANA RITA LIMA REIS": "ANA R L REIS", "ANA": "ANA"})
     check(names.without_middle_names, {"ANA RITA LIMA REIS": "ANA REIS", "ANA REIS": "ANA REIS"})

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from siteroll.history.spells import status_transitions
 from siteroll.operators.enrich import enrich_establishments
 from siteroll.operators.headcount import headcount_fallback
 from siteroll.plans.segments import select_segment
@@ -39,6 +40,10 @@ def test_all_plans_share_one_wide_scan_without_python(spark, sample_dir):
     assert not re.search("Python|NestedLoop|Cartesian", plan)
 
 
+def test_repeated_snapshot_rows_are_pruned_before_the_shuffle(spark, sample_dir):
+    assert re.search("WindowGroupLimit.*Partial", final_plan(status_transitions(spark, sample_dir)))
+
+
 @pytest.mark.parametrize("job", [records, enrich_establishments, headcount_fallback])
 def test_a_huge_chain_is_split_over_tasks(spark, tmp_path, configure, job):
     companies = [{"cnpj_basico": f"{number:08d}"} for number in range(100)]

@@ -11,7 +11,7 @@ from tests.builders import rows_of
 from tests.sheets import read_sheets
 
 AWKWARD_TEXTS = [
-    *("007", "=1+1", " Ação & <Cia> ", 'a"b\nc\r\nd\te', "\x00\x01\x1f", "￿"),
+    *("007", "=1+1", " Ação & <Cia> ", 'a"b\nc\r\nd\te', "\x00\x01\x1f", "\uffff"),
     *("_x0041_", "_x0041\x01", "]]>", "😀", "x" * 40_000),
 ]
 
