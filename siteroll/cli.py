@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from siteroll.sources.headcount_csv import read_filings
 from siteroll.sources.registry import Registry
 from siteroll.sources.workbooks import read_reasons, read_statuses
 
+# The subpackages that hold jobs over the registry.
+JOB_PACKAGES = "history market models operators ownership plans quality reports sources".split()
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, by default those of the process."""
@@ -32,9 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function in the package that turns ``(spark, data_dir)`` into a DataFrame, by name."""
+    """Every registry job, a function from ``(spark, data_dir)`` to a DataFrame, by name."""
     found = {}
-    for module in pkgutil.walk_packages(siteroll.__path__, "siteroll."):
+    packages = (import_module(f"siteroll.{name}") for name in JOB_PACKAGES)
+    modules = (pkgutil.iter_modules(each.__path__, f"{each.__name__}.") for each in packages)
+    for module in chain.from_iterable(modules):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             takes_data_dir = list(signature.parameters)[:2] == ["spark", "data_dir"]

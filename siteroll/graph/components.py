@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame, save: Save, batch_edges: int = BATCH_
 def _roots_per_node(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """Each node with its root in every batch that saw it, so at most one per batch."""
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}
+    kind = edges.schema["src"].dataType.simpleString()
     return (
         edges.select("src", "dst")
         .withColumns(ranks)
@@ -50,7 +51,7 @@ def _roots_per_node(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
         .hint("rebalance", "higher_rank")
         # A task that is run again must cut the same batches, or its two outputs wouldn't fit.
         .sortWithinPartitions("higher_rank", "src", "dst")
-        .mapInArrow(partial(_batch_roots, batch_edges=batch_edges), "node string, root string")
+        .mapInArrow(partial(_batch_roots, batch_edges=batch_edges), f"node {kind}, root {kind}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))
     )
