@@ -6,19 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from siteroll.schemas import SCHEMAS
-
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
