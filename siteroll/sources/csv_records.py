@@ -1,37 +1,51 @@
 """CSV records as text, with their place in the files, read in parallel however large a file is.
 
-Spark splits a CSV file only if no quoted field holds a line feed, because it can't tell where a
-record starts in the middle of one that does. For large files of that kind, the quotes are counted
-here to find out.
+Spark's reader splits a file only if no quoted field holds a line break, because it can't tell where
+a record starts in the middle of one that does. Here every line is classified on its own, by whether
+it would end inside a quoted field if it began outside of one, and if it began inside. Chaining those
+answers, first over each block's lines and then over the blocks, tells where the records begin.
+
+A record ends at a line feed, with or without a carriage return. A field is quoted only if it starts
+with a quote; any other quote is ordinary text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-# The largest file that one task may read alone.
-SINGLE_TASK_BYTES = 512 * 1024 * 1024
 
-# Any whole fields, each with its comma, and then a quoted one that goes on in the next line.
-_OPENS_A_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+# Quoted text, in which a doubled quote reads as the end of one run and the start of the next.
+_QUOTED = r'(?:"[^"]*+")*+'
+_FIELD = rf'{_QUOTED}(?!")[^,]*+'
+_ENDS_INSIDE = rf'\A(?:{_FIELD},)*+{_QUOTED}"[^"]*+\z'
+_TEXT_AFTER_CLOSING = rf'\A{_QUOTED}(?!"|,|\r?\z)'
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """All columns as text, and a ``source_pos`` that sorts by file name and then by record.
 
-    All files must have the same header.
+    Empty and absent fields are null, and blank lines are skipped. Reading fails if the files'
+    headers differ, or if a quote is never closed.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(str(path), lineSep="\n").select(
-        _position().alias("source_pos"), "value", (quotes % 2).alias("odd"), "_metadata.file_size"
+    names = spark.read.csv(str(path), header=True, multiLine=True, escape='"').columns
+    lines = spark.read.text(str(path), lineSep="\n").select(_position().alias("at"), "value")
+    # With four times as many tasks as the scan has, few of them get more than one block.
+    tasks = 4 * max(lines.rdd.getNumPartitions(), 1)
+    by_block = lines.select("at.*", "value").repartition(tasks, "file", "block")
+    records = _whole_records(_with_states(by_block))
+
+    text = F.regexp_replace("value", r"\r\z", "")
+    split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = [_unquoted(F.get("fields", number)) for number in range(len(names))]
+    is_data = (
+        F.when(~F.col("is_header"), text != "")
+        .when(F.transform(split, _header_name) == F.lit(names), False)
+        .otherwise(_failure("the header differs from that of the other files"))
     )
-    has_line_feeds = not lines.where(F.col("odd") == 1).isEmpty()
-    records = spark.read.csv(
-        str(path), header=True, enforceSchema=False, multiLine=has_line_feeds, escape='"'
+    source_pos = F.struct("file", "block", "row").alias("source_pos")
+    return (
+        records.where(is_data)
+        .select(split.alias("fields"), source_pos)
+        .select(*(field.alias(name) for field, name in zip(fields, names, strict=True)), "source_pos")
     )
-    if has_line_feeds and not lines.where(F.col("file_size") > SINGLE_TASK_BYTES).isEmpty():
-        return _parse(_whole_records(lines), records.schema)
-    return records.withColumn("source_pos", _position())
 
 
 def _position() -> Column:
@@ -43,55 +57,77 @@ def _position() -> Column:
     )
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join up the lines of each record that has several.
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``ends_inside`` a quoted field, and whether it ``starts_inside``.
 
-    Such a record's first and last line have an ``odd`` number of quotes, and no other line has. So
-    the number of odd lines so far tells whether a line is part of one, and of which.
+    A line either ``sets`` that state whatever it was, or keeps it, or ``flips`` it.
     """
-    file, block = F.col("source_pos.file"), F.col("source_pos.block")
-    lines = lines.withColumns({"file": file, "block": block})
-    odd, odd_so_far = F.col("odd"), F.col("odd_so_far")
+    from_outside = F.col("value").rlike(_ENDS_INSIDE)
+    from_inside = F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE)
+    in_block = Window.partitionBy("file", "block").orderBy("row")
     in_file = Window.partitionBy("file").orderBy("block")
-    in_block = Window.partitionBy("file", "block").orderBy("source_pos.row")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum(odd).alias("odd"))
-        .select("file", "block", (F.sum(odd).over(in_file) - odd).alias("odd_before"))
-    )
-    counted = lines.join(blocks, ["file", "block"]).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum(odd).over(in_block),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
+    effects = {
+        "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
+        "flips": (from_outside & ~from_inside).cast("int"),
+    }
+    lines = _chained(lines.withColumns(effects), in_block)
+    whole_block = (F.max_by(name, "row").alias(name) for name in effects)
+    blocks = _chained(lines.groupBy("file", "block").agg(*whole_block), in_file)
+    block_end = F.coalesce("sets", "flips")
+    left_open = (block_end == 1) & F.lead("block").over(in_file).isNull()
+    entry = F.lag(block_end, 1, 0).over(in_file)
+    entry = F.when(left_open, _failure("a quote is never closed")).otherwise(entry)
+    end = F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2)
+    return lines.join(blocks.select("file", "block", entry.alias("entry")), ["file", "block"]).select(
+        *("file", "block", "row", "value"),
+        (end == 1).alias("ends_inside"),
+        (F.coalesce(F.lag(end).over(in_block), "entry") == 1).alias("starts_inside"),
+        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
     )
-    is_open, is_odd = odd_so_far % 2 == 1, odd == 1
-    # A quote inside an unquoted field would swallow all the records up to the next such quote.
-    is_stray = is_open & is_odd & ~F.col("value").rlike(_OPENS_A_FIELD)
-    piece = F.when(is_stray, _failure("a field has a stray quote")).otherwise(F.col("value"))
-    pieces = F.sort_array(F.collect_list(F.struct("source_pos", piece.alias("value"))))
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each step's ``sets`` and ``flips`` by those of all the steps up to it together."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.col("flips")
+    last_set = F.last(F.col("sets") + flips, ignorenulls=True).over(so_far)
+    steps = steps.withColumn("flips", F.sum(flips).over(so_far) % 2)
+    return steps.withColumn("sets", (last_set + flips) % 2)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join up the lines of each record that has several, under the place of its first."""
+    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
+    single = lines.where(~starts_inside & ~ends_inside).drop("starts_inside", "ends_inside")
+    parts = lines.where(starts_inside | ends_inside)
+
+    first = F.when(~starts_inside, F.struct("block", "row", "is_header"))
+    in_block = Window.partitionBy("file", "block").orderBy("row")
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy("file", "block").agg(F.max(F.max(first)).over(earlier).alias("carried"))
+    # A forgotten quote would otherwise swallow all the records up to the next quoted field.
+    runs_on = starts_inside & F.concat(F.lit('"'), "value").rlike(_TEXT_AFTER_CLOSING)
+    value = F.when(runs_on, _failure("a quote is never closed")).otherwise(F.col("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("block", "row", value.alias("value"))))
     joined = (
-        counted.where(is_open | is_odd)
-        .groupBy("file", F.ceil(odd_so_far / 2).alias("record"))
-        .agg(F.min("source_pos"), F.array_join(pieces["value"], "\n"), F.max("is_header"))
-        .drop("file", "record")
+        parts.join(carried, ["file", "block"])
+        .withColumn("first", F.coalesce(F.max(first).over(in_block), "carried"))
+        .groupBy("file", "first")
+        .agg(F.array_join(ordered["value"], "\n").alias("value"))
     )
-    single = counted.where(~is_open & ~is_odd).select("source_pos", "value", "is_header")
-    return single.union(joined)
+    return single.unionByName(joined.select("file", "first.*", "value"))
 
 
-def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    """Split records into fields, without the blank ones and the headers."""
-    text = F.regexp_replace("value", r"\A\ufeff|\r\z", "")
-    fields = F.from_csv(text, F.lit(schema.toDDL()), {"escape": '"'})
-    header = F.struct(*(F.lit(name).alias(name) for name in schema.names))
-    is_data = (
-        F.when(~F.col("is_header"), text != "")
-        .when(fields == header, False)
-        .otherwise(_failure("the header differs from that of the other files"))
-    )
-    return records.where(is_data).select(F.inline(F.array(fields)), "source_pos")
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+
+
+def _header_name(field: Column, number: Column) -> Column:
+    """Spark names a column without a header after its number."""
+    return F.coalesce(_unquoted(field), F.format_string("_c%d", number))
 
 
 def _failure(problem: str) -> Column:
-    return F.raise_error(F.format_string(f"{problem} in %s: %s", "source_pos.file", "value"))
+    return F.raise_error(F.format_string(f"{problem} in %s", "file"))
