@@ -1,11 +1,13 @@
-"""Telling a site's line of business from its trade name."""
+"""Telling a site's line of business from its trade name, by naive Bayes on its words.
 
-from functools import partial
+The model is a table with one row per training word, fitted by an aggregate and applied by a join.
+So every word counts, however large the vocabulary grows, and no machine holds all of it.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import json
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.functions.sites import division
@@ -13,39 +15,34 @@ from siteroll.functions.text import matches_whole
 from siteroll.models import training
 from siteroll.models.training import TEST, TRAIN, labelled
 from siteroll.sources.registry import Registry
-from siteroll.storage.scratch import output_folder
+from siteroll.storage.files import Folder
+from siteroll.storage.scratch import Save, materialize, output_folder, scratch_tables
 
-# The model knows the most frequent words only, so its size doesn't grow with the registry.
-VOCABULARY_SIZE = 10_000
+# The number of times that every word is taken to have occurred in every division.
+SMOOTHING = 0.05
 
 
-def predict_divisions(sites: DataFrame, output_dir: str) -> DataFrame:
-    """The likeliest activity division of every site with a trade name, by naive Bayes on its words.
+def predict_divisions(sites: DataFrame, output_dir: str, smoothing: float = SMOOTHING) -> DataFrame:
+    """The likeliest activity division of every site with a trade name, and its probability.
 
     A name without any known word gets the most frequent division.
     """
-    caseless_name = F.upper(F.lower("nome_fantasia"))
+    spark = sites.sparkSession
+    folder = training.training_folder(spark, output_dir)
+    model = Folder(spark, f"{folder.uri}/model")
+    words = F.regexp_extract_all(F.upper(F.lower("nome_fantasia")), F.lit(r"[\p{L}\p{M}]+"), 0)
     examples = sites.where(F.col("nome_fantasia").rlike(r"\p{L}")).select(
         "cnpj",
         training.split(),
         F.when(matches_whole(F.col("cnae_fiscal"), "[0-9]{7}"), division()).alias("label"),
-        F.regexp_extract_all(caseless_name, F.lit(r"[\p{L}\p{M}]+"), 0).alias("words"),
+        F.sort_array(F.array_distinct(words)).alias("words"),
     )
-    # A division is two digits, so there are at most a hundred.
-    counts = labelled(examples, TRAIN).groupBy("label").count().collect()
-    divisions = [label for label, _ in sorted(counts, key=lambda row: (-row["count"], row.label))]
-    stages = [
-        StringIndexerModel.from_labels(divisions, "label", "class", handleInvalid="keep"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(labelCol="class", smoothing=0.2),
-        IndexToString(inputCol="prediction", outputCol="predicted_division", labels=divisions),
-    ]
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    outputs = ["cnpj", "split", "label", "predicted_division", confidence.alias("confidence")]
-    evaluate = partial(_error_rates, divisions=divisions)
-    scores = training.train_and_score(examples, stages, outputs, evaluate, output_dir)
+    with scratch_tables(spark, "examples") as save:
+        examples = save(examples)
+        most_frequent = _fit(labelled(examples, TRAIN), model, smoothing, save)
+        verdicts = save(_classify(examples.select("words").distinct(), model))
+        scores = materialize(examples.join(verdicts, "words").drop("words"), "scores")
+    folder.add_text("measures.json", json.dumps(_error_rates(scores, most_frequent), indent=2))
     return scores.withColumnRenamed("label", "division")
 
 
@@ -57,12 +54,64 @@ def activity_from_name_model(
     return predict_divisions(sites, output_folder(spark, "activity-model", output_dir))
 
 
-def _error_rates(scores: DataFrame, divisions: list[str]) -> dict:
+def _fit(examples: DataFrame, model: Folder, smoothing: float, save: Save) -> str:
+    """Save the divisions' log priors and each word's log likelihoods; return the top division."""
+    totals = F.count("*").alias("names"), F.sum(F.size("words")).alias("words")
+    # A division is two digits, so there are at most a hundred.
+    divisions = examples.groupBy("label").agg(*totals).collect()
+    if not divisions:
+        raise ValueError("there are no labelled training rows to learn from")
+    divisions.sort(key=lambda row: (-row.names, row.label))
+    counts = save(
+        examples.select(F.explode("words").alias("word"), "label")
+        .groupBy("word", "label")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"))
+    )
+    assumed = smoothing * counts.count()
+
+    def log_likelihood(label: Column, total: Column) -> Column:
+        return F.log((F.coalesce(F.col("counts")[label], F.lit(0)) + smoothing) / total)
+
+    labels, sizes = [row.label for row in divisions], [row.words + assumed for row in divisions]
+    likelihoods = F.zip_with(F.lit(labels), F.lit(sizes), log_likelihood)
+    counts.select("word", likelihoods.alias("likelihoods")).write.parquet(f"{model.uri}/words")
+    model.add_text("priors.json", json.dumps({row.label: math.log(row.names) for row in divisions}))
+    return labels[0]
+
+
+def _classify(names: DataFrame, model: Folder) -> DataFrame:
+    """Add ``predicted_division`` and ``confidence`` to distinct lists of ``words``."""
+    priors = json.loads(model.read_text("priors.json"))
+    known = names.sparkSession.read.parquet(f"{model.uri}/words")
+    sums = F.aggregate(
+        F.sort_array(F.collect_list("likelihoods")),
+        F.lit(list(priors.values())),
+        lambda so_far, word: F.zip_with(so_far, word, lambda a, b: a + b),
+    )
+    winner = F.array_position("sums", F.col("best")).cast("int")
+    odds = F.aggregate("sums", F.lit(0.0), lambda total, own: total + F.exp(own - F.col("best")))
+    return (
+        names.withColumn("word", F.explode("words"))
+        .join(known, "word", "left")
+        .groupBy("words")
+        .agg(sums.alias("sums"))
+        .withColumn("best", F.array_max("sums"))
+        .select(
+            "words",
+            F.element_at(F.lit(list(priors)), winner).alias("predicted_division"),
+            (1 / odds).alias("confidence"),
+        )
+    )
+
+
+def _error_rates(scores: DataFrame, most_frequent: str) -> dict:
     """The test error rate of the model, and that of always answering the most frequent division."""
     label = F.col("label")
     measures = labelled(scores, TEST).agg(
         F.count("*").alias("test_rows"),
         F.avg((label != F.col("predicted_division")).cast("int")).alias("error_rate"),
-        F.avg((label != divisions[0]).cast("int")).alias("baseline_error_rate"),
+        F.avg((label != most_frequent).cast("int")).alias("baseline_error_rate"),
     )
     return measures.first().asDict()

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.functions.numbers import whole_amount
@@ -56,6 +56,11 @@ def logistic_regression(regularization: float) -> LogisticRegression:
     )
 
 
+def training_folder(spark: SparkSession, output_dir: str) -> Folder:
+    """A new folder for one fit's model and measures."""
+    return Folder(spark, f"{output_dir}/training-{uuid4().hex[:12]}")
+
+
 def train_and_score(
     examples: DataFrame,
     stages: Sequence[Estimator | Transformer],
@@ -73,7 +78,7 @@ def train_and_score(
     ``count`` to weigh it by. An iterative fit then passes over a table that hardly grows.
     """
     spark = examples.sparkSession
-    folder = Folder(spark, f"{output_dir}/training-{uuid4().hex[:12]}")
+    folder = training_folder(spark, output_dir)
     with scratch_tables(spark, "examples") as save:
         examples = save(examples)
         training = labelled(examples, TRAIN)

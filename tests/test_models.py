@@ -1,6 +1,7 @@
 """The models on held-out companies, with the measures recomputed apart from the library."""
 
 import json
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -138,6 +139,18 @@ def test_predicted_divisions_come_from_training_and_ignore_case(spark, tmp_path)
     assert scores[2][4] == scores[3][4]
 
 
+def test_the_rarest_of_very_many_words_decides_a_prediction(spark, tmp_path):
+    words = ["".join(letters) for letters in product("ABCDEFGHIJK", repeat=4)]
+    names = [" ".join(words[start::100]) for start in range(100)]
+    named = [(name, code) for name in names for code in ("1000001", "4500001")]
+    named += [("LOJA", "1000001"), ("LOJA", "1000001"), ("RARÍSSIMA", "4500001")]
+    sites = [site(2, n, nome_fantasia=name, cnae_fiscal=code) for n, (name, code) in enumerate(named)]
+    sites += [site(10, nome_fantasia="Raríssima"), site(11, nome_fantasia="Inédita")]
+    scores = predict_divisions(table(spark, "estabelecimentos", sites), tmp_path)
+    held_out = rows_of(scores.where("split = 'test'"), "cnpj", "predicted_division")
+    assert len(words) > 10_000 and held_out == [(cnpj(10), "45"), (cnpj(11), "10")]
+
+
 def test_city_clusters_are_tight_and_their_means_stored(spark, sample_dir, tmp_path):
     cities = city_profile_clusters(spark, sample_dir, tmp_path).toPandas()
     cities = cities.set_index("cod_municipio")
