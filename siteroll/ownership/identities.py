@@ -8,9 +8,10 @@ a placeholder for the id or no name. Nothing identifies a person alone, so:
 3. A record that lacks the digits or the name joins a known person through other evidence: the same
    company, or the same age range and city, or the same age range and an otherwise unique name.
 
-A record joins a person only if exactly one fits, and different digits are never merged. Wrongly
-merging two people does more harm than missing a match. Every step is a lookup by key; records are
-never compared in pairs.
+A record joins a person only if exactly one fits. Different digits are never merged, nor different
+complete ids, and no typo is assumed between different age ranges. Wrongly merging two people does
+more harm than missing a match. Only distinct spellings under the same digits are compared in pairs;
+every other step is a lookup by key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,7 @@ from siteroll.functions.identifiers import is_cnpj_shaped
 from siteroll.functions.names import name_key, with_middle_initials, without_middle_names
 from siteroll.functions.sites import is_head_office
 from siteroll.functions.text import digits_of, non_empty
+from siteroll.operators.joins import salted_join
 from siteroll.ownership.stakes import LEGAL_ENTITY
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import Save, materialize, scratch_tables
@@ -40,8 +42,6 @@ EVIDENCE = {
 # The six visible digits of a masked id, or the same six of a whole one, unless all are equal.
 _VISIBLE_DIGITS = r"\A(?:(?=\d{11}\z)\d{3}|(?=\d{6}\z))(?!(\d)\1{5})(\d{6})"
 
-# A name is compared with the most frequent one that starts, or ends, with the same few letters.
-_AFFIX_LENGTH = 5
 # One edit is forgiven for every so many letters, up to a limit.
 _LETTERS_PER_EDIT = 8
 _MAX_EDITS = 2
@@ -73,9 +73,9 @@ def resolve_persons(partners: DataFrame, sites: DataFrame) -> DataFrame:
             },
             save,
         )
-        known = save(full_names.unionByName(short_names))
+        known = save(_split_by_complete_id(full_names.unionByName(short_names), save))
         others = _join_known_persons(records.where(~is_complete), EVIDENCE, known, EVIDENCE, save)
-        resolved = known.unionByName(others)
+        resolved = _split_by_complete_id(known.unionByName(others), save)
         return materialize(
             resolved.select(*RECORD_COLUMNS, "records", "person_id", "matched_by"), "persons"
         )
@@ -100,7 +100,8 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
         .groupBy("cnpj_basico")
         .agg(F.min("cod_municipio").alias("city"))
     )
-    matched_by = F.col("matched_by")
+    matched_by, all_digits = F.col("matched_by"), digits_of(partner_id)
+    digits = non_empty(F.regexp_extract(all_digits, _VISIBLE_DIGITS, 2))
     return (
         partners.where(~is_company.eqNullSafe(True))
         .groupBy(*RECORD_COLUMNS)
@@ -110,7 +111,8 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
             {
                 "record_id": _fingerprint(*RECORD_COLUMNS),
                 "name": name_key(F.col("nome_socio")),
-                "digits": non_empty(F.regexp_extract(digits_of(partner_id), _VISIBLE_DIGITS, 2)),
+                "digits": digits,
+                "complete_id": F.when(digits.isNotNull() & (all_digits != digits), all_digits),
                 "age": non_empty(F.trim("faixa_etaria")),
             }
         )
@@ -130,33 +132,45 @@ def _person_records(partners: DataFrame, sites: DataFrame, save: Save) -> DataFr
 
 
 def _correct_typos(records: DataFrame, save: Save) -> DataFrame:
-    """Give a record the more frequent, nearly equal name that occurs under its digits."""
-    name, usual = F.col("name"), F.col("usual.name")
-    affixes = F.array(F.left(name, F.lit(_AFFIX_LENGTH)), F.right(name, F.lit(_AFFIX_LENGTH)))
-    spellings = (
+    """Give a record the most frequent of the nearly equal names under its digits and age."""
+    name, usual, age = F.col("name"), F.col("usual.name"), F.col("own_age")
+    records = records.withColumn("own_age", F.coalesce("age", F.lit("")))
+    spellings = save(
         records.groupBy("digits", "name")
-        .count()
-        .withColumns({"words": F.size(F.split(name, " ")), "affix": F.explode(affixes)})
-    )
-    block = ["digits", "words", "affix"]
-    usual_spellings = (
-        spellings.groupBy(*block)
-        .agg(F.max(F.struct("count", "name")).alias("usual"), F.count("*").alias("spellings"))
-        .where(F.col("spellings") > 1)
+        .agg(F.count("*").alias("count"), F.collect_set("own_age").alias("ages"))
+        .withColumn("words", F.size(F.split(name, " ")))
     )
+    spelling, known_ages = F.struct("count", "name"), F.array_remove("ages", "")
+    others = spellings.select("digits", "words", spelling.alias("usual"), known_ages.alias("seen"))
     forgiven = F.least(F.floor(F.length(name) / _LETTERS_PER_EDIT), F.lit(_MAX_EDITS))
     corrections = (
-        spellings.join(save(usual_spellings), block)
+        salted_join(spellings, others, ["digits", "words"])
+        .where(F.col("usual") > spelling)
         .where(F.levenshtein(name, usual, _MAX_EDITS).between(1, forgiven))
-        .groupBy("digits", "name")
+        .withColumn("own_age", F.explode("ages"))
+        .where((age == "") | (F.size("seen") == 0) | F.array_contains("seen", age))
+        .groupBy("digits", "name", "own_age")
         .agg(F.max("usual").alias("usual"))
     )
     rule = F.when(usual.isNotNull(), "id_and_similar_name").otherwise(F.col("matched_by"))
     return (
-        records.join(save(corrections), ["digits", "name"], "left")
+        records.join(save(corrections), ["digits", "name", "own_age"], "left")
         .withColumns({"name": F.coalesce(usual, name), "matched_by": rule})
         .withColumn("person_id", _fingerprint("digits", "name"))
-        .drop("usual")
+        .drop("usual", "own_age")
+    )
+
+
+def _split_by_complete_id(records: DataFrame, save: Save) -> DataFrame:
+    """Part a person with several complete ids into one for each, and one for the masked rest."""
+    records = save(records)
+    is_split = (F.min("complete_id") < F.max("complete_id")).alias("is_split")
+    persons = records.dropna(subset="complete_id").groupBy("person_id").agg(is_split)
+    own = F.when(F.col("is_split"), _fingerprint("person_id", "complete_id"))
+    return (
+        records.join(save(persons.where("is_split")), "person_id", "left")
+        .withColumn("person_id", F.coalesce(own, "person_id"))
+        .drop("is_split")
     )
 
 
@@ -169,11 +183,16 @@ def _join_known_persons(
         _keys(known, offered, "person_id")
         .join(save(wanted.select("key").distinct()), "key", "left_semi")
         .groupBy("key")
-        .agg(F.min("person_id").alias("holder"), F.max("person_id").alias("last_holder"))
+        .agg(
+            F.min("person_id").alias("holder"),
+            F.max("person_id").alias("last_holder"),
+            F.max("complete_id").alias("holder_id"),
+        )
         .where(F.col("holder") == F.col("last_holder"))
     )
     matches = (
         wanted.join(sole_holders, "key")
+        .where(F.coalesce(F.col("complete_id") == F.col("holder_id"), F.lit(True)))
         .groupBy("record_id")
         .agg(F.min(F.struct("rank", "holder")).alias("match"))
     )
@@ -192,5 +211,6 @@ def _keys(records: DataFrame, keys: Keys, holder: str) -> DataFrame:
         F.concat(F.lit(rule), *(piece for value in values for piece in (F.lit("\x1f"), value)))
         for rule, values in keys.items()
     )
-    keyed = records.select(holder, F.posexplode(F.array(*texts)).alias("rank", "key"))
+    ranked = F.posexplode(F.array(*texts)).alias("rank", "key")
+    keyed = records.select(holder, "complete_id", ranked)
     return keyed.where(F.col("key").isNotNull())

@@ -36,6 +36,16 @@ RECORDS = [
     (17, "ANA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_name"),
     (18, "ANA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_name"),
     (19, "AMA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_similar_name"),
+    (30, "MARIA HELEMA SILVA", "***246802**", OLD, "helena", "id_and_similar_name"),
+    *((n, "MARIA HELENA SILVA", "***246802**", OLD, "helena", "id_and_name") for n in (31, 32)),
+    *((n, "MARIA APARECIDA SILVA", "***246802**", OLD, "cida", "id_and_name") for n in (33, 34, 35)),
+    (36, "MARIA SANTOS", "***135791**", YOUNG, "maria", "id_and_name"),
+    (37, "MARIO SANTOS", "***135791**", OLD, "mario", "id_and_name"),
+    (38, "JOSE LIMA", "11144455501", OLD, "one jose", "id_and_name"),
+    (39, "JOSE LIMA", "99944455577", OLD, "another jose", "id_and_name"),
+    (40, "JOSE LIMA", "***444555**", OLD, "either jose", "id_and_name"),
+    (38, None, "11144455501", None, "one jose", "id_and_company"),
+    (39, None, "22244455533", None, "no jose", "unmatched"),
     (20, None, None, None, "nobody", "unmatched"),
     (21, None, None, None, "nobody else", "unmatched"),
 ]
