@@ -2,13 +2,14 @@
 
 A node with a single predecessor hangs in a tree below an *anchor*: a *source*, which has no
 predecessor, or a *junction*, which has several. Trees are crossed by pointer doubling, in a
-logarithmic number of passes and with one row per node. Only the far smaller graph of the anchors
-is searched step by step.
+logarithmic number of passes and with one row per node. The far smaller graph of the anchors is
+searched in strides that double as well.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from siteroll.operators.joins import salted_join
 from siteroll.storage.scratch import Save
 
+# Strides double for as long as that forms no more rows than this, or than this many per edge.
+STRIDE_ROWS, STRIDE_ROWS_PER_EDGE = 5_000_000, 4
+
 
 def distances_from_sources(edges: DataFrame, save: Save) -> DataFrame:
     """The shortest ``distance`` from each ``source`` to every other ``node`` that it reaches.
@@ -24,7 +28,7 @@ def distances_from_sources(edges: DataFrame, save: Save) -> DataFrame:
     """
     forest = _Forest.of(edges, save)
     sources = forest.anchors.where(~F.col("is_junction")).select("node")
-    to_anchors = _shortest_paths(save(forest.shortcuts()), sources, save)
+    to_anchors = shortest_paths(save(forest.shortcuts()), sources, save)
     return (
         salted_join(to_anchors.toDF("source", "anchor", "distance"), forest.members, ["anchor"])
         .select("source", "node", (F.col("distance") + F.col("depth")).alias("distance"))
@@ -32,24 +36,33 @@ def distances_from_sources(edges: DataFrame, save: Save) -> DataFrame:
     )
 
 
-def downstream_totals(edges: DataFrame, weights: DataFrame, save: Save) -> DataFrame:
-    """For each ``node``, the other columns of ``weights`` summed over it and all that it reaches.
+def shortest_paths(edges: DataFrame, starts: DataFrame, save: Save) -> DataFrame:
+    """``source``, ``node`` and ``distance`` for all that each start reaches, itself included.
 
-    ``edges`` must be distinct and have no cycle. Trees never overlap, so a node's total is its own
-    subtree plus the tree of each junction below it, and nothing counts twice.
+    The stored ``edges`` may have a ``length``. A stride is a walk of exactly 1, 2, 4... edges, and
+    each pass extends all known paths by one, so a path of ``n`` edges takes ``log2(n)`` passes.
+    Where the graph fans out, longer strides would be too many, but paths are short. There the last
+    stride is repeated, on the paths that the pass before has found.
     """
-    measures = weights.drop("node").columns
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
-
-    forest = _Forest.of(edges, save)
-    subtrees, ancestors = weights, save(forest.ways_to_junctions(save))
-    for jump in forest.jumps:
-        subtrees = save(summed(subtrees.unionByName(_lifted(subtrees, jump))))
-        ancestors = save(ancestors.unionByName(_lifted(ancestors, jump)).distinct())
-    junction_trees = ancestors.join(subtrees.withColumnRenamed("node", "junction"), "junction")
-    return summed(subtrees.unionByName(junction_trees.drop("junction")))
+    strides = edges if "length" in edges.columns else edges.withColumn("length", F.lit(1))
+    budget = max(STRIDE_ROWS, STRIDE_ROWS_PER_EDGE * strides.count())
+    paths = frontier = starts.selectExpr("node AS source", "node", "0 AS distance")
+    while True:
+        longer = salted_join(frontier, strides.withColumnRenamed("src", "node"), ["node"])
+        shortest = F.min("distance")
+        paths = save(
+            longer.selectExpr("source", "dst AS node", "distance + length AS distance")
+            .unionByName(paths.withColumn("known", F.col("distance")), allowMissingColumns=True)
+            .groupBy("source", "node")
+            .agg(shortest.alias("distance"), (~shortest.eqNullSafe(F.min("known"))).alias("new"))
+        )
+        paths, frontier = paths.drop("new"), paths.where("new").drop("new")
+        if frontier.isEmpty():
+            return paths
+        if budget and _consecutive_pairs(strides) <= budget:
+            strides, frontier = save(_doubled(strides)), paths
+        else:
+            budget = 0
 
 
 @dataclass(frozen=True)
@@ -61,13 +74,11 @@ class _Forest:
         members: each ``node`` with its ``anchor`` and its ``depth`` below that. Nodes on or under a
             cycle that nothing leads into have no anchor, and are left out.
         entries: the edges that lead into a junction.
-        jumps: ``jumps[k]`` gives the node that lies ``2**k`` tree edges ``above`` a ``node``.
     """
 
     anchors: DataFrame
     members: DataFrame
     entries: DataFrame
-    jumps: list[DataFrame]
 
     @classmethod
     def of(cls, edges: DataFrame, save: Save) -> _Forest:
@@ -78,15 +89,14 @@ class _Forest:
         anchors = nodes.where(ways_in != 1).select("node", (ways_in > 1).alias("is_junction"))
         entries = edges.join(nodes.where(ways_in > 1).selectExpr("node AS dst"), "dst", "left_semi")
         members = anchors.selectExpr("node", "node AS anchor", "0 AS depth")
-        jumps, jump = [], nodes.where(ways_in == 1).select("node", "above")
-        while True:
-            depth = (F.col("depth") + 2 ** len(jumps)).alias("depth")
+        jump = nodes.where(ways_in == 1).select("node", "above")
+        for power in count():
+            depth = (F.col("depth") + 2**power).alias("depth")
             below_members = jump.join(members.withColumnRenamed("node", "above"), "above")
             deeper = save(below_members.select("node", "anchor", depth))
             if deeper.isEmpty():
-                return cls(anchors, members, entries, jumps)
+                return cls(anchors, members, entries)
             members = members.union(deeper)
-            jumps.append(jump)
             twice = jump.join(jump.toDF("above", "further"), "above")
             jump = save(twice.selectExpr("node", "further AS above"))
 
@@ -98,31 +108,16 @@ class _Forest:
             .agg((F.min("depth") + 1).alias("length"))
         )
 
-    def ways_to_junctions(self, save: Save) -> DataFrame:
-        """Each ``junction`` with every ``node`` at which some path to it leaves a tree."""
-        junctions = self.anchors.where("is_junction").select("node")
-        upward = save(self.shortcuts().selectExpr("dst AS src", "src AS dst", "length"))
-        passed = _shortest_paths(upward, junctions, save).toDF("junction", "dst", "distance")
-        exits = salted_join(passed, self.entries, ["dst"])
-        return exits.selectExpr("src AS node", "junction").distinct()
-
 
-def _lifted(rows: DataFrame, jump: DataFrame) -> DataFrame:
-    """The same rows, each moved to the node one jump above its own."""
-    return rows.join(jump, "node").drop("node").withColumnRenamed("above", "node")
+def _consecutive_pairs(strides: DataFrame) -> float:
+    """The number of rows that ``_doubled`` would form."""
+    ends = strides.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, ways_in, ways_out)")
+    through = ends.groupBy("node").agg((F.sum("ways_in") * F.sum("ways_out")).alias("pairs"))
+    return through.agg(F.sum("pairs")).first()[0] or 0
 
 
-def _shortest_paths(edges: DataFrame, starts: DataFrame, save: Save) -> DataFrame:
-    """``source``, ``node`` and ``distance`` for all that each start reaches, itself included."""
-    paths = starts.selectExpr("node AS source", "node", "0 AS distance", "true AS new")
-    while not (frontier := paths.where("new")).isEmpty():
-        longer = frontier.join(edges.withColumnRenamed("src", "node"), "node").selectExpr(
-            "source", "dst AS node", "distance + length AS distance", "NULL AS known"
-        )
-        shortest = F.min("distance")
-        paths = save(
-            longer.union(paths.selectExpr("source", "node", "distance", "distance AS known"))
-            .groupBy("source", "node")
-            .agg(shortest.alias("distance"), (~shortest.eqNullSafe(F.min("known"))).alias("new"))
-        )
-    return paths.drop("new")
+def _doubled(strides: DataFrame) -> DataFrame:
+    first = strides.selectExpr("src", "dst AS via", "length")
+    second = strides.selectExpr("src AS via", "dst", "length AS further")
+    length = F.min(F.col("length") + F.col("further")).alias("length")
+    return salted_join(first, second, ["via"]).groupBy("src", "dst").agg(length)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteroll.graph.components import connected_components
+from siteroll.operators.joins import task_count
 from siteroll.ownership.stakes import ownership_links
 from siteroll.storage.scratch import Save
 
@@ -40,9 +41,27 @@ class Family:
         """Its subsidiaries, each with the length of the shortest chain down to it."""
         return _distances(self.owns, company)
 
-    def above(self, company: str) -> dict[str, int]:
-        """Its direct and indirect owners, each with the length of the shortest chain up to it."""
-        return _distances(self.owned_by, company)
+    def rings(self) -> list[list[str]]:
+        """The largest sets of companies that all own each other, each after all that it owns.
+
+        A company on no cycle is a set of its own. This is Kosaraju's algorithm, in linear time.
+        """
+        finished, seen = [], set()
+        stack = [(None, iter(self.owned_by))]
+        while stack:
+            if (owner := next((each for each in stack[-1][1] if each not in seen), None)) is None:
+                finished.append(stack.pop()[0])
+            else:
+                seen.add(owner)
+                stack.append((owner, iter(self.owned_by.get(owner, ()))))
+        rings = []
+        for first in filter(seen.__contains__, reversed(finished)):
+            seen.remove(first)
+            rings.append(ring := [first])
+            for company in ring:
+                ring += (owned := seen.intersection(self.owns.get(company, ())))
+                seen.difference_update(owned)
+        return rings
 
 
 Walk = Callable[[Family], Iterable[tuple]]
@@ -70,8 +89,10 @@ class Families:
 
 def walk_families(small_links: DataFrame, walk: Walk, schema: str) -> DataFrame:
     """The rows that ``walk`` gives for each ``family``. The links may carry further columns."""
+    tasks = task_count(small_links.sparkSession)
     return (
-        small_links.groupBy("family")
+        small_links.repartition(tasks, "family")
+        .groupBy("family")
         .agg(F.collect_list(F.struct(*small_links.drop("family").columns)).alias("links"))
         .mapInPandas(partial(_walk_batches, walk=walk), schema)
     )

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.graph.cycles import strong_components
-from siteroll.graph.paths import distances_from_sources, downstream_totals
+from siteroll.graph.paths import distances_from_sources
+from siteroll.graph.totals import downstream_totals
 from siteroll.operators.headcount import company_workforce
 from siteroll.ownership.families import SMALL_FAMILY_LINKS, Families, Family, walk_families
 from siteroll.ownership.groups import name_components
@@ -87,23 +89,40 @@ def _top_owners(family: Family) -> Iterator[tuple[str, str, int]]:
 
 
 def _rings(family: Family) -> Iterator[tuple[str, str, int]]:
-    candidates = family.owns.keys() & family.owned_by.keys()
-    while candidates:
-        company = candidates.pop()
-        if others := family.below(company).keys() & family.above(company).keys():
-            candidates -= others
-            ring = sorted({company, *others})
-            yield from ((member, ring[0], len(ring)) for member in ring)
+    for ring in family.rings():
+        if len(ring) > 1:
+            ring_id = min(ring)
+            yield from ((member, ring_id, len(ring)) for member in ring)
 
 
 def _totals(family: Family) -> Iterator[tuple[str, int, int, int, int]]:
+    """Go up from ring to ring, with a bit for each ring that one reaches.
+
+    A total is that of the subsidiary ring that reaches most, plus the weights that this one lacks.
+    """
     ends = [(link, end) for link in family.links for end in ("src", "dst")]
-    sites = {link[end]: link[f"{end}_sites"] for link, end in ends}
-    employees = {link[end]: link[f"{end}_employees"] for link, end in ends}
-    for owner in family.owns:
-        group = [owner, *family.below(owner)]
-        all_sites, all_employees = sum(map(sites.get, group)), sum(map(employees.get, group))
-        yield owner, len(group) - 1, all_sites, employees[owner], all_employees
+    own = {link[end]: (1, link[f"{end}_sites"], link[f"{end}_employees"]) for link, end in ends}
+    rings = family.rings()
+    number_of = {company: number for number, ring in enumerate(rings) for company in ring}
+    weights = np.zeros((len(rings), 3), np.int64)
+    np.add.at(weights, [number_of[company] for company in own], list(own.values()))
+    reaches, totals = [], []
+    for number, ring in enumerate(rings):
+        below = {number_of[owned] for each in ring for owned in family.owns.get(each, ())} - {number}
+        reach, total = 0, weights[number]
+        if below:
+            main = max(below, key=lambda other: reaches[other].bit_count())
+            for other in below:
+                reach |= reaches[other]
+            total = total + totals[main]
+            if lacking := reach ^ reaches[main]:
+                bits = np.frombuffer(lacking.to_bytes(number // 8 + 1, "little"), np.uint8)
+                total += weights[np.flatnonzero(np.unpackbits(bits, bitorder="little"))].sum(axis=0)
+        reaches.append(reach | 1 << number)
+        totals.append(total)
+        companies, sites, employees = total.tolist()
+        for owner in filter(family.owns.__contains__, ring):
+            yield owner, companies - 1, sites, own[owner][2], employees
 
 
 def _large_family_totals(links: DataFrame, workforce: DataFrame, save: Save) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from itertools import pairwise, product
 from random import Random
+from time import process_time
 
 import pytest
 
+from siteroll.graph import paths
 from siteroll.graph.components import connected_components
 from siteroll.graph.cycles import strong_components
 from siteroll.graph.paths import distances_from_sources
-from siteroll.ownership.holdings import consolidate, ownership_rings, top_owners
+from siteroll.graph.totals import downstream_totals
+from siteroll.ownership.families import Family
+from siteroll.ownership.holdings import _rings, _totals, consolidate, ownership_rings, top_owners
 from siteroll.storage.scratch import scratch_tables
 from tests.builders import rows_of, table
 
@@ -132,3 +136,62 @@ def test_a_long_ring_is_found_in_few_passes(spark, save, way_back):
     components = rows_of(strong_components(edges, save))
     assert len(components) == 500 and len({component for _, component in components}) == 1
     assert save.calls < 40
+
+
+def family_of(pairs) -> Family:
+    staff = {"src_sites": 1, "dst_sites": 1, "src_employees": -2, "dst_employees": -2}
+    return Family([{"src": name(a), "dst": name(b), **staff} for a, b in pairs])
+
+
+def test_a_chain_of_ten_thousand_links_is_walked_in_linear_time():
+    family, started = family_of(pairwise(range(10_001))), process_time()
+    rings, totals = list(_rings(family)), sorted(_totals(family))
+    assert process_time() - started < 1
+    sizes = {name(company): 10_001 - company for company in range(10_000)}
+    assert not rings and totals == [(c, size - 1, size, -2, -2 * size) for c, size in sizes.items()]
+
+
+# Chains of 200 junctions: each has a second owner of its own, or is also owned from two links up.
+CO_OWNED = [*pairwise(range(201)), *((1000 + company, company) for company in range(1, 201))]
+BRAIDED = [*pairwise(range(202)), *((company, company + 2) for company in range(200))]
+
+
+def assert_totals_are_right(spark, pairs, save, **options):
+    family, nodes = family_of(pairs), {node for pair in pairs for node in pair}
+    weights = spark.createDataFrame([(name(n), n) for n in nodes], "node string, weight bigint")
+    totals = downstream_totals(save(edges_of(spark, pairs)), weights, save, **options)
+    expected = [(name(n), n + sum(map(int, family.below(name(n))))) for n in sorted(nodes)]
+    assert rows_of(totals) == expected
+
+
+def test_long_runs_of_junctions_are_crossed_in_few_passes(spark, save):
+    pairs = [*CO_OWNED, *((2000 + a, 2000 + b) for a, b in BRAIDED)]
+    family = family_of(pairs)
+    tops = family.owns.keys() - family.owned_by.keys()
+    expected = [(top, *chain) for top in tops for chain in family.below(top).items()]
+    assert rows_of(distances_from_sources(save(edges_of(spark, pairs)), save)) == sorted(expected)
+    assert save.calls < 25
+    save.calls = 0
+    assert_totals_are_right(spark, pairs, save)
+    assert save.calls < 30
+
+
+def test_chains_and_diamonds_are_summed_without_listing_pairs(spark, save):
+    diamonds = [(n + a, n + b) for n in range(500, 530, 3) for a, b in ((0, 1), (0, 2), (1, 3), (2, 3))]
+    pairs, sizes = [*CO_OWNED[:30], *CO_OWNED[200:230], (30, 500), *diamonds], []
+
+    def measuring(rows):
+        rows = save(rows)
+        sizes.append(rows.count())
+        return rows
+
+    assert_totals_are_right(spark, pairs, measuring, core_nodes=12)
+    assert max(sizes) <= len(pairs)
+
+
+def test_paths_are_complete_when_strides_may_not_grow(spark, save, monkeypatch):
+    monkeypatch.setattr(paths, "STRIDE_ROWS", 0)
+    pairs = [(a, b) for a, b in BRAIDED if b < 40]
+    start = spark.createDataFrame([(name(0),)], "node string")
+    found = paths.shortest_paths(save(edges_of(spark, pairs)), start, save)
+    assert rows_of(found) == [(name(0), name(n), (n + 1) // 2) for n in range(40)]
