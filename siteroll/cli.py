@@ -99,7 +99,7 @@ def _run_monthly(options: Namespace) -> None:
         resume=options.resume,
         true_partner_count=options.true_partner_count,
     )
-    totals = [F.sum("files").alias("files"), F.sum("row_count").alias("rows")]
+    totals = [F.count("*").alias("files"), F.sum("row_count").alias("rows")]
     reports.groupBy("report").agg(*totals).orderBy("report").show()
 
 
@@ -108,7 +108,7 @@ def _registry(spark: SparkSession, options: Namespace) -> Registry:
         properties = Path(options.jdbc_properties).read_text() if options.jdbc_properties else "{}"
         registry = Database(options.jdbc_url, json.loads(properties)).registry(spark)
     else:
-        registry = Registry.from_parquet(spark, options.data, check=True)
+        registry = Registry.from_typed_parquet(spark, options.data)
     side_files = {
         "planos": (read_plans, options.plans),
         "rais": (read_filings, options.headcount_csv),

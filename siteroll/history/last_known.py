@@ -79,4 +79,5 @@ def snapshot_merge(
 ) -> DataFrame:
     """The stored last-known-status table after this month's statuses are merged into it."""
     output_dir = output_folder(spark, "history", output_dir)
-    return merge_month(Registry.from_parquet(spark, data_dir), output_dir, RunMonth.of(run_date))
+    registry = Registry.from_parquet(spark, data_dir, check=True)
+    return merge_month(registry, output_dir, RunMonth.of(run_date))

@@ -51,6 +51,6 @@ def new_establishments_backfill(
     months: int = 12,
 ) -> DataFrame:
     """The new-sites lists of all plans for the ``months`` run months that end with ``run_date``."""
-    members = plan_sites(Registry.from_parquet(spark, data_dir))
+    members = plan_sites(Registry.from_parquet(spark, data_dir, check=True))
     covered = [RunMonth.of(run_date).shifted(-back) for back in range(months)]
     return backfill(members, covered, output_folder(spark, "backfill", output_dir))

@@ -19,10 +19,11 @@ from siteroll.reports.records import (
     newly_inactive_rows,
     roster_rows,
     site_records,
+    sites_listed_as_active,
 )
 from siteroll.sources.registry import Registry
 from siteroll.sources.workbooks import last_archived_statuses
-from siteroll.storage.scratch import materialize, output_folder
+from siteroll.storage.scratch import materialize, output_folder, scratch_tables
 from siteroll.storage.tables import StoredTable
 from siteroll.storage.workbooks import SHEET_ROWS, WorkbookWriter
 
@@ -76,10 +77,11 @@ def deliver_roster(registry: Registry, delivery: Delivery) -> DataFrame:
     Returns all that the table then holds for the month.
     """
     month, table = delivery.month.key, roster_table(registry.spark, delivery.output_dir)
-    table.replace_partitions(
-        roster_rows(site_records(registry)).withColumn("run_month", F.lit(month)),
-        emptied=[(month, name) for name in plan_names(registry.plans)],
-    )
+    with scratch_tables(registry.spark, "roster") as save:
+        table.replace_partitions(
+            roster_rows(site_records(registry, save=save)).withColumn("run_month", F.lit(month)),
+            emptied=[(month, name) for name in plan_names(registry.plans)],
+        )
     rows = read_by_plan(table).where(F.col("run_month") == month).drop("run_month")
     delivery.write_workbooks(ROSTER, rows, registry.plans)
     return rows
@@ -88,7 +90,8 @@ def deliver_roster(registry: Registry, delivery: Delivery) -> DataFrame:
 def deliver_bi_extract(registry: Registry, delivery: Delivery) -> DataFrame:
     """Replace the ``bi_table`` and the dashboard workbooks."""
     table = bi_table(registry.spark, delivery.output_dir)
-    table.replace(bi_rows(site_records(registry, only=is_active())))
+    with scratch_tables(registry.spark, "extract") as save:
+        table.replace(bi_rows(site_records(registry, only=is_active(), save=save)))
     rows = read_by_plan(table)
     delivery.write_workbooks(BI, rows, registry.plans)
     return rows
@@ -96,8 +99,10 @@ def deliver_bi_extract(registry: Registry, delivery: Delivery) -> DataFrame:
 
 def deliver_new_sites(registry: Registry, delivery: Delivery) -> DataFrame:
     """Write the workbooks of the sites that opened in the month's window."""
-    records = site_records(registry, only=opening_date().between(*delivery.month.opening_window))
-    rows = materialize(new_rows(records, delivery.month), "new-sites")
+    in_window = opening_date().between(*delivery.month.opening_window)
+    with scratch_tables(registry.spark, "new-sites") as save:
+        records = site_records(registry, only=in_window, save=save)
+        rows = materialize(new_rows(records, delivery.month), "new-sites")
     delivery.write_workbooks(NEW, rows, registry.plans)
     return rows
 
@@ -106,8 +111,10 @@ def deliver_newly_inactive(
     registry: Registry, delivery: Delivery, previous: DataFrame
 ) -> DataFrame:
     """Write the workbooks of the sites that ``previous`` lists as active and that no longer are."""
-    records = site_records(registry, only=~is_active())
-    rows = materialize(newly_inactive_rows(records, previous), "newly-inactive")
+    with scratch_tables(registry.spark, "newly-inactive") as save:
+        were_active = sites_listed_as_active(previous)
+        records = site_records(registry, only=~is_active(), among=were_active, save=save)
+        rows = materialize(newly_inactive_rows(records, previous), "newly-inactive")
     delivery.write_workbooks(INACTIVE, rows, registry.plans)
     return rows
 
@@ -120,7 +127,7 @@ def roster(
 ) -> DataFrame:
     """Each plan's full roster, stored by month and plan and written as month-stamped workbooks."""
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    return deliver_roster(Registry.from_parquet(spark, data_dir), delivery)
+    return deliver_roster(Registry.from_parquet(spark, data_dir, check=True), delivery)
 
 
 def bi_extract(
@@ -131,7 +138,7 @@ def bi_extract(
 ) -> DataFrame:
     """Each plan's active sites for the dashboards; table and workbooks replace the last run's."""
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    return deliver_bi_extract(Registry.from_parquet(spark, data_dir), delivery)
+    return deliver_bi_extract(Registry.from_parquet(spark, data_dir, check=True), delivery)
 
 
 def new_establishments(
@@ -142,7 +149,7 @@ def new_establishments(
 ) -> DataFrame:
     """Each plan's sites opened from the 15th of two months ago through the 15th of last month."""
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
-    return deliver_new_sites(Registry.from_parquet(spark, data_dir), delivery)
+    return deliver_new_sites(Registry.from_parquet(spark, data_dir, check=True), delivery)
 
 
 def newly_inactive(
@@ -153,7 +160,7 @@ def newly_inactive(
     snapshot_month: RunMonth | None = None,
 ) -> DataFrame:
     """Each plan's sites that were active last month, or in ``snapshot_month``, and now aren't."""
-    registry = Registry.from_parquet(spark, data_dir)
+    registry = Registry.from_parquet(spark, data_dir, check=True)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     previous = snapshot_of(registry.snapshots, snapshot_month or delivery.month.shifted(-1))
     return deliver_newly_inactive(registry, delivery, previous)
@@ -166,7 +173,7 @@ def inactive_since_archive(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """The newly-inactive report against each plan's last archived workbook, each site once."""
-    registry = Registry.from_parquet(spark, data_dir)
+    registry = Registry.from_parquet(spark, data_dir, check=True)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     previous = last_archived_statuses(registry.workbooks).distinct()
     return deliver_newly_inactive(registry, delivery, previous)

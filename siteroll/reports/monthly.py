@@ -40,8 +40,8 @@ def run_month(
 ) -> DataFrame:
     """Write the roster, dashboard and new-sites workbooks of every plan.
 
-    Returns one row per finished report, with its ``path``, ``row_count``, ``column_count``, number
-    of ``files`` and the ``attempt`` that finished it.
+    Returns one row per finished report, with its ``path``, ``row_count``, ``column_count`` and
+    the ``attempt`` that finished it.
 
     Args:
         previous: statuses of an earlier roster. If given, the newly-inactive report is written too.
@@ -58,16 +58,16 @@ def run_month(
         pending = save(_pending_reports(registry.plans, list(views), finished, stop_after))
         if finished is not None and pending.isEmpty():
             return _finished_reports(finished)
-        ledger.begin()
         plans = registry.plans.join(pending, "nome_plano", "left_semi")
         unfinished = registry.with_tables(planos=plans)
-        records = save(site_records(unfinished, true_partner_count=true_partner_count))
+        records = save(site_records(unfinished, true_partner_count=true_partner_count, save=save))
+        ledger.begin()
         writes = []
         for report, view in views.items():
             paths = delivery.paths(report, pending.where(F.col("report") == report.name))
             writer = delivery.writer(ledger.receipts_dir(report))
             labels = {"attempt": F.lit(ledger.attempt), "report": F.lit(report.name)}
-            writes.append(writer.deferred(view(records), paths, skip=finished).withColumns(labels))
+            writes.append(writer.deferred(view(records), paths).withColumns(labels))
         written = finish_writes(reduce(DataFrame.union, writes))
     return _finished_reports(written if finished is None else written.unionByName(finished))
 
@@ -82,7 +82,7 @@ def delivered_statuses(spark: SparkSession, delivery: Delivery) -> DataFrame:
         raise FileNotFoundError(f"{delivery.output_dir} has no run for {delivery.month.label}")
     rosters = finished.where(F.col("report") == ROSTER.name)
     files = rosters.selectExpr("path AS caminho", "group AS nome_plano")
-    parsed = parse_status_workbooks(fetch_workbooks(files, delivery.output_dir))
+    parsed = parse_status_workbooks(fetch_workbooks(files, delivery.output_dir), continued=True)
     return status_rows(require_all_loaded(parsed))
 
 
@@ -95,11 +95,11 @@ def run_plans(
     plans: DataFrame | None = None,
 ) -> DataFrame:
     """Run the month for ``plans``, by default the delivery's own, and list the reports written."""
-    registry = Registry.from_parquet(spark, data_dir)
+    registry = Registry.from_parquet(spark, data_dir, check=True)
     if plans is not None:
         registry = registry.with_tables(planos=plans)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date, prefix)
-    return run_month(registry, delivery).drop("files", "attempt")
+    return run_month(registry, delivery).drop("attempt")
 
 
 def run_plans_restart(
@@ -109,11 +109,11 @@ def run_plans_restart(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Run the month in two sittings: stop halfway, then resume from the stored record alone."""
-    registry = Registry.from_parquet(spark, data_dir)
+    registry = Registry.from_parquet(spark, data_dir, check=True)
     delivery = Delivery(output_folder(spark, "reports", output_dir), run_date)
     reports = registry.plans.count() * len(_report_views(delivery, previous=None))
     run_month(registry, delivery, stop_after=reports // 2)
-    return run_month(registry, delivery, resume=True).drop("column_count", "files")
+    return run_month(registry, delivery, resume=True).drop("column_count")
 
 
 def _report_views(
@@ -137,17 +137,9 @@ def _pending_reports(
 
 
 def _finished_reports(receipts: DataFrame) -> DataFrame:
-    """One row per report whose volumes all have a receipt, under the path of the first."""
-    return (
-        receipts.groupBy(F.col("group").alias("nome_plano"), "report")
-        .agg(
-            F.min_by("path", "volume").alias("path"),
-            F.sum("row_count").alias("row_count"),
-            F.max("column_count").cast("int").alias("column_count"),
-            F.count("*").alias("files"),
-            F.max("attempt").alias("attempt"),
-            F.max("volumes").alias("volumes"),
-        )
-        .where(F.col("files") == F.col("volumes"))
-        .drop("volumes")
+    return receipts.select(
+        F.col("group").alias("nome_plano"),
+        *("report", "path", "row_count"),
+        F.col("column_count").cast("int"),
+        "attempt",
     )

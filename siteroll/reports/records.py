@@ -1,5 +1,7 @@
 """The full record of each plan's sites, and the four reports as views of it."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,42 +9,63 @@ from siteroll.functions.dates import format_day
 from siteroll.functions.sites import listed_as_active
 from siteroll.operators.bands import with_capital_band, with_employee_band
 from siteroll.operators.enrich import describe, describe_companies
-from siteroll.operators.headcount import with_headcount, with_reported_headcount
-from siteroll.operators.joins import key_filter
+from siteroll.operators.headcount import first_headcounts, with_reported_headcount
+from siteroll.operators.joins import is_small
 from siteroll.operators.normalize import normalize_companies, normalize_sites
 from siteroll.operators.partners import describe_partners, plan_companies, summarize_partners
 from siteroll.period import RunMonth
 from siteroll.plans.segments import plan_sites
 from siteroll.reports.layouts import BI_COLUMNS, ROSTER_COLUMNS
 from siteroll.sources.registry import Registry
-from siteroll.storage.scratch import materialize
+from siteroll.storage.scratch import Save, materialize
 
 RECORD_COLUMNS = ["nome_plano", *dict.fromkeys(ROSTER_COLUMNS + BI_COLUMNS)]
 
+_PLAN_SITE = ["nome_plano", "cnpj"]
+
 
 def site_records(
-    registry: Registry, only: Column | None = None, true_partner_count: bool = False
+    registry: Registry,
+    only: Column | None = None,
+    among: DataFrame | None = None,
+    true_partner_count: bool = False,
+    save: Save | None = None,
 ) -> DataFrame:
     """One row per plan and site, of any status, with every column that some report shows.
 
-    All that is known of a company is gathered on one narrow row per plan and company. The wide
-    site rows meet it in a single join, which adaptive execution can split for a very large chain.
+    The wanted sites are first reduced to their keys, on which headcounts and company facts are
+    gathered. When they are few, the four tables behind these are filtered while they are scanned.
+    The wide site rows meet the result in a single join, on a key that is unique.
 
     Args:
         only: a condition on the raw site columns. Just the sites that meet it get their record, and
             no work is spent on the companies of the others.
+        among: likewise, a table of the wanted values of ``cnpj``, or of ``nome_plano`` and ``cnpj``.
         true_partner_count: make ``qtd_socios`` the company's number of partners, and not the
             customary figure that ``summarize_partners`` explains.
+        save: where the keys are kept. By default they stay on the shared storage.
     """
+    save = save or partial(materialize, purpose="plan-sites")
     members = plan_sites(registry)
-    companies = _company_records(plan_companies(members, having=only), registry)
-    if only is not None:
-        members = members.where(only)
+    only = F.lit(True) if only is None else only
+    keys = save(_marked_keys(members, only, among))
+    wanted = keys.where("wanted").drop("wanted")
+    are_few = is_small(wanted)
+
+    def needed(table: DataFrame, key: str) -> DataFrame:
+        return table.join(F.broadcast(wanted.select(key)), key, "left_semi") if are_few else table
+
+    tables = (registry.partners, registry.companies, registry.tax_regimes)
+    companies = plan_companies(keys, having=F.col("wanted"))
+    companies = _company_records(companies, *(needed(t, "cnpj_basico") for t in tables), registry)
     if true_partner_count:
         companies = companies.withColumn("qtd_socios", F.col("partners"))
+    headcounts = first_headcounts(needed(registry.filings, "cnpj"))
+    facts = wanted.join(F.broadcast(headcounts) if are_few else headcounts, "cnpj", "left")
+    facts = facts.join(companies, ["nome_plano", "cnpj_basico"], "left").drop("cnpj_basico")
+    sites = members.where(only) if among is None else needed(members.where(only), "cnpj")
     return (
-        with_headcount(members, registry.filings)
-        .join(companies, ["nome_plano", "cnpj_basico"], "left")
+        sites.join(facts, _PLAN_SITE)
         .transform(describe, "cnae_fiscal", registry.activities, "cnae")
         .transform(normalize_sites, registry)
         .transform(with_reported_headcount)
@@ -76,19 +99,36 @@ def newly_inactive_rows(records: DataFrame, previous: DataFrame) -> DataFrame:
     ``previous`` has ``cnpj`` and ``situacao``. If it has ``nome_plano`` too, each plan is compared
     with its own rows; otherwise the one list serves all plans.
     """
-    key = [name for name in ("nome_plano", "cnpj") if name in previous.columns]
-    were_active = previous.where(listed_as_active()).select(*key)
-    return roster_rows(records.where(~listed_as_active()).join(were_active, key))
+    were_active = sites_listed_as_active(previous)
+    return roster_rows(records.where(~listed_as_active()).join(were_active, were_active.columns))
+
 
+def sites_listed_as_active(previous: DataFrame) -> DataFrame:
+    """The ``cnpj`` of each active listing, and its ``nome_plano`` if the listings have one."""
+    key = [name for name in _PLAN_SITE if name in previous.columns]
+    return previous.where(listed_as_active()).select(*key)
 
-def _company_records(companies: DataFrame, registry: Registry) -> DataFrame:
-    """When the plans hold few companies, the three company tables are filtered, not shuffled."""
-    companies = materialize(companies, "plan-companies")
-    in_plans = key_filter(companies.select("cnpj_basico"))
+
+def _marked_keys(members: DataFrame, only: Column, among: DataFrame | None) -> DataFrame:
+    """All members stay, ``wanted`` or not, since they all count toward ``qtd_socios``."""
+    keys = members.select(*_PLAN_SITE, "cnpj_basico", only.alias("wanted"))
+    if among is None:
+        return keys
+    keys = keys.join(among.distinct().withColumn("listed", F.lit(True)), among.columns, "left")
+    return keys.withColumn("wanted", F.col("wanted") & F.col("listed")).drop("listed")
+
+
+def _company_records(
+    in_plans: DataFrame,
+    partners: DataFrame,
+    companies: DataFrame,
+    tax_regimes: DataFrame,
+    registry: Registry,
+) -> DataFrame:
     return (
-        summarize_partners(companies, in_plans(registry.partners))
-        .join(in_plans(registry.companies), "cnpj_basico", "left")
-        .join(in_plans(registry.tax_regimes), "cnpj_basico", "left")
+        summarize_partners(in_plans, partners)
+        .join(companies, "cnpj_basico", "left")
+        .join(tax_regimes, "cnpj_basico", "left")
         .transform(describe_companies, registry)
         .transform(describe_partners, registry)
         .transform(normalize_companies)

@@ -42,7 +42,7 @@ def bi_extract_refresh(
     """The stored dashboard table after this month's refresh."""
     output_dir = output_folder(spark, "dashboard", output_dir)
     return refresh_dashboard(
-        Registry.from_parquet(spark, data_dir), output_dir, RunMonth.of(run_date)
+        Registry.from_parquet(spark, data_dir, check=True), output_dir, RunMonth.of(run_date)
     )
 
 

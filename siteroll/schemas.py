@@ -1,7 +1,8 @@
 """Declared layouts of the input tables. Codes are text, because their leading zeros matter."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DatetimeType, FractionalType, StringType, StructType
 
 SCHEMAS = {
     "estabelecimentos": """
@@ -40,6 +41,10 @@ SCHEMAS = {
     "motivos": "motivo_situacao bigint, descricao string",
 }
 
+# The tables that have an earlier delivery, of the same layout, and the names of that.
+EARLIER_TABLES = {name: f"{name}_anteriores" for name in ("estabelecimentos", "empresas", "socios")}
+SCHEMAS |= {earlier: SCHEMAS[name] for name, earlier in EARLIER_TABLES.items()}
+
 # The code lists that share the table codigos, as its column tabela names them.
 LEGAL_FORMS = "naturezas_juridicas"
 ROLES = "qualificacoes"
@@ -67,3 +72,31 @@ def check_schema(table: str, rows: DataFrame) -> None:
             faults.append(f"{field.name} is {found[field.name]}, not {expected}")
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
+
+
+def conform(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns, taken by name and converted from the types they are stored under.
+
+    Where text is declared, a timestamp becomes its day, as ``2024-08-15``, and a whole number its
+    plain digits. A missing column raises a ``SchemaError``.
+    """
+    stored = {field.name.lower(): field for field in rows.schema}
+    declared = schema_of(table)
+    if missing := [name for name in declared.names if name not in stored]:
+        raise SchemaError(f"{table}: {'; '.join(f'{name} is missing' for name in missing)}")
+    columns = []
+    for field in declared:
+        value = F.col(stored[field.name].name)
+        if field.dataType == StringType():
+            value = _as_text(value, stored[field.name].dataType)
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*columns)
+
+
+def _as_text(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, DatetimeType):
+        return value.cast("date").cast("string")
+    if isinstance(kind, FractionalType):
+        whole = value.try_cast("bigint")
+        return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+    return value.cast("string")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.operators.joins import broadcast_if_small
-from siteroll.schemas import SCHEMAS, check_schema
+from siteroll.schemas import EARLIER_TABLES, SCHEMAS, check_schema, conform
 
 
 class Registry:
@@ -26,8 +26,8 @@ class Registry:
     def from_parquet(cls, spark: SparkSession, data_dir: str, check: bool = False) -> Registry:
         """Read each table from ``<data_dir>/<name>.parquet`` with its declared schema.
 
-        With ``check``, opening a table fails on missing or mistyped columns. Without, a missing
-        column reads as nulls.
+        With ``check``, opening a table fails on missing or mistyped columns, as it must for a job
+        that replaces stored results. Without, a missing column reads as nulls.
         """
 
         def load(name: str) -> DataFrame:
@@ -38,6 +38,15 @@ class Registry:
 
         return cls(spark, load)
 
+    @classmethod
+    def from_typed_parquet(cls, spark: SparkSession, data_dir: str) -> Registry:
+        """Like ``from_parquet`` with ``check``, but columns of other types are converted."""
+        return cls(spark, lambda name: conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet")))
+
+    def earlier_delivery(self) -> Registry:
+        """The registry with the sites, companies and partners of the delivery before this one."""
+        return Registry(self.spark, lambda name: self.table(EARLIER_TABLES.get(name, name)))
+
     def with_tables(self, **tables: DataFrame) -> Registry:
         """A registry in which the named tables come from elsewhere, such as ``planos=...``."""
         if unknown := tables.keys() - SCHEMAS.keys():

@@ -1,16 +1,17 @@
 """Reading whole folders and archives of workbooks, with the files spread over the executors."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from siteroll.functions.identifiers import restore_zeros
 from siteroll.functions.numbers import parse_integer
-from siteroll.operators.joins import task_count
+from siteroll.operators.joins import broadcast_if_small, task_count
 from siteroll.sources.registry import Registry
 from siteroll.sources.xlsx import MissingColumnError, read_columns
 from siteroll.storage.files import Folder, task_filesystem
@@ -47,11 +48,12 @@ def fetch_workbooks(files: DataFrame, folder: str) -> DataFrame:
     return files.repartition(task_count(spark), "caminho").mapInArrow(fetch, schema)
 
 
-def parse_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
+def parse_workbooks(files: DataFrame, headers: Sequence[str], continued: bool = False) -> DataFrame:
     """Read the columns with the given headers from the first sheet of each file's ``conteudo``.
 
     Each file gives one row with its ``outcome`` and, if it is rejected, the ``reason``. A loaded
-    file also gives one row per ``sheet_row``. All of them carry the file's other columns.
+    file also gives one row per ``sheet_row``. All of them carry the file's other columns. With
+    ``continued``, the further sheets of a report that outgrew its first are read as well.
     """
     added = ", ".join(f"`{header}` string" for header in headers)
     schema = StructType(
@@ -62,7 +64,8 @@ def parse_workbooks(files: DataFrame, headers: Sequence[str]) -> DataFrame:
     )
     # Parsing costs far more than moving the compressed bytes, so the files are spread out first.
     spread = files.repartition(task_count(files.sparkSession), F.xxhash64("caminho"))
-    return spread.mapInArrow(partial(_parse_batches, headers=tuple(headers)), schema)
+    parse = partial(_parse_batches, headers=tuple(headers), continued=continued)
+    return spread.mapInArrow(parse, schema)
 
 
 def sheet_rows(parsed: DataFrame) -> DataFrame:
@@ -83,9 +86,11 @@ def require_all_loaded(parsed: DataFrame) -> DataFrame:
     return parsed
 
 
-def read_workbooks(spark: SparkSession, path: str, headers: Sequence[str]) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, path: str, headers: Sequence[str], continued: bool = False
+) -> DataFrame:
     """The named columns of a workbook or a folder of them, as text. Any bad file is an error."""
-    parsed = require_all_loaded(parse_workbooks(workbook_files(spark, path), headers))
+    parsed = require_all_loaded(parse_workbooks(workbook_files(spark, path), headers, continued))
     if parsed.isEmpty():
         raise WorkbookError(f"no workbook found at {path}")
     return sheet_rows(parsed)
@@ -103,12 +108,13 @@ def read_reasons(spark: SparkSession, path: str) -> DataFrame:
 
 def read_statuses(spark: SparkSession, path: str) -> DataFrame:
     """``cnpj`` and ``situacao`` from earlier report workbooks, to compare a new run against."""
-    return read_workbooks(spark, path, STATUS_COLUMNS).select(*STATUS_COLUMNS)
+    return read_workbooks(spark, path, STATUS_COLUMNS, continued=True).select(*STATUS_COLUMNS)
 
 
-def parse_status_workbooks(files: DataFrame) -> DataFrame:
+def parse_status_workbooks(files: DataFrame, continued: bool = False) -> DataFrame:
     """``parse_workbooks`` for archived reports, each of which belongs to a ``nome_plano``."""
-    return parse_workbooks(files.select("caminho", "nome_plano", "conteudo"), STATUS_COLUMNS)
+    reports = files.select("caminho", "nome_plano", "conteudo")
+    return parse_workbooks(reports, STATUS_COLUMNS, continued)
 
 
 def status_rows(parsed: DataFrame) -> DataFrame:
@@ -119,16 +125,26 @@ def status_rows(parsed: DataFrame) -> DataFrame:
 def last_archived_statuses(files: DataFrame) -> DataFrame:
     """Plan, site and status from the newest usable workbook that each plan has in the archive.
 
-    Ids that were typed as numbers get their leading zeros back.
+    Only each plan's newest file is parsed at first. Older ones follow, in growing numbers, for the
+    plans that still have none. Ids that were typed as numbers get their leading zeros back.
     """
-    parsed = materialize(parse_workbooks(files, STATUS_COLUMNS), "archive-rows")
-    newest = F.max_by("caminho", F.struct("modificado_em", "caminho")).alias("caminho")
-    chosen = parsed.where(F.col("outcome") == LOADED).groupBy("nome_plano").agg(newest)
-    return (
-        sheet_rows(parsed)
-        .join(chosen, ["nome_plano", "caminho"], "left_semi")
-        .select("nome_plano", restore_zeros(F.col("cnpj")).alias("cnpj"), "situacao")
-    )
+    newest_first = Window.partitionBy("nome_plano").orderBy(*map(F.desc, ("modificado_em", "caminho")))
+    age, found = F.col("age"), []
+    with scratch_tables(files.sparkSession, "archive") as save:
+        ages = F.row_number().over(newest_first).alias("age")
+        waiting = save(files.select("caminho", "nome_plano", ages))
+        for attempt in count():
+            tried = broadcast_if_small(waiting.where(age <= 8**attempt))
+            chosen = files.select("caminho", "conteudo").join(tried, "caminho")
+            parsed = save(parse_workbooks(chosen, STATUS_COLUMNS, continued=True))
+            loaded = parsed.where(F.col("outcome") == LOADED)
+            newest = loaded.groupBy("nome_plano").agg(F.min(age).alias("age"))
+            found.append(sheet_rows(parsed).join(newest, ["nome_plano", "age"], "left_semi"))
+            waiting = save(waiting.where(age > 8**attempt).join(newest, "nome_plano", "left_anti"))
+            if waiting.isEmpty():
+                break
+        rows = reduce(DataFrame.unionByName, found).withColumn("cnpj", restore_zeros(F.col("cnpj")))
+        return materialize(rows.select("nome_plano", *STATUS_COLUMNS), "archived-statuses")
 
 
 def load_archive(files: DataFrame, output_dir: str) -> DataFrame:
@@ -146,7 +162,7 @@ def snapshot_workbook_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Site and status from the whole archive of earlier workbooks, with bad files set aside."""
-    files = Registry.from_parquet(spark, data_dir).workbooks
+    files = Registry.from_parquet(spark, data_dir, check=True).workbooks
     return load_archive(files, output_folder(spark, "archive", output_dir))
 
 
@@ -160,13 +176,13 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterat
 
 
 def _parse_batches(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[str]
+    batches: Iterator[pa.RecordBatch], headers: Sequence[str], continued: bool
 ) -> Iterator[pa.RecordBatch]:
     types = {"sheet_row": pa.int32(), **dict.fromkeys(headers, pa.string())}
     for batch in batches:
         files = batch.drop_columns("conteudo")
         for index, content in enumerate(batch["conteudo"]):
-            outcome, reason, rows = _parse_file(content.as_py(), headers)
+            outcome, reason, rows = _parse_file(content.as_py(), headers, continued)
             result = files.take(pa.repeat(index, 1 + len(rows)))
             blanks = [None] * len(rows)
             for name, value in (("outcome", outcome), ("reason", reason)):
@@ -177,9 +193,11 @@ def _parse_batches(
             yield result
 
 
-def _parse_file(content: bytes, headers: Sequence[str]) -> tuple[str, str | None, list[tuple]]:
+def _parse_file(
+    content: bytes, headers: Sequence[str], continued: bool
+) -> tuple[str, str | None, list[tuple]]:
     try:
-        return LOADED, None, read_columns(content, headers)
+        return LOADED, None, read_columns(content, headers, continued)
     except MissingColumnError as error:
         return MISSING_COLUMN, str(error), []
     except MemoryError:

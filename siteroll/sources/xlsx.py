@@ -17,38 +17,51 @@ class MissingColumnError(ValueError):
     """The sheet's first row lacks a wanted header."""
 
 
-def read_columns(content: bytes, headers: Sequence[str]) -> list[tuple]:
+def read_columns(content: bytes, headers: Sequence[str], continued: bool = False) -> list[tuple]:
     """``(row number, value, ...)`` for each row after the first that has any of the values.
 
     Headers are looked up in row 1; of two equal ones the left counts. Empty cells are ``None``.
+    With ``continued``, the sheets named like the first plus ``_2``, ``_3`` and so on are read too,
+    and their rows are numbered on.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        sheet, shared_texts = _first_sheet(archive)
-        positions, rows = {}, []
-        for number, cells in _rows(archive, sheet):
-            if number == 1:
-                titles = {_value(cells[p], shared_texts): p for p in sorted(cells, reverse=True)}
-                positions = {header: titles[header] for header in headers if header in titles}
-            elif any(values := [_value(cells.get(p), shared_texts) for p in positions.values()]):
-                rows.append((number, *values))
+        sheets, shared_texts = _sheets(archive)
+        rows = []
+        for number, (name, part) in enumerate(sheets, start=1):
+            if number > 1 and not (continued and name == f"{sheets[0][0]}_{number}"):
+                break
+            rows += _sheet_rows(archive, part, headers, shared_texts, rows[-1][0] if rows else 0)
+    return rows
+
+
+def _sheet_rows(
+    archive: zipfile.ZipFile, part: str, headers: Sequence[str], texts: list[str], before: int
+) -> Iterator[tuple]:
+    positions = {}
+    for number, cells in _rows(archive, part):
+        if number == 1:
+            titles = {_value(cells[p], texts): p for p in sorted(cells, reverse=True)}
+            positions = {header: titles[header] for header in headers if header in titles}
+        elif any(values := [_value(cells.get(p), texts) for p in positions.values()]):
+            yield before + number, *values
     if missing := [header for header in headers if header not in positions]:
         raise MissingColumnError(f"no column headed {', '.join(missing)}")
-    return rows
 
 
-def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
-    """The part that holds the sheet listed first, and the texts that cells refer to by number."""
+def _sheets(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
+    """The name and part of each sheet, as listed, and the texts that cells refer to by number."""
     workbook = dict(_relationships(archive, "").values())["officeDocument"]
     parts = _relationships(archive, workbook)
-    links = [
-        link
+    sheets = [
+        (sheet.get("name"), parts.get(link, (None, link))[1])
         for sheet in _elements(archive, workbook, "sheet")
         for attribute, link in sheet.attrib.items()
         if attribute.endswith("}id")
     ]
+    if not sheets:
+        raise ValueError("the workbook has no sheet")
     texts = dict(parts.values()).get("sharedStrings")
-    shared_texts = [_text(item) for item in _elements(archive, texts, "si")] if texts else []
-    return parts[links[0]][1], shared_texts
+    return sheets, [_text(item) for item in _elements(archive, texts, "si")] if texts else []
 
 
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

@@ -1,42 +1,40 @@
 """Writing a DataFrame as one workbook per group, on the executors.
 
-A group that outgrows a sheet is spread over numbered files, its *volumes*. So no task handles more
-than about one sheet of a group's rows at a time, and it streams even those.
+A large group is cut into blocks of consecutive rows, which many tasks render and compress. The task
+that writes a file only copies those bytes, in order. Rows beyond one sheet continue on further
+sheets of the same file.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from itertools import chain, count, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteroll.operators.joins import task_count
+from siteroll.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, task_count
 from siteroll.storage.files import Folder, publish, task_filesystem
 from siteroll.storage.scratch import materialize
-from siteroll.storage.xlsx import write_workbook
+from siteroll.storage.xlsx import Piece, render_rows, write_workbook
 
 # The data rows that fit under the header of one sheet.
 SHEET_ROWS = 1_048_575
+# The mean number of rows in a block.
+BLOCK_ROWS = 20_000
 
 RECEIPT_SCHEMA = """
-    group string, volume bigint, volumes bigint, path string, row_count bigint,
-    column_count bigint, byte_count bigint
+    group string, path string, row_count bigint, column_count bigint, byte_count bigint
 """
 
-# A group's first volume has the group's path; the others are numbered from 2.
-_LATER_VOLUME = "%s_parte_%d.xlsx"
-# Rows are dealt to volumes by hash, so each volume is planned with room to spare. One that
-# overflows all the same continues on a second sheet.
-_VOLUME_FILL = 0.95
-# From this many cells on, a sheet's XML might exceed what a plain ZIP archive can hold.
-_LARGE_SHEET_CELLS = 10_000_000
+_PIECE_SCHEMA = """
+    group string, sheet bigint, first_row bigint, row_count bigint, size bigint, packed_size bigint,
+    checksum bigint, packed binary
+"""
 
 
 @dataclass(frozen=True)
@@ -58,100 +56,101 @@ class WorkbookWriter:
     def write(self, rows: DataFrame, paths: DataFrame) -> DataFrame:
         """Write a workbook for each key and relative ``path`` in ``paths``; return the receipts.
 
-        A key without rows gets a header-only file. ``rows`` is read twice, so it should be stored.
+        A key without rows gets a header-only file. ``rows`` is read again, so it should be stored.
         """
         return finish_writes(self.deferred(rows, paths))
 
-    def deferred(
-        self, rows: DataFrame, paths: DataFrame, skip: DataFrame | None = None
-    ) -> DataFrame:
-        """Like ``write``, but nothing happens until the result goes to ``finish_writes``.
-
-        Files whose ``path`` is in ``skip`` are left as they are.
-        """
+    def deferred(self, rows: DataFrame, paths: DataFrame) -> DataFrame:
+        """Like ``write``, but no file is written until the result goes to ``finish_writes``."""
         spark = rows.sparkSession
-        rows, files = self._split_into_volumes(rows, paths)
-        if skip is not None:
-            files = files.join(skip, "path", "left_anti")
-        description = F.struct(
-            F.col(self.key).cast("string").alias("group"),
-            F.col("_volume").alias("volume"),
-            F.col("_volumes").alias("volumes"),
-            F.col("_large").alias("large"),
-            F.col("_stem").alias("stem"),
-            "path",
-        )
-        # Each file is opened by a row that describes it, which is all that an empty one has.
-        openers = files.select(self.key, "_volume", F.to_json(description).alias("_opens"))
+        header = rows.drop(self.key).columns
         on_executors = replace(
             self,
             output_dir=Folder(spark, self.output_dir).uri,
             receipts_dir=self.receipts_dir and Folder(spark, self.receipts_dir).uri,
         )
+        # Each file is opened by a row with its path, which is all that an empty one has.
+        openers = paths.select(F.col(self.key).cast("string").alias("group"), "path")
+        return (
+            self.rendered(rows)
+            .unionByName(openers, allowMissingColumns=True)
+            .repartition(task_count(spark), "group")
+            .sortWithinPartitions("group", "sheet", F.col("packed").isNotNull(), "first_row")
+            .mapInArrow(lambda pieces: on_executors._write_files(pieces, header), RECEIPT_SCHEMA)
+        )
+
+    def rendered(self, rows: DataFrame) -> DataFrame:
+        """Each ``group`` as compressed pieces of its sheets.
+
+        Every piece comes twice, once without its bytes, since an archive needs to know the sizes
+        and the checksum of a sheet before its content.
+        """
+        block = F.concat_ws(" ", "_first_row", F.col(self.key).cast("string"))
         return (
-            rows.unionByName(openers, allowMissingColumns=True)
-            .withColumn("_file", F.concat_ws("/", self.key, "_volume"))
-            .drop(self.key, "_volume")
-            .repartition(task_count(spark), "_file")
-            .sortWithinPartitions("_file", F.asc_nulls_last("_opens"), self.order_by)
-            .mapInArrow(on_executors._write_files, RECEIPT_SCHEMA)
+            self._with_blocks(rows)
+            .select(block.alias("_block"), *rows.drop(self.key).columns)
+            .repartition(task_count(rows.sparkSession), "_block")
+            .sortWithinPartitions("_block", self.order_by)
+            .mapInArrow(self._render, _PIECE_SCHEMA)
         )
 
-    def _split_into_volumes(self, rows: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with their ``_volume``, and one row per file."""
-        size, volume = F.col("_rows"), F.col("_volume")
-        overflows, is_large = size > self.sheet_rows, size * len(rows.columns) > _LARGE_SHEET_CELLS
-        sizes = rows.groupBy(self.key).agg(F.count("*").alias("_rows"))
-        # There is at most one of these per full sheet, or per ten million cells.
-        big_groups = F.broadcast(sizes.where(overflows | is_large))
-        volumes = F.when(overflows, F.ceil(size / (self.sheet_rows * _VOLUME_FILL))).otherwise(1)
-        stem = F.regexp_replace("path", r"\.xlsx\z", "")
-        numbered = F.format_string(_LATER_VOLUME, "_stem", volume)
-        files = (
-            paths.join(big_groups, self.key, "left")
-            .withColumns({"_volumes": volumes, "_large": is_large, "_stem": stem})
-            .withColumn("_volume", F.explode(F.sequence(F.lit(1), "_volumes")))
-            .withColumn("path", F.when(volume == 1, F.col("path")).otherwise(numbered))
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_first_row``, the number of its group's rows that come before a row's block.
+
+        A block begins at each value of the order whose hash says so. The blocks of a group thus
+        depend on its rows alone, and the same rows always give the same bytes.
+        """
+        block_rows = min(BLOCK_ROWS, -(-self.sheet_rows // 4))
+        value = F.col(self.order_by)
+        bounds = F.collect_set(F.when(F.xxhash64(value) % block_rows == 0, value))
+        large = (
+            rows.groupBy(self.key)
+            .agg(F.count("*").alias("_rows"), F.sort_array(bounds).alias("_bounds"))
+            .where(F.col("_rows") > 2 * block_rows)
         )
-        dealt = rows.join(big_groups, self.key, "left").withColumn(
-            "_volume", F.pmod(F.xxhash64(self.order_by), volumes) + 1
+        (bound_count,) = large.agg(F.sum(F.size("_bounds") + 1)).first()
+        if not bound_count:
+            return rows.withColumn("_first_row", F.lit(0))
+        large = materialize(large, "block-bounds")
+        large = F.broadcast(large) if bound_count <= MAX_BROADCAST_ROWS else large
+        numbered = rows.join(large, self.key, "left").select(
+            *rows.columns, _count_up_to(F.col("_bounds"), value).alias("_number")
         )
-        return dealt.drop("_rows"), files
-
-    def _write_files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The task: turn sorted rows into files. Rows that no opener precedes are not wanted."""
-        for _, runs in groupby(_runs_by_file(batches), key=itemgetter(0)):
-            _, first = next(runs)
-            description = first["_opens"][0].as_py()
-            if description is None:
+        so_far = F.sum("count").over(Window.partitionBy(self.key).orderBy("_number"))
+        sizes = numbered.groupBy(self.key, "_number").count()
+        starts = sizes.select(self.key, "_number", (so_far - F.col("count")).alias("_first_row"))
+        starts = broadcast_if_small(materialize(starts.where("_first_row > 0"), "block-starts"))
+        return numbered.join(starts, [self.key, "_number"], "left").fillna({"_first_row": 0})
+
+    def _render(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, runs in groupby(_runs_by_block(batches), key=itemgetter(0)):
+            first_row, _, group = block.partition(" ")
+            for piece in render_rows(map(itemgetter(1), runs), int(first_row), self.sheet_rows):
+                whole = {"group": group, **piece._asdict()}
+                yield pa.RecordBatch.from_pylist([whole, whole | {"packed": None}])
+
+    def _write_files(
+        self, batches: Iterator[pa.RecordBatch], header: list[str]
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn sorted pieces into files. Those that no opener precedes are not wanted."""
+        filesystem, root = task_filesystem(self.output_dir)
+        all_rows = (row for batch in batches for row in batch.to_pylist())
+        for group, rows in groupby(all_rows, key=itemgetter("group")):
+            if (path := next(rows)["path"]) is None:
                 continue
-            file, header = json.loads(description), first.drop_columns("_opens").column_names
-            stem, large = file.pop("stem"), file.pop("large", False)
-            rows = (run.select(header) for run in chain([first[1:]], (run for _, run in runs)))
-            receipt = file | self._write_file(file["path"], header, rows, large)
-            if file["volume"] == file["volumes"]:
-                self._empty_surplus_volumes(stem, file["volumes"], header)
+            pieces = (Piece(*map(row.get, Piece._fields)) for row in rows)
+            with publish(filesystem, f"{root}/{path}") as stream:
+                receipt = {
+                    "group": group,
+                    "path": path,
+                    "row_count": write_workbook(stream, pieces, header, self.sheet_name),
+                    "column_count": len(header),
+                    "byte_count": stream.tell(),
+                }
             if self.receipts_dir:
                 self._record(receipt)
             yield pa.RecordBatch.from_pylist([receipt])
 
-    def _write_file(
-        self, path: str, header: list[str], rows: Iterable[pa.RecordBatch], large: bool = False
-    ) -> dict:
-        filesystem, root = task_filesystem(self.output_dir)
-        with publish(filesystem, f"{root}/{path}") as stream:
-            written = write_workbook(stream, rows, header, self.sheet_name, self.sheet_rows, large)
-            return {"row_count": written, "column_count": len(header), "byte_count": stream.tell()}
-
-    def _empty_surplus_volumes(self, stem: str, volumes: int, header: list[str]) -> None:
-        """When a report replaces one that had more volumes, no rows of that one may linger."""
-        filesystem, root = task_filesystem(self.output_dir)
-        for volume in count(volumes + 1):
-            path = _LATER_VOLUME % (stem, volume)
-            if filesystem.get_file_info(f"{root}/{path}").type != FileType.File:
-                break
-            self._write_file(path, header, rows=[])
-
     def _record(self, receipt: dict) -> None:
         filesystem, root = task_filesystem(self.receipts_dir)
         name = sha256(receipt["path"].encode()).hexdigest()
@@ -164,10 +163,20 @@ def finish_writes(receipts: DataFrame) -> DataFrame:
     return materialize(receipts.hint("rebalance"), "workbook-receipts")
 
 
-def _runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut each batch where the file changes."""
+def _count_up_to(ordered: Column, value: Column) -> Column:
+    """How many elements of a sorted array, which may be null, are at most ``value``."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = F.lit([2**power for power in reversed(range(24))])
+    return F.when(ordered.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+
+
+def _runs_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut each batch where the block changes."""
     for batch in batches:
-        runs, rows = pc.run_end_encode(batch["_file"]), batch.drop_columns("_file")
+        runs, rows = pc.run_end_encode(batch["_block"]), batch.drop_columns("_block")
         bounds = pairwise([0, *runs.run_ends.to_pylist()])
-        for file, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
-            yield file, rows[start:end]
+        for block, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield block, rows[start:end]

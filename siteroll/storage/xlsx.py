@@ -1,13 +1,19 @@
-"""Writing Arrow batches as one XLSX file of plain cells."""
+"""Arrow batches as compressed pieces of a sheet, and such pieces as one XLSX file of plain cells.
+
+Deflate streams that end on a byte boundary can be laid end to end, so pieces that different tasks
+have compressed become one entry of the archive without being unpacked again.
+"""
 
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from itertools import groupby
-from operator import itemgetter
+from functools import reduce
+from itertools import chain, groupby
+from operator import attrgetter, itemgetter
 from string import ascii_uppercase
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
@@ -41,52 +47,118 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4
 _CONTROL_BYTES = bytes([*range(0x09), *range(0x0B, 0x20)])
 
 
+# A piece ends with its sheet, and at every so many rows of its group. Its XML is built in steps.
+_PIECE_ROWS, _STEP_ROWS = 50_000, 2_000
+# CRC-32's polynomial, and the polynomials 1 and x to the 8th, with their bits in its order.
+_CRC_POLYNOMIAL, _CRC_ONE, _CRC_BYTE = 0xEDB88320, 1 << 31, 1 << 23
+
+
+class Piece(NamedTuple):
+    """Consecutive rows of a sheet: the size and CRC-32 of their XML, and its deflated bytes."""
+
+    sheet: int
+    first_row: int
+    row_count: int
+    size: int
+    packed_size: int
+    checksum: int
+    packed: bytes | None
+
+
+def render_rows(batches: Iterable[pa.RecordBatch], first_row: int, sheet_rows: int) -> Iterator[Piece]:
+    """The pieces for rows that have ``first_row`` others before them in their workbook."""
+    for (sheet, _), steps in groupby(_steps(batches, first_row, sheet_rows), key=itemgetter(0)):
+        piece = _pack(map(itemgetter(1), steps))._replace(sheet=sheet, first_row=first_row)
+        first_row += piece.row_count
+        yield piece
+
+
 def write_workbook(
-    stream: BinaryIO,
-    batches: Iterable[pa.RecordBatch],
-    header: Sequence[str],
-    sheet_name: str,
-    sheet_rows: int,
-    large: bool = False,
+    stream: BinaryIO, pieces: Iterable[Piece], header: Sequence[str], sheet_name: str
 ) -> int:
-    """Write the batches under a header and return their number of rows, holding one at a time.
+    """Write the pieces under a header on each sheet, holding one at a time; return their rows.
 
-    Rows beyond ``sheet_rows`` continue on further sheets. ``large`` lets a sheet exceed 2 GiB, at
-    the price of a ZIP variant that older programs can't open.
+    They must be in order, and those of a sheet must first all come without their bytes.
     """
     titles = "".join(
         f'<c r="{_column_letters(index)}1" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
         for index, title in enumerate(header)
     )
     opening = f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{titles}</row>'
-    names, row_count = [], 0
+    head = _pack([(0, opening.encode())])
+    tail = _pack([(0, b"</sheetData></worksheet>")], zlib.Z_FINISH)
+    names, row_count, described = [], 0, []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for number, pieces in groupby(_fill_sheets(batches, sheet_rows), key=itemgetter(0)):
-            names.append(sheet_name if number == 1 else f"{sheet_name}_{number}")
-            with archive.open(f"xl/worksheets/sheet{number}.xml", "w", force_zip64=large) as part:
-                part.write(opening.encode())
-                for _, rows, xml in pieces:
-                    part.write(xml)
-                    row_count += rows
-                part.write(b"</sheetData></worksheet>")
+
+        def add_sheet(contents: Iterable[Piece]) -> None:
+            names.append(f"{sheet_name}_{len(names) + 1}" if names else sheet_name)
+            entry = _entry(f"xl/worksheets/sheet{len(names)}.xml", [head, *described, tail])
+            entry.header_offset = stream.tell()
+            stream.write(entry.FileHeader())
+            stream.writelines(map(attrgetter("packed"), chain([head], contents, [tail])))
+            archive.filelist.append(entry)
+            archive.start_dir = stream.tell()
+
+        for has_bytes, run in groupby(pieces, key=lambda piece: piece.packed is not None):
+            if has_bytes:
+                add_sheet(run)
+            else:
+                described = list(run)
+                row_count += sum(piece.row_count for piece in described)
+        if not names:
+            add_sheet([])
         for name, xml in _fixed_parts(names).items():
             with archive.open(name, "w") as part:
                 part.write((_PROLOG + xml).encode())
     return row_count
 
 
-def _fill_sheets(
-    batches: Iterable[pa.RecordBatch], sheet_rows: int
-) -> Iterator[tuple[int, int, bytes]]:
-    """Pieces as sheet number, row count and XML. The first sheet is there even without rows."""
-    yield 1, 0, b""
-    done = 0
+def _steps(batches: Iterable[pa.RecordBatch], done: int, sheet_rows: int) -> Iterator[tuple]:
+    """The sheet and the number of a piece, each time with the count and the XML of some rows."""
     for batch in batches:
         while len(batch):
-            full_sheets, used = divmod(done, sheet_rows)
-            piece, batch = batch[: sheet_rows - used], batch[sheet_rows - used :]
-            yield full_sheets + 1, len(piece), _rows_xml(piece, first_number=used + 2)
-            done += len(piece)
+            sheet, used = divmod(done, sheet_rows)
+            count = min(len(batch), sheet_rows - used, _STEP_ROWS - done % _STEP_ROWS)
+            yield (sheet, done // _PIECE_ROWS), (count, _rows_xml(batch[:count], used + 2))
+            batch, done = batch[count:], done + count
+
+
+def _pack(steps: Iterable[tuple[int, bytes]], ending: int = zlib.Z_SYNC_FLUSH) -> Piece:
+    deflater = zlib.compressobj(1, wbits=-zlib.MAX_WBITS)
+    row_count, size, checksum, parts = 0, 0, 0, []
+    for count, xml in steps:
+        row_count, size, checksum = row_count + count, size + len(xml), zlib.crc32(xml, checksum)
+        parts.append(deflater.compress(xml))
+    packed = b"".join([*parts, deflater.flush(ending)])
+    return Piece(0, 0, row_count, size, len(packed), checksum, packed)
+
+
+def _entry(name: str, pieces: Sequence[Piece]) -> zipfile.ZipInfo:
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type = zipfile.ZIP_DEFLATED
+    entry.file_size = sum(piece.size for piece in pieces)
+    entry.compress_size = sum(piece.packed_size for piece in pieces)
+    entry.CRC = reduce(_continued_checksum, pieces, 0)
+    return entry
+
+
+def _continued_checksum(checksum: int, piece: Piece) -> int:
+    """The CRC-32 of some bytes and then the piece's: theirs, shifted by its size, plus its own."""
+    shift = _CRC_BYTE
+    for bit in range(piece.size.bit_length()):
+        if piece.size >> bit & 1:
+            checksum = _crc_product(checksum, shift)
+        shift = _crc_product(shift, shift)
+    return checksum ^ piece.checksum
+
+
+def _crc_product(left: int, right: int) -> int:
+    product = 0
+    for power in range(32):
+        if left & _CRC_ONE >> power:
+            product ^= right
+        right = right >> 1 ^ _CRC_POLYNOMIAL * (right & 1)
+    return product
 
 
 def _rows_xml(batch: pa.RecordBatch, first_number: int) -> bytes:

@@ -3,14 +3,24 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from siteroll.reports.delivery import Delivery, bi_extract, bi_table, roster, roster_table
+from siteroll.reports.delivery import (
+    Delivery,
+    bi_extract,
+    bi_table,
+    new_establishments,
+    newly_inactive,
+    roster,
+    roster_table,
+)
 from siteroll.reports.layouts import BI_COLUMNS, ROSTER_COLUMNS
-from siteroll.reports.monthly import delivered_statuses, run_month, run_plans_restart
+from siteroll.reports.monthly import delivered_statuses, run_month, run_plans, run_plans_restart
+from siteroll.schemas import SchemaError
 from siteroll.sources.registry import Registry
-from tests.builders import cnpj, plan, rows_of, site, write_registry
+from tests.builders import arrow_table, cnpj, plan, rows_of, site, write_registry
 from tests.sheets import read_sheets
 
 OCTOBER, NOVEMBER = date(2024, 10, 20), date(2024, 11, 5)
@@ -42,14 +52,19 @@ def stamps(folder: Path, pattern: str = "*") -> dict[Path, int]:
 
 @pytest.mark.parametrize(
     ("job", "columns", "ending"),
-    [(roster, ROSTER_COLUMNS, "October-2024"), (bi_extract, BI_COLUMNS, "BI")],
+    [
+        (roster, ROSTER_COLUMNS, "dados_receita_rais_October-2024"),
+        (bi_extract, BI_COLUMNS, "dados_receita_rais_BI"),
+        (new_establishments, ROSTER_COLUMNS, "novas_empresas_October-2024"),
+        (newly_inactive, ROSTER_COLUMNS, "nova_situacao_cadastral_October-2024"),
+    ],
 )
 def test_workbooks_hold_exactly_their_plans_rows(spark, messy_dir, tmp_path, job, columns, ending):
     rows = rows_of(job(spark, messy_dir, tmp_path))
     plans = rows_of(Registry.from_parquet(spark, messy_dir).plans, "nome_plano", "uf")
-    assert len(workbooks(tmp_path)) == len(plans)
+    assert rows and len(workbooks(tmp_path)) == len(plans)
     for name, state in plans:
-        path = f"projeto_{state.lower()}_{name}/registro_{name}_dados_receita_rais_{ending}.xlsx"
+        path = f"projeto_{state.lower()}_{name}/registro_{name}_{ending}.xlsx"
         own_rows = [row[1:] for row in rows if row[0] == name]
         assert read_sheets(tmp_path / path) == {"empresas": [tuple(columns), *own_rows]}
 
@@ -102,13 +117,13 @@ def test_a_resumed_run_equals_an_uninterrupted_one(spark, data_dir, tmp_path):
     assert rows_of(third, *reports.columns) == rows_of(reports)
 
 
-def test_only_missing_and_damaged_volumes_are_written_again(spark, data_dir, tmp_path):
+def test_only_missing_and_damaged_files_are_written_again(spark, data_dir, tmp_path):
     registry = Registry.from_parquet(spark, data_dir)
     delivery = Delivery(str(tmp_path), OCTOBER, sheet_rows=5)
     first = rows_of(run_month(registry, delivery).drop("attempt"))
-    assert first[0][:2] + first[0][3:] == ("007", "bi", 12, 38, 3)
+    assert first[0][:2] + first[0][3:] == ("007", "bi", 12, 38)
     complete, before = workbooks(tmp_path), stamps(tmp_path, "*.xlsx")
-    damaged = next(tmp_path.rglob("*BI_parte_2.xlsx"))
+    damaged = next(tmp_path.rglob("*007*BI.xlsx"))
     damaged.write_bytes(damaged.read_bytes()[:100])
 
     assert rows_of(run_month(registry, delivery, resume=True).drop("attempt")) == first
@@ -116,6 +131,28 @@ def test_only_missing_and_damaged_volumes_are_written_again(spark, data_dir, tmp
     assert {file for file, _ in stamps(tmp_path, "*.xlsx").items() - before.items()} == {damaged}
 
 
+def test_reports_beyond_one_sheet_stay_one_file_each(spark, sample_dir, tmp_path):
+    delivery = Delivery(str(tmp_path), OCTOBER, sheet_rows=100)
+    reports = run_month(Registry.from_parquet(spark, sample_dir), delivery).collect()
+    assert len(reports) == len(workbooks(tmp_path)) == 960
+    assert max(report.row_count for report in reports) > 300
+    for report in reports:
+        sheets = read_sheets(tmp_path / report.path).values()
+        assert sum(len(sheet) - 1 for sheet in sheets) == report.row_count
+    roster_rows = sum(report.row_count for report in reports if report.report == "roster")
+    assert delivered_statuses(spark, delivery).count() == roster_rows
+
+
+@pytest.mark.parametrize("job", [run_plans, bi_extract])
+def test_a_missing_column_stops_the_run_before_it_replaces_a_file(spark, tmp_path, job):
+    data_dir = write_registry(tmp_path / "data")
+    sites = arrow_table("estabelecimentos", SITES).drop_columns("uf")
+    pq.write_table(sites, f"{data_dir}/estabelecimentos.parquet")
+    with pytest.raises(SchemaError, match="uf is missing"):
+        job(spark, data_dir, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_files_finished_before_a_crash_are_kept(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("siteroll.storage.workbooks.task_count", lambda _: 1)
     registry, delivery = Registry.from_parquet(spark, data_dir), Delivery(str(tmp_path), OCTOBER)

@@ -11,7 +11,7 @@ from siteroll.operators.headcount import headcount_fallback
 from siteroll.plans.segments import select_segment
 from siteroll.reports.records import site_records
 from siteroll.sources.registry import Registry
-from tests.builders import site, table, write_registry
+from tests.builders import cnpj, rows_of, site, table, write_registry
 
 
 def final_plan(rows) -> str:
@@ -21,6 +21,17 @@ def final_plan(rows) -> str:
     return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def steps_above(plan: str, table_name: str) -> list[str]:
+    """The steps that the rows of a table's scan pass through, nearest first."""
+    steps, depth = [], None
+    for line in reversed(plan.splitlines()):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth if steps else re.search(rf"FileScan.*/{table_name}\b", line):
+            steps.append(line)
+            depth = indent
+    return steps
+
+
 def records(spark, data_dir):
     return site_records(Registry.from_parquet(spark, data_dir))
 
@@ -40,6 +51,21 @@ def test_all_plans_share_one_wide_scan_without_python(spark, sample_dir):
     assert not re.search("Python|NestedLoop|Cartesian", plan)
 
 
+def test_headcounts_are_restricted_and_wide_rows_are_shuffled_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(records(spark, sample_dir))
+    assert sum("Exchange hash" in step for step in steps_above(plan, "estabelecimentos")) == 1
+    above_filings = (step for step in steps_above(plan, "rais") if re.search("Join|Exchange", step))
+    assert re.search("BroadcastHashJoin.*LeftSemi", next(above_filings))
+
+
+def test_only_listed_sites_are_widened_though_all_are_counted(spark, tmp_path):
+    sites = [site(1, 1), site(1, 2), site(2)]
+    registry = Registry.from_parquet(spark, write_registry(tmp_path, estabelecimentos=sites))
+    listed = table(spark, "estabelecimentos", sites[:1] * 2).select("cnpj")
+    assert rows_of(site_records(registry, among=listed), "cnpj", "qtd_socios") == [(cnpj(1), 2)]
+
+
 def test_repeated_snapshot_rows_are_pruned_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(status_transitions(spark, sample_dir)))
 

@@ -6,13 +6,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from siteroll.reports.records import site_records
+from siteroll.period import RunMonth
+from siteroll.reports.records import new_rows, site_records
 from siteroll.schemas import COUNTRIES, LEGAL_FORMS, ROLES, SchemaError
 from siteroll.sources import csv_records
 from siteroll.sources.database import Database, land_sites
 from siteroll.sources.headcount_csv import first_filings, read_filings
+from siteroll.sources.landing import land_delivery, landing_check
 from siteroll.sources.registry import Registry
-from tests.builders import cnpj, rows_of, site, write_registry
+from tests.builders import cnpj, rows_of, site, table, write_registry
 
 HEADER = "observacao,qtd_vinculos_ativos,cnpj,uf,cnpj_raiz\n"
 
@@ -44,18 +46,17 @@ def test_file_order_holds_when_one_file_is_read_by_many_tasks(spark, tmp_path, c
 
 
 @pytest.fixture
-def all_files_are_large(configure, monkeypatch):
+def small_blocks(configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
-    monkeypatch.setattr(csv_records, "SINGLE_TASK_BYTES", 0)
 
 
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
 def test_large_files_with_line_feeds_in_fields_are_split(
-    spark, tmp_path, all_files_are_large, line_end, encoding
+    spark, tmp_path, small_blocks, line_end, encoding
 ):
     random = Random(2)
     records = [
-        (str(number), "".join(random.choices('aç ,"\n\\', k=random.randrange(1, 30))), None)
+        (str(number), "".join(random.choices('aç ,"\n\r\\', k=random.randrange(1, 30))), None)
         for number in range(300)
     ]
     records[70] = ("70", "longer than a block\n" * 60, '"\n')
@@ -67,15 +68,31 @@ def test_large_files_with_line_feeds_in_fields_are_split(
     assert len({row.source_pos.block for row in read}) > 5
 
 
+@pytest.mark.parametrize("block_bytes", ["20", "1m"])
+def test_breaks_and_quotes_in_an_ignored_column_change_nothing(
+    spark, tmp_path, configure, block_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    remarks = [
+        *('"a\r9,99,4,x"', '"ver nota\rrua A, 10, fundos"', 'tubo 3" novo', '"\n,4,99,BA,9\n\n"'),
+        *('"x\n"",""\n"', '5" ou 6"', '"dito" assim', '",\n,"', "solto\r", '"fim\r\n"'),
+    ]
+    records = (f'{remark},{n},{n},{remarks[-n]},"0"\n' for n, remark in enumerate(remarks))
+    (tmp_path / "a.csv").write_text(HEADER + "".join(records), newline="")
+    expected = [(str(n), "0", n, 1) for n in range(len(remarks))]
+    assert rows_of(first_filings(read_filings(spark, tmp_path))) == expected
+
+
 @pytest.mark.parametrize(
-    ("other_file", "complaint"), [
-        ('a,b\n5" pipe,1\n2,3\n', "stray quote"),
+    ("other_file", "complaint"),
+    [
+        ('a,b\n1,"open\n2,3\n4,5\n', "never closed in .*b.csv"),
+        ('a,b\n1,"open', "never closed"),
+        ('a,b\n1,"open\n2,"quoted"\n', "never closed"),
         ("b,a\n1,2\n", "header"),
-    ]
+    ],
 )
-def test_large_files_that_would_be_misread_are_refused(
-    spark, tmp_path, all_files_are_large, other_file, complaint
-):
+def test_files_that_would_be_misread_are_refused(spark, tmp_path, other_file, complaint):
     (tmp_path / "a.csv").write_text('a,b\n"one\ntwo",3\n')
     (tmp_path / "b.csv").write_text(other_file)
     with pytest.raises(Exception, match=complaint):
@@ -142,6 +159,35 @@ def test_a_database_gives_the_same_records_as_files(spark, database, files):
     assert len(records) == 2 and records == rows_of(site_records(files))
 
 
+@pytest.mark.parametrize("zone", ["Pacific/Kiritimati", "Etc/GMT+12"])
+def test_typed_files_and_databases_give_the_same_new_sites(
+    spark, files, database, tmp_path, configure, zone
+):
+    configure({"spark.sql.session.timeZone": zone})
+    days = {1: "2024-08-14", 2: "2024-08-15", 3: "2024-09-15", 4: "2024-09-16", 5: None}
+    codes = {"motivo_situacao": "1", "cep": "41000000"}
+    sites = table(spark, "estabelecimentos", [site(n, data_inicio_ativ=days[n], **codes) for n in days])
+    kinds = {"data_inicio_ativ": "timestamp_ntz", "motivo_situacao": "int", "cep": "double"}
+    typed = sites.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
+    typed.select(*reversed(typed.columns)).write.parquet(f"{tmp_path}/estabelecimentos.parquet")
+    url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
+    typed.write.option("createTableColumnTypes", "cnpj VARCHAR(14)").jdbc(url, "estabelecimentos")
+
+    for source in (Registry.from_typed_parquet(spark, tmp_path), Database(url).registry(spark)):
+        landed = land_delivery(source, tmp_path / "landed").sites
+        assert landed.dtypes == sites.dtypes and rows_of(landed) == rows_of(sites)
+    new = new_rows(site_records(files.with_tables(estabelecimentos=landed)), RunMonth(2024, 10))
+    flagged = landing_check(landed, RunMonth(2024, 10)).where("is_new")
+    assert rows_of(new, "cnpj") == rows_of(flagged, "cnpj") == [(cnpj(2),), (cnpj(3),)]
+
+
+def test_a_typed_source_without_a_column_replaces_nothing(spark, files, tmp_path):
+    files.sites.drop("uf").write.parquet(f"{tmp_path}/estabelecimentos.parquet")
+    with pytest.raises(SchemaError, match="uf is missing"):
+        land_delivery(Registry.from_typed_parquet(spark, tmp_path), tmp_path / "landed")
+    assert not (tmp_path / "landed").exists()
+
+
 def test_landing_keeps_every_row_and_value(spark, database, tmp_path):
     landed = {row.cnpj: row for row in land_sites(spark, database, tmp_path).collect()}
     assert len(landed) == 43 and landed[cnpj(2)].uf is None

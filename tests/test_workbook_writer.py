@@ -1,10 +1,13 @@
+import zipfile
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
 from siteroll.sources.workbooks import read_workbooks
-from siteroll.storage import workbooks
+from siteroll.storage import xlsx
 from siteroll.storage.files import publish
 from siteroll.storage.workbooks import WorkbookWriter
 from tests.builders import rows_of
@@ -52,31 +55,40 @@ def test_every_listed_group_gets_a_file_and_no_other(spark, tmp_path):
     assert read_sheets(tmp_path / "sub dir/b%20.xlsx") == {"dados": [("n",)]}
 
 
-def test_a_large_group_is_spread_over_volumes(spark, tmp_path, configure, monkeypatch):
+def test_a_large_group_is_one_file_that_many_tasks_render(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    monkeypatch.setattr(workbooks, "_LARGE_SHEET_CELLS", 150)
-    groups = {"big": list(range(500)), "copies": [1] * 120, "full": list(range(50))}
-    rows = [(key, number) for key, numbers in groups.items() for number in numbers]
+    groups = {"big": [None, *range(500)], "copies": [1] * 120, "full": list(range(50)), "one": [7]}
+    rows = [(key, number) for key, numbers in groups.items() for number in reversed(numbers)]
+    table = spark.createDataFrame(rows, "key string, n int")
     writer = WorkbookWriter(str(tmp_path), "key", "n", "dados", sheet_rows=50)
-    receipts = writer.write(spark.createDataFrame(rows, "key string, n int"), paths(spark, *groups))
+    receipts = rows_of(writer.write(table, paths(spark, *groups)), "group", "path", "row_count")
 
-    found = {key: [] for key in groups}
-    for key, path, row_count in rows_of(receipts, "group", "path", "row_count"):
-        sheets = read_sheets(tmp_path / path).values()
-        assert all(sheet[0] == ("n",) and len(sheet) <= 51 for sheet in sheets)
-        numbers = [number for sheet in sheets for (number,) in sheet[1:]]
-        assert numbers == sorted(numbers) and len(numbers) == row_count
-        found[key] += numbers
-    assert {key: sorted(numbers) for key, numbers in found.items()} == groups
-    assert rows_of(receipts.groupBy("group").count()) == [("big", 11), ("copies", 3), ("full", 1)]
-    assert (tmp_path / "sub dir/big%20_parte_11.xlsx").exists()
+    assert len(receipts) == len(list(tmp_path.rglob("*.xlsx"))) == len(groups)
+    for key, path, row_count in receipts:
+        starts = range(0, len(groups[key]), 50)
+        names = ["dados", *(f"dados_{number}" for number in range(2, len(starts) + 1))]
+        sheets = [list(zip(["n", *groups[key][start : start + 50]])) for start in starts]
+        assert read_sheets(tmp_path / path) == dict(zip(names, sheets, strict=True))
+        assert row_count == len(groups[key])
+    tasks = writer.rendered(table).select("group", F.spark_partition_id()).distinct()
+    assert tasks.where("group = 'big'").count() > 2
 
 
-def test_a_smaller_report_leaves_no_rows_in_the_last_ones_volumes(spark, tmp_path):
+def test_a_sheet_beyond_the_limits_of_a_plain_archive_stays_readable(tmp_path, monkeypatch):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 5000)
+    pieces = list(xlsx.render_rows([pa.record_batch({"n": range(60_000)})], 0, 10**6))
+    with pa.OSFile(str(tmp_path / "a.xlsx"), "w") as stream:
+        xlsx.write_workbook(stream, [p._replace(packed=None) for p in pieces] + pieces, ["n"], "a")
+    assert len(pieces) == 2
+    assert read_sheets(tmp_path / "a.xlsx") == {"a": list(zip(["n", *range(60_000)]))}
+
+
+def test_a_smaller_report_leaves_no_rows_of_the_last_one(spark, tmp_path):
     writer = WorkbookWriter(str(tmp_path), "key", "id", "dados", sheet_rows=10)
     for size in (35, 3):
         writer.write(spark.range(size).selectExpr("'a' AS key", "id"), paths(spark, "a"))
-    assert rows_of(read_workbooks(spark, tmp_path, ["id"]), "id") == [("0",), ("1",), ("2",)]
+        read = read_workbooks(spark, tmp_path, ["id"], continued=True)
+        assert [int(text) for _, text in rows_of(read, "sheet_row", "id")] == list(range(size))
 
 
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
