@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot key is worth one more shuffle further up the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every site that they have seen: on disk, and saving only what has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative and streaming jobs repeat more distinct plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.

@@ -40,6 +40,10 @@ class Folder:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._entry(name))
+
     def create(self, name: str) -> None:
         """Make a subfolder."""
         self._fs.mkdirs(self._entry(name))

@@ -7,7 +7,7 @@ up the table. A job that fails earlier has changed nothing. Nothing is ever dele
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,6 +21,9 @@ from siteroll.storage.files import Folder
 # The folder name under which Spark stores a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# So many appended loads of one level are merged into one load of the next.
+MERGED_LOADS = 8
+
 
 class StoredTable:
     """A table at ``path``, optionally split into one folder per value of some columns.
@@ -40,6 +43,7 @@ class StoredTable:
         self._gather = gather and bool(split_by)
         self._loads = Folder(spark, f"{path}/loads")
         self._versions = Folder(spark, f"{path}/_versions")
+        self._last_seen = 0
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -54,18 +58,7 @@ class StoredTable:
         version = self._latest()
         if not version["number"]:
             raise FileNotFoundError(f"no table has been stored in {self._loads.uri}")
-        schema = StructType.fromJson(version["schema"])
-        reader = self._spark.read.schema(schema)
-        paths = [f"{self._loads.uri}/{load['folder']}" for load in version["loads"]]
-        if not version["split_by"]:
-            return reader.parquet(*paths)
-        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in version["split_by"])
-        key = F.concat_ws("/", *values)
-        parts = (
-            reader.parquet(path).where(~key.isin(load["replaced"]))
-            for path, load in zip(paths, version["loads"], strict=True)
-        )
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+        return self._rows_of(version)
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, expected_rows: int | None = None
@@ -80,10 +73,27 @@ class StoredTable:
                     raise ValueError(f"{path} got {written} rows instead of {expected_rows}")
             self._commit(base, [load], rows.schema, tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` to the table."""
+    def append(
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows`` to the table.
+
+        Loads are merged as the digits of a counter carry, so their number, and the number of times
+        that a row is rewritten, grow only with the logarithm of the appends. ``merge`` may drop
+        superseded rows on the way.
+        """
         if base := self._base_for(tag):
-            self._commit(base, [*base["loads"], self._write(rows, base)], rows.schema, tag)
+            kept, level, peers = base["loads"], 0, MERGED_LOADS - 1
+            while [load.get("level") for load in kept[-peers:]] == [level] * peers:
+                kept, level = kept[:-peers], level + 1
+            if level:
+                earlier = self._rows_of(base | {"loads": base["loads"][len(kept) :]})
+                rows = merge(rows.unionByName(earlier)).hint("rebalance")
+            load = self._write(rows, base) | {"level": level}
+            self._commit(base, [*kept, load], rows.schema, tag)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable[Sequence] = (), tag: str | None = None
@@ -112,9 +122,28 @@ class StoredTable:
         used = {load["folder"] for load in self._latest()["loads"]}
         return [f"{self._loads.uri}/{name}" for name in self._loads.names() if name not in used]
 
+    def _rows_of(self, version: dict) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        reader = self._spark.read.schema(schema)
+        paths = [f"{self._loads.uri}/{load['folder']}" for load in version["loads"]]
+        if not version["split_by"]:
+            return reader.parquet(*paths)
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in version["split_by"])
+        key = F.concat_ws("/", *values)
+        parts = (
+            reader.parquet(path).where(~key.isin(load["replaced"]))
+            for path, load in zip(paths, version["loads"], strict=True)
+        )
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+
     def _latest(self) -> dict:
-        if name := self._versions.last_name("*.json"):
-            return json.loads(self._versions.read_text(name))
+        """The versions are listed only once; later ones are found by counting on from there."""
+        if not self._last_seen:
+            self._last_seen = int((self._versions.last_name("*.json") or "0").partition(".")[0])
+        while self._versions.has(_version_name(self._last_seen + 1)):
+            self._last_seen += 1
+        if self._last_seen:
+            return json.loads(self._versions.read_text(_version_name(self._last_seen)))
         return {"number": 0, "tag": None, "split_by": self._split_by, "loads": []}
 
     def _base_for(self, tag: str | None) -> dict | None:
@@ -137,7 +166,11 @@ class StoredTable:
     def _commit(self, base: dict, loads: list[dict], schema: StructType, tag: str | None) -> None:
         number = base["number"] + 1
         changes = {"number": number, "tag": tag, "loads": loads, "schema": schema.jsonValue()}
-        self._versions.add_text(f"{number:08d}.json", json.dumps(base | changes))
+        self._versions.add_text(_version_name(number), json.dumps(base | changes))
+
+
+def _version_name(number: int) -> str:
+    return f"{number:08d}.json"
 
 
 def _partition_key(path: str) -> str:

@@ -1,35 +1,49 @@
 """A job over arriving employer records."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from siteroll.operators.joins import key_filter
 from siteroll.plans.segments import plan_sites
 from siteroll.sources.registry import Registry
-from siteroll.storage.scratch import materialize, scratch_tables
+from siteroll.storage.lookup import KeyedCopy
+from siteroll.storage.scratch import scratch_tables
 from siteroll.streaming.job import StreamJob
 
+_LEADER = "source_pos bigint, qtd_vinculos_ativos bigint"
+
 
 class PlanHeadcounts(StreamJob):
     """Keeps each plan's employee total, counting only the first filed record of each site.
 
     That record may arrive after others and must then replace their contribution, even to the
-    maximum. So the job logs each record that takes the lead (``leading_filings``) and keeps the
-    number of sites per plan and headcount (``site_sizes``), from which the totals follow. A batch
-    thus writes in proportion to its own size, and never rewrites the state of all sites.
+    maximum. So the state store holds each site's leading record, and passes on only the changes of
+    lead, which are logged (``leading_filings``). They adjust the number of sites per plan and
+    headcount (``site_sizes``), from which the totals follow.
     """
 
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.spark, output_dir)
-        self._members = materialize(plan_sites(registry).select("nome_plano", "cnpj"), "plan-sites")
+        self._members = KeyedCopy(plan_sites(registry).select("nome_plano", "cnpj"), "cnpj")
         self._leaders = self.table("leading_filings")
         self._sizes = self.table("site_sizes")
         self._totals = self.table("plan_headcounts")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        filings = stream.select("cnpj", "source_pos", "qtd_vinculos_ativos").dropna()
+        by_site = filings.mapInPandas(_first_per_site, filings.schema).groupBy("cnpj")
+        changes = f"cnpj string, {_LEADER}, replaced bigint"
+        return by_site.applyInPandasWithState(
+            _change_of_lead, changes, _LEADER, self.output_mode, GroupStateTimeout.NoTimeout
+        )
+
     def store(self, batch: DataFrame, tag: str) -> None:
         with scratch_tables(self.spark, "headcounts") as save:
-            changes = save(self._new_leaders(save(_first_per_site(batch))))
-            # Once the log has the batch, a replay finds no changes. So the sizes must come first.
+            leaders = save(batch)
+            changes = save(leaders.join(self._members.rows_for(leaders), "cnpj"))
             self._sizes.replace(self._sizes_after(changes), tag)
             self._leaders.append(changes.drop("nome_plano", "replaced").distinct(), tag)
         sizes = self._sizes.read()
@@ -43,17 +57,6 @@ class PlanHeadcounts(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.read()
 
-    def _new_leaders(self, arrived: DataFrame) -> DataFrame:
-        """Per plan, the records filed before all known ones, with the count they ``replaced``."""
-        in_batch = key_filter(arrived.select("cnpj"))
-        log = in_batch(self._leaders.read()) if self._leaders.exists() else arrived.limit(0)
-        return (
-            arrived.join(in_batch(self._members), "cnpj")
-            .join(_first_per_site(log).toDF("cnpj", "known_pos", "replaced"), "cnpj", "left")
-            .where(F.col("known_pos").isNull() | (F.col("source_pos") < F.col("known_pos")))
-            .drop("known_pos")
-        )
-
     def _sizes_after(self, changes: DataFrame) -> DataFrame:
         sizes = changes.selectExpr(
             "nome_plano", "stack(2, qtd_vinculos_ativos, 1L, replaced, -1L) AS (headcount, sites)"
@@ -67,8 +70,20 @@ class PlanHeadcounts(StreamJob):
         )
 
 
-def _first_per_site(filings: DataFrame) -> DataFrame:
-    return filings.groupBy("cnpj").agg(
-        F.min("source_pos").alias("source_pos"),
-        F.min_by("qtd_vinculos_ativos", "source_pos").alias("qtd_vinculos_ativos"),
-    )
+def _first_per_site(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out the records before their shuffle, since a placeholder id may have very many."""
+    for filings in batches:
+        yield filings.sort_values("source_pos").drop_duplicates("cnpj")
+
+
+def _change_of_lead(
+    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A site's new first record, if one has arrived, with the count that it replaces."""
+    columns = ((b["source_pos"].tolist(), b["qtd_vinculos_ativos"].tolist()) for b in batches)
+    first = min(record for pair in columns for record in zip(*pair, strict=True))
+    known_pos, replaced = state.getOption or (None, None)
+    if known_pos is None or first[0] < known_pos:
+        state.update(first)
+        names = ["cnpj", "source_pos", "qtd_vinculos_ativos", "replaced"]
+        yield pd.DataFrame([(*key, *first, replaced)], columns=names, dtype=object)

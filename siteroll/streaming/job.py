@@ -5,16 +5,22 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from siteroll.operators.joins import task_count
 from siteroll.schemas import SCHEMAS
 from siteroll.storage.tables import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def arrivals(spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that appear under ``inbox``, as a stream of the declared ``table``."""
+def arrivals(
+    spark: SparkSession, table: str, inbox: str, files_per_batch: int = 1000, dated: bool = False
+) -> DataFrame:
+    """The Parquet files that appear under ``inbox``, as a stream of the declared ``table``.
+
+    The rows of ``dated`` files have one more column, their ``delivery_date``.
+    """
     return (
-        spark.readStream.schema(SCHEMAS[table])
+        spark.readStream.schema(SCHEMAS[table] + ", delivery_date date" * dated)
         # By default Spark would skip a file that is a week older than the newest it has seen.
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
         .parquet(str(inbox))
@@ -26,11 +32,12 @@ class StreamJob(ABC):
 
     After a crash Spark hands over the unfinished batch again. Each change to a table is tagged with
     its batch, so a table that already has it ignores it. No job has a watermark: however late a row
-    is, it counts.
+    is, it counts. What a job remembers of each key is in Spark's state store, so a batch never
+    reads the job's earlier output. The state advances as a batch is read, even in a replay.
     """
 
     output_mode = "append"
-    # Set for a small state, which would otherwise be written as one file per shuffle partition.
+    # Set for a small state. Otherwise it is spread over a few partitions for each core.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -48,7 +55,7 @@ class StreamJob(ABC):
         )
         # A query keeps the settings that the session has at the moment it starts.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or task_count(self.spark))
         try:
             return writer.start()
         finally:

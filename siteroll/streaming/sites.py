@@ -7,11 +7,11 @@ from siteroll.functions.dates import opening_window, run_months
 from siteroll.functions.sites import is_active, opening_date
 from siteroll.history.snapshots import active_listings
 from siteroll.operators.bands import with_capital_band, with_employee_band
-from siteroll.operators.joins import key_filter
 from siteroll.period import RunMonth
 from siteroll.plans.segments import PlanIndex
 from siteroll.sources.registry import Registry
-from siteroll.storage.scratch import materialize, scratch_tables
+from siteroll.storage.lookup import KeyedCopy
+from siteroll.storage.scratch import scratch_tables
 from siteroll.streaming.job import StreamJob
 
 _PLAN_SITE = ["nome_plano", "cnpj"]
@@ -23,7 +23,8 @@ class PlanRouting(StreamJob):
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
-        self._companies = registry.companies
+        companies = registry.companies.select("cnpj_basico", "razao_social", "capital_social", "porte")
+        self._companies = KeyedCopy(companies, "cnpj_basico")
         self._routed = self.table("routed_sites")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -33,10 +34,9 @@ class PlanRouting(StreamJob):
     def store(self, batch: DataFrame, tag: str) -> None:
         with scratch_tables(self.spark, "routing") as save:
             sites = save(batch)
-            # A plain stream-static join would shuffle all companies for every batch.
-            companies = self._companies.transform(key_filter(sites.select("cnpj_basico")))
+            # A plain stream-static join would read and shuffle all companies for every batch.
             routed = (
-                sites.join(companies, "cnpj_basico", "left")
+                sites.join(self._companies.rows_for(sites), "cnpj_basico", "left")
                 .transform(with_employee_band)
                 .transform(with_capital_band)
             )
@@ -89,24 +89,18 @@ class InactiveAlerts(StreamJob):
     def __init__(self, registry: Registry, output_dir: str, snapshot_month: RunMonth):
         super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
-        self._watched = materialize(active_listings(registry.snapshots, snapshot_month), "watched")
+        self._watched = KeyedCopy(active_listings(registry.snapshots, snapshot_month), "cnpj")
         self._alerts = self.table("alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         inactive = self._index.assign(stream.where(~is_active()))
-        return inactive.select(*_PLAN_SITE, "situacao", "data_situacao")
+        return inactive.select(*_PLAN_SITE, "situacao", "data_situacao").dropDuplicates(_PLAN_SITE)
 
     def store(self, batch: DataFrame, tag: str) -> None:
         with scratch_tables(self.spark, "alerts") as save:
-            earliest = F.min(F.struct("data_situacao", "situacao")).alias("status")
-            sites = save(batch.groupBy(*_PLAN_SITE).agg(earliest))
-            in_batch = key_filter(sites.select(*_PLAN_SITE))
-            alerts = sites.join(in_batch(self._watched), _PLAN_SITE, "left_semi")
-            if self._alerts.exists():
-                alerts = alerts.join(in_batch(self._alerts.read()), _PLAN_SITE, "left_anti")
-            self._alerts.append(
-                alerts.select(*_PLAN_SITE, "status.situacao", "status.data_situacao"), tag
-            )
+            sites = save(batch)
+            watched = self._watched.rows_for(sites)
+            self._alerts.append(sites.join(watched, _PLAN_SITE, "left_semi"), tag)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.functions.sites import listed_as_active
-from siteroll.operators.joins import key_filter
 from siteroll.sources.workbooks import parse_status_workbooks, rejected_files, status_rows
 from siteroll.storage.scratch import scratch_tables
 from siteroll.streaming.job import StreamJob
@@ -41,7 +40,7 @@ class LatestStatus(StreamJob):
 class WorkbookInbox(StreamJob):
     """Loads each arriving workbook once, with a load log and a quarantine for the bad ones.
 
-    A path that is already in the log is not loaded again.
+    A path that has arrived before is not loaded again.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -50,14 +49,12 @@ class WorkbookInbox(StreamJob):
         self.quarantine = self.table("quarantine")
         self._log = self.table("load_log")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["caminho"])
+
     def store(self, batch: DataFrame, tag: str) -> None:
-        newest = F.max(F.struct("modificado_em", "nome_plano", "conteudo")).alias("file")
-        files = batch.groupBy("caminho").agg(newest).select("caminho", "file.*")
-        if self._log.exists():
-            logged = self._log.read().transform(key_filter(batch.select("caminho")))
-            files = files.join(logged, "caminho", "left_anti")
         with scratch_tables(self.spark, "inbox") as save:
-            parsed = save(parse_status_workbooks(files))
+            parsed = save(parse_status_workbooks(batch))
             self.snapshots.append(status_rows(parsed), tag)
             self.quarantine.append(rejected_files(parsed), tag)
             # The log comes last, so a file that it lists is complete in the other two tables.

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from siteroll.storage.lookup import KeyedCopy
 from siteroll.storage.scratch import materialize, scratch_tables, shared_root
 from siteroll.storage.tables import StoredTable
 from tests.builders import rows_of
@@ -56,6 +58,23 @@ def test_a_replayed_change_is_skipped(spark, tmp_path, frame):
     assert rows_of(table.read()) == [("first", 1), ("second", 1)]
 
 
+def test_two_hundred_appends_leave_few_loads(spark, tmp_path):
+    table, load_counts = StoredTable(spark, tmp_path), []
+    for number in range(200):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch-{number}")
+        load_counts.append(table.load_count())
+    assert max(load_counts) <= 16 and load_counts[-1] == 4
+    assert rows_of(StoredTable(spark, tmp_path).read()) == list(zip(range(200)))
+
+
+def test_a_small_batch_reads_only_its_buckets_of_a_keyed_copy(spark):
+    copy = KeyedCopy(spark.range(1000).withColumn("twice", F.col("id") * 2), "id", bucket_rows=100)
+    found = copy.rows_for(spark.range(7, 8))
+    assert rows_of(found) == [(7, 14)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+L = \d+", plan)
+
+
 def test_scratch_tables_go_and_materialized_ones_stay(spark, frame):
     with scratch_tables(spark, "test") as save:
         passing = save(frame(("a", 1)))

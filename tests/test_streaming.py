@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from siteroll.sources.registry import Registry
 from siteroll.storage.tables import StoredTable
 from siteroll.streaming.headcounts import PlanHeadcounts
 from siteroll.streaming.job import arrivals
+from siteroll.streaming.membership import PlanMembership
 from siteroll.streaming.sites import InactiveAlerts, OpeningCounts, PlanRouting
 from siteroll.streaming.statuses import LatestStatus, WorkbookInbox
 from tests.builders import arrow_table, cnpj, plan, rows_of, site, write_registry
@@ -46,7 +48,7 @@ def deliver(spark, tmp_path, monkeypatch):
     """Feed deliveries to a job. The last one crashes after ``crash_after`` table changes."""
     commit = StoredTable._commit
 
-    def run(new_job, table, deliveries, crash_after=1):
+    def run(new_job, table, deliveries, crash_after=1, days=()):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         commits = []
@@ -57,11 +59,14 @@ def deliver(spark, tmp_path, monkeypatch):
 
         def catch_up():
             job = new_job(str(tmp_path / "output"))
-            job.catch_up(arrivals(spark, table, inbox, files_per_batch=1))
+            job.catch_up(arrivals(spark, table, inbox, files_per_batch=1, dated=bool(days)))
             return job
 
         for number, rows in enumerate(deliveries, start=1):
-            pq.write_table(arrow_table(table, rows), inbox / f"{number}.parquet")
+            rows = arrow_table(table, rows)
+            if days:
+                rows = rows.append_column("delivery_date", pa.repeat(days[number - 1], len(rows)))
+            pq.write_table(rows, inbox / f"{number}.parquet")
             if number == len(deliveries):
                 # It also looks years older than the files before it.
                 os.utime(inbox / f"{number}.parquet", (1e9, 1e9))
@@ -112,6 +117,24 @@ def test_a_site_raises_one_alert(registry, deliver):
     assert rows_of(alerts) == [("007", cnpj(1), "BAIXADA", None), ("007", cnpj(4), None, None)]
 
 
+def test_the_latest_delivery_decides_membership_whichever_arrives_last(registry, deliver):
+    deliveries = [
+        [site(1, cod_municipio="2", situacao="BAIXADA"), site(2, cnae_fiscal=None), site(3)],
+        [site(1), site(2), site(3, uf="PE"), site(4, cod_municipio="2"), site(4, cod_municipio="2")],
+    ]
+    new_job = partial(PlanMembership, registry)
+    job = deliver(new_job, "estabelecimentos", deliveries, days=[SEPTEMBER, AUGUST])
+    assert rows_of(job.result()) == [
+        ("007", cnpj(1), AUGUST, SEPTEMBER, "BAIXADA", SEPTEMBER),
+        ("007", cnpj(2), AUGUST, SEPTEMBER, "ATIVA", SEPTEMBER),
+        ("007", cnpj(3), SEPTEMBER, None, "ATIVA", SEPTEMBER),
+        ("008", cnpj(1), AUGUST, None, "BAIXADA", SEPTEMBER),
+        ("008", cnpj(2), AUGUST, SEPTEMBER, "ATIVA", SEPTEMBER),
+        ("008", cnpj(3), SEPTEMBER, None, "ATIVA", SEPTEMBER),
+        ("008", cnpj(4), AUGUST, None, "ATIVA", AUGUST),
+    ]
+
+
 @pytest.mark.parametrize("merge_after", [1, 100])
 def test_an_older_month_never_overwrites_a_newer_one(spark, deliver, merge_after):
     deliveries = [
