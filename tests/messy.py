@@ -6,7 +6,7 @@ All names, ids and contacts are made up for the tests.
 from datetime import date, datetime
 from random import Random
 
-from siteroll.schemas import COUNTRIES, LEGAL_FORMS, ROLES
+from siteroll.schemas import COUNTRIES, EARLIER_TABLES, LEGAL_FORMS, ROLES
 
 ACTIVITIES = ["0100001", "0100002", "4700001", "100001", "0100001 ", "", None]
 CITY_CODES = ["1", "2", "3", "4", "01", "5", "", None]
@@ -142,7 +142,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         for listed in [site_id() for _ in range(400)]
         for _ in range(random.randrange(1, 12))
     ]
-    return {
+    tables = {
         "estabelecimentos": sites,
         "empresas": [
             {"cnpj_basico": company, "capital_social": CAPITALS[number % len(CAPITALS)]}
@@ -190,3 +190,20 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
             for code, text in ((1, "Extinção"), (2, None), (-1, ""), (4294967297, "Grande"))
         ],
     }
+    for name, earlier in EARLIER_TABLES.items():
+        tables[earlier] = earlier_rows(tables[name], random)
+    return tables
+
+
+def earlier_rows(rows: list[dict], random: Random) -> list[dict]:
+    """Most of the rows, a third of them with some values of other rows, and a few under other ids."""
+    earlier = []
+    for row in random.sample(rows, len(rows) * 9 // 10):
+        ids = [name for name in ("cnpj", "cnpj_basico") if row.get(name)]
+        others = [name for name in row if name not in ids]
+        changed = random.choices(others, k=random.choice([0, 0, 4]))
+        row = row | {name: random.choice(rows).get(name) for name in changed}
+        if random.random() < 0.05:
+            row |= {name: f"8{row[name][1:]}" for name in ids}
+        earlier.append(row)
+    return earlier
