@@ -1,10 +1,10 @@
 """Summing weights over all that each node reaches, in a graph without cycles.
 
-A node with at most one edge in and one out can be taken out: its weight passes to the node above it,
-which is then linked to the node below, and no other node's total changes. Its own is its weight plus
-the total below. Each pass takes out a constant share of such nodes, so trees, chains, side owners
-and diamonds melt away in a logarithmic number of passes, with one row per node. Pairs of nodes are
-listed only for the core that is left.
+A node with at most one edge in and one out can be taken out: its weight passes to the node above
+it, which is then linked to the node below, and no other node's total changes. Its own is its weight
+plus the total below. Each pass takes out a constant share of such nodes, so trees, chains, side
+owners and diamonds melt away in a logarithmic number of passes, with one row per node. Pairs of
+nodes are listed only for the core that is left.
 """
 
 from itertools import count

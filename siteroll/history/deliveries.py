@@ -16,7 +16,7 @@ def compare_deliveries(earlier: Registry, current: Registry) -> DataFrame:
     values are null. A partner is told by company, tax id and trimmed, upper-cased name. If it has
     several rows, a column's value is their distinct texts in order, joined by ``|``.
     """
-    tables = (_differences(name, earlier.table(name), current.table(name)) for name in EARLIER_TABLES)
+    tables = (_differences(name, earlier, current) for name in EARLIER_TABLES)
     return reduce(DataFrame.union, tables)
 
 
@@ -26,7 +26,7 @@ def registry_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_deliveries(current.earlier_delivery(), current)
 
 
-def _differences(table: str, earlier: DataFrame, current: DataFrame) -> DataFrame:
+def _differences(table: str, earlier: Registry, current: Registry) -> DataFrame:
     """Records are compared whole, and only the few that differ are taken apart."""
     names = schema_of(table).names
     old, new = F.col("old"), F.col("new")
@@ -37,9 +37,9 @@ def _differences(table: str, earlier: DataFrame, current: DataFrame) -> DataFram
         F.coalesce(new, F.array()).alias("new_value"),
     )
     return (
-        _records(table, earlier, names)
+        _records(table, earlier.table(table), names)
         .toDF("key", "old")
-        .join(_records(table, current, names).toDF("key", "new"), "key", "full")
+        .join(_records(table, current.table(table), names).toDF("key", "new"), "key", "full")
         .where(~old.eqNullSafe(new))
         .select(F.lit(table).alias("table_name"), "key", change.alias("change"), F.inline(cells))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

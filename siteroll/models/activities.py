@@ -40,8 +40,8 @@ def predict_divisions(sites: DataFrame, output_dir: str, smoothing: float = SMOO
     with scratch_tables(spark, "examples") as save:
         examples = save(examples)
         most_frequent = _fit(labelled(examples, TRAIN), model, smoothing, save)
-        verdicts = save(_classify(examples.select("words").distinct(), model))
-        scores = materialize(examples.join(verdicts, "words").drop("words"), "scores")
+        answers = save(_classify(examples.select("words").distinct(), model))
+        scores = materialize(examples.join(answers, "words").drop("words"), "scores")
     folder.add_text("measures.json", json.dumps(_error_rates(scores, most_frequent), indent=2))
     return scores.withColumnRenamed("label", "division")
 

@@ -108,7 +108,8 @@ def _totals(family: Family) -> Iterator[tuple[str, int, int, int, int]]:
     np.add.at(weights, [number_of[company] for company in own], list(own.values()))
     reaches, totals = [], []
     for number, ring in enumerate(rings):
-        below = {number_of[owned] for each in ring for owned in family.owns.get(each, ())} - {number}
+        below = {number_of[owned] for each in ring for owned in family.owns.get(each, ())}
+        below.discard(number)
         reach, total = 0, weights[number]
         if below:
             main = max(below, key=lambda other: reaches[other].bit_count())

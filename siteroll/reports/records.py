@@ -22,6 +22,7 @@ from siteroll.storage.scratch import Save, materialize
 RECORD_COLUMNS = ["nome_plano", *dict.fromkeys(ROSTER_COLUMNS + BI_COLUMNS)]
 
 _PLAN_SITE = ["nome_plano", "cnpj"]
+_INPUTS = "plans sites companies tax_regimes partners filings cities activities reasons codes"
 
 
 def site_records(
@@ -40,12 +41,13 @@ def site_records(
     Args:
         only: a condition on the raw site columns. Just the sites that meet it get their record, and
             no work is spent on the companies of the others.
-        among: likewise, a table of the wanted values of ``cnpj``, or of ``nome_plano`` and ``cnpj``.
+        among: likewise, a table of the wanted ``cnpj``, or of ``nome_plano`` and ``cnpj``.
         true_partner_count: make ``qtd_socios`` the company's number of partners, and not the
             customary figure that ``summarize_partners`` explains.
         save: where the keys are kept. By default they stay on the shared storage.
     """
     save = save or partial(materialize, purpose="plan-sites")
+    registry.prefetch(_INPUTS.split())
     members = plan_sites(registry)
     only = F.lit(True) if only is None else only
     keys = save(_marked_keys(members, only, among))

@@ -2,8 +2,9 @@
 
 Spark's reader splits a file only if no quoted field holds a line break, because it can't tell where
 a record starts in the middle of one that does. Here every line is classified on its own, by whether
-it would end inside a quoted field if it began outside of one, and if it began inside. Chaining those
-answers, first over each block's lines and then over the blocks, tells where the records begin.
+it would end inside a quoted field if it began outside of one, and if it began inside. Chaining
+those answers, first over each block's lines and then over the blocks, tells where the records
+begin.
 
 A record ends at a line feed, with or without a carriage return. A field is quoted only if it starts
 with a quote; any other quote is ordinary text.
@@ -34,18 +35,14 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     text = F.regexp_replace("value", r"\r\z", "")
     split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = [_unquoted(F.get("fields", number)) for number in range(len(names))]
+    fields = (_unquoted(F.get("fields", number)).alias(name) for number, name in enumerate(names))
     is_data = (
         F.when(~F.col("is_header"), text != "")
         .when(F.transform(split, _header_name) == F.lit(names), False)
         .otherwise(_failure("the header differs from that of the other files"))
     )
     source_pos = F.struct("file", "block", "row").alias("source_pos")
-    return (
-        records.where(is_data)
-        .select(split.alias("fields"), source_pos)
-        .select(*(field.alias(name) for field, name in zip(fields, names, strict=True)), "source_pos")
-    )
+    return records.where(is_data).withColumn("fields", split).select(*fields, source_pos)
 
 
 def _position() -> Column:
@@ -78,7 +75,8 @@ def _with_states(lines: DataFrame) -> DataFrame:
     entry = F.lag(block_end, 1, 0).over(in_file)
     entry = F.when(left_open, _failure("a quote is never closed")).otherwise(entry)
     end = F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2)
-    return lines.join(blocks.select("file", "block", entry.alias("entry")), ["file", "block"]).select(
+    entries = blocks.select("file", "block", entry.alias("entry"))
+    return lines.join(entries, ["file", "block"]).select(
         *("file", "block", "row", "value"),
         (end == 1).alias("ends_inside"),
         (F.coalesce(F.lag(end).over(in_block), "entry") == 1).alias("starts_inside"),

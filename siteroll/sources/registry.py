@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,11 @@ class Registry:
     @classmethod
     def from_typed_parquet(cls, spark: SparkSession, data_dir: str) -> Registry:
         """Like ``from_parquet`` with ``check``, but columns of other types are converted."""
-        return cls(spark, lambda name: conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet")))
+
+        def load(name: str) -> DataFrame:
+            return conform(name, spark.read.parquet(f"{data_dir}/{name}.parquet"))
+
+        return cls(spark, load)
 
     def earlier_delivery(self) -> Registry:
         """The registry with the sites, companies and partners of the delivery before this one."""
@@ -55,6 +61,12 @@ class Registry:
             self.spark, lambda name: tables[name] if name in tables else self.table(name)
         )
 
+    def prefetch(self, properties: Sequence[str]) -> None:
+        """Open, check and measure several inputs at once. Each takes a tiny job, mostly waiting."""
+        fetch = inheritable_thread_target(self.spark)(lambda name: getattr(self, name))
+        with ThreadPoolExecutor(len(properties)) as threads:
+            list(threads.map(fetch, properties))
+
     @property
     def sites(self) -> DataFrame:
         """One row per establishment."""
@@ -112,8 +124,9 @@ class Registry:
 
     def code_list(self, name: str) -> DataFrame:
         """The legal forms, roles or countries by code."""
-        return self._codes.where(F.col("tabela") == name).select("id", "descricao")
+        return self.codes.where(F.col("tabela") == name).select("id", "descricao")
 
     @cached_property
-    def _codes(self) -> DataFrame:
+    def codes(self) -> DataFrame:
+        """All three code lists, told apart by ``tabela``."""
         return broadcast_if_small(self.table("codigos"))

@@ -128,7 +128,8 @@ def last_archived_statuses(files: DataFrame) -> DataFrame:
     Only each plan's newest file is parsed at first. Older ones follow, in growing numbers, for the
     plans that still have none. Ids that were typed as numbers get their leading zeros back.
     """
-    newest_first = Window.partitionBy("nome_plano").orderBy(*map(F.desc, ("modificado_em", "caminho")))
+    by_plan = Window.partitionBy("nome_plano")
+    newest_first = by_plan.orderBy(F.desc("modificado_em"), F.desc("caminho"))
     age, found = F.col("age"), []
     with scratch_tables(files.sparkSession, "archive") as save:
         ages = F.row_number().over(newest_first).alias("age")

@@ -65,7 +65,9 @@ class Piece(NamedTuple):
     packed: bytes | None
 
 
-def render_rows(batches: Iterable[pa.RecordBatch], first_row: int, sheet_rows: int) -> Iterator[Piece]:
+def render_rows(
+    batches: Iterable[pa.RecordBatch], first_row: int, sheet_rows: int
+) -> Iterator[Piece]:
     """The pieces for rows that have ``first_row`` others before them in their workbook."""
     for (sheet, _), steps in groupby(_steps(batches, first_row, sheet_rows), key=itemgetter(0)):
         piece = _pack(map(itemgetter(1), steps))._replace(sheet=sheet, first_row=first_row)

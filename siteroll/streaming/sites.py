@@ -23,8 +23,8 @@ class PlanRouting(StreamJob):
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.spark, output_dir)
         self._index = PlanIndex.of(registry)
-        companies = registry.companies.select("cnpj_basico", "razao_social", "capital_social", "porte")
-        self._companies = KeyedCopy(companies, "cnpj_basico")
+        needed = ["cnpj_basico", "razao_social", "capital_social", "porte"]
+        self._companies = KeyedCopy(registry.companies.select(*needed), "cnpj_basico")
         self._routed = self.table("routed_sites")
 
     def prepare(self, stream: DataFrame) -> DataFrame:

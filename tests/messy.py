@@ -196,7 +196,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def earlier_rows(rows: list[dict], random: Random) -> list[dict]:
-    """Most of the rows, a third of them with some values of other rows, and a few under other ids."""
+    """Most of the rows: a third with some values of other rows, and a few under other ids."""
     earlier = []
     for row in random.sample(rows, len(rows) * 9 // 10):
         ids = [name for name in ("cnpj", "cnpj_basico") if row.get(name)]

@@ -88,7 +88,7 @@ def test_a_plans_extract_gives_the_same_roster_as_the_registry(spark, sample_dir
     registry = Registry.from_parquet(spark, sample_dir)
     some_plans = registry.plans.orderBy("nome_plano").limit(40)
     inventory = plan_registry_extract(spark, sample_dir, tmp_path, some_plans)
-    _, largest = max(inventory.groupBy("nome_plano").count().select("count", "nome_plano").collect())
+    (largest,) = inventory.selectExpr("mode(nome_plano)").first()
     extract = extracted_registry(registry, tmp_path, largest)
     whole = registry.with_tables(planos=extract.plans)
     assert rows_of(site_records(extract)) == rows_of(site_records(whole))

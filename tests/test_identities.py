@@ -38,7 +38,7 @@ RECORDS = [
     (19, "AMA RITA DE SOUZA LIMA", "***777888**", OLD, "another ana", "id_and_similar_name"),
     (30, "MARIA HELEMA SILVA", "***246802**", OLD, "helena", "id_and_similar_name"),
     *((n, "MARIA HELENA SILVA", "***246802**", OLD, "helena", "id_and_name") for n in (31, 32)),
-    *((n, "MARIA APARECIDA SILVA", "***246802**", OLD, "cida", "id_and_name") for n in (33, 34, 35)),
+    *((n, "MARIA APARECIDA SILVA", "***246802**", OLD, "ap", "id_and_name") for n in (33, 34, 35)),
     (36, "MARIA SANTOS", "***135791**", YOUNG, "maria", "id_and_name"),
     (37, "MARIO SANTOS", "***135791**", OLD, "mario", "id_and_name"),
     (38, "JOSE LIMA", "11144455501", OLD, "one jose", "id_and_name"),

@@ -144,7 +144,7 @@ def test_the_rarest_of_very_many_words_decides_a_prediction(spark, tmp_path):
     names = [" ".join(words[start::100]) for start in range(100)]
     named = [(name, code) for name in names for code in ("1000001", "4500001")]
     named += [("LOJA", "1000001"), ("LOJA", "1000001"), ("RARÍSSIMA", "4500001")]
-    sites = [site(2, n, nome_fantasia=name, cnae_fiscal=code) for n, (name, code) in enumerate(named)]
+    sites = [site(2, n, nome_fantasia=row[0], cnae_fiscal=row[1]) for n, row in enumerate(named)]
     sites += [site(10, nome_fantasia="Raríssima"), site(11, nome_fantasia="Inédita")]
     scores = predict_divisions(table(spark, "estabelecimentos", sites), tmp_path)
     held_out = rows_of(scores.where("split = 'test'"), "cnpj", "predicted_division")

@@ -177,7 +177,8 @@ def test_long_runs_of_junctions_are_crossed_in_few_passes(spark, save):
 
 
 def test_chains_and_diamonds_are_summed_without_listing_pairs(spark, save):
-    diamonds = [(n + a, n + b) for n in range(500, 530, 3) for a, b in ((0, 1), (0, 2), (1, 3), (2, 3))]
+    diamond = [(0, 1), (0, 2), (1, 3), (2, 3)]
+    diamonds = [(n + a, n + b) for n in range(500, 530, 3) for a, b in diamond]
     pairs, sizes = [*CO_OWNED[:30], *CO_OWNED[200:230], (30, 500), *diamonds], []
 
     def measuring(rows):

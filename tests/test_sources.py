@@ -166,7 +166,8 @@ def test_typed_files_and_databases_give_the_same_new_sites(
     configure({"spark.sql.session.timeZone": zone})
     days = {1: "2024-08-14", 2: "2024-08-15", 3: "2024-09-15", 4: "2024-09-16", 5: None}
     codes = {"motivo_situacao": "1", "cep": "41000000"}
-    sites = table(spark, "estabelecimentos", [site(n, data_inicio_ativ=days[n], **codes) for n in days])
+    rows = [site(company, data_inicio_ativ=day, **codes) for company, day in days.items()]
+    sites = table(spark, "estabelecimentos", rows)
     kinds = {"data_inicio_ativ": "timestamp_ntz", "motivo_situacao": "int", "cep": "double"}
     typed = sites.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
     typed.select(*reversed(typed.columns)).write.parquet(f"{tmp_path}/estabelecimentos.parquet")

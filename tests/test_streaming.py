@@ -120,7 +120,7 @@ def test_a_site_raises_one_alert(registry, deliver):
 def test_the_latest_delivery_decides_membership_whichever_arrives_last(registry, deliver):
     deliveries = [
         [site(1, cod_municipio="2", situacao="BAIXADA"), site(2, cnae_fiscal=None), site(3)],
-        [site(1), site(2), site(3, uf="PE"), site(4, cod_municipio="2"), site(4, cod_municipio="2")],
+        [site(1), site(2), site(3, uf="PE"), *[site(4, cod_municipio="2")] * 2],
     ]
     new_job = partial(PlanMembership, registry)
     job = deliver(new_job, "estabelecimentos", deliveries, days=[SEPTEMBER, AUGUST])

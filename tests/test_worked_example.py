@@ -24,8 +24,8 @@ CLOSED, HEIR, TRADER, MISFILED = cnpj(2), cnpj(3), cnpj(4), cnpj(5)
 ADDRESS = {"cep": "41000000", "logradouro": "RUA A", "numero": "1"}
 PHONE = {"ddd_1": "(71)", "telefone_1": "3333-4444"}
 SITES = [
-    site(1, matriz_filial="Matriz", data_inicio_ativ="2024-07-15", email=f" {MAIL.upper()}", **PHONE)
-    | {"cnae_fiscal_secundaria": f" {SHOP},,{SHOP}", "cod_pais": "01"},
+    site(1, matriz_filial="Matriz", data_inicio_ativ="2024-07-15", **PHONE)
+    | {"email": f" {MAIL.upper()}", "cnae_fiscal_secundaria": f" {SHOP},,{SHOP}", "cod_pais": "01"},
     site(1, 2, cod_municipio="2", data_inicio_ativ="20240716", email=MAIL),
     site(1, 3, cod_municipio="2", uf="PE", cnae_fiscal=SHOP, data_inicio_ativ="2022-10-01"),
     site(2, situacao="BAIXADA", motivo_situacao=" 01", data_inicio_ativ="2024-07-01", **ADDRESS)
@@ -55,8 +55,8 @@ TABLES = {
     ],
     "estabelecimentos": SITES,
     "empresas": [
-        {"cnpj_basico": ONE, "razao_social": "UM SA", "porte": "DEMAIS", "capital_social": "10000.9"}
-        | {"natureza_juridica": "01", "qualif_resp": "01"},
+        {"cnpj_basico": ONE, "razao_social": "UM SA", "porte": "DEMAIS"}
+        | {"capital_social": "10000.9", "natureza_juridica": "01", "qualif_resp": "01"},
         {"cnpj_basico": TWO, "razao_social": "ANA 00000000191", "natureza_juridica": "02"},
         {"cnpj_basico": FOUR, "razao_social": "BANCA 310 420", "natureza_juridica": "02"},
     ],
@@ -176,7 +176,11 @@ WHOLE_RESULTS = {
         *(("mei", SEPTEMBER, 1, 0, 1), ("mei", OCTOBER, 0, 0, 1), ("simples", AUGUST, 1, 0, 1)),
         *(("simples", SEPTEMBER, 0, 0, 1), ("simples", OCTOBER, 0, 1, 0)),
     ],
-    "activity_survival": [("01", 0, 4, 1, 3, 0.75), ("47", 0, 2, 0, 1, 1.0), ("47", 2, 1, 0, 1, 1.0)],
+    "activity_survival": [
+        ("01", 0, 4, 1, 3, 0.75),
+        ("47", 0, 2, 0, 1, 1.0),
+        ("47", 2, 1, 0, 1, 1.0),
+    ],
     "closure_reasons": [(name, 2024, 1, "Extinção", 1, 1.0, 1) for name in "AB"],
     "successor_establishments": [(CLOSED, HEIR, date(2024, 8, 30), date(2024, 9, 9), 10)],
     "partner_portfolios": [(MASK, "ANA", 2, JUNE, 3, 140)],
@@ -187,7 +191,8 @@ WHOLE_RESULTS = {
 PARTIAL_RESULTS = {
     "enrich_establishments": (
         f"cnpj IN ('{HEAD}', '{HEIR}', '{MISFILED}')",
-        "cnpj capital_social cnae municipio natureza_juridica qualificacao_responsavel pais data_opcao",
+        "cnpj capital_social cnae municipio natureza_juridica qualificacao_responsavel pais"
+        " data_opcao",
         [
             (HEAD, "10000.9", "Cultivo", "ALFA", "Sociedade", "Gerente", "Chile", None),
             (HEIR, None, "Cultivo", "ALFA", None, None, None, date(2024, 8, 2)),
