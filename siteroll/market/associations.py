@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.functions.text import split_codes
+from siteroll.operators.joins import task_count
 from siteroll.sources.registry import Registry
 from siteroll.storage.scratch import materialize
 
@@ -28,12 +29,11 @@ def association_rules(sites: DataFrame, min_sites: int = 3) -> DataFrame:
     all_sites = lists.where(F.size(codes) > 0).agg(F.sum("sites")).scalar()
     singles = lists.withColumn("code", F.explode(codes)).groupBy("code").agg(F.sum("sites"))
     frequent = singles.toDF("code", "sites").where(F.col("sites") >= min_sites)
-    entries = _without_rare_codes(lists, frequent).select(
-        "*", F.posexplode(codes).alias("position", "first")
-    )
-    later_codes = F.slice(codes, F.col("position") + 2, F.size(codes))
     return (
-        entries.withColumn("second", F.explode(later_codes))
+        _tiles(lists, frequent)
+        .withColumn("first", F.explode("firsts"))
+        .withColumn("second", F.explode("seconds"))
+        .where(F.col("first") < F.col("second"))
         .groupBy("first", "second")
         .agg(F.sum("sites").alias("sites_both"))
         .where(F.col("sites_both") >= min_sites)
@@ -51,15 +51,26 @@ def activity_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_rules(Registry.from_parquet(spark, data_dir).sites)
 
 
-def _without_rare_codes(lists: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Shorten overlong lists to their ``frequent`` codes; no other can be in a frequent pair."""
+def _tiles(lists: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Short lists of ``firsts`` and ``seconds``, whose products hold each list's pairs once.
+
+    An overlong list keeps its ``frequent`` codes, since no other can be in a frequent pair. It is
+    then cut into parts, and the pairs of its parts are spread over many tasks.
+    """
     is_long = F.size("codes") > LONG_LIST
-    shortened = (
+    parts = (
         lists.where(is_long)
-        .withColumn("list", F.sha2(F.to_json("codes"), 256))
-        .select("list", "sites", F.explode("codes").alias("code"))
+        .withColumns({"list": F.sha2(F.to_json("codes"), 256), "length": F.size("codes")})
+        .select("list", "sites", "length", F.explode("codes").alias("code"))
         .join(frequent, "code", "left_semi")
-        .groupBy("list", "sites")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .withColumn("parts", F.ceil(F.col("length") / LONG_LIST))
+        .groupBy("list", "sites", "parts", F.pmod(F.xxhash64("code"), F.col("parts")).alias("own"))
+        .agg(F.collect_list("code").alias("codes"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    return lists.where(~is_long).unionByName(shortened.drop("list"))
+    tile, tasks = ["list", "row", "column"], task_count(lists.sparkSession)
+    firsts = parts.selectExpr("list", "own AS row", "other AS column", "codes AS firsts", "sites")
+    seconds = parts.selectExpr("list", "other AS row", "own AS column", "codes AS seconds")
+    spread = firsts.repartition(tasks, *tile).join(seconds.repartition(tasks, *tile), tile)
+    whole = lists.where(~is_long).selectExpr("codes AS firsts", "codes AS seconds", "sites")
+    return whole.unionByName(spread.drop(*tile))

@@ -132,7 +132,7 @@ def _site_pairs(name_pairs: DataFrame, named: DataFrame, save: Save) -> DataFram
         company_a != company_b
     )
     half_expanded = salted_join(
-        name_pairs.join(sites_a, [_CITY, "name_a"]),
+        save(salted_join(name_pairs, sites_a, [_CITY, "name_a"])),
         sites_b.drop("site_b").distinct(),
         [_CITY, "name_b"],
     ).where(counts_once)

@@ -17,3 +17,10 @@ def test_a_garbled_list_counts_without_being_paired_in_full(spark):
         ("A", "B", 4, 3, 3, 0.75, 1.25),
         ("B", "A", 3, 4, 3, 1.0, 1.25),
     ]
+
+
+def test_a_long_list_of_frequent_codes_has_each_pair_once(spark):
+    codes = [str(number) for number in range(250)]
+    sites = [site(n, cnae_fiscal=None, cnae_fiscal_secundaria=",".join(codes)) for n in range(3)]
+    rules = rows_of(association_rules(table(spark, "estabelecimentos", sites)))
+    assert rules == sorted((a, b, 3, 3, 3, 1.0, 1.0) for a in codes for b in codes if a != b)
