@@ -1,8 +1,9 @@
 """Token ids from a vocabulary of the ``tokenizers`` library, for Arrow arrays of texts."""
 
+import os
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from siteroll.llm.word_cache import WordCache
-from siteroll.llm.words import list_array, offsets_of
+from siteroll.llm.words import list_array
 
 # Words are encoded this many to a call, each followed by a word that texts hardly ever have.
 _WORDS_PER_CALL, _SEPARATOR = 256, "\x01"
@@ -22,6 +23,8 @@ def text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.List
     Say ``by_word`` if the tokenizer drops white space and never looks across it. It then gives the
     same ids several times faster, since each distinct word is encoded once.
     """
+    # Spark runs a task on every core. The library's own threads would only add their memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -37,9 +40,13 @@ def text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.List
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    values = np.fromiter(chain.from_iterable(ids), np.int32)
-    return list_array(values, offsets_of([len(each) for each in ids]))
+    """The library's results take a hundred bytes per token, so only a few are held at a time."""
+    ids = [
+        np.int32(each.ids)
+        for some in batched(texts, 8)
+        for each in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    ]
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

@@ -27,6 +27,8 @@ class WordCache:
             self._clear()
         numbered = words.cast(pa.string()).dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        # The cache has just been copied, and Arrow would keep the old copy's pages.
+        pa.default_memory_pool().release_unused()
         return list_array(ids.values, ids.offsets.to_numpy()[bounds])
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
