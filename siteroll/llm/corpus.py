@@ -1,11 +1,15 @@
 """The corpus tables, and the steps with which most operators begin and end."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteroll.operators.joins import task_count
+from siteroll.storage.scratch import Save, scratch_tables
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
@@ -42,3 +46,10 @@ def keep_decided(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame
     kept = decide(keyed, carry=["row_key"]).where("kept").select("row_key")
     distinct = keyed.groupBy("row_key").agg(F.first("row").alias("row"))
     return distinct.join(kept, "row_key", "left_semi").select("row.*")
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
+    """Scratch tables for an operator that saves many small ones: a few waves of tasks write each."""
+    with scratch_tables(spark, purpose) as save:
+        yield lambda rows: save(rows.coalesce(task_count(spark)))

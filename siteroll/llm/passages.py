@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteroll.llm.chaining import align_chain, anchors_of, collinear_chains
-from siteroll.llm.corpus import read_table, texts_of
+from siteroll.llm.corpus import read_table, texts_of, working_tables
 from siteroll.llm.skew import join_groups
 from siteroll.llm.words import Words, gram_hashes, offsets_of, text_slices
 from siteroll.operators.joins import broadcast_if_small, key_filter
-from siteroll.storage.scratch import Save, materialize, scratch_tables
+from siteroll.storage.scratch import Save, materialize
 
 # An alignment may reach this many words of the source beyond the ends of its chain.
 MARGIN_WORDS = 96
@@ -76,7 +76,7 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     document don't count, nor do repeated rows. Other columns are ignored; no rows give no rows.
     """
     texts = texts_of(docs).dropna()
-    with scratch_tables(docs.sparkSession, "passages") as save:
+    with working_tables(docs.sparkSession, "passages") as save:
         schema = "seed long, doc_id long, at int, context int"
         seeds = texts.mapInArrow(partial(_sparse_seeds, matching=matching), schema)
         matches = _with_first_occurrences(seeds, save)
@@ -90,9 +90,8 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
             seeds = _with_texts(places, texts).mapInArrow(
                 partial(_dense_seeds, matching=matching), "seed long, doc_id long, at int"
             )
-            matches = _with_spans(_with_first_occurrences(seeds, save), found)
-            missed = matches.where(~_covered(matching.min_words))
-            found = found.unionByName(_aligned(missed, texts, dense, save))
+            missed = _missed_repeats(_with_first_occurrences(seeds, save), found, matching)
+            found = found.unionByName(save(_aligned(missed, texts, dense, save)))
         return materialize(found.distinct(), "repeated-passages")
 
 
@@ -117,7 +116,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_first_occurrences(seeds: DataFrame, save: Save) -> DataFrame:
     """The seeds that several documents have, with the ``source_id`` and ``source_at`` of the first."""
-    with scratch_tables(seeds.sparkSession, "seeds") as save_briefly:
+    with working_tables(seeds.sparkSession, "seeds") as save_briefly:
         seeds = save_briefly(seeds)
         # As one number, a place can be aggregated by hashing, where a struct would need a sort.
         place = F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("at")
@@ -171,6 +170,21 @@ def _doubtful_contexts(matches: DataFrame, found: DataFrame, matching: Matching)
     )
 
 
+def _missed_repeats(matches: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
+    """Matches of ``min_words`` words outside all passages: just enough to cover the same words.
+
+    Of those that start within one stretch of that length, the first and the last cover the others.
+    """
+    match = F.struct("at", "source_id", "source_at")
+    return (
+        _with_spans(matches.where("doc_id != source_id"), found)
+        .where(~_covered(matching.min_words))
+        .groupBy("doc_id", F.expr(f"at div {matching.min_words}"))
+        .agg(F.array(F.min(match), F.max(match)).alias("ends"))
+        .select("doc_id", F.inline("ends"))
+    )
+
+
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.join(key_filter(rows.select("doc_id"))(texts), "doc_id")
 
@@ -276,8 +290,8 @@ def _align(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
         yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
 
 
-def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> Iterator[tuple]:
-    """One document's passages, without those that lie inside another."""
+def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> list[tuple]:
+    """One document's passages, without those whose words the others cover."""
     # At this price for an edit, an alignment scores above zero only if it has the identity.
     penalty, passages = 1 / (1 - matching.min_identity), []
     for chain in chains:
@@ -288,8 +302,11 @@ def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> I
             if min(part.end - part.start, part.source_end - part.source_start) >= matching.min_words:
                 in_source = chain["source_id"], origin + part.source_start, origin + part.source_end
                 passages.append((part.start, part.end, *in_source, part.edits))
-    covered = 0
+    kept = []
     for passage in sorted(passages, key=lambda p: (p[0], -p[1], p[5], p[2], p[3])):
-        if passage[1] > covered:
-            covered = passage[1]
-            yield passage
+        start, end = passage[:2]
+        if not kept or end > kept[-1][1]:
+            while len(kept) > 1 and start <= kept[-2][1]:
+                kept.pop()
+            kept.append(passage)
+    return kept
