@@ -1,9 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. It works
-on everything that the stage before it kept. All but the last return rows of ``docs`` unchanged, with
-whatever columns these have; only ``doc_id``, ``text`` and ``source`` are read, and each may be null.
-A null text counts as the empty one, and an empty table gives an empty table.
+on everything that the stage before it kept. All but the last return rows of ``docs`` unchanged,
+with whatever further columns these have, under any names. Only ``doc_id``, ``text`` and ``source``
+are read, and each may be null. Texts of any length are read whole, a null text counts as the empty
+one, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,30 +20,44 @@ from siteroll.storage.tables import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the data folder's labels, rejects. Rows are independent."""
+    """Drop the texts that score below 0.7 with a classifier fitted on the data folder's labels.
+
+    Rows are judged one by one, so repeated rows share their fate. An empty text is scored too.
+    """
     return keep_good(docs, fit_on_tables(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: that with the largest id. Repeated rows are copies too."""
+    """Keep one row of each text: that with the largest id, a null id being the smallest.
+
+    Repeated rows are copies too, and so are all the empty texts.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of texts whose five-word shingles are 80% the same.
 
-    Texts without words all stay, and a repeated row stays once.
+    Texts without words all stay, and a repeated row stays once. A row without an id goes only if a
+    row with one has the very same shingles.
     """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one, and drop what the large ones have beyond their weight."""
+    """Interleave the sources, null being one, and drop the surplus of the large ones.
+
+    Sources are weighed by characters, and equal deadlines go to the name that sorts first. Repeated
+    rows each take their place.
+    """
     return mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into SentencePiece ids, and check that they decode to its text."""
+    """Turn every row into SentencePiece ids, and check that they decode to its text.
+
+    An empty text has no ids, and repeated rows each get a result row.
+    """
     return encode_pieces(docs, tokenizer_file(DEFAULT_MODEL))
 
 

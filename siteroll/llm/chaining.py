@@ -33,7 +33,8 @@ class Alignment(NamedTuple):
 
     def score(self, penalty: float) -> float:
         """The mean length of the two ranges, less ``penalty`` for each edit."""
-        return (self.end - self.start + self.source_end - self.source_start) / 2 - penalty * self.edits
+        words = self.end - self.start + self.source_end - self.source_start
+        return words / 2 - penalty * self.edits
 
 
 class PrefixMaxima:
@@ -122,7 +123,8 @@ def align_chain(
                 continue
             back, source_back, edits_back = _extend(words, source, x - 1, y - 1, -1, penalty)
             on, source_on, edits_on = _extend(words, source, x, y, 1, penalty)
-            part = Alignment(x - back, x + on, y - source_back, y + source_on, edits_back + edits_on)
+            edits = edits_back + edits_on
+            part = Alignment(x - back, x + on, y - source_back, y + source_on, edits)
             if parts and (whole := _joined(parts[-1], part, penalty)):
                 parts[-1] = whole
             else:
@@ -137,7 +139,8 @@ def _joined(first: Alignment, second: Alignment, penalty: float) -> Alignment |
     gap, source_gap = second.start - first.end, second.source_start - first.source_end
     edits = first.edits + second.edits + max(gap, source_gap, abs(gap - source_gap))
     whole = Alignment(first.start, second.end, first.source_start, second.source_end, edits)
-    return whole if whole.score(penalty) > max(first.score(penalty), second.score(penalty)) else None
+    better_part = max(first.score(penalty), second.score(penalty))
+    return whole if whole.score(penalty) > better_part else None
 
 
 def _extend(

@@ -1,8 +1,8 @@
 """What a task does in a chosen-path similarity join: sketch, branch and compare.
 
 See Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A set is
-sketched by its minwise tokens. A tree node picks some positions of the sketch, and sends each set to
-one child per position, named by its token there. Two sets share a token as often as they are
+sketched by its minwise tokens. A tree node picks some positions of the sketch, and sends each set
+to one child per position, named by its token there. Two sets share a token as often as they are
 similar, so with ``1 / threshold`` positions per node a similar pair keeps, on average, one common
 path at every depth, while dissimilar pairs lose theirs.
 """

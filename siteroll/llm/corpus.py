@@ -50,6 +50,6 @@ def keep_decided(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame
 
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
-    """Scratch tables for an operator that saves many small ones: a few waves of tasks write each."""
+    """For an operator that saves many small tables: only a few waves of tasks write each."""
     with scratch_tables(spark, purpose) as save:
         yield lambda rows: save(rows.coalesce(task_count(spark)))

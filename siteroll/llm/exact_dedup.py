@@ -40,9 +40,10 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 def group_copies(docs: DataFrame, carry: Sequence[str] = (), id_bytes: int = 12) -> DataFrame:
     """Every row's ``doc_id`` with ``keep_id``, ``group_size`` and ``kept``, and ``carry``.
 
-    Texts are equal when all their bytes are; a null text is the empty one. Of equal texts, that
-    with the largest id is kept. Repeated rows each count, and each get a result row. A null id is
-    smaller than any other. Other columns are ignored, and no rows give no rows.
+    Texts are equal when all their bytes are, however many; a null text is the empty one. Of equal
+    texts, that with the largest id is kept. Repeated rows each count, and each get a result row. A
+    null id is smaller than any other. Other columns are ignored, whatever their names, and no rows
+    give no rows.
     """
     recipes = chunk_recipes(docs, carry, id_bytes)
     totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")

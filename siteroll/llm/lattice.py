@@ -51,7 +51,7 @@ class Segmenter:
         keys[within] = _symbols("".join(text for text, _ in pieces.values()))
         self._lowest = keys.view(f"<U{self._depth}").ravel()
         self._highest = np.where(within, keys, _AFTER_ALL).view(f"<U{self._depth}").ravel()
-        self._verdicts = {}
+        self._tested = {}
 
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words in a row, and the offsets at which each word's begin and end."""
@@ -107,14 +107,14 @@ class Segmenter:
         are the model's segmentation of their text exactly if every two neighbours are its
         segmentation of theirs. So one edge into each position passes that test, and it is right.
         """
-        if len(self._verdicts) > 500_000:
-            self._verdicts.clear()
-        verdicts = self._verdicts
+        if len(self._tested) > 500_000:
+            self._tested.clear()
+        tested = self._tested
         for start, end, piece in edges:
             if arrival[end] == _UNREACHED:
                 pair = arrival[start] << 25 | piece
-                if (fits := verdicts.get(pair)) is None:
-                    fits = verdicts[pair] = self._stay_apart(arrival[start], piece)
+                if (fits := tested.get(pair)) is None:
+                    fits = tested[pair] = self._stay_apart(arrival[start], piece)
                 if fits:
                     arrival[end], origin[end] = piece, start
 

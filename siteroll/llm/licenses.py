@@ -86,8 +86,9 @@ def scan_licenses(
     A place is the ``word`` (counted from 0) at which a phrase starts, and its ``label``. A match
     is the first ``word`` of a block, a template's ``label``, and the ``containment``.
 
-    A null or empty text has no words. Ids may be null or repeated: every row gets the result of its
-    own text. Other columns are ignored, and no rows give no rows.
+    A text of any length is read whole; a null or empty one has no words. Templates that tie are all
+    reported. Ids may be null or repeated: every row gets the result of its own text. Other columns
+    are ignored, whatever their names, and no rows give no rows.
     """
     notices = [(label, words_of(text)) for label, texts in templates.items() for text in texts]
     if not (0 < threshold <= 1 and notices and all(words for _, words in notices)):

@@ -59,9 +59,11 @@ def schedule_sources(
     as the scarcest source allows, and rows within them are ``kept``. The slots of a source that
     has run out stay empty.
 
-    A null source is a source like any other. A source without a positive weight gets no slots, and
-    a weight without a source is ignored. Null texts are empty, ids may be null, and repeated rows
-    follow each other. No column can clash, and no rows give no rows.
+    Equal deadlines go to the source whose name sorts first. A null source is a source like any
+    other, and sorts last. A source without a positive weight gets no slots, and a weight without a
+    source is ignored. A null text is empty, and one longer than a block is not cut but uses up the
+    next blocks too. Ids may be null, and repeated rows follow each other. No column can clash, and
+    no rows give no rows.
     """
     spark = docs.sparkSession
     size = F.length(whole_text()) if size is None else size

@@ -1,14 +1,15 @@
 """Passages that repeat across documents, exactly or with edits, by seeding, chaining and aligning.
 
 1. A *seed* is a run of words whose hash is the least in some window of such runs, so equal passages
-   choose equal seeds. Each occurrence of a seed is joined to its first one in the corpus. That makes
-   as many matches as occurrences, however common the seed.
+   choose equal seeds. Each occurrence of a seed is joined to its first one in the corpus. That
+   makes as many matches as occurrences, however common the seed.
 2. The matches of two documents are ordered into collinear chains (see ``chaining``).
 3. The earlier document's words around each chain go to the later document, where they are aligned.
 
 A seed's first occurrence may lie in a document that has only a part of the passage, and so hide the
-document that has all of it. Wherever a long context repeats and no passage has been found, the steps
-run once more with every run of ``min_words`` words as a seed. Hence no exact repeat is missed.
+document that has all of it. Wherever a long context repeats and no passage has been found, the
+steps run once more with every run of ``min_words`` words as a seed. Hence no exact repeat is
+missed.
 """
 
 from collections.abc import Iterator
@@ -72,8 +73,10 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     to Z in lower case. Passages with different sources may overlap. Of any ``min_words`` words in a
     row that an earlier document has too, at least ``context_words`` lie in a passage.
 
-    Null, empty and short texts have no passages, nor do rows without an id. Repeats within a
-    document don't count, nor do repeated rows. Other columns are ignored; no rows give no rows.
+    Texts of any length are searched whole. Null, empty and short ones have no passages, nor do rows
+    without an id. Repeats within a document don't count, nor do repeated rows. Of sources that tie,
+    that with fewer edits is named, and then the smaller id. Other columns are ignored, whatever
+    their names, and no rows give no rows.
     """
     texts = texts_of(docs).dropna()
     with working_tables(docs.sparkSession, "passages") as save:
@@ -115,7 +118,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_first_occurrences(seeds: DataFrame, save: Save) -> DataFrame:
-    """The seeds that several documents have, with the ``source_id`` and ``source_at`` of the first."""
+    """The seeds that several documents have, with the first's ``source_id`` and ``source_at``."""
     with working_tables(seeds.sparkSession, "seeds") as save_briefly:
         seeds = save_briefly(seeds)
         # As one number, a place can be aggregated by hashing, where a struct would need a sort.
@@ -201,7 +204,9 @@ def _covered(words: int, at: Column | None = None) -> Column:
     return F.exists("spans", lambda span: (span.start_word <= at) & (at + words <= span.end_word))
 
 
-def _sparse_seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+def _sparse_seeds(
+    batches: Iterator[pa.RecordBatch], matching: Matching
+) -> Iterator[pa.RecordBatch]:
     window = matching.window
     for batch in text_slices(batches):
         words = Words(batch["text"])
@@ -252,7 +257,7 @@ def _word_codes(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """Each chain with the source's words from position ``origin`` on, which its anchors refer to."""
+    """Each chain with the source's words from ``origin`` on, which its anchors refer to."""
     for batch in text_slices(batches):
         distinct = batch["text"].dictionary_encode()
         codes, rows = _word_codes(distinct.dictionary), []
@@ -299,7 +304,8 @@ def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> l
         anchors = [anchor for anchor in anchors if anchor[0] + anchor[2] <= len(words)]
         source, origin = memoryview(chain["source"]).cast("I"), chain["origin"]
         for part in align_chain(words, source, anchors, matching.seed_words, penalty):
-            if min(part.end - part.start, part.source_end - part.source_start) >= matching.min_words:
+            length = min(part.end - part.start, part.source_end - part.source_start)
+            if length >= matching.min_words:
                 in_source = chain["source_id"], origin + part.source_start, origin + part.source_end
                 passages.append((part.start, part.end, *in_source, part.edits))
     kept = []

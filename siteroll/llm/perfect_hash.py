@@ -31,7 +31,7 @@ def slots_of(keys: np.ndarray, pilots: np.ndarray, key_count: int) -> np.ndarray
 
 
 def find_pilots(keys: np.ndarray) -> np.ndarray:
-    """Pilots for distinct 64-bit keys. Large buckets are placed first, while most slots are free."""
+    """Pilots for distinct 64-bit keys. Large buckets go first, while most slots are free."""
     if len(np.unique(keys)) < len(keys):
         raise ValueError("the keys of a perfect hash must be distinct")
     buckets = buckets_of(keys, len(keys))

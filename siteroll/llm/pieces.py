@@ -110,9 +110,11 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Every row's ``doc_id`` with its ``ids``, their number ``n_tokens``, and ``round_trip``.
 
     ``round_trip`` tells whether the ids decode to exactly the text, which they don't if the model's
-    normalization changed it. A null or empty text has no ids, and invalid UTF-8 is read as U+FFFD.
-    Rows are independent, so ids may be null or repeated. Other columns are ignored, and no rows
-    give no rows. The model is read where the job is submitted, and travels with it.
+    normalization changed it. The model is read where the job is submitted, and travels with it.
+
+    A text of any length is encoded whole; a null or empty one has no ids, and invalid UTF-8 is read
+    as U+FFFD. Merges that tie are made from the left. Rows are independent, so ids may be null or
+    repeated. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     model = Path(model_path).read_bytes()
 

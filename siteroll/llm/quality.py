@@ -63,9 +63,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: AttentionNetwork) -> DataFrame:
     """Every row's ``doc_id`` with its ``score``, and the ``attention`` that each passage got.
 
-    The score lies between 0 and 1 and depends on the whole text and nothing else. A null text is
-    the empty one, which is one passage without words. Rows are independent, so ids may be null or
-    repeated. Other columns are ignored, and no rows give no rows.
+    The score lies between 0 and 1 and depends on the whole text, however long, and nothing else. A
+    null text is the empty one, which is one passage without words. Rows are independent, so ids may
+    be null or repeated. Other columns are ignored, whatever their names, and no rows give no rows.
     """
     schema = "doc_id long, score double, attention array<double>"
     return texts_of(docs).mapInArrow(partial(_scores, model=model), schema)

@@ -73,8 +73,9 @@ def scan_versions(
     A finding is a ``kind`` with a ``start`` and an exclusive ``end`` in code points. They are
     ordered by start, then as the rules are. The ledger in ``ledger_dir`` is made or extended.
 
-    A null text is the empty one, and has no findings. Keys may be null or repeated: every row gets
-    the findings of its own text. Other columns are ignored, and no rows give no rows.
+    A text of any length is scanned whole; a null one is empty, and has no findings. Keys may be
+    null or repeated: every row gets the findings of its own text. Other columns are ignored,
+    whatever their names, and no rows give no rows.
     """
     spark = versions.sparkSession
     ledger = StoredTable(spark, ledger_dir)

@@ -162,9 +162,10 @@ def write_token_store(
     A shard takes about ``shard_bytes`` of text. See ``text_encoder`` for ``by_word``. Every file
     appears all at once and the manifest last, so tasks can be retried and no half store is opened.
 
-    A null or empty text is stored as the end id alone. A row without an id has no key and is left
-    out. Of rows with the same id, that with the smallest text is stored. Other columns are ignored,
-    and no rows give an empty store.
+    A text of any length is stored whole, in one shard; a null or empty one is the end id alone. A
+    row without an id has no key and is left out. Of rows with the same id, that with the smallest
+    text is stored. Other columns are ignored, whatever their names, and no rows give an empty
+    store.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)

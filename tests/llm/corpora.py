@@ -22,7 +22,8 @@ def prose(seed: int, words: int) -> str:
     """A text that shares no run of words with that of another seed."""
     random = Random(seed)
     syllables = "an er in on the ka lo mi ru sé ção ü".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: int, edits: int) -> str:

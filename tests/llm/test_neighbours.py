@@ -69,5 +69,6 @@ def test_odd_vectors(spark, usable):
     rows += [(None, [9, 9])] + [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, [-1, -1, 5])] * usable
     vectors = vectors_of(spark, rows)
     index = ForestIndex.build(vectors, k=20)
-    expected = [(1, 1, 2, 3), (1, 2, 3, -3), (2, 1, 1, 3), (2, 2, 3, -3), (3, 1, 1, -3), (3, 2, 2, -3)]
+    expected = [(1, 1, 2, 3), (1, 2, 3, -3), (2, 1, 1, 3), (2, 2, 3, -3)]
+    expected += [(3, 1, 1, -3), (3, 2, 2, -3)]
     assert rows_of(index.search(vectors, index.calibrate(vectors)[0])) == expected * usable

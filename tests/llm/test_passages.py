@@ -61,7 +61,8 @@ def test_the_query_is_sound_and_complete(spark, sample_dir):
 
 def test_edits_gaps_and_odd_rows(spark):
     words = prose(9, 300).split()
-    fuzzy = [*words[:40], "new", *words[41:90], *words[93:150], *prose(10, 25).split(), *words[150:]]
+    fuzzy = [*words[:40], "new", *words[41:90], *words[93:150]]
+    fuzzy += [*prose(10, 25).split(), *words[150:]]
     rows = [
         *ODD_ROWS,
         (20, f"{prose(11, 30)} {' '.join(words)}"),

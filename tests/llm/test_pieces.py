@@ -27,7 +27,8 @@ def model_path():
 
 def tangled_texts() -> list[str]:
     random = Random(7)
-    parts = [*"aaeeinst-=*.\n\t0é中😀▁\x00", " ", "  ", " " * 9, "the", "ing", "tion", "<s>", "<0x41>"]
+    parts = [*"aaeeinst-=*.\n\t0é中😀▁\x00", " ", "  ", " " * 9]
+    parts += ["the", "ing", "tion", "<s>", "<0x41>"]
     return ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(3000)]
 
 

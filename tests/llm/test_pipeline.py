@@ -13,7 +13,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 ODD_IDS = [doc_id for doc_id, _ in ODD_ROWS]
 
 
-def test_each_stage_decides_on_what_the_one_before_it_kept(spark, sample_dir, tmp_path, monkeypatch):
+def test_each_stage_decides_on_what_the_last_one_kept(spark, sample_dir, tmp_path, monkeypatch):
     encoded = rows_of(corpus_pipeline.run(spark, sample_dir, tmp_path), "doc_id", "ids")
     docs = read_table(spark, sample_dir, "documents")
     tables = [docs, *(StoredTable(spark, f"{tmp_path}/{name}").read() for name in STAGES)][:-1]

@@ -75,7 +75,7 @@ def test_odd_rows_are_scored_and_filtered_alike(spark, model):
 
 
 @pytest.mark.parametrize(("labels", "kept"), [([], 2), ([(1, 1)], 2), ([(1, 0)], 0)])
-def test_labels_of_one_kind_give_a_constant_verdict(spark, labels, kept):
+def test_labels_of_one_kind_give_a_constant_answer(spark, labels, kept):
     docs = documents(spark, [(1, "one"), (2, "two")])
     assert keep_good(docs, fit_quality(docs, labels_of(spark, labels))).count() == kept
 

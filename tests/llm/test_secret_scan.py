@@ -41,7 +41,8 @@ def test_the_query_matches_plain_regular_expressions(spark, sample_dir):
 
 def test_odd_rows_and_tangled_matches(spark, tmp_path):
     random = Random(1)
-    parts = [*"token ToKeN toKen api_key = : ' \" abc x 😀 é \n".split(" "), " ", HEX, ACCESS, "AKIA"]
+    parts = "token ToKeN toKen api_key = : ' \" abc x 😀 é \n".split(" ")
+    parts += [" ", HEX, ACCESS, "AKIA"]
     rows = [(100 + n, "".join(random.choices(parts, k=40))) for n in range(300)]
     rows += [*ODD_ROWS, (50, "token=token: abcdefg"), (50, f"{HEX} " * 20_000), (None, HEX)]
     scanned = scan_versions(documents(spark, rows), tmp_path, rules=BASE_RULES)
