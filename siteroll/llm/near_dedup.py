@@ -1,9 +1,10 @@
 """Classes of near duplicates, by a chosen-path similarity join over MinHash sketches.
 
 Documents with equal shingle sets are represented by one of them. The representatives descend
-several independent trees (see ``chosen_path``), a few levels per shuffle. A node that fits in a task
-is a leaf, in which all sketches are compared; a larger one branches on. What the sketches suggest is
-confirmed on the full sets, so no link is false. Classes are the connected components of the links.
+several independent trees (see ``chosen_path``), a few levels per shuffle. A node that fits in a
+task is a leaf, in which all sketches are compared; a larger one branches on. What the sketches
+suggest is confirmed on the full sets, so no link is false. Classes are the connected components of
+the links.
 
 A large group of near copies would never branch into small nodes, and has quadratically many similar
 pairs. So a first, cheap pass over two trees gives each set a *label*, the class found so far, and
@@ -18,22 +19,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteroll.graph.components import connected_components
 from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
-from siteroll.llm.corpus import keep_decided, read_table, texts_of
+from siteroll.llm.corpus import keep_decided, read_table, texts_of, working_tables
 from siteroll.llm.skew import join_groups
 from siteroll.llm.words import cut_bytes, list_array, offsets_of, text_bytes, text_slices
 from siteroll.operators.joins import broadcast_if_small
-from siteroll.storage.scratch import Save, materialize, scratch_tables
+from siteroll.storage.scratch import Save, materialize
 
 # A node is a leaf if its sets weigh no more than this. A set weighs its shingles, and at least
 # MIN_WEIGHT, which bounds both a leaf's bytes and its pairs.
 LEAF_WEIGHT, MIN_WEIGHT = 500_000, 1_000
 _FIRST_PASS_TREES = 2
+# A node whose outsiders fill at most so many leaves is cheaper to compare in tiles than to branch.
+_TILED_LEAVES = 4
 
 
 def similarity_classes(
@@ -47,15 +50,16 @@ def similarity_classes(
     Words are split at ASCII white space, with A to Z in lower case. ``component_id`` is the
     smallest id that a chain of similar texts leads to, and that row is ``kept``.
 
-    A text that is null or has no words is linked with nothing. Repeated rows each get a result row.
+    Texts of any length are compared whole, and a pair exactly at the threshold is similar. A text
+    that is null or has no words is linked with nothing. Repeated rows each get a result row.
     Classes are named by ids, so different texts under one id may join their classes; a row without
     an id joins only the class of an equal set, and is kept otherwise. Other columns are ignored,
-    and no rows give no rows.
+    whatever their names, and no rows give no rows.
     """
     texts = texts_of(docs, carry)
     added = StructType.fromDDL("n_shingles long, set_digest binary, sketch binary")
     schema = StructType([*texts.drop("text").schema, *added])
-    with scratch_tables(docs.sparkSession, "near-duplicates") as save:
+    with working_tables(docs.sparkSession, "near-duplicates") as save:
         rows = save(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
         sets = save(
             rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -92,7 +96,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Join:
-    """The passes of one join. A *member* is a row of ``node``, ``doc_id``, ``label``, ``weight``."""
+    """The passes of one join. A *member* has ``node``, ``doc_id``, ``label`` and ``weight``."""
 
     def __init__(
         self, texts: DataFrame, sets: DataFrame, similarity: Similarity, leaf: int, save: Save
@@ -117,7 +121,7 @@ class _Join:
             if large.isEmpty():
                 break
             large = self._save(self._with_main_class(large))
-            stops = (F.col("outside") <= self._leaf) | F.lit(step == MAX_STEPS)
+            stops = (F.col("outside") <= _TILED_LEAVES * self._leaf) | F.lit(step == MAX_STEPS)
             # Nodes around the same class overlap heavily, so they are pooled.
             crowds.append(large.where(stops).withColumn("node", F.xxhash64("main_label")))
             branching = large.where(~stops)
@@ -143,7 +147,7 @@ class _Join:
         """The members, with ``node_weight``, of the nodes a step below that have several labels."""
         descend = partial(_descend, similarity=self._similarity)
         schema = "node long, doc_id long, label long, weight long"
-        with scratch_tables(frontier.sparkSession, "tree-nodes") as save:
+        with working_tables(frontier.sparkSession, "tree-nodes") as save:
             members = save(self._labelled(frontier).mapInArrow(descend, schema))
             nodes = members.groupBy("node").agg(
                 F.count("*").alias("group_size"),
@@ -154,7 +158,7 @@ class _Join:
             return self._save(join_groups(members, mixed, ["node"]).drop("group_size"))
 
     def _with_main_class(self, members: DataFrame) -> DataFrame:
-        """Add each node's heaviest ``main_label``, and the weights ``inside`` and ``outside`` it."""
+        """Add each node's heaviest ``main_label`` and the weights ``inside`` and ``outside`` it."""
         members = members.select("node", "doc_id", "label", "weight")
         totals = F.sum("weight").alias("weight"), F.count("*").alias("sets")
         heaviest = F.max(F.struct("weight", "label"))
@@ -197,28 +201,39 @@ class _Join:
         )
         return _tiles(paired, F.least("own", "other"), F.greatest("own", "other"))
 
-    def _link(self, tiles: DataFrame) -> None:
-        """Compare the sets within each tile, and bring the labels up to date with their links.
+    def _pooled(self, groups: DataFrame) -> DataFrame:
+        """The ``group``, ``doc_id`` and ``label`` of the sets that are to be compared in full.
 
-        Different trees mostly suspect the same groups, so a full set travels about once.
+        Different trees suspect overlapping groups. Those with the same first member become one, if
+        that fits in a task, so a full set travels a few times and not once per tree.
         """
+        first, group = F.col("members.doc_id")[0], F.xxhash64("members")
+        rows = groups.withColumns({"first": first, "group": group}).repartition("first")
+        turn = F.row_number().over(Window.partitionBy("first", "doc_id").orderBy("group"))
+        weight = F.when(turn == 1, F.greatest("n_shingles", F.lit(MIN_WEIGHT)))
+        fits = F.sum("weight").over(Window.partitionBy("first")) <= 2 * self._leaf
+        return (
+            rows.select("first", "group", F.inline("members"))
+            .withColumn("weight", weight)
+            .withColumn("group", F.when(fits, F.col("first")).otherwise(F.col("group")))
+            .dropDuplicates(["first", "group", "doc_id"])
+            .select("group", "doc_id", "label")
+        )
+
+    def _link(self, tiles: DataFrame) -> None:
+        """Compare the sets within each tile, and bring the labels up to date with their links."""
         similarity = self._similarity
         sketches = tiles.join(self._labelled(self._sets), "doc_id")
-        suspects = self._save(
-            _gathered(sketches, "tile", "doc_id", "label", "n_shingles", "sketch")
-            .mapInArrow(
-                partial(_suspects, similarity=similarity),
-                "members array<struct<doc_id: long, label: long>>",
-            )
-            .distinct()
-            .select(F.xxhash64("members").alias("group"), "members")
-            .select("group", F.inline("members"))
-        )
+        gathered = _gathered(sketches, "tile", "doc_id", "label", "n_shingles", "sketch")
+        schema = "members array<struct<doc_id: long, label: long, n_shingles: long>>"
+        suspects = gathered.mapInArrow(partial(_suspects, similarity=similarity), schema)
+        suspects = self._save(self._pooled(suspects.distinct()))
         wanted = broadcast_if_small(suspects.select("doc_id").distinct())
         full_sets = self._texts.join(wanted, "doc_id", "left_semi").mapInArrow(
             partial(_full_sets, similarity=similarity), "doc_id long, shingles binary"
         )
-        groups = _gathered(suspects.join(full_sets, "doc_id"), "group", "doc_id", "label", "shingles")
+        members = suspects.join(full_sets, "doc_id")
+        groups = _gathered(members, "group", "doc_id", "label", "shingles")
         links = groups.mapInArrow(partial(_confirm, similarity=similarity), "src long, dst long")
         self._links.append(self._save(links))
         components = connected_components(reduce(DataFrame.union, self._links), self._save)
@@ -270,7 +285,9 @@ def _descend(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
         yield pa.record_batch({"node": nodes, **members, "weight": weights})
 
 
-def _suspects(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _suspects(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     for members, tiles in map(_unpacked, batches):
         labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
         tokens = _token_matrix(members["sketch"])
@@ -280,7 +297,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
             for rows in similarity.suspect_groups(labels[tile], sizes[tile], tokens[tile])
         ]
         if groups:
-            chosen = members.select(["doc_id", "label"]).take(np.concatenate(groups))
+            chosen = members.drop_columns("sketch").take(np.concatenate(groups))
             lists = list_array(chosen.to_struct_array(), offsets_of(list(map(len, groups))))
             yield pa.record_batch({"members": lists})
 
