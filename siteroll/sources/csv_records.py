@@ -2,15 +2,22 @@
 
 Spark's reader splits a file only if no quoted field holds a line break, because it can't tell where
 a record starts in the middle of one that does. Here every line is classified on its own, by whether
-it would end inside a quoted field if it began outside of one, and if it began inside. Chaining
-those answers, first over each block's lines and then over the blocks, tells where the records
-begin.
+it would end inside a quoted field if it began outside of one, and if it began inside. A first scan
+chains those answers over the blocks, which tells how each block begins. The second can then put the
+records together where their lines lie, so the lines are never shuffled or sorted.
 
 A record ends at a line feed, with or without a carriage return. A field is quoted only if it starts
 with a quote; any other quote is ordinary text.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Quoted text, in which a doubled quote reads as the end of one run and the start of the next.
@@ -18,6 +25,13 @@ _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = rf'{_QUOTED}(?!")[^,]*+'
 _ENDS_INSIDE = rf'\A(?:{_FIELD},)*+{_QUOTED}"[^"]*+\z'
 _TEXT_AFTER_CLOSING = rf'\A{_QUOTED}(?!"|,|\r?\z)'
+_NEVER_CLOSED = "a quote is never closed"
+
+# A file, and the offset of one of its splits.
+_Block = tuple[str, int]
+_PIECES = (
+    "file string, block long, row long, value string, starts_inside boolean, ends_inside boolean"
+)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -28,16 +42,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     names = spark.read.csv(str(path), header=True, multiLine=True, escape='"').columns
     lines = spark.read.text(str(path), lineSep="\n").select(_position().alias("at"), "value")
-    # With four times as many tasks as the scan has, few of them get more than one block.
-    tasks = 4 * max(lines.rdd.getNumPartitions(), 1)
-    by_block = lines.select("at.*", "value").repartition(tasks, "file", "block")
-    records = _whole_records(_with_states(by_block))
+    lines = _with_effects(lines.select("at.*", "value"))
+    continued = _continued_blocks(lines)
+    records = lines.drop("row").mapInArrow(partial(_join_lines, continued=continued), _PIECES)
+    if continued:
+        records = _across_blocks(records)
 
     text = F.regexp_replace("value", r"\r\z", "")
     split = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     fields = (_unquoted(F.get("fields", number)).alias(name) for number, name in enumerate(names))
     is_data = (
-        F.when(~F.col("is_header"), text != "")
+        F.when((F.col("block") > 0) | (F.col("row") > 0), text != "")
         .when(F.transform(split, _header_name) == F.lit(names), False)
         .otherwise(_failure("the header differs from that of the other files"))
     )
@@ -54,66 +69,114 @@ def _position() -> Column:
     )
 
 
-def _with_states(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``ends_inside`` a quoted field, and whether it ``starts_inside``.
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Add what each line does to the state of being inside a quoted field.
 
-    A line either ``sets`` that state whatever it was, or keeps it, or ``flips`` it.
+    It either ``sets`` that state whatever it was, or keeps it, or ``flips`` it. It ``runs_on`` if,
+    begun inside, it has text after the closing quote.
     """
-    from_outside = F.col("value").rlike(_ENDS_INSIDE)
-    from_inside = F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE)
-    in_block = Window.partitionBy("file", "block").orderBy("row")
+    has_quote, continued = F.col("value").contains('"'), F.concat(F.lit('"'), "value")
+    from_outside = has_quote & F.col("value").rlike(_ENDS_INSIDE)
+    from_inside = ~has_quote | continued.rlike(_ENDS_INSIDE)
+    return lines.withColumns(
+        {
+            "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
+            "flips": (from_outside & ~from_inside).cast("int"),
+            "runs_on": has_quote & continued.rlike(_TEXT_AFTER_CLOSING),
+        }
+    )
+
+
+def _continued_blocks(lines: DataFrame) -> set[_Block]:
+    """The blocks that begin inside a quoted field: at most the splits that Spark has listed."""
+    setting_row = F.when(F.col("sets").isNotNull(), F.col("row"))
+    blocks = lines.groupBy("file", "block").agg(
+        F.max_by("sets", setting_row).alias("sets"),
+        F.coalesce(F.max(setting_row), F.lit(-1)).alias("set_at"),
+        F.collect_list(F.when(F.col("flips") == 1, F.col("row"))).alias("flipped_at"),
+    )
+    flips = F.size(F.filter("flipped_at", lambda row: row > F.col("set_at")))
     in_file = Window.partitionBy("file").orderBy("block")
-    effects = {
-        "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
-        "flips": (from_outside & ~from_inside).cast("int"),
-    }
-    lines = _chained(lines.withColumns(effects), in_block)
-    whole_block = (F.max_by(name, "row").alias(name) for name in effects)
-    blocks = _chained(lines.groupBy("file", "block").agg(*whole_block), in_file)
-    block_end = F.coalesce("sets", "flips")
-    left_open = (block_end == 1) & F.lead("block").over(in_file).isNull()
-    entry = F.lag(block_end, 1, 0).over(in_file)
-    entry = F.when(left_open, _failure("a quote is never closed")).otherwise(entry)
-    end = F.coalesce("sets", (F.col("entry") + F.col("flips")) % 2)
-    entries = blocks.select("file", "block", entry.alias("entry"))
-    return lines.join(entries, ["file", "block"]).select(
-        *("file", "block", "row", "value"),
-        (end == 1).alias("ends_inside"),
-        (F.coalesce(F.lag(end).over(in_block), "entry") == 1).alias("starts_inside"),
-        ((F.col("block") == 0) & (F.row_number().over(in_block) == 1)).alias("is_header"),
+    last_set = F.last(F.col("sets") + F.col("flips") + F.col("all_flips"), True).over(in_file)
+    left_open = (F.col("end") == 1) & F.lead("block").over(in_file).isNull()
+    entry = F.lag("end", 1, 0).over(in_file)
+    states = (
+        blocks.select("file", "block", "sets", flips.alias("flips"))
+        .withColumn("all_flips", F.sum("flips").over(in_file))
+        .withColumn("end", (F.coalesce(last_set, F.lit(0)) + F.col("all_flips")) % 2)
+        .withColumn("entry", F.when(left_open, _failure(_NEVER_CLOSED)).otherwise(entry))
+    )
+    return set(map(tuple, states.where("entry = 1").select("file", "block").collect()))
+
+
+def _join_lines(
+    batches: Iterator[pa.RecordBatch], continued: set[_Block]
+) -> Iterator[pa.RecordBatch]:
+    """The records of each block, numbered from 0. Its first and its last may be mere pieces."""
+    for block, runs in groupby(_cut_at_blocks(batches), _block_of):
+        inside, row, held = block in continued, 0, []
+        for run in runs:
+            lines = pa.concat_batches([*held, run])
+            ends_inside = _ends_inside(lines, inside)
+            # A forgotten quote would otherwise swallow all the records up to the next quoted field.
+            if np.array(lines["runs_on"])[np.append(inside, ends_inside[:-1])].any():
+                raise ValueError(f"{_NEVER_CLOSED} in {block[0]}")
+            bounds = np.append(0, np.flatnonzero(~ends_inside) + 1)
+            if len(bounds) > 1:
+                yield _pieces(lines, bounds, row, inside, left_open=False)
+                inside, row = False, row + len(bounds) - 1
+            held = [lines[bounds[-1] :]]
+        if unfinished := len(held[0]):
+            yield _pieces(held[0], np.array([0, unfinished]), row, inside, left_open=True)
+
+
+def _cut_at_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block"))
+        cuts = np.flatnonzero(pc.or_(*changes)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+
+def _block_of(lines: pa.RecordBatch) -> _Block:
+    return lines["file"][0].as_py(), lines["block"][0].as_py()
+
+
+def _ends_inside(lines: pa.RecordBatch, starts_inside: bool) -> np.ndarray:
+    sets, flips = lines["sets"].fill_null(-1).to_numpy(), np.cumsum(lines["flips"].to_numpy())
+    last_set = np.maximum.accumulate(np.where(sets < 0, -1, np.arange(len(sets))))
+    return (np.where(last_set < 0, starts_inside, (sets + flips)[last_set]) + flips) % 2 == 1
+
+
+def _pieces(
+    lines: pa.RecordBatch, bounds: np.ndarray, first_row: int, starts_inside: bool, left_open: bool
+) -> pa.RecordBatch:
+    """One row for the lines between each two ``bounds``."""
+    numbers, values = np.arange(len(bounds) - 1), lines["value"]
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+    return pa.record_batch(
+        {
+            **{name: lines[name][: len(numbers)] for name in ("file", "block")},
+            "row": first_row + numbers,
+            "value": pc.binary_join(lists, pa.scalar("\n", values.type)),
+            "starts_inside": (numbers == 0) & starts_inside,
+            "ends_inside": np.full(len(numbers), left_open),
+        }
     )
 
 
-def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each step's ``sets`` and ``flips`` by those of all the steps up to it together."""
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    flips = F.col("flips")
-    last_set = F.last(F.col("sets") + flips, ignorenulls=True).over(so_far)
-    steps = steps.withColumn("flips", F.sum(flips).over(so_far) % 2)
-    return steps.withColumn("sets", (last_set + flips) % 2)
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join up the lines of each record that has several, under the place of its first."""
-    starts_inside, ends_inside = F.col("starts_inside"), F.col("ends_inside")
-    single = lines.where(~starts_inside & ~ends_inside).drop("starts_inside", "ends_inside")
-    parts = lines.where(starts_inside | ends_inside)
-
-    first = F.when(~starts_inside, F.struct("block", "row", "is_header"))
-    in_block = Window.partitionBy("file", "block").orderBy("row")
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.groupBy("file", "block").agg(F.max(F.max(first)).over(earlier).alias("carried"))
-    # A forgotten quote would otherwise swallow all the records up to the next quoted field.
-    runs_on = starts_inside & F.concat(F.lit('"'), "value").rlike(_TEXT_AFTER_CLOSING)
-    value = F.when(runs_on, _failure("a quote is never closed")).otherwise(F.col("value"))
-    ordered = F.sort_array(F.collect_list(F.struct("block", "row", value.alias("value"))))
+def _across_blocks(pieces: DataFrame) -> DataFrame:
+    """Join up the records that cross borders. Only their pieces move, at most two of each block."""
+    is_piece = F.col("starts_inside") | F.col("ends_inside")
+    first = F.when(~F.col("starts_inside"), F.struct("block", "row"))
+    ordered = F.sort_array(F.collect_list(F.struct("block", "value")))
     joined = (
-        parts.join(carried, ["file", "block"])
-        .withColumn("first", F.coalesce(F.max(first).over(in_block), "carried"))
+        pieces.where(is_piece)
+        .withColumn("first", F.max(first).over(Window.partitionBy("file").orderBy("block", "row")))
         .groupBy("file", "first")
         .agg(F.array_join(ordered["value"], "\n").alias("value"))
+        .select("file", "first.*", "value")
     )
-    return single.unionByName(joined.select("file", "first.*", "value"))
+    return pieces.where(~is_piece).select(*joined.columns).union(joined)
 
 
 def _unquoted(field: Column) -> Column:

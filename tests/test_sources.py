@@ -68,11 +68,19 @@ def test_large_files_with_line_feeds_in_fields_are_split(
     assert len({row.source_pos.block for row in read}) > 5
 
 
+def test_csv_lines_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('a,b\n"one\ntwo",3\n')
+    csv_records.read_csv(spark, tmp_path).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("batch_rows", ["2", "10000"])
 @pytest.mark.parametrize("block_bytes", ["20", "1m"])
 def test_breaks_and_quotes_in_an_ignored_column_change_nothing(
-    spark, tmp_path, configure, block_bytes
+    spark, tmp_path, configure, block_bytes, batch_rows
 ):
     configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     remarks = [
         *('"a\r9,99,4,x"', '"ver nota\rrua A, 10, fundos"', 'tubo 3" novo', '"\n,4,99,BA,9\n\n"'),
         *('"x\n"",""\n"', '5" ou 6"', '"dito" assim', '",\n,"', "solto\r", '"fim\r\n"'),
