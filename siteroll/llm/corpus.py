@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroll.operators.joins import task_count
-from siteroll.storage.scratch import Save, scratch_tables
+from siteroll.operators.joins import is_small, task_count
+from siteroll.storage.scratch import Save, materialize, scratch_tables
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,12 +40,20 @@ def row_key() -> Column:
 def keep_decided(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
     """The rows of ``docs``, with all their columns, that an operator marks as ``kept``.
 
-    Of several rows with the same id and text, one stays.
+    Of several rows with the same id and text, one stays. Only the keys that lose a row are joined
+    back: if they measure small the texts don't move at all, and otherwise once.
     """
     keyed = docs.select("doc_id", "text", row_key().alias("row_key"), F.struct("*").alias("row"))
-    kept = decide(keyed, carry=["row_key"]).where("kept").select("row_key")
-    distinct = keyed.groupBy("row_key").agg(F.first("row").alias("row"))
-    return distinct.join(kept, "row_key", "left_semi").select("row.*")
+    totals = F.max("kept").alias("kept"), F.count("*").alias("rows")
+    decisions = decide(keyed, carry=["row_key"]).groupBy("row_key").agg(*totals)
+    losing = materialize(decisions.where("NOT kept OR rows > 1"), "dropped-rows")
+    placed = F.broadcast if is_small(losing.select("row_key.*")) else lambda keys: keys
+    kept = keyed.join(placed(losing.select("row_key")), "row_key", "left_anti").select("row")
+    repeated = losing.where("kept").select("row_key")
+    if not repeated.isEmpty():
+        copies = keyed.join(placed(repeated), "row_key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["row_key"]).select("row"))
+    return kept.select("row.*")
 
 
 @contextmanager

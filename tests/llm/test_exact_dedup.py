@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from siteroll.llm import skew
@@ -8,6 +9,7 @@ from siteroll.llm.exact_dedup import (
     exact_duplicates,
     group_copies,
 )
+from siteroll.operators import joins
 from tests.builders import rows_of
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
@@ -45,7 +47,12 @@ def test_an_insertion_changes_only_the_chunks_around_it(spark):
     assert len(recipes[1]) > 20 and len(set(recipes[1]) - set(recipes[2])) <= 2
 
 
-def test_one_row_of_each_text_stays_even_under_a_repeated_id(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_one_row_of_each_text_stays_even_under_a_repeated_id(
+    spark, configure, monkeypatch, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     docs = documents(spark, [(1, "a"), (1, "b"), (2, "a"), (2, "a"), (None, "c"), (3, None)])
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
