@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from siteroll.graph.components import connected_components
 from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
 from siteroll.llm.corpus import keep_decided, read_table, texts_of, working_tables
-from siteroll.llm.skew import join_groups
+from siteroll.llm.skew import PROBE_ODDS, join_groups, with_totals
 from siteroll.llm.words import cut_bytes, list_array, offsets_of, text_bytes, text_slices
 from siteroll.operators.joins import broadcast_if_small
 from siteroll.storage.scratch import Save, materialize
@@ -147,15 +147,12 @@ class _Join:
         """The members, with ``node_weight``, of the nodes a step below that have several labels."""
         descend = partial(_descend, similarity=self._similarity)
         schema = "node long, doc_id long, label long, weight long"
-        with working_tables(frontier.sparkSession, "tree-nodes") as save:
-            members = save(self._labelled(frontier).mapInArrow(descend, schema))
-            nodes = members.groupBy("node").agg(
-                F.count("*").alias("group_size"),
-                F.sum("weight").alias("node_weight"),
-                (F.min("label") < F.max("label")).alias("mixed"),
-            )
-            mixed = save(nodes.where("mixed").drop("mixed"))
-            return self._save(join_groups(members, mixed, ["node"]).drop("group_size"))
+        probed = frontier.where(F.xxhash64("doc_id", "sketch") % PROBE_ODDS == 0)
+        members = self._labelled(frontier).mapInArrow(descend, schema)
+        probe = probed.withColumn("label", F.col("doc_id")).mapInArrow(descend, schema)
+        totals = {"node_weight": F.sum("weight"), "low": F.min("label"), "high": F.max("label")}
+        mixed = with_totals(members, probe, "node", totals).where("low < high")
+        return self._save(mixed.drop("low", "high"))
 
     def _with_main_class(self, members: DataFrame) -> DataFrame:
         """Add each node's heaviest ``main_label`` and the weights ``inside`` and ``outside`` it."""

@@ -1,15 +1,17 @@
 """Bringing a group's summary back to its rows, when one group may hold most of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteroll.operators.joins import MAX_SALTED_KEYS
 
 # A group is spread over one task for every so many rows.
 SLICE_ROWS = 500
+# Large groups are spotted in a probe that holds one row in so many.
+PROBE_ODDS = 64
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -44,3 +46,26 @@ def join_groups(
     salted = with_slices(rows).select(*rows.columns, own_salt.alias("_salt"))
     copied = with_slices(groups).select(*groups.columns, every_salt.alias("_salt"))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def with_totals(
+    rows: DataFrame, probe: DataFrame, key: str, totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add to all ``rows`` their group's ``totals``, each one aggregate, moving no row twice.
+
+    For a numeric ``key`` that is never null and has nearly as many values as rows, where grouping
+    and joining back would shuffle everything twice. Small groups go through a window. The largest
+    ones of the ``probe``, at most ``MAX_SALTED_KEYS``, stay where they are: they are pre-aggregated
+    and their totals broadcast. The probe only chooses the route, and never changes the result.
+    """
+    group = Window.partitionBy(key)
+    windowed = {name: total.over(group) for name, total in totals.items()}
+    largest = probe.groupBy(key).count().where(F.col("count") * PROBE_ODDS > SLICE_ROWS)
+    hot = largest.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).select(key).toArrow()
+    if not hot.num_rows:
+        return rows.withColumns(windowed)
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    named = (total.alias(name) for name, total in totals.items())
+    hot_totals = rows.join(hot_keys, key, "left_semi").groupBy(key).agg(*named)
+    others = rows.join(hot_keys, key, "left_anti").withColumns(windowed)
+    return others.unionByName(rows.join(F.broadcast(hot_totals), key))

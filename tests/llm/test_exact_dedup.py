@@ -67,5 +67,18 @@ def test_a_hot_group_is_joined_by_several_tasks(spark, configure):
     assert tasks.count() > 1 and tasks.agg(F.sum("count")).first()[0] == 5000
 
 
+@pytest.mark.parametrize("probed", ["false", "id % 64 = 0", "true"])
+def test_group_totals_do_not_depend_on_the_probe(spark, probed):
+    rows = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id div 10) AS key")
+    totals = skew.with_totals(rows, rows.where(probed), "key", {"rows": F.count("*")})
+    assert rows_of(totals, "id", "rows") == [(n, 1000 if n < 1000 else 10) for n in range(3000)]
+
+
+def test_a_hot_group_gets_its_totals_without_being_gathered(spark):
+    rows = spark.range(0, 6400, 1, 4).withColumn("key", F.col("id") * 0)
+    totals = skew.with_totals(rows, rows.where("id % 64 = 0"), "key", {"rows": F.count("*")})
+    assert totals.select(F.spark_partition_id(), "rows").distinct().count() == 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert group_copies(documents(spark, [])).isEmpty()
