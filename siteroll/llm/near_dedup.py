@@ -28,7 +28,7 @@ from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
 from siteroll.llm.corpus import keep_decided, read_table, texts_of, working_tables
 from siteroll.llm.skew import PROBE_ODDS, join_groups, with_totals
 from siteroll.llm.words import cut_bytes, list_array, offsets_of, text_bytes, text_slices
-from siteroll.operators.joins import broadcast_if_small
+from siteroll.operators.joins import broadcast_if_small, is_small
 from siteroll.storage.scratch import Save, materialize
 
 # A node is a leaf if its sets weigh no more than this. A set weighs its shingles, and at least
@@ -217,19 +217,22 @@ class _Join:
             .select("group", "doc_id", "label")
         )
 
+    def _with_full_sets(self, suspects: DataFrame) -> DataFrame:
+        """Add the ``shingles``. A text learns its groups first, so its set goes straight there."""
+        wanted = suspects.groupBy("doc_id", "label").agg(F.collect_list("group").alias("groups"))
+        texts = self._texts.join(F.broadcast(wanted) if is_small(suspects) else wanted, "doc_id")
+        schema = StructType([*texts.drop("text").schema]).add("shingles", "binary")
+        sets = texts.mapInArrow(partial(_full_sets, similarity=self._similarity), schema)
+        return sets.select("doc_id", "label", "shingles", F.explode("groups").alias("group"))
+
     def _link(self, tiles: DataFrame) -> None:
         """Compare the sets within each tile, and bring the labels up to date with their links."""
         similarity = self._similarity
-        sketches = tiles.join(self._labelled(self._sets), "doc_id")
+        sketches = self._sets.join(broadcast_if_small(self._save(self._labelled(tiles))), "doc_id")
         gathered = _gathered(sketches, "tile", "doc_id", "label", "n_shingles", "sketch")
         schema = "members array<struct<doc_id: long, label: long, n_shingles: long>>"
         suspects = gathered.mapInArrow(partial(_suspects, similarity=similarity), schema)
-        suspects = self._save(self._pooled(suspects.distinct()))
-        wanted = broadcast_if_small(suspects.select("doc_id").distinct())
-        full_sets = self._texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-            partial(_full_sets, similarity=similarity), "doc_id long, shingles binary"
-        )
-        members = suspects.join(full_sets, "doc_id")
+        members = self._with_full_sets(self._save(self._pooled(suspects.distinct())))
         groups = _gathered(members, "group", "doc_id", "label", "shingles")
         links = groups.mapInArrow(partial(_confirm, similarity=similarity), "src long, dst long")
         self._links.append(self._save(links))
@@ -304,7 +307,7 @@ def _full_sets(
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         sets = [shingles.tobytes() for shingles in similarity.shingle_sets(batch["text"])]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(sets, pa.binary())})
+        yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
