@@ -5,13 +5,17 @@ Positions count words: ``at`` in the later text, ``source_at`` in the earlier on
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, product
 from math import inf
+from operator import sub
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text. A matched word earns 1.
 GAP_COST = 0.1
 # An alignment is given up when it has fallen behind its best score by this many edits in a row.
 DROP_EDITS = 9
+# An alignment that just pays for its edits scores zero, give or take this.
+_ROUNDING = 1e-9
 
 
 class Anchor(NamedTuple):
@@ -58,28 +62,6 @@ class PrefixMaxima:
         return best
 
 
-def anchors_of(seeds: Sequence[tuple[int, int]], seed_words: int, spacing: int) -> list[Anchor]:
-    """Merge sorted seeds that lie on one diagonal, at most ``spacing`` words apart.
-
-    In a run of one repeated word, all seeds point to the same place. Two per seed length cover it.
-    """
-    anchors = []
-    for number, (at, source_at) in enumerate(seeds):
-        if 0 < number < len(seeds) - 1:
-            (before, source_before), (after, source_after) = seeds[number - 1], seeds[number + 1]
-            same_place = source_before == source_at == source_after
-            if same_place and before // seed_words == after // seed_words:
-                continue
-        if anchors:
-            last = anchors[-1]
-            step = at - last.at
-            if step == source_at - last.source_at and step + seed_words <= last.words + spacing:
-                anchors[-1] = Anchor(last.at, last.source_at, step + seed_words)
-                continue
-        anchors.append(Anchor(at, source_at, seed_words))
-    return anchors
-
-
 def collinear_chains(anchors: Sequence[Anchor], seed_words: int) -> Iterator[list[Anchor]]:
     """Split anchors, sorted by ``at``, into chains that advance in both texts, the best first.
 
@@ -132,6 +114,31 @@ def align_chain(
     return parts
 
 
+def align_at_least(
+    words: Sequence[int], source: Sequence[int], anchor: Anchor, min_words: int, penalty: float
+) -> Alignment | None:
+    """The best alignment through an anchor that has ``min_words`` and pays for its edits.
+
+    The best of any length leaves out ends that are dense with edits, and may be too short without.
+    """
+    at, source_at, _ = anchor
+    known = set(source[max(source_at - 2 * min_words, 0) : source_at + 2 * min_words])
+    near = words[max(at - 2 * min_words, 0) : at + 2 * min_words]
+    balance = [0, *accumulate([1 if word in known else 1 - penalty for word in near])]
+    if max(map(sub, balance[min_words:], accumulate(balance, min)), default=-1) < -_ROUNDING:
+        return None
+    before, after = [(0, 0, 0)], []
+    _extend(words, source, at - 1, source_at - 1, -1, penalty, before, min_words)
+    _extend(words, source, at, source_at, 1, penalty, after, min_words)
+    long_enough = (
+        Alignment(at - back, at + on, source_at - source_back, source_at + source_on, edits + more)
+        for (back, source_back, edits), (on, source_on, more) in product(before, after)
+        if back + on >= min_words <= source_back + source_on
+    )
+    best = max(long_enough, key=lambda each: each.score(penalty), default=None)
+    return best if best and best.score(penalty) >= -_ROUNDING else None
+
+
 def _joined(first: Alignment, second: Alignment, penalty: float) -> Alignment | None:
     """The two as one, with all the gap counted as edits, if that scores higher than either."""
     if any(later <= earlier for earlier, later in zip(first[:4], second[:4], strict=True)):
@@ -144,16 +151,25 @@ def _joined(first: Alignment, second: Alignment, penalty: float) -> Alignment |
 
 
 def _extend(
-    words: Sequence[int], source: Sequence[int], at: int, source_at: int, step: int, penalty: float
+    words: Sequence[int],
+    source: Sequence[int],
+    at: int,
+    source_at: int,
+    step: int,
+    penalty: float,
+    stops: list[tuple[int, int, int]] | None = None,
+    credit: float = 0,
 ) -> tuple[int, int, int]:
     """The words of each text and the edits of the best alignment from a point, in one direction.
 
     For each number of edits, the front holds how far each diagonal that is still alive has come.
+    All that end in equal words go to ``stops``. None is given up within ``credit`` of the best.
     """
     room, source_room = at + 1, source_at + 1
     if step > 0:
         room, source_room = len(words) - at, len(source) - source_at
     best_score, best, front, edits = 0, (0, 0, 0), {0: 0}, 0
+    drop = max(DROP_EDITS * (penalty - 1), credit)
     while front:
         following = {}
         for diagonal, x in front.items():
@@ -161,12 +177,15 @@ def _extend(
             if x > room or y > source_room:
                 continue
             limit = min(room, source_room + diagonal)
+            entered = x
             while x < limit and words[at + step * x] == source[source_at + step * y]:
                 x, y = x + 1, y + 1
+            if stops is not None and x > entered:
+                stops.append((x, y, edits))
             score = (x + y) / 2 - penalty * edits
             if score > best_score:
                 best_score, best = score, (x, y, edits)
-            if score > best_score - DROP_EDITS * (penalty - 1):
+            if score > best_score - drop:
                 for other, reach in ((diagonal, x + 1), (diagonal + 1, x + 1), (diagonal - 1, x)):
                     if reach > following.get(other, -1):
                         following[other] = reach

@@ -1,29 +1,33 @@
 """Passages that repeat across documents, exactly or with edits, by seeding, chaining and aligning.
 
-1. A *seed* is a run of words whose hash is the least in some window of such runs, so equal passages
-   choose equal seeds. Each occurrence of a seed is joined to its first one in the corpus. That
-   makes as many matches as occurrences, however common the seed.
+1. Every run of a few words is a *seed*: so few that no passage can have an edit in each. Each
+   occurrence of a seed is joined to its first one in the corpus (see ``seeds``). That makes as many
+   matches as occurrences, however common the seed.
 2. The matches of two documents are ordered into collinear chains (see ``chaining``).
 3. The earlier document's words around each chain go to the later document, where they are aligned.
 
 A seed's first occurrence may lie in a document that has only a part of the passage, and so hide the
-document that has all of it. Wherever a long context repeats and no passage has been found, the
+document that has all of it. Wherever seeds repeat and no passage has been found, the
 steps run once more with every run of ``min_words`` words as a seed. Hence no exact repeat is
 missed.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property, partial
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroll.llm.chaining import align_chain, anchors_of, collinear_chains
+from siteroll.llm.chaining import Alignment, Anchor, align_at_least, align_chain, collinear_chains
 from siteroll.llm.corpus import read_table, texts_of, working_tables
+from siteroll.llm.seeds import shared_runs
 from siteroll.llm.skew import join_groups
 from siteroll.llm.words import Words, gram_hashes, offsets_of, text_slices
 from siteroll.operators.joins import broadcast_if_small, key_filter
@@ -42,27 +46,41 @@ _PASSAGE_COLUMNS = (
 class Matching:
     """A passage has ``min_words`` in both documents, and ``min_identity`` of them are unedited.
 
-    Seeds have ``seed_words`` words, and one starts at least every ``window`` words.
+    It begins and ends with an unedited word.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
 
     def __post_init__(self):
-        if not (0 < self.min_identity < 1 and 0 < self.seed_words <= self.context_words):
+        if not (0 < self.min_identity < 1 and self.min_words > 0):
             raise ValueError(f"out of range: {self}")
 
+    @cached_property
+    def seed_words(self) -> int:
+        """Every passage has so many unedited words in a row, wherever its edits lie."""
+        return min(math.ceil((words - edits) / (edits + 1)) for words, edits in self._worst_cases())
+
+    @cached_property
+    def least_seeds(self) -> int:
+        """Every passage has so many unedited seeds."""
+        return min(n + 1 - self.seed_words * (edits + 1) for n, edits in self._worst_cases())
+
     @property
     def context_words(self) -> int:
-        """Every exact repeat has a seed from which it runs on for so many words."""
-        return self.min_words - self.window + 1
+        """Of an exact repeat of ``min_words``, so many words lie in a passage."""
+        return self.min_words - self.seed_words + 1
 
     @property
-    def least_span(self) -> int:
-        """The seeds of every exact repeat span so many words."""
-        return self.context_words - self.window + 1
+    def penalty(self) -> float:
+        """At this price for an edit, an alignment scores below zero unless it has the identity."""
+        return 1 / (1 - self.min_identity)
+
+    def _worst_cases(self) -> list[tuple[int, int]]:
+        """The words and edits of the shortest passage, and of the shortest with one edit more."""
+        rate = 1 - Fraction(str(self.min_identity))
+        edits = math.floor(self.min_words * rate)
+        return [(self.min_words, edits), (math.ceil((edits + 1) / rate), edits + 1)]
 
 
 def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -80,21 +98,15 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     """
     texts = texts_of(docs).dropna()
     with working_tables(docs.sparkSession, "passages") as save:
-        schema = "seed long, doc_id long, at int, context int"
-        seeds = texts.mapInArrow(partial(_sparse_seeds, matching=matching), schema)
-        matches = _with_first_occurrences(seeds, save)
-        found = save(_aligned(matches, texts, matching, save))
-
-        doubtful = save(_doubtful_contexts(matches, found, matching))
-        if not doubtful.isEmpty():
-            dense = replace(matching, seed_words=matching.min_words, window=1)
-            around = matches.join(broadcast_if_small(doubtful), doubtful.columns, "left_semi")
-            places = save(around.groupBy("doc_id").agg(F.collect_set("at").alias("places")))
-            seeds = _with_texts(places, texts).mapInArrow(
-                partial(_dense_seeds, matching=matching), "seed long, doc_id long, at int"
-            )
-            missed = _missed_repeats(_with_first_occurrences(seeds, save), found, matching)
-            found = found.unionByName(save(_aligned(missed, texts, dense, save)))
+        runs = save(shared_runs(texts, matching.seed_words, matching.min_words))
+        repeats = runs.where("doc_id != source_id")
+        found = save(_aligned(_pairs(repeats, matching), texts, matching, save))
+
+        holders = _with_texts(save(runs.select("doc_id").distinct()), texts)
+        exact = shared_runs(holders, matching.min_words, matching.min_words)
+        missed = _with_spans(exact.where("doc_id != source_id"), found)
+        missed = _pairs(missed.where(~_covered(F.col("words"))), matching)
+        found = found.unionByName(save(_aligned(missed, texts, matching, save)))
         return materialize(found.distinct(), "repeated-passages")
 
 
@@ -117,37 +129,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_passages(read_table(spark, data_dir, "documents"))
 
 
-def _with_first_occurrences(seeds: DataFrame, save: Save) -> DataFrame:
-    """The seeds that several documents have, with the first's ``source_id`` and ``source_at``."""
-    with working_tables(seeds.sparkSession, "seeds") as save_briefly:
-        seeds = save_briefly(seeds)
-        # As one number, a place can be aggregated by hashing, where a struct would need a sort.
-        place = F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("at")
-        shared = (
-            seeds.groupBy("seed")
-            .agg(
-                F.min("doc_id").alias("source_id"),
-                F.pmod(F.min(place), F.lit(2**31)).cast("int").alias("source_at"),
-                F.max("doc_id").alias("last_id"),
-                F.count("*").alias("group_size"),
-            )
-            .where("source_id < last_id")
-            .drop("last_id")
-        )
-        return save(join_groups(seeds, save_briefly(shared), ["seed"]).drop("group_size"))
-
-
-def _aligned(matches: DataFrame, texts: DataFrame, matching: Matching, save: Save) -> DataFrame:
-    """Chain and align. Every list gathered here is bounded by the length of one document."""
-    pairs = save(
-        matches.where("doc_id != source_id")
-        .groupBy("doc_id", "source_id")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("seeds"))
-        .where(
-            F.array_max("seeds.at") - F.array_min("seeds.at") + matching.seed_words
-            >= matching.least_span
-        )
+def _pairs(runs: DataFrame, matching: Matching) -> DataFrame:
+    """The ``anchors`` of each two documents that share enough seeds for a passage."""
+    anchors = F.sort_array(F.collect_list(F.struct(*Anchor._fields)))
+    seeds = F.sum(F.col("words") - matching.seed_words + 1)
+    return (
+        runs.groupBy("doc_id", "source_id")
+        .agg(anchors.alias("anchors"), seeds.alias("seeds"))
+        .where(F.col("seeds") >= matching.least_seeds)
+        .drop("seeds")
     )
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame, matching: Matching, save: Save) -> DataFrame:
+    """Chain the anchors of each pair where its source is, and align them where its copy is."""
+    pairs = save(pairs)
     demand = pairs.groupBy(F.col("source_id").alias("doc_id")).agg(F.count("*").alias("group_size"))
     sources = save(_with_texts(save(demand), texts).withColumnRenamed("doc_id", "source_id"))
     chains = join_groups(pairs, sources, ["source_id"]).mapInArrow(
@@ -161,33 +157,6 @@ def _aligned(matches: DataFrame, texts: DataFrame, matching: Matching, save: Sav
     return per_doc.join(targets, "doc_id").mapInArrow(partial(_align, matching=matching), schema)
 
 
-def _doubtful_contexts(matches: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
-    """The contexts that repeat an earlier document's somewhere outside all passages."""
-    unexplained = F.when(~_covered(matching.context_words), F.col("doc_id"))
-    return (
-        _with_spans(matches.where("context IS NOT NULL"), found)
-        .groupBy("seed", "context")
-        .agg((F.min("doc_id") < F.max(unexplained)).alias("doubtful"))
-        .where("doubtful")
-        .drop("doubtful")
-    )
-
-
-def _missed_repeats(matches: DataFrame, found: DataFrame, matching: Matching) -> DataFrame:
-    """Matches of ``min_words`` words outside all passages: just enough to cover the same words.
-
-    Of those that start within one stretch of that length, the first and the last cover the others.
-    """
-    match = F.struct("at", "source_id", "source_at")
-    return (
-        _with_spans(matches.where("doc_id != source_id"), found)
-        .where(~_covered(matching.min_words))
-        .groupBy("doc_id", F.expr(f"at div {matching.min_words}"))
-        .agg(F.array(F.min(match), F.max(match)).alias("ends"))
-        .select("doc_id", F.inline("ends"))
-    )
-
-
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.join(key_filter(rows.select("doc_id"))(texts), "doc_id")
 
@@ -204,52 +173,6 @@ def _covered(words: int, at: Column | None = None) -> Column:
     return F.exists("spans", lambda span: (span.start_word <= at) & (at + words <= span.end_word))
 
 
-def _sparse_seeds(
-    batches: Iterator[pa.RecordBatch], matching: Matching
-) -> Iterator[pa.RecordBatch]:
-    window = matching.window
-    for batch in text_slices(batches):
-        words = Words(batch["text"])
-        hashes, text = words.hashes(), words.text_numbers()
-        grams = gram_hashes(hashes, matching.seed_words)
-        if (windows := len(grams) - window + 1) <= 0:
-            continue
-        words_left = words.bounds[text + 1] - np.arange(len(text))
-        long_enough = (np.diff(words.bounds) >= matching.min_words)[text]
-        inside = (long_enough & (words_left >= window + matching.seed_words - 1))[:windows]
-        least, chosen = grams[:windows].copy(), np.zeros(len(grams), bool)
-        for step in range(1, window):
-            np.minimum(least, grams[step : step + windows], out=least)
-        for step in range(window):
-            chosen[step : step + windows] |= inside & (grams[step : step + windows] == least)
-        at = np.flatnonzero(chosen)
-        cut_short = words_left[at] < matching.context_words
-        contexts = gram_hashes(hashes, matching.context_words, np.where(cut_short, 0, at))
-        contexts = pa.array(contexts.astype(np.int32), mask=cut_short)
-        yield _seed_batch(batch, words, at, text[at], grams[at]).append_column("context", contexts)
-
-
-def _dense_seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """Every run of ``min_words`` words that holds the context at one of a text's ``places``."""
-    for batch in text_slices(batches):
-        words = Words(batch["text"])
-        text = np.repeat(np.arange(len(batch)), batch["places"].value_lengths())[:, None]
-        starts = batch["places"].flatten().to_numpy()[:, None] - np.arange(matching.window)
-        fits = (starts >= 0) & (starts + matching.min_words <= np.diff(words.bounds)[text])
-        chosen = np.zeros(len(words.starts), bool)
-        chosen[(words.bounds[text] + starts)[fits]] = True
-        at = np.flatnonzero(chosen)
-        seeds = gram_hashes(words.hashes(), matching.min_words, at)
-        yield _seed_batch(batch, words, at, words.text_numbers()[at], seeds)
-
-
-def _seed_batch(
-    batch: pa.RecordBatch, words: Words, at: np.ndarray, text: np.ndarray, seeds: np.ndarray
-) -> pa.RecordBatch:
-    places = {"doc_id": batch["doc_id"].take(text), "at": np.int32(at - words.bounds[text])}
-    return pa.record_batch({"seed": seeds.view(np.int64), **places})
-
-
 def _word_codes(texts: pa.Array) -> list[np.ndarray]:
     """Each text's words as 32-bit hashes, which is what is aligned."""
     words = Words(texts)
@@ -258,25 +181,24 @@ def _word_codes(texts: pa.Array) -> list[np.ndarray]:
 
 def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """Each chain with the source's words from ``origin`` on, which its anchors refer to."""
+    margin = max(MARGIN_WORDS, matching.min_words)
     for batch in text_slices(batches):
         distinct = batch["text"].dictionary_encode()
         codes, rows = _word_codes(distinct.dictionary), []
-        at, source_at = (part.to_numpy().tolist() for part in batch["seeds"].flatten().flatten())
-        seeds = list(zip(at, source_at, strict=True))
-        bounds = pairwise(offsets_of(batch["seeds"].value_lengths()).tolist())
+        fields = (part.to_numpy().tolist() for part in batch["anchors"].flatten().flatten())
+        anchors = list(map(Anchor, *fields))
+        bounds = pairwise(offsets_of(batch["anchors"].value_lengths()).tolist())
         pairs = (each.to_numpy().tolist() for each in (batch["doc_id"], batch["source_id"]))
         for doc_id, source_id, text, (first, end) in zip(
             *pairs, distinct.indices.to_numpy(), bounds, strict=True
         ):
-            anchors = anchors_of(seeds[first:end], matching.seed_words, matching.window)
-            for chain in collinear_chains(anchors, matching.seed_words):
+            for chain in collinear_chains(anchors[first:end], matching.seed_words):
                 head, tail = chain[0], chain[-1]
                 source_end = tail.source_at + tail.words
-                long_enough = tail.at + tail.words - head.at >= matching.least_span
-                if long_enough and source_end <= len(codes[text]):
-                    origin = max(head.source_at - MARGIN_WORDS, 0)
+                if source_end <= len(codes[text]):
+                    origin = max(head.source_at - margin, 0)
                     moved = np.int64(chain) - (0, origin, 0)
-                    source = codes[text][origin : source_end + MARGIN_WORDS]
+                    source = codes[text][origin : source_end + margin]
                     rows.append((doc_id, source_id, origin, moved.tobytes(), source.tobytes()))
         if rows:
             names = ["doc_id", "source_id", "origin", "anchors", "source"]
@@ -297,17 +219,27 @@ def _align(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
 
 def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> list[tuple]:
     """One document's passages, without those whose words the others cover."""
-    # At this price for an edit, an alignment scores above zero only if it has the identity.
-    penalty, passages = 1 / (1 - matching.min_identity), []
-    for chain in chains:
+    seed_words, min_words, penalty = matching.seed_words, matching.min_words, matching.penalty
+    passages, covered, left_over = [], bytearray(len(words)), []
+
+    def add(part: Alignment, chain: dict) -> None:
+        in_source = (chain["origin"] + at for at in (part.source_start, part.source_end))
+        passages.append((part.start, part.end, chain["source_id"], *in_source, part.edits))
+        covered[part.start : part.end] = b"\1" * (part.end - part.start)
+
+    for chain in sorted(chains, key=itemgetter("source_id", "origin", "anchors")):
         anchors = np.frombuffer(chain["anchors"], np.int64).reshape(-1, 3).tolist()
-        anchors = [anchor for anchor in anchors if anchor[0] + anchor[2] <= len(words)]
-        source, origin = memoryview(chain["source"]).cast("I"), chain["origin"]
-        for part in align_chain(words, source, anchors, matching.seed_words, penalty):
-            length = min(part.end - part.start, part.source_end - part.source_start)
-            if length >= matching.min_words:
-                in_source = chain["source_id"], origin + part.source_start, origin + part.source_end
-                passages.append((part.start, part.end, *in_source, part.edits))
+        anchors = [Anchor(*anchor) for anchor in anchors if anchor[0] + anchor[2] <= len(words)]
+        source = memoryview(chain["source"]).cast("I")
+        left_over += [(anchor, source, chain) for anchor in anchors]
+        if anchors and anchors[-1].at + anchors[-1].words - anchors[0].at >= min_words:
+            for part in align_chain(words, source, anchors, seed_words, penalty):
+                if min(part.end - part.start, part.source_end - part.source_start) >= min_words:
+                    add(part, chain)
+    for anchor, source, chain in left_over:
+        if 0 in covered[anchor.at : anchor.at + anchor.words]:
+            if part := align_at_least(words, source, anchor, min_words, penalty):
+                add(part, chain)
     kept = []
     for passage in sorted(passages, key=lambda p: (p[0], -p[1], p[5], p[2], p[3])):
         start, end = passage[:2]

@@ -103,5 +103,26 @@ def test_earlier_fragments_and_common_passages_hide_nothing(spark):
     assert_sound_and_complete(passages, dict(enumerate(texts)))
 
 
+def test_passages_are_found_wherever_their_edits_lie(spark):
+    # Made-up passages, corrupted on purpose: at random places, or at even steps.
+    random, texts = Random(0), []
+    cases = [
+        (length, random.sample(range(1, length - 1), length * percent // 100))
+        for length in (50, 60, 80, 100)
+        for percent in (5, 10, 15, 20)
+        for _ in range(20)
+    ]
+    cases += [(50, range(3, 49, 5)), (60, range(4, 59, 5)), (100, range(7, 99, 8))]
+    for number, (length, places) in enumerate(cases):
+        words = prose(number, length).split()
+        copy = [f"edit{number}x{at}" if at in places else word for at, word in enumerate(words)]
+        for passage in (words, copy):
+            seed = 1000 + 2 * len(texts)
+            texts.append(" ".join([prose(seed, 30), *passage, prose(seed + 1, 30)]))
+    passages = rows_of(find_passages(documents(spark, list(enumerate(texts)))))
+    assert {(row[0], row[3]) for row in passages} == {(n + 1, n) for n in range(0, len(texts), 2)}
+    assert_sound_and_complete(passages, dict(enumerate(texts)))
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_passages(documents(spark, [])).isEmpty()
