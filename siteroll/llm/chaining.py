@@ -62,6 +62,16 @@ class PrefixMaxima:
         return best
 
 
+def spaced_out(anchors: Sequence[Anchor], spacing: int) -> list[Anchor]:
+    """In a run of one repeated word, all seeds point to the same place. A few of them cover it."""
+    known = set(anchors)
+    return [
+        Anchor(at, source_at, words)
+        for at, source_at, words in anchors
+        if at % spacing == 0 or not {(at + step, source_at, words) for step in (-1, 1)} <= known
+    ]
+
+
 def collinear_chains(anchors: Sequence[Anchor], seed_words: int) -> Iterator[list[Anchor]]:
     """Split anchors, sorted by ``at``, into chains that advance in both texts, the best first.
 

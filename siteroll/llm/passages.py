@@ -7,9 +7,9 @@
 3. The earlier document's words around each chain go to the later document, where they are aligned.
 
 A seed's first occurrence may lie in a document that has only a part of the passage, and so hide the
-document that has all of it. Wherever seeds repeat and no passage has been found, the
-steps run once more with every run of ``min_words`` words as a seed. Hence no exact repeat is
-missed.
+document that has all of it. So the seeds outside all passages are joined again, to all their
+earlier holders. Common seeds, which would pair all holders of a frequent line, are joined two at a
+time: as the *ends* of a stretch of ``min_words`` that consists mostly of shared seeds.
 """
 
 import math
@@ -25,12 +25,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteroll.llm.chaining import Alignment, Anchor, align_at_least, align_chain, collinear_chains
+from siteroll.llm.chaining import (
+    Alignment,
+    Anchor,
+    align_at_least,
+    align_chain,
+    collinear_chains,
+    spaced_out,
+)
 from siteroll.llm.corpus import read_table, texts_of, working_tables
 from siteroll.llm.seeds import shared_runs
-from siteroll.llm.skew import join_groups
-from siteroll.llm.words import Words, gram_hashes, offsets_of, text_slices
-from siteroll.operators.joins import broadcast_if_small, key_filter
+from siteroll.llm.skew import join_groups, shuffle_partitions
+from siteroll.llm.words import Words, mix, offsets_of, text_slices
+from siteroll.operators.joins import key_filter, salted_join, task_count
 from siteroll.storage.scratch import Save, materialize
 
 # An alignment may reach this many words of the source beyond the ends of its chain.
@@ -40,6 +47,8 @@ _PASSAGE_COLUMNS = (
     *("doc_id", "start_word", "end_word"),
     *("source_doc_id", "source_start_word", "source_end_word", "edits"),
 )
+_PASSAGES = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
+_ENDS = "ends long, doc_id long, at long, words long"
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,11 @@ class Matching:
         """Every passage has so many unedited seeds."""
         return min(n + 1 - self.seed_words * (edits + 1) for n, edits in self._worst_cases())
 
+    @cached_property
+    def max_edits(self) -> int:
+        """The shortest passage may have so many edits."""
+        return self._worst_cases()[0][1]
+
     @property
     def context_words(self) -> int:
         """Of an exact repeat of ``min_words``, so many words lie in a passage."""
@@ -91,6 +105,10 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     to Z in lower case. Passages with different sources may overlap. Of any ``min_words`` words in a
     row that an earlier document has too, at least ``context_words`` lie in a passage.
 
+    Earlier fragments can hide an edited repeat only if it has under ``least_seeds`` seeds outside
+    other passages that aren't common, and no ``min_words`` of it begin and end with a seed and have
+    ``min_identity`` of their words in seeds.
+
     Texts of any length are searched whole. Null, empty and short ones have no passages, nor do rows
     without an id. Repeats within a document don't count, nor do repeated rows. Of sources that tie,
     that with fewer edits is named, and then the smaller id. Other columns are ignored, whatever
@@ -101,13 +119,32 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
         runs = save(shared_runs(texts, matching.seed_words, matching.min_words))
         repeats = runs.where("doc_id != source_id")
         found = save(_aligned(_pairs(repeats, matching), texts, matching, save))
-
-        holders = _with_texts(save(runs.select("doc_id").distinct()), texts)
-        exact = shared_runs(holders, matching.min_words, matching.min_words)
-        missed = _with_spans(exact.where("doc_id != source_id"), found)
-        missed = _pairs(missed.where(~_covered(F.col("words"))), matching)
-        found = found.unionByName(save(_aligned(missed, texts, matching, save)))
-        return materialize(found.distinct(), "repeated-passages")
+        per_doc = runs.groupBy("doc_id").agg(
+            F.collect_set(F.struct("at", "words", "source_id", "source_at")).alias("runs")
+        )
+
+        def align_too(pairs: DataFrame) -> DataFrame:
+            return found.unionByName(save(_aligned(pairs, texts, matching, save)))
+
+        def open_ends(rows: DataFrame) -> DataFrame:
+            ends = partial(_ends, matching=matching, only_open=True)
+            return save(_with_spans(rows, found).mapInArrow(ends, _ENDS))
+
+        wanted = open_ends(per_doc)
+        held = per_doc.mapInArrow(partial(_ends, matching=matching, only_open=False), _ENDS)
+        held = key_filter(wanted.select("ends").distinct())(held)
+        held = save(held.selectExpr("ends", "doc_id AS source_id", "at AS source_at"))
+        # The first holders settle a much copied passage, before all its copies would be paired.
+        first = held.groupBy("ends").agg(F.min(F.struct("source_id", "source_at")).alias("first"))
+        matches = _end_matches(wanted, save(first.select("ends", "first.*")), matching)
+        found = align_too(_pairs(_other_holders(runs, found).unionByName(matches), matching))
+
+        wanted = open_ends(per_doc.join(wanted, "doc_id", "left_semi"))
+        if not wanted.isEmpty():
+            found = align_too(_pairs(_end_matches(wanted, held, matching), matching))
+        passages = F.collect_set(F.array(*_PASSAGE_COLUMNS[1:])).alias("passages")
+        found = found.groupBy("doc_id").agg(passages).mapInArrow(_pruned, _PASSAGES)
+        return materialize(found, "repeated-passages")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -134,16 +171,59 @@ def _pairs(runs: DataFrame, matching: Matching) -> DataFrame:
     anchors = F.sort_array(F.collect_list(F.struct(*Anchor._fields)))
     seeds = F.sum(F.col("words") - matching.seed_words + 1)
     return (
-        runs.groupBy("doc_id", "source_id")
+        runs.where(F.col("words") >= matching.seed_words)
+        .groupBy("doc_id", "source_id")
         .agg(anchors.alias("anchors"), seeds.alias("seeds"))
         .where(F.col("seeds") >= matching.least_seeds)
         .drop("seeds")
     )
 
 
+def _other_holders(runs: DataFrame, found: DataFrame) -> DataFrame:
+    """What the runs that no passage holds share with every earlier document, but for common seeds.
+
+    Two runs have the same seeds where their first places overlap.
+    """
+    rare = runs.where("doc_id != source_id AND NOT common")
+    unexplained = _with_spans(rare, found).where(~_covered(F.col("words")))
+
+    def by_block(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(
+            *("doc_id", "source_id", "at - source_at AS shift"),
+            *("source_at AS start", "source_at + words AS stop"),
+            "explode(sequence(source_at div 32, (source_at + words - 1) div 32)) AS block",
+        ).alias(name)
+
+    start, stop = "greatest(own.start, other.start)", "least(own.stop, other.stop)"
+    return (
+        by_block(unexplained, "own")
+        .join(by_block(rare, "other").hint("merge"), ["source_id", "block"])
+        .where(f"other.doc_id < own.doc_id AND {start} < {stop} AND {start} div 32 = block")
+        .selectExpr(
+            *("own.doc_id", f"{start} + own.shift AS at", f"{stop} - {start} AS words"),
+            *("other.doc_id AS source_id", f"{start} + other.shift AS source_at"),
+        )
+    )
+
+
+def _end_matches(wanted: DataFrame, held: DataFrame, matching: Matching) -> DataFrame:
+    """The stretches that have the ends of an earlier one: just enough to cover the same words.
+
+    Of those that start within ``min_words`` on a diagonal, the first and the last cover the others.
+    """
+    match, stretch = F.struct(*Anchor._fields), F.expr(f"at div {matching.min_words}")
+    return (
+        salted_join(wanted, held, ["ends"])
+        .where("source_id < doc_id")
+        .groupBy("doc_id", "source_id", F.col("at") - F.col("source_at"), stretch)
+        .agg(F.array_distinct(F.array(F.min(match), F.max(match))).alias("matches"))
+        .select("doc_id", "source_id", F.inline("matches"))
+    )
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, matching: Matching, save: Save) -> DataFrame:
     """Chain the anchors of each pair where its source is, and align them where its copy is."""
-    pairs = save(pairs)
+    spark, pairs = texts.sparkSession, save(pairs)
     demand = pairs.groupBy(F.col("source_id").alias("doc_id")).agg(F.count("*").alias("group_size"))
     sources = save(_with_texts(save(demand), texts).withColumnRenamed("doc_id", "source_id"))
     chains = join_groups(pairs, sources, ["source_id"]).mapInArrow(
@@ -151,10 +231,11 @@ def _aligned(pairs: DataFrame, texts: DataFrame, matching: Matching, save: Save)
         "doc_id long, source_id long, origin long, anchors binary, source binary",
     )
     chain = F.struct("source_id", "origin", "anchors", "source")
+    # Chains are small for the work that they make, so adaptive execution would use too few tasks.
+    chains = chains.repartition(max(task_count(spark), shuffle_partitions(spark)), "doc_id")
     per_doc = chains.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
     targets = key_filter(pairs.select("doc_id").distinct())(texts)
-    schema = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-    return per_doc.join(targets, "doc_id").mapInArrow(partial(_align, matching=matching), schema)
+    return per_doc.join(targets, "doc_id").mapInArrow(partial(_align, matching=matching), _PASSAGES)
 
 
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -167,12 +248,60 @@ def _with_spans(rows: DataFrame, passages: DataFrame) -> DataFrame:
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _covered(words: int, at: Column | None = None) -> Column:
+def _covered(words: int | Column, at: Column | None = None) -> Column:
     """Whether one of the ``spans`` holds so many words from position ``at`` on."""
     at = F.col("at") if at is None else at
     return F.exists("spans", lambda span: (span.start_word <= at) & (at + words <= span.end_word))
 
 
+def _ends(
+    batches: Iterator[pa.RecordBatch], matching: Matching, only_open: bool
+) -> Iterator[pa.RecordBatch]:
+    """A hash of the first and last seed of each stretch that consists mostly of shared seeds.
+
+    Open stretches have a seed's worth of words outside all passages, and come in every length that
+    inserted or deleted words could give them.
+    """
+    seed_words, min_words = matching.seed_words, matching.min_words
+    slack = matching.max_edits if only_open else 0
+    lengths = np.arange(max(min_words - slack, seed_words), min_words + slack + 1)
+    for batch in batches:
+        runs = np.stack([part.to_numpy() for part in batch["runs"].flatten().flatten()])
+        bounds, rows = offsets_of(batch["runs"].value_lengths()), []
+        for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
+            own = runs[:, bounds[number] : bounds[number + 1]]
+            at, words, source_id, source_at = own[:, own[2] != doc_id] if only_open else own
+            if words.sum() < min_words - matching.max_edits:
+                continue
+            size, counts = (at + words).max() + lengths[-1], words - seed_words + 1
+            places = np.repeat(at - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+            shared = _words_inside(at, at + words, size, min_words)
+            fits = shared >= min_words - matching.max_edits
+            if only_open and (spans := batch["spans"][number].values):
+                starts, ends = (part.to_numpy() for part in spans.flatten())
+                fits &= _words_inside(starts, ends, size, min_words) < matching.context_words
+            if not len(starts := places[fits[places]]):
+                continue
+            # A seed is known by its first place in the corpus.
+            origins = mix(source_id.view(np.uint64)).view(np.int64) + source_at - at
+            seeds = np.zeros(size, np.uint64)
+            seeds[places] = mix((np.repeat(origins, counts) + places).view(np.uint64))
+            last = seeds[starts[:, None] + lengths - seed_words]
+            start, length = np.nonzero(last)
+            ends = (mix(seeds[starts[start]]) + last[start, length]).view(np.int64)
+            rows.append([ends, np.full(len(ends), doc_id), starts[start], lengths[length]])
+        for first in range(0, len(rows), 256):
+            columns = map(np.concatenate, zip(*rows[first : first + 256], strict=True))
+            yield pa.record_batch(list(columns), ["ends", "doc_id", "at", "words"])
+
+
+def _words_inside(starts: np.ndarray, ends: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Of the ``width`` words from each position on, how many lie in one of some ranges."""
+    opened, closed = (np.bincount(places, minlength=size)[:size] for places in (starts, ends))
+    so_far = offsets_of(np.cumsum(opened - closed) > 0)
+    return so_far[width:] - so_far[:-width]
+
+
 def _word_codes(texts: pa.Array) -> list[np.ndarray]:
     """Each text's words as 32-bit hashes, which is what is aligned."""
     words = Words(texts)
@@ -192,7 +321,8 @@ def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
         for doc_id, source_id, text, (first, end) in zip(
             *pairs, distinct.indices.to_numpy(), bounds, strict=True
         ):
-            for chain in collinear_chains(anchors[first:end], matching.seed_words):
+            own = spaced_out(anchors[first:end], math.ceil(matching.min_words / 2))
+            for chain in collinear_chains(own, matching.seed_words):
                 head, tail = chain[0], chain[-1]
                 source_end = tail.source_at + tail.words
                 if source_end <= len(codes[text]):
@@ -213,8 +343,18 @@ def _align(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
             for doc_id, chains, words in zip(*documents, _word_codes(batch["text"]), strict=True)
             for passage in _passages_of(memoryview(words), chains, matching)
         ]
-        columns = np.array(rows, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T.copy()
-        yield pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
+        yield _passage_batch(rows)
+
+
+def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        documents = zip(batch["doc_id"].to_pylist(), batch["passages"].to_pylist(), strict=True)
+        yield _passage_batch([(doc_id, *p) for doc_id, own in documents for p in _covering(own)])
+
+
+def _passage_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = np.array(rows, np.int64).reshape(-1, len(_PASSAGE_COLUMNS)).T.copy()
+    return pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
 
 
 def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> list[tuple]:
@@ -240,6 +380,10 @@ def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> l
         if 0 in covered[anchor.at : anchor.at + anchor.words]:
             if part := align_at_least(words, source, anchor, min_words, penalty):
                 add(part, chain)
+    return _covering(passages)
+
+
+def _covering(passages: list) -> list:
     kept = []
     for passage in sorted(passages, key=lambda p: (p[0], -p[1], p[5], p[2], p[3])):
         start, end = passage[:2]

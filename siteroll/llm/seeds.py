@@ -16,6 +16,8 @@ from siteroll.llm.words import Words, gram_hashes, mix, offsets_of, text_slices
 
 # There is a bucket for every so many bytes of text, and seeds are packed for so many at a time.
 BUCKET_BYTES, PACK_BYTES = 4 << 20, 2 << 20
+# A seed that occurs more often than this is common.
+COMMON_SEED = 64
 
 _PACKS = "bucket long, pack binary"
 
@@ -24,7 +26,7 @@ def shared_runs(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """All seeds that several texts of ``min_words`` have, each with its first place in the corpus.
 
     Seeds that follow each other in both places make one row, of so many ``words``. Those that no
-    earlier document has name their own as ``source_id``.
+    earlier document has name their own as ``source_id``. A row's seeds are all ``common`` or none.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // BUCKET_BYTES, shuffle_partitions(texts.sparkSession))
@@ -36,7 +38,7 @@ def shared_runs(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(
             lambda packs: _runs(packs, seed_words),
-            "doc_id long, at int, source_id long, source_at int, words int",
+            "doc_id long, at int, source_id long, source_at int, words int, common boolean",
         )
     )
 
@@ -63,18 +65,19 @@ def _first_places(packs: pa.Table, buckets: int) -> pa.Table:
     source_at = np.minimum.reduceat(np.where(doc_id == source_id, at, 2**31), starts)[group]
     shared = np.flatnonzero(source_id < np.maximum.reduceat(doc_id, starts)[group])
     shared = shared[np.argsort(doc_id[shared])]
-    return _packed([column[shared] for column in (doc_id, at, source_id, source_at)], buckets)
+    common = (np.bincount(group) > COMMON_SEED)[group]
+    return _packed([each[shared] for each in (doc_id, at, source_id, source_at, common)], buckets)
 
 
 def _runs(packs: pa.Table, seed_words: int) -> pa.Table:
-    rows = _unpacked(packs, 4)
+    rows = _unpacked(packs, 5)
     rows = rows.take(np.lexsort((rows[1], rows[0])), 1)
-    starts = np.flatnonzero(np.append(True, (np.diff(rows) != [[0], [1], [0], [1]]).any(0)))
+    starts = np.flatnonzero(np.append(True, (np.diff(rows) != [[0], [1], [0], [1], [0]]).any(0)))
     words = np.diff(starts, append=rows.shape[1]) + seed_words - 1
-    doc_id, at, source_id, source_at = rows.take(starts, 1)
+    doc_id, at, source_id, source_at, common = rows.take(starts, 1)
     return pa.table(
-        [doc_id, np.int32(at), source_id, np.int32(source_at), np.int32(words)],
-        ["doc_id", "at", "source_id", "source_at", "words"],
+        [doc_id, np.int32(at), source_id, np.int32(source_at), np.int32(words), common > 0],
+        ["doc_id", "at", "source_id", "source_at", "words", "common"],
     )
 
 

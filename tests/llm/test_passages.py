@@ -124,5 +124,30 @@ def test_passages_are_found_wherever_their_edits_lie(spark):
     assert_sound_and_complete(passages, dict(enumerate(texts)))
 
 
+def test_earlier_fragments_hide_no_edited_repeat(spark):
+    # Made-up passages, corrupted on purpose. A hundred fragments make all their seeds common.
+    texts, expected = [], []
+    changes = [{35: ["new"]}, {35: []}, {35: ["two", "more"]}]
+    cases = [(fragments, change) for fragments in (1, 100) for change in changes]
+    cases.append((1, dict.fromkeys(range(6, 64, 6), ["new"])))
+    for number, (fragments, change) in enumerate(cases):
+        words = prose(number, 70).split()
+        copy = [new for at, word in enumerate(words) for new in change.get(at, [word])]
+        texts += [*[words[:45], words[25:]] * fragments, words, copy]
+        edits = sum(max(len(new), 1) for new in change.values())
+        expected.append((len(texts) - 1, 0, len(copy), len(texts) - 2, 0, 70, edits))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    assert rows_of(find_passages(docs)) == expected
+
+
+def test_a_text_with_only_the_ends_of_a_passage_does_not_hide_it(spark):
+    words = prose(1, 50).split()
+    texts = [words[:30], words[20:]] * 100
+    texts += [[*words[:10], *prose(2, 30).split(), *words[40:]]]
+    texts += [texts[-1], words, [*words[:25], "new", *words[26:]]]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    assert rows_of(find_passages(docs)) == [(n + 1, 0, 50, n, 0, 50, n > 200) for n in (200, 202)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_passages(documents(spark, [])).isEmpty()
