@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +42,30 @@ class Similarity:
             raise ValueError(f"out of range: {self}")
 
     def roots(self) -> list[int]:
-        """The root nodes of as many independent trees as ``recall`` needs."""
+        """The root nodes of as many trees as ``recall`` needs.
+
+        All trees branch on the same sketch, so they are independent only for a given number of
+        equal tokens. The miss rate is averaged over that number.
+        """
         whole, fraction = divmod(1 / self.threshold, 1)
-        lost = 0.0
+        agreement, lost = np.arange(TOKENS + 1) / TOKENS, 0.0
         for _ in range(LEVELS_PER_STEP * MAX_STEPS):
-            per_branch = 1 - self.threshold * (1 - lost)
+            per_branch = 1 - agreement * (1 - lost)
             lost = per_branch**whole * (1 - fraction + fraction * per_branch)
-        trees = math.ceil(math.log(1 - self.recall) / math.log(lost)) if lost else 1
+        lost[: self.least_agreement] = 1
+        trees = next(n for n in count(1) if np.dot(self._odds(), lost**n) <= 1 - self.recall)
         numbers = mix(np.uint64([self.seed])) + np.arange(trees, dtype=np.uint64)
         return mix(numbers).view(np.int64).tolist()
 
     @cached_property
     def least_agreement(self) -> int:
         """The number of equal tokens that similar sets all but certainly have."""
+        return sum(tail <= (1 - self.recall) / 100 for tail in accumulate(self._odds()))
+
+    def _odds(self) -> list[float]:
+        """How likely a pair just at the threshold is to have each number of equal tokens."""
         p = self.threshold
-        odds = (math.comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n) for n in range(TOKENS))
-        return sum(tail <= (1 - self.recall) / 100 for tail in accumulate(odds))
+        return [math.comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n) for n in range(TOKENS + 1)]
 
     def reached(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """Whether ``part / whole`` reaches the threshold, compared in whole millionths."""

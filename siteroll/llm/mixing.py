@@ -6,14 +6,17 @@ Each source's documents are shuffled into a stream and cut into blocks of equal
 number of slots, each source is then less than one block away from its exact share, so every prefix
 of the mixture has the target weights, and not only the whole.
 
-With weights that are whole shares of a period, the schedule repeats after that period. One period
-is worked out beforehand, and every block of the corpus finds its slot by arithmetic and a join.
+The exact weights are whole shares of a period, after which the schedule repeats. Tasks work out one
+period, range by range, or as much of it as the blocks reach. Every block of the corpus then finds
+its slot by arithmetic and a join.
 """
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,8 +29,8 @@ from siteroll.storage.scratch import materialize
 Weights = Mapping[str | None, float]
 
 BLOCK_SIZE = 8192
-# Weights that need a longer period are rounded to shares of this one, and to one share at least.
-MAX_PERIOD = 100_000
+# Fewer slots than this are not worth a task of their own.
+RANGE_SLOTS = 100_000
 # Sources are fetched to be given weights. A column with more distinct values is refused.
 MAX_SOURCES = 100_000
 
@@ -90,7 +93,7 @@ def schedule_sources(
         .withColumn("offset", F.col("base") + _size_before(["source", "bucket"], "order"))
         .withColumn("block", F.expr(f"offset div {block_size}"))
     )
-    return _with_slots(blocks, _shares(targets)).select(
+    return _with_slots(blocks, _shares(targets), supply).select(
         *("row", "weight", "size", "offset", "block", "release", "deadline", "slot"),
         F.coalesce(F.col("slot") < slots, F.lit(False)).alias("kept"),
     )
@@ -109,15 +112,78 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_deadline_first(shares: list[int]) -> Iterator[tuple[int, int]]:
     """For each slot of one period, the number of the source that gets it and of its block."""
+    return ((source, block) for _, source, block in _serve(shares, 0, sum(shares)))
+
+
+def _window(block: int, share: int, period: int) -> tuple[int, int]:
+    """A block's release and deadline."""
+    return block * period // share, -(-(block + 1) * period // share)
+
+
+def _serve(
+    shares: list[int], start: int, stop: int, pending: Iterable[tuple[int, int]] = ()
+) -> Iterator[tuple[int, int, int]]:
+    """Slot, source and block of a range, for the ``pending`` blocks and those released in it."""
     period = sum(shares)
-    waiting, ready = [(0, source, 0) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * period // shares[source]), source, block))
-        _, source, block = heapq.heappop(ready)
-        heapq.heappush(waiting, ((block + 1) * period // shares[source], source, block + 1))
-        yield source, block
+    firsts = (-(-start * share // period) for share in shares)
+    waiting = sorted((block * period // shares[n], n, block) for n, block in enumerate(firsts))
+    ready = sorted((_window(block, shares[n], period)[1], n, block) for n, block in pending)
+    for slot in range(start, stop):
+        while waiting[0][0] <= slot:
+            _, source, block = waiting[0]
+            following, rest = divmod((block + 1) * period, shares[source])
+            heapq.heapreplace(waiting, (following, source, block + 1))
+            heapq.heappush(ready, (following + (rest > 0), source, block))
+        if ready:
+            yield slot, *heapq.heappop(ready)[1:]
+
+
+def _served_early(shares: list[int], slots: tuple[int, int]) -> set[tuple[int, int]]:
+    """The blocks due after a range that it serves if none are pending at its start."""
+    period = sum(shares)
+    due = [slots[1] * share // period for share in shares]
+    return {(source, block) for _, source, block in _serve(shares, *slots) if block == due[source]}
+
+
+def _pending_after(shares: list[int], start: int, stop: int, pending: set, early: set) -> set:
+    """The blocks that a range leaves waiting, from those ``pending`` before and ``_served_early``.
+
+    A source has at most one block that is released but not due. Pending blocks fit any slot of the
+    range, so they compete with the early ones by deadline alone, for the slots that due ones spare.
+    """
+    period = sum(shares)
+    undue = {(n, stop * share // period) for n, share in enumerate(shares) if stop * share % period}
+    served = {(n, block) for n, block in undue - pending if block * period // shares[n] < start}
+    spare = stop - sum(stop * share // period for share in shares) - len(served)
+    rivals = ((_window(k, shares[n], period)[1], n, k) for n, k in undue & (pending | early))
+    return undue - served - {rival[1:] for rival in sorted(rivals)[:spare]}
+
+
+def _timetable(spark: SparkSession, shares: list[int], turns: list[int], slots: int) -> DataFrame:
+    """The release, deadline and slot of each source's first ``turns`` blocks."""
+    step = max(RANGE_SLOTS, -(-slots // shuffle_partitions(spark)))
+    ranges, pending = list(pairwise([*range(0, slots, step), slots])), [set()]
+    if leading := ranges[:-1]:
+        tasks = spark.sparkContext.parallelize(leading, len(leading))
+        summaries = tasks.map(partial(_served_early, shares)).collect()
+        for (start, stop), early in zip(leading, summaries, strict=True):
+            pending.append(_pending_after(shares, start, stop, pending[-1], early))
+    names, period = ["number", "turn", "release", "deadline", "slot"], sum(shares)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (source, block, *_window(block, shares[source], period), slot)
+            for batch in batches
+            for number in batch["id"].to_pylist()
+            for slot, source, block in _serve(shares, *ranges[number], pending[number])
+            if block < turns[source]
+        )
+        for some in batched(rows, 10_000):
+            yield pa.record_batch([pa.array(column) for column in zip(*some, strict=True)], names)
+
+    numbers = spark.range(len(ranges), numPartitions=max(len(ranges), 1))
+    timetable = numbers.mapInArrow(fill, ", ".join(f"{name} long" for name in names))
+    return timetable.hint("broadcast" if slots <= RANGE_SLOTS else "merge")
 
 
 def _size_before(group: list[str], order: str) -> Column:
@@ -141,35 +207,30 @@ def _normalized(weights: Weights, supply: Mapping[str | None, int]) -> dict[str
 
 
 def _shares(targets: Mapping[str | None, Fraction]) -> dict[str | None, int]:
-    period = min(math.lcm(*(weight.denominator for weight in targets.values())), MAX_PERIOD)
-    return {name: max(round(weight * period), 1) for name, weight in targets.items()}
+    period = math.lcm(*(weight.denominator for weight in targets.values()))
+    return {name: int(weight * period) for name, weight in targets.items()}
 
 
-def _with_slots(blocks: DataFrame, shares: Mapping[str | None, int]) -> DataFrame:
-    """Both broadcast tables are bounded: by ``MAX_SOURCES``, and by that plus ``MAX_PERIOD``."""
+def _with_slots(
+    blocks: DataFrame, shares: Mapping[str | None, int], supply: Mapping[str | None, int]
+) -> DataFrame:
+    """What is broadcast is bounded: by ``MAX_SOURCES``, and by ``RANGE_SLOTS``."""
     spark = blocks.sparkSession
     period = sum(shares.values())
-    turns = list(earliest_deadline_first(list(shares.values())))
+    deadlines = (_window(supply[name] - 1, share, period)[1] for name, share in shares.items())
+    slots = min(period, max(deadlines, default=0))
+    turns = [min(share, supply[name]) for name, share in shares.items()]
     sources = {
         "name": pa.array(shares.keys(), pa.string()),
         "number": pa.array(range(len(shares)), pa.int64()),
-        "share": pa.array(shares.values(), pa.int64()),
-    }
-    timetable = {
-        "number": pa.array((source for source, _ in turns), pa.int64()),
-        "turn": pa.array((block for _, block in turns), pa.int64()),
-        "phase": pa.array(range(period), pa.int64()),
+        "turns": pa.array(turns, pa.int64()),
+        "weight": pa.array((share / period for share in shares.values()), pa.float64()),
     }
     sources = spark.createDataFrame(pa.table(sources)).withColumn("source", F.struct("name"))
+    passed = F.expr(f"block div turns * {slots}")
     return (
         blocks.join(F.broadcast(sources), "source", "left")
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(spark.createDataFrame(pa.table(timetable))), ["number", "turn"], "left")
-        .selectExpr(
-            "*",
-            f"try_divide(share, {period}) AS weight",
-            f"block * {period} div share AS release",
-            f"((block + 1) * {period} + share - 1) div share AS deadline",
-            f"block div share * {period} + phase AS slot",
-        )
+        .withColumn("turn", F.coalesce(F.col("block") % F.col("turns"), "block"))
+        .join(_timetable(spark, list(shares.values()), turns, slots), ["number", "turn"], "left")
+        .withColumns({name: passed + F.col(name) for name in ("release", "deadline", "slot")})
     )

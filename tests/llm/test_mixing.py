@@ -1,9 +1,11 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from siteroll.llm import mixing
 from siteroll.llm.mixing import (
     earliest_deadline_first,
     mix_sources,
@@ -67,6 +69,39 @@ def test_a_dominant_source_is_damped_and_the_others_stay_whole(spark):
     assert dict(mixed.groupBy("source").count().collect()) == SUPPLY | {"web": 311}
 
 
+def test_a_long_schedule_keeps_small_sources_whole_and_stays_within_one_block(spark):
+    source = "CASE WHEN id < 3 THEN 'tiny' WHEN id < 55 THEN 'small' ELSE string(id % 2) END"
+    docs = spark.range(240_002).selectExpr("id AS doc_id", "'x' AS text", f"{source} AS source")
+    rows = schedule_sources(docs, block_size=1).where("kept").select("row.source", "slot")
+    rows = rows.toArrow().to_pandas().sort_values("slot")
+    weights = mixing.damped_weights({"tiny": 3, "small": 52, "0": 119_973, "1": 119_974})
+    assert Counter(rows.source) == weights and list(rows.slot) == list(range(len(rows)))
+    for name, weight in weights.items():
+        lead = np.cumsum(rows.source == name) * len(rows) - (rows.slot + 1) * weight
+        assert abs(lead).max() < len(rows)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ranges_add_up_to_the_schedule_of_one_pass(seed):
+    random = Random(seed)
+    shares = [random.choice([1, 1, 2, 7, 30, 211]) for _ in range(random.randint(1, 12))]
+    step, pending, order = random.randint(1, 40), set(), []
+    for start in range(0, sum(shares), step):
+        slots = start, min(start + step, sum(shares))
+        order += [served[1:] for served in mixing._serve(shares, *slots, pending)]
+        early = mixing._served_early(shares, slots)
+        pending = mixing._pending_after(shares, *slots, pending, early)
+    assert order == list(earliest_deadline_first(shares))
+
+
+def test_weights_of_many_digits_are_not_rounded(spark):
+    weights = {"web": 2**0.5, "books": 1 / 3, "code": 1 / 700}
+    docs = documents(spark, ROWS).where(F.col("source").isin(*weights))
+    for row in schedule_sources(docs, weights, block_size=99, carry=["source"]).collect():
+        assert row.weight == pytest.approx(weights[row.row.source] / sum(weights.values()), 1e-12)
+        assert row.release <= row.slot < row.deadline
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_a_single_source_stays_whole(spark, rows):
     docs = documents(spark, rows)

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from siteroll.llm.chosen_path import MAX_STEPS, Similarity
+from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
 from siteroll.llm.near_dedup import near_duplicates, similarity_classes
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_ROWS, ascii_words, documents, edited, prose, sample_texts
@@ -69,3 +69,19 @@ def test_odd_rows_and_the_exact_threshold(spark):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         Similarity(threshold=0)
+
+
+def test_trees_that_share_a_sketch_still_have_the_recall():
+    random, missed, pairs, seeds = np.random.default_rng(0), 0, 50, 400
+    for seed in range(seeds):
+        similarity = Similarity(seed=seed)
+        sketches = np.repeat(random.integers(2**16, size=(pairs, TOKENS), dtype=TOKEN), 2, 0)
+        sketches[1::2] += random.random((pairs, TOKENS)) >= similarity.threshold
+        roots = similarity.roots()
+        nodes, rows = np.tile(roots, 2 * pairs), np.repeat(np.arange(2 * pairs), len(roots))
+        for _ in range(MAX_STEPS):
+            nodes, rows = similarity.descend(nodes, rows, sketches)
+        places, second = nodes + rows // 2, rows % 2 == 1
+        missed += pairs - len(set(rows[second][np.isin(places[second], places[~second])]))
+    allowed = pairs * seeds * (1 - Similarity().recall)
+    assert missed <= allowed + 3 * allowed**0.5
