@@ -181,23 +181,36 @@ def _extend(
     best_score, best, front, edits = 0, (0, 0, 0), {0: 0}, 0
     drop = max(DROP_EDITS * (penalty - 1), credit)
     while front:
-        following = {}
+        following, price = {}, penalty * edits
         for diagonal, x in front.items():
             y = x - diagonal
             if x > room or y > source_room:
                 continue
-            limit = min(room, source_room + diagonal)
+            limit = room if room < source_room + diagonal else source_room + diagonal
             entered = x
             while x < limit and words[at + step * x] == source[source_at + step * y]:
                 x, y = x + 1, y + 1
-            if stops is not None and x > entered:
+            if x > entered and stops is not None:
                 stops.append((x, y, edits))
-            score = (x + y) / 2 - penalty * edits
+            score = (x + y) / 2 - price
             if score > best_score:
                 best_score, best = score, (x, y, edits)
             if score > best_score - drop:
-                for other, reach in ((diagonal, x + 1), (diagonal + 1, x + 1), (diagonal - 1, x)):
-                    if reach > following.get(other, -1):
-                        following[other] = reach
+                if diagonal not in following or following[diagonal] <= x:
+                    following[diagonal] = x + 1
+                if diagonal + 1 not in following or following[diagonal + 1] <= x:
+                    following[diagonal + 1] = x + 1
+                if diagonal - 1 not in following or following[diagonal - 1] < x:
+                    following[diagonal - 1] = x
+        if not edits:
+            # Without an equal word within this reach, every diagonal would be given up.
+            reach = int(drop / (penalty - 1)) + 3
+            ahead = set(_ahead(words, at + step * x, step, reach))
+            if ahead.isdisjoint(_ahead(source, source_at + step * y, step, reach)):
+                break
         front, edits = following, edits + 1
     return best
+
+
+def _ahead(words: Sequence[int], at: int, step: int, count: int) -> Sequence[int]:
+    return words[at : at + count] if step > 0 else words[max(at + 1 - count, 0) : at + 1]

@@ -9,7 +9,9 @@
 A seed's first occurrence may lie in a document that has only a part of the passage, and so hide the
 document that has all of it. So the seeds outside all passages are joined again, to all their
 earlier holders. Common seeds, which would pair all holders of a frequent line, are joined two at a
-time: as the *ends* of a stretch of ``min_words`` that consists mostly of shared seeds.
+time: as the *ends* of a stretch of ``min_words`` that consists mostly of shared seeds. Stretches
+with the same *wording* are copies, and the first of them stands for all. Beyond the first holder
+of its ends, a stretch is aligned only with those that are within a passage's edits of it.
 """
 
 import math
@@ -22,7 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteroll.llm.chaining import (
@@ -36,7 +38,7 @@ from siteroll.llm.chaining import (
 from siteroll.llm.corpus import read_table, texts_of, working_tables
 from siteroll.llm.seeds import shared_runs
 from siteroll.llm.skew import join_groups, shuffle_partitions
-from siteroll.llm.words import Words, mix, offsets_of, text_slices
+from siteroll.llm.words import Words, gram_hashes, mix, offsets_of, text_slices
 from siteroll.operators.joins import key_filter, salted_join, task_count
 from siteroll.storage.scratch import Save, materialize
 
@@ -48,7 +50,8 @@ _PASSAGE_COLUMNS = (
     *("source_doc_id", "source_start_word", "source_end_word", "edits"),
 )
 _PASSAGES = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
-_ENDS = "ends long, doc_id long, at long, words long"
+_OPEN_ENDS = "first_seed long, ends long, doc_id long, at long, words long"
+_HELD_ENDS = "first_seed long, ends long, source_id long, source_at long, wording long"
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,11 @@ class Matching:
         """Of an exact repeat of ``min_words``, so many words lie in a passage."""
         return self.min_words - self.seed_words + 1
 
+    @property
+    def spacing(self) -> int:
+        """In a run of one repeated word, an anchor every so many words is enough."""
+        return math.ceil(self.min_words / 2)
+
     @property
     def penalty(self) -> float:
         """At this price for an edit, an alignment scores below zero unless it has the identity."""
@@ -107,7 +115,7 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
 
     Earlier fragments can hide an edited repeat only if it has under ``least_seeds`` seeds outside
     other passages that aren't common, and no ``min_words`` of it begin and end with a seed and have
-    ``min_identity`` of their words in seeds.
+    ``min_identity``, with as large a share of their words in seeds.
 
     Texts of any length are searched whole. Null, empty and short ones have no passages, nor do rows
     without an id. Repeats within a document don't count, nor do repeated rows. Of sources that tie,
@@ -119,29 +127,30 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
         runs = save(shared_runs(texts, matching.seed_words, matching.min_words))
         repeats = runs.where("doc_id != source_id")
         found = save(_aligned(_pairs(repeats, matching), texts, matching, save))
-        per_doc = runs.groupBy("doc_id").agg(
-            F.collect_set(F.struct("at", "words", "source_id", "source_at")).alias("runs")
-        )
+        per_doc = save(_per_doc(runs))
 
         def align_too(pairs: DataFrame) -> DataFrame:
             return found.unionByName(save(_aligned(pairs, texts, matching, save)))
 
         def open_ends(rows: DataFrame) -> DataFrame:
             ends = partial(_ends, matching=matching, only_open=True)
-            return save(_with_spans(rows, found).mapInArrow(ends, _ENDS))
+            return save(_with_spans(rows, found).mapInArrow(ends, _OPEN_ENDS))
 
         wanted = open_ends(per_doc)
-        held = per_doc.mapInArrow(partial(_ends, matching=matching, only_open=False), _ENDS)
-        held = key_filter(wanted.select("ends").distinct())(held)
-        held = save(held.selectExpr("ends", "doc_id AS source_id", "at AS source_at"))
+        held_ends = partial(_ends, matching=matching, only_open=False)
+        held = per_doc.repartition(task_count(docs.sparkSession)).mapInArrow(held_ends, _HELD_ENDS)
+        # First seeds are far fewer than ends, so they can more often filter before the shuffle.
+        held = key_filter(save(wanted.select("first_seed").distinct()))(held)
+        held = save(_first_holders(held.join(wanted.select("ends").distinct(), "ends"), "wording"))
         # The first holders settle a much copied passage, before all its copies would be paired.
-        first = held.groupBy("ends").agg(F.min(F.struct("source_id", "source_at")).alias("first"))
-        matches = _end_matches(wanted, save(first.select("ends", "first.*")), matching)
+        matches = save(_end_matches(wanted, save(_first_holders(held)), matching))
         found = align_too(_pairs(_other_holders(runs, found).unionByName(matches), matching))
 
-        wanted = open_ends(per_doc.join(wanted, "doc_id", "left_semi"))
+        wanted = open_ends(_per_doc(runs.join(matches, "doc_id", "left_semi")))
         if not wanted.isEmpty():
-            found = align_too(_pairs(_end_matches(wanted, held, matching), matching))
+            wanted, held = _with_letters(wanted, held, texts, matching, save)
+            matches = _end_matches(wanted, held, matching, _alike(matching))
+            found = align_too(_pairs(matches, matching))
         passages = F.collect_set(F.array(*_PASSAGE_COLUMNS[1:])).alias("passages")
         found = found.groupBy("doc_id").agg(passages).mapInArrow(_pruned, _PASSAGES)
         return materialize(found, "repeated-passages")
@@ -169,16 +178,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pairs(runs: DataFrame, matching: Matching) -> DataFrame:
     """The ``anchors`` of each two documents that share enough seeds for a passage."""
     anchors = F.sort_array(F.collect_list(F.struct(*Anchor._fields)))
-    seeds = F.sum(F.col("words") - matching.seed_words + 1)
+    pair = "doc_id", "source_id"
+    seeds = F.sum(F.col("words") - matching.seed_words + 1).over(Window.partitionBy(*pair))
     return (
         runs.where(F.col("words") >= matching.seed_words)
-        .groupBy("doc_id", "source_id")
-        .agg(anchors.alias("anchors"), seeds.alias("seeds"))
+        .withColumn("seeds", seeds)
         .where(F.col("seeds") >= matching.least_seeds)
-        .drop("seeds")
+        .groupBy(*pair)
+        .agg(anchors.alias("anchors"))
     )
 
 
+def _per_doc(runs: DataFrame) -> DataFrame:
+    run = F.struct("at", "words", "source_id", "source_at")
+    return runs.groupBy("doc_id").agg(F.collect_set(run).alias("runs"))
+
+
+def _first_holders(held: DataFrame, *keys: str) -> DataFrame:
+    first = F.min(F.struct("source_id", "source_at")).alias("first")
+    return held.groupBy("ends", *keys).agg(first).select("ends", "first.*")
+
+
 def _other_holders(runs: DataFrame, found: DataFrame) -> DataFrame:
     """What the runs that no passage holds share with every earlier document, but for common seeds.
 
@@ -206,7 +226,36 @@ def _other_holders(runs: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _end_matches(wanted: DataFrame, held: DataFrame, matching: Matching) -> DataFrame:
+def _with_letters(
+    wanted: DataFrame, held: DataFrame, texts: DataFrame, matching: Matching, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """Spell each open and held stretch with a letter for each word, in one pass over the texts."""
+    held = held.select("ends", "source_id", "source_at", F.lit(matching.min_words), F.lit(False))
+    wanted = wanted.drop("first_seed").join(held.select("ends").distinct(), "ends")
+    both = wanted.withColumn("is_open", F.lit(True)).union(held)
+    stretches = F.collect_list(F.struct("ends", "at", "words", "is_open")).alias("stretches")
+    per_doc = _with_texts(save(both.groupBy("doc_id").agg(stretches)), texts)
+    schema = "ends long, at long, words long, is_open boolean, doc_id long, letters string"
+    spelled = save(per_doc.mapInArrow(_spell, schema))
+    return spelled.where("is_open").drop("is_open"), spelled.where("NOT is_open").selectExpr(
+        "ends", "doc_id AS source_id", "at AS source_at", "letters AS source_letters"
+    )
+
+
+def _alike(matching: Matching) -> Column:
+    """Whether a stretch may be within ``max_edits`` of a held one, not counting its surplus words.
+
+    Equal words have equal letters, so the letters never have more edits than the words.
+    """
+    edits = F.levenshtein("letters", "source_letters", 2 * matching.max_edits)
+    surplus = F.greatest(F.col("words") - matching.min_words, F.lit(0))
+    # Beyond its limit, the distance is given as -1.
+    return F.pmod(edits, F.lit(2**30)) <= matching.max_edits + surplus
+
+
+def _end_matches(
+    wanted: DataFrame, held: DataFrame, matching: Matching, alike: Column | str = "true"
+) -> DataFrame:
     """The stretches that have the ends of an earlier one: just enough to cover the same words.
 
     Of those that start within ``min_words`` on a diagonal, the first and the last cover the others.
@@ -215,6 +264,7 @@ def _end_matches(wanted: DataFrame, held: DataFrame, matching: Matching) -> Data
     return (
         salted_join(wanted, held, ["ends"])
         .where("source_id < doc_id")
+        .where(alike)
         .groupBy("doc_id", "source_id", F.col("at") - F.col("source_at"), stretch)
         .agg(F.array_distinct(F.array(F.min(match), F.max(match))).alias("matches"))
         .select("doc_id", "source_id", F.inline("matches"))
@@ -260,7 +310,7 @@ def _ends(
     """A hash of the first and last seed of each stretch that consists mostly of shared seeds.
 
     Open stretches have a seed's worth of words outside all passages, and come in every length that
-    inserted or deleted words could give them.
+    inserted or deleted words could give them. The others come once for each of their wordings.
     """
     seed_words, min_words = matching.seed_words, matching.min_words
     slack = matching.max_edits if only_open else 0
@@ -289,10 +339,39 @@ def _ends(
             last = seeds[starts[:, None] + lengths - seed_words]
             start, length = np.nonzero(last)
             ends = (mix(seeds[starts[start]]) + last[start, length]).view(np.int64)
-            rows.append([ends, np.full(len(ends), doc_id), starts[start], lengths[length]])
+            starts, words = starts[start], lengths[length]
+            if only_open:
+                kept = _spaced_stretches(ends, starts, words, matching.spacing)
+            else:
+                # Seeds say nothing of the words outside them, which no other document may share.
+                owner = np.where(shared[starts] < min_words, mix(np.int64([doc_id]).view("u8")), 0)
+                wording = gram_hashes(seeds, min_words - seed_words + 1, starts) + owner
+                kept = np.unique(wording, return_index=True)[1]
+            detail = words if only_open else wording.view(np.int64)
+            columns = seeds[starts].view(np.int64), ends, np.full(len(ends), doc_id), starts, detail
+            rows.append([column[kept] for column in columns])
+        names = [field.split()[0] for field in (_OPEN_ENDS if only_open else _HELD_ENDS).split(",")]
         for first in range(0, len(rows), 256):
             columns = map(np.concatenate, zip(*rows[first : first + 256], strict=True))
-            yield pa.record_batch(list(columns), ["ends", "doc_id", "at", "words"])
+            yield pa.record_batch(list(columns), names)
+
+
+def _spaced_stretches(
+    ends: np.ndarray, at: np.ndarray, words: np.ndarray, spacing: int
+) -> np.ndarray:
+    """In a run of one repeated word, all stretches have the same ends. These rows cover the others.
+
+    They are the shortest and longest from a place, at the run's borders and every ``spacing``.
+    """
+
+    def without_inner(rows: np.ndarray, goes_on: np.ndarray, spared: np.ndarray | bool):
+        return rows[~(np.append(False, goes_on) & np.append(goes_on, False))[: len(rows)] | spared]
+
+    rows = np.lexsort((words, at, ends))
+    rows = without_inner(rows, (np.diff(ends[rows]) == 0) & (np.diff(at[rows]) == 0), False)
+    rows = rows[np.lexsort((at[rows], words[rows], ends[rows]))]
+    goes_on = (np.diff([ends[rows], words[rows], at[rows]]) == [[0], [0], [1]]).all(0)
+    return without_inner(rows, goes_on, at[rows] % spacing == 0)
 
 
 def _words_inside(starts: np.ndarray, ends: np.ndarray, size: int, width: int) -> np.ndarray:
@@ -308,6 +387,17 @@ def _word_codes(texts: pa.Array) -> list[np.ndarray]:
     return np.split(words.hashes().astype(np.uint32), words.bounds[1:-1])
 
 
+def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        texts = [np.uint8(codes % 94 + 33).tobytes() for codes in _word_codes(batch["text"])]
+        rows = pa.RecordBatch.from_struct_array(batch["stretches"].flatten())
+        owners = np.repeat(np.arange(len(batch)), batch["stretches"].value_lengths())
+        places = zip(owners, rows["at"].to_pylist(), rows["words"].to_pylist(), strict=True)
+        letters = pa.array((texts[text][at : at + words] for text, at, words in places), pa.utf8())
+        rows = rows.append_column("doc_id", batch["doc_id"].take(owners))
+        yield rows.append_column("letters", letters)
+
+
 def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     """Each chain with the source's words from ``origin`` on, which its anchors refer to."""
     margin = max(MARGIN_WORDS, matching.min_words)
@@ -321,7 +411,7 @@ def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[p
         for doc_id, source_id, text, (first, end) in zip(
             *pairs, distinct.indices.to_numpy(), bounds, strict=True
         ):
-            own = spaced_out(anchors[first:end], math.ceil(matching.min_words / 2))
+            own = spaced_out(anchors[first:end], matching.spacing)
             for chain in collinear_chains(own, matching.seed_words):
                 head, tail = chain[0], chain[-1]
                 source_end = tail.source_at + tail.words

@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from siteroll.llm import passages as passage_search
 from siteroll.llm.chaining import GAP_COST, Anchor, collinear_chains
 from siteroll.llm.passages import Matching, cut_passages, find_passages, repeated_passages
 from tests.builders import rows_of
@@ -149,5 +150,39 @@ def test_a_text_with_only_the_ends_of_a_passage_does_not_hide_it(spark):
     assert rows_of(find_passages(docs)) == [(n + 1, 0, 50, n, 0, 50, n > 200) for n in (200, 202)]
 
 
+def test_runs_of_one_word_are_not_joined_place_by_place(spark, monkeypatch):
+    # Made-up junk. The later runs are too short for a passage, so no holder ever explains them.
+    texts = [f"{prose(n, 20)} {'la ' * 200}" for n in range(30)]
+    texts += [" ".join([*(f"w{n}x{at}" for at in range(30)), *["la"] * 45]) for n in range(30)]
+    join, joined = passage_search.salted_join, []
+
+    def counted_join(*arguments):
+        rows = join(*arguments)
+        joined.append(rows.count())
+        assert joined[-1] < 20 * len(texts)
+        return rows
+
+    monkeypatch.setattr(passage_search, "salted_join", counted_join)
+    passages = rows_of(find_passages(documents(spark, list(enumerate(texts)))))
+    assert len(joined) == 2 and {row[0] for row in passages} == set(range(1, 30))
+    assert_sound_and_complete(passages, dict(enumerate(texts)))
+
+
+def test_texts_with_only_the_same_ends_are_not_all_aligned(spark, monkeypatch):
+    # Made-up pages: each has a body of its own, known from elsewhere, between the same two lines.
+    bodies = [prose(n, 30) for n in range(80)]
+    texts = [f"{body} {prose(100 + n, 30)}" for n, body in enumerate(bodies)]
+    texts += [f"{prose(200, 10)} {body} {prose(201, 10)}" for body in bodies]
+    align, aligned = passage_search._aligned, []
+
+    def counted_align(pairs, *arguments):
+        aligned.append(pairs.count())
+        return align(pairs, *arguments)
+
+    monkeypatch.setattr(passage_search, "_aligned", counted_align)
+    assert find_passages(documents(spark, list(enumerate(texts)))).isEmpty()
+    assert aligned[-1] < len(texts)
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_passages(documents(spark, [])).isEmpty()
