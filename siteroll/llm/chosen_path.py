@@ -22,6 +22,10 @@ TOKENS = 128
 TOKEN = np.dtype("<u2")
 # Trees grow this many levels between two shuffles, and at most so many times.
 LEVELS_PER_STEP, MAX_STEPS = 4, 3
+# A set's parity map has at least this many bits for each of its elements.
+PARITY_BITS = 2
+# Tiles of up to so many sets are screened together, before any is looked at by itself.
+_SMALL_TILE = 32
 
 
 @dataclass(frozen=True)
@@ -108,24 +112,47 @@ class Similarity:
             nodes = mix(choices + sketches[rows, choices % np.uint64(TOKENS)])
         return nodes.view(np.int64), rows
 
+    def open_tiles(self, counts: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        """Of tiles with so many ``sketches`` each, all but the small ones in which no two agree."""
+        tile, ends = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
+        is_open = counts > _SMALL_TILE
+        rows = np.arange(len(tile))
+        for step in range(1, _SMALL_TILE):
+            rows = rows[(rows + step < ends[tile[rows]]) & ~is_open[tile[rows]]]
+            is_open[tile[rows[self._agree(sketches[rows], sketches[rows + step])]]] = True
+        return np.flatnonzero(is_open)
+
     def suspect_groups(
-        self, labels: np.ndarray, sizes: np.ndarray, sketches: np.ndarray
+        self, labels: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, parities: list[bytes]
     ) -> Iterator[np.ndarray]:
-        """Compare all sketches of different ``labels``, and yield the rows that hang together."""
-        groups = np.arange(len(labels))
-        for row in range(len(labels) - 1):
-            later = slice(row + 1, None)
-            others = row + 1 + np.flatnonzero(labels[later] != labels[row])
-            others = others[groups[others] != groups[row]]
-            agreement = (sketches[others] == sketches[row]).sum(1, np.uint8)
-            others = others[agreement >= self.least_agreement]
-            if len(others):
-                pair = sizes[others], sizes[row]
-                others = others[self.reached(np.minimum(*pair), np.maximum(*pair))]
-                groups[np.isin(groups, groups[others])] = groups[row]
+        """Compare all sketches of different ``labels``, and yield the rows that hang together.
+
+        Sketches can't tell a near miss from a similar pair. Sizes and parity maps rule out most of
+        those, and never a similar one. The rows must come in ascending order of their ``sizes``.
+        """
+        groups, widths = np.arange(len(labels)), np.array(list(map(len, parities)))
+        ends = np.searchsorted(sizes * round(self.threshold * 10**6), sizes * 10**6, "right")
+        for first, stop in pairwise([0, *np.flatnonzero(np.diff(widths)) + 1, len(labels)]):
+            maps = _folded(parities[first : ends[stop - 1]])
+            for row in range(first, min(stop, ends[stop - 1] - 1)):
+                later = slice(row + 1, ends[row])
+                apart = (labels[later] != labels[row]) & (groups[later] != groups[row])
+                others = row + 1 + np.flatnonzero(apart)
+                unequal = maps[others - first] ^ maps[row - first]
+                unshared = np.bitwise_count(unequal).sum(1, np.int64)
+                total = sizes[others] + sizes[row]
+                others = others[self.reached(total - unshared, total + unshared)]
+                if len(others):
+                    others = others[self._agree(sketches[others], sketches[row])]
+                    joined = np.zeros(len(groups), bool)
+                    joined[groups[others]] = True
+                    groups[joined[groups]] = groups[row]
         for group in np.flatnonzero(np.bincount(groups) > 1):
             yield np.flatnonzero(groups == group)
 
+    def _agree(self, sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return (sketches == others).sum(1, np.uint8) >= self.least_agreement
+
     def spanning_links(self, labels: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple]:
         """Pairs of rows with similar full sets: just enough to join all the labels that are."""
         sizes, labels = np.array([len(shingles) for shingles in sets]), labels.copy()
@@ -140,6 +167,23 @@ class Similarity:
                 yield from ((row, other) for other in others[firsts].tolist())
 
 
+def parity_map(shingles: np.ndarray) -> bytes:
+    """Deal a set to a power of two of buckets, and tell for each whether it gets an odd number.
+
+    Two maps of one width differ in no more bits than their sets do in elements.
+    """
+    buckets = 1 << (max(PARITY_BITS * len(shingles), 64) - 1).bit_length()
+    counts = np.bincount(shingles.view(np.int64) >> 32 & buckets - 1, minlength=buckets)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def _folded(parities: list[bytes]) -> np.ndarray:
+    """Parity maps of ascending width, each as it would be with the width of the first."""
+    width = len(parities[0])
+    parts = np.frombuffer(b"".join(parities), np.uint64).reshape(-1, width // 8)
+    return np.bitwise_xor.reduceat(parts, offsets_of(list(map(len, parities)))[:-1] // width)
+
+
 def _membership_bits(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """A bitmap for each set, over the elements that are in more than one."""
     _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

@@ -3,8 +3,8 @@
 Documents with equal shingle sets are represented by one of them. The representatives descend
 several independent trees (see ``chosen_path``), a few levels per shuffle. A node that fits in a
 task is a leaf, in which all sketches are compared; a larger one branches on. What the sketches
-suggest is confirmed on the full sets, so no link is false. Classes are the connected components of
-the links.
+suggest, and the sets' parity maps don't rule out, is confirmed on the full sets, so no link is
+false. Classes are the connected components of the links.
 
 A large group of near copies would never branch into small nodes, and has quadratically many similar
 pairs. So a first, cheap pass over two trees gives each set a *label*, the class found so far, and
@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteroll.graph.components import connected_components
-from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
+from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity, parity_map
 from siteroll.llm.corpus import keep_decided, read_table, texts_of, working_tables
 from siteroll.llm.skew import PROBE_ODDS, join_groups, with_totals
 from siteroll.llm.words import cut_bytes, list_array, offsets_of, text_bytes, text_slices
-from siteroll.operators.joins import broadcast_if_small, is_small
+from siteroll.operators.joins import broadcast_if_small, is_small, key_filter
 from siteroll.storage.scratch import Save, materialize
 
 # A node is a leaf if its sets weigh no more than this. A set weighs its shingles, and at least
@@ -57,13 +57,13 @@ def similarity_classes(
     whatever their names, and no rows give no rows.
     """
     texts = texts_of(docs, carry)
-    added = StructType.fromDDL("n_shingles long, set_digest binary, sketch binary")
+    added = StructType.fromDDL("n_shingles long, set_digest binary, sketch binary, parity binary")
     schema = StructType([*texts.drop("text").schema, *added])
     with working_tables(docs.sparkSession, "near-duplicates") as save:
         rows = save(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
         sets = save(
             rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            .groupBy("set_digest", "n_shingles", "sketch")
+            .groupBy("set_digest", "n_shingles", "sketch", "parity")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("group_size"))
         )
         labels = _Join(texts, sets, similarity, leaf_weight, save).labels()
@@ -75,7 +75,8 @@ def similarity_classes(
             .select("set_digest", "group_size", F.coalesce("first_id", "doc_id").alias("first_id"))
         )
         component_id = F.coalesce("first_id", "doc_id")
-        result = join_groups(rows.drop("sketch"), classes, ["set_digest"], "left").select(
+        rows = rows.drop("sketch", "parity")
+        result = join_groups(rows, classes, ["set_digest"], "left").select(
             "doc_id",
             "n_shingles",
             component_id.alias("component_id"),
@@ -102,7 +103,8 @@ class _Join:
         self, texts: DataFrame, sets: DataFrame, similarity: Similarity, leaf: int, save: Save
     ):
         self._texts = texts.select("doc_id", "text")
-        self._sets = sets.select("doc_id", "n_shingles", "sketch")
+        self._summaries = sets.select("doc_id", "n_shingles", "sketch", "parity")
+        self._sets = self._summaries.drop("parity")
         self._similarity, self._leaf, self._save = similarity, leaf, save
         self._links: list[DataFrame] = []
         self._labels: DataFrame | None = None
@@ -151,7 +153,7 @@ class _Join:
         members = self._labelled(frontier).mapInArrow(descend, schema)
         probe = probed.withColumn("label", F.col("doc_id")).mapInArrow(descend, schema)
         totals = {"node_weight": F.sum("weight"), "low": F.min("label"), "high": F.max("label")}
-        mixed = with_totals(members, probe, "node", totals).where("low < high")
+        mixed = with_totals(members, probe, "node", totals, self._save).where("low < high")
         return self._save(mixed.drop("low", "high"))
 
     def _with_main_class(self, members: DataFrame) -> DataFrame:
@@ -220,7 +222,10 @@ class _Join:
     def _with_full_sets(self, suspects: DataFrame) -> DataFrame:
         """Add the ``shingles``. A text learns its groups first, so its set goes straight there."""
         wanted = suspects.groupBy("doc_id", "label").agg(F.collect_list("group").alias("groups"))
-        texts = self._texts.join(F.broadcast(wanted) if is_small(suspects) else wanted, "doc_id")
+        if is_small(suspects):
+            texts = self._texts.join(F.broadcast(wanted), "doc_id")
+        else:
+            texts = key_filter(wanted.select("doc_id"))(self._texts).join(wanted, "doc_id")
         schema = StructType([*texts.drop("text").schema]).add("shingles", "binary")
         sets = texts.mapInArrow(partial(_full_sets, similarity=self._similarity), schema)
         return sets.select("doc_id", "label", "shingles", F.explode("groups").alias("group"))
@@ -228,8 +233,9 @@ class _Join:
     def _link(self, tiles: DataFrame) -> None:
         """Compare the sets within each tile, and bring the labels up to date with their links."""
         similarity = self._similarity
-        sketches = self._sets.join(broadcast_if_small(self._save(self._labelled(tiles))), "doc_id")
-        gathered = _gathered(sketches, "tile", "doc_id", "label", "n_shingles", "sketch")
+        tiles = broadcast_if_small(self._save(self._labelled(tiles)))
+        sketches = self._summaries.join(tiles, "doc_id")
+        gathered = _gathered(sketches, "tile", "n_shingles", "doc_id", "label", "sketch", "parity")
         schema = "members array<struct<doc_id: long, label: long, n_shingles: long>>"
         suspects = gathered.mapInArrow(partial(_suspects, similarity=similarity), schema)
         members = self._with_full_sets(self._save(self._pooled(suspects.distinct())))
@@ -272,6 +278,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
             .append_column("set_digest", pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()))
             .append_column("sketch", sketches)
+            .append_column("parity", pa.array(map(parity_map, sets), pa.binary()))
         )
 
 
@@ -288,16 +295,17 @@ def _descend(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
 def _suspects(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    for members, tiles in map(_unpacked, batches):
+    for batch in batches:
+        members, tiles = _unpacked(batch)
         labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
-        tokens = _token_matrix(members["sketch"])
-        groups = [
-            tile.start + rows
-            for tile in tiles
-            for rows in similarity.suspect_groups(labels[tile], sizes[tile], tokens[tile])
-        ]
+        ids, tokens, groups = members["doc_id"].to_numpy(), _token_matrix(members["sketch"]), []
+        for number in similarity.open_tiles(batch["members"].value_lengths().to_numpy(), tokens):
+            tile = tiles[number]
+            summaries = sizes[tile], tokens[tile], members["parity"][tile].to_pylist()
+            for rows in similarity.suspect_groups(labels[tile], *summaries):
+                groups.append(tile.start + rows[np.argsort(ids[tile][rows], kind="stable")])
         if groups:
-            chosen = members.drop_columns("sketch").take(np.concatenate(groups))
+            chosen = members.select(["doc_id", "label", "n_shingles"]).take(np.concatenate(groups))
             lists = list_array(chosen.to_struct_array(), offsets_of(list(map(len, groups))))
             yield pa.record_batch({"members": lists})
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteroll.operators.joins import MAX_SALTED_KEYS
+from siteroll.storage.scratch import Save
 
 # A group is spread over one task for every so many rows.
 SLICE_ROWS = 500
@@ -49,7 +50,11 @@ def join_groups(
 
 
 def with_totals(
-    rows: DataFrame, probe: DataFrame, key: str, totals: Mapping[str, Column]
+    rows: DataFrame,
+    probe: DataFrame,
+    key: str,
+    totals: Mapping[str, Column],
+    save: Save = lambda rows: rows,
 ) -> DataFrame:
     """Add to all ``rows`` their group's ``totals``, each one aggregate, moving no row twice.
 
@@ -57,6 +62,7 @@ def with_totals(
     and joining back would shuffle everything twice. Small groups go through a window. The largest
     ones of the ``probe``, at most ``MAX_SALTED_KEYS``, stay where they are: they are pre-aggregated
     and their totals broadcast. The probe only chooses the route, and never changes the result.
+    Two routes read the rows three times, so they first ``save`` those that are costly to compute.
     """
     group = Window.partitionBy(key)
     windowed = {name: total.over(group) for name, total in totals.items()}
@@ -64,7 +70,7 @@ def with_totals(
     hot = largest.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).select(key).toArrow()
     if not hot.num_rows:
         return rows.withColumns(windowed)
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    rows, hot_keys = save(rows), F.broadcast(rows.sparkSession.createDataFrame(hot))
     named = (total.alias(name) for name, total in totals.items())
     hot_totals = rows.join(hot_keys, key, "left_semi").groupBy(key).agg(*named)
     others = rows.join(hot_keys, key, "left_anti").withColumns(windowed)

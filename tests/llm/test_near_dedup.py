@@ -3,7 +3,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity
+from siteroll.llm import near_dedup
+from siteroll.llm.chosen_path import MAX_STEPS, TOKEN, TOKENS, Similarity, parity_map
 from siteroll.llm.near_dedup import near_duplicates, similarity_classes
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_ROWS, ascii_words, documents, edited, prose, sample_texts
@@ -85,3 +86,39 @@ def test_trees_that_share_a_sketch_still_have_the_recall():
         missed += pairs - len(set(rows[second][np.isin(places[second], places[~second])]))
     allowed = pairs * seeds * (1 - Similarity().recall)
     assert missed <= allowed + 3 * allowed**0.5
+
+
+def test_a_crowd_of_near_misses_descends_once_and_is_not_fetched(spark, monkeypatch):
+    # Made-up copies, corrupted on purpose: all but the last two have a similarity of about 0.7.
+    texts = [edited(prose(1, 300), seed, 15) for seed in range(1500)]
+    texts.append(edited(texts[-1], 1500, 1))
+    descend, fetch = near_dedup._descend, near_dedup._Join._with_full_sets
+    descended, fetched = spark.sparkContext.accumulator(0), []
+
+    def counted_descend(batches, similarity):
+        for batch in batches:
+            descended.add(len(batch))
+            yield from descend([batch], similarity)
+
+    def counted_fetch(join, suspects):
+        fetched.append(suspects.count())
+        return fetch(join, suspects)
+
+    monkeypatch.setattr(near_dedup, "_descend", counted_descend)
+    monkeypatch.setattr(near_dedup._Join, "_with_full_sets", counted_fetch)
+    docs = documents(spark, list(enumerate(texts)))
+    classes = similarity_classes(docs, Similarity(shingle_words=2))
+    assert rows_of(classes.where("NOT kept"), "doc_id", "component_id") == [(1500, 1499)]
+    assert descended.value < 2.5 * len(texts)
+    assert sum(fetched) < len(texts) / 10
+
+
+@pytest.mark.parametrize("ninth", [1, 4, 7, 15, 57, 500])
+def test_parity_maps_of_any_width_let_pairs_at_the_threshold_through(ninth):
+    random, sketches = np.random.default_rng(ninth), np.zeros((2, TOKENS), TOKEN)
+    for _ in range(50):
+        union = random.integers(2**64, size=10 * ninth, dtype=np.uint64)
+        for sets in ([union[ninth:], union[:-ninth]], [union[2 * ninth :], union]):
+            sizes, parities = np.array(list(map(len, sets))), list(map(parity_map, sets))
+            groups = Similarity().suspect_groups(np.arange(2), sizes, sketches, parities)
+            assert [rows.tolist() for rows in groups] == [[0, 1]]
