@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from siteroll.plans.segments import plan_sites
 from siteroll.sources.registry import Registry
@@ -13,18 +12,18 @@ from siteroll.storage.lookup import KeyedCopy
 from siteroll.storage.scratch import scratch_tables
 from siteroll.streaming.job import StreamJob
 
-_LEADER = "source_pos bigint, qtd_vinculos_ativos bigint"
-
 
 class PlanHeadcounts(StreamJob):
     """Keeps each plan's employee total, counting only the first filed record of each site.
 
     That record may arrive after others and must then replace their contribution, even to the
-    maximum. So the state store holds each site's leading record, and passes on only the changes of
-    lead, which are logged (``leading_filings``). They adjust the number of sites per plan and
-    headcount (``site_sizes``), from which the totals follow.
+    maximum. So the state store holds each site's records with the time of their batch, which shows
+    the changes of lead. These are logged (``leading_filings``), and adjust the number of sites per
+    plan and headcount (``site_sizes``), from which the totals follow.
     """
 
+    output_mode = "update"
+
     def __init__(self, registry: Registry, output_dir: str):
         super().__init__(registry.spark, output_dir)
         self._members = KeyedCopy(plan_sites(registry).select("nome_plano", "cnpj"), "cnpj")
@@ -34,10 +33,23 @@ class PlanHeadcounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         filings = stream.select("cnpj", "source_pos", "qtd_vinculos_ativos").dropna()
-        by_site = filings.mapInPandas(_first_per_site, filings.schema).groupBy("cnpj")
-        changes = f"cnpj string, {_LEADER}, replaced bigint"
-        return by_site.applyInPandasWithState(
-            _change_of_lead, changes, _LEADER, self.output_mode, GroupStateTimeout.NoTimeout
+        filings = filings.mapInPandas(_first_per_site, filings.schema)
+        # In a stream this is the time at which the batch was first planned, even in a replay.
+        this_batch = F.unix_micros(F.current_timestamp())
+        record = F.struct("source_pos", "batch", "qtd_vinculos_ativos")
+        first = F.array_min("records")
+        known = F.array_min(F.filter("records", lambda each: each.batch != this_batch))
+        return (
+            filings.withColumn("batch", this_batch)
+            .groupBy("cnpj")
+            .agg(F.collect_list(record).alias("records"))
+            .where(~first.eqNullSafe(known))
+            .select(
+                "cnpj",
+                first.source_pos.alias("source_pos"),
+                first.qtd_vinculos_ativos.alias("qtd_vinculos_ativos"),
+                known.qtd_vinculos_ativos.alias("replaced"),
+            )
         )
 
     def store(self, batch: DataFrame, tag: str) -> None:
@@ -74,16 +86,3 @@ def _first_per_site(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin out the records before their shuffle, since a placeholder id may have very many."""
     for filings in batches:
         yield filings.sort_values("source_pos").drop_duplicates("cnpj")
-
-
-def _change_of_lead(
-    key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """A site's new first record, if one has arrived, with the count that it replaces."""
-    columns = ((b["source_pos"].tolist(), b["qtd_vinculos_ativos"].tolist()) for b in batches)
-    first = min(record for pair in columns for record in zip(*pair, strict=True))
-    known_pos, replaced = state.getOption or (None, None)
-    if known_pos is None or first[0] < known_pos:
-        state.update(first)
-        names = ["cnpj", "source_pos", "qtd_vinculos_ativos", "replaced"]
-        yield pd.DataFrame([(*key, *first, replaced)], columns=names, dtype=object)

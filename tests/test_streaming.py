@@ -184,6 +184,21 @@ def test_an_earlier_filing_replaces_a_later_one(registry, deliver, crash_after):
     assert rows_of(job.result()) == [("007", 1, -2, -2), ("008", 2, 5, 7)]
 
 
+def test_leads_change_without_a_python_call_for_each_site(spark, registry, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, (position, count) in enumerate([(50, 900), (60, 1), (20, 8), (20, 3), (10, 4)]):
+        filing = {"cnpj": cnpj(1), "source_pos": position, "qtd_vinculos_ativos": count}
+        pq.write_table(arrow_table("rais", [filing]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    job = PlanHeadcounts(registry, str(tmp_path / "output"))
+    query = job.start(arrivals(spark, "rais", inbox, files_per_batch=1), availableNow=True)
+    query.awaitTermination()
+    assert [each.operatorName for each in query.lastProgress.stateOperators] == ["stateStoreSave"]
+    leaders = rows_of(job.table("leading_filings").read(), "source_pos", "qtd_vinculos_ativos")
+    assert leaders == [(10, 4), (20, 8), (50, 900)]
+    assert rows_of(job.result()) == [("007", 1, 4, 4), ("008", 1, 4, 4)]
+
+
 @pytest.mark.parametrize("crash_after", [1, 3])
 def test_each_workbook_is_loaded_once(spark, deliver, crash_after):
     def file(path, content):
