@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from siteroll.operators.joins import is_small, task_count
 from siteroll.storage.scratch import Save, materialize, scratch_tables
 
+# The size of an Arrow batch within ``small_batches``, give or take one row.
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
@@ -61,3 +64,18 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
     """For an operator that saves many small tables: only a few waves of tasks write each."""
     with scratch_tables(spark, purpose) as save:
         yield lambda rows: save(rows.coalesce(task_count(spark)))
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Until the block ends, the session hands rows to Python in batches of ``BATCH_BYTES``.
+
+    Wide rows fill Spark's usual 64 MB, of which a task holds several copies outside the JVM's heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

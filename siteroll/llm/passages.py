@@ -15,11 +15,11 @@ of its ends, a stretch is aligned only with those that are within a passage's ed
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -35,15 +35,17 @@ from siteroll.llm.chaining import (
     collinear_chains,
     spaced_out,
 )
-from siteroll.llm.corpus import read_table, texts_of, working_tables
+from siteroll.llm.corpus import read_table, small_batches, texts_of, working_tables
 from siteroll.llm.seeds import shared_runs
-from siteroll.llm.skew import join_groups, shuffle_partitions
-from siteroll.llm.words import Words, gram_hashes, mix, offsets_of, text_slices
-from siteroll.operators.joins import key_filter, salted_join, task_count
+from siteroll.llm.skew import shuffle_partitions
+from siteroll.llm.words import SLICE_BYTES, Words, mix, offsets_of, text_slices
+from siteroll.operators.joins import broadcast_if_small, key_filter, salted_join, task_count
 from siteroll.storage.scratch import Save, materialize
 
 # An alignment may reach this many words of the source beyond the ends of its chain.
 MARGIN_WORDS = 96
+# The pairs of a source are chained in bundles of about so many anchors, which share its text.
+BUNDLE_ANCHORS = 1_000
 
 _PASSAGE_COLUMNS = (
     *("doc_id", "start_word", "end_word"),
@@ -52,6 +54,7 @@ _PASSAGE_COLUMNS = (
 _PASSAGES = ", ".join(f"{name} long" for name in _PASSAGE_COLUMNS)
 _OPEN_ENDS = "first_seed long, ends long, doc_id long, at long, words long"
 _HELD_ENDS = "first_seed long, ends long, source_id long, source_at long, wording long"
+_EXCERPTS = "doc_id long, source_id long, start long, anchors binary, source binary"
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     their names, and no rows give no rows.
     """
     texts = texts_of(docs).dropna()
-    with working_tables(docs.sparkSession, "passages") as save:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession, "passages") as save:
         runs = save(shared_runs(texts, matching.seed_words, matching.min_words))
         repeats = runs.where("doc_id != source_id")
         found = save(_aligned(_pairs(repeats, matching), texts, matching, save))
@@ -146,7 +149,8 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
         matches = save(_end_matches(wanted, save(_first_holders(held)), matching))
         found = align_too(_pairs(_other_holders(runs, found).unionByName(matches), matching))
 
-        wanted = open_ends(_per_doc(runs.join(matches, "doc_id", "left_semi")))
+        matched = broadcast_if_small(matches.select("doc_id").distinct())
+        wanted = open_ends(per_doc.join(matched, "doc_id", "left_semi"))
         if not wanted.isEmpty():
             wanted, held = _with_letters(wanted, held, texts, matching, save)
             matches = _end_matches(wanted, held, matching, _alike(matching))
@@ -247,10 +251,10 @@ def _alike(matching: Matching) -> Column:
 
     Equal words have equal letters, so the letters never have more edits than the words.
     """
-    edits = F.levenshtein("letters", "source_letters", 2 * matching.max_edits)
     surplus = F.greatest(F.col("words") - matching.min_words, F.lit(0))
+    limit = (matching.max_edits + surplus).cast("int")
     # Beyond its limit, the distance is given as -1.
-    return F.pmod(edits, F.lit(2**30)) <= matching.max_edits + surplus
+    return F.call_function("levenshtein", "letters", "source_letters", limit) >= 0
 
 
 def _end_matches(
@@ -274,20 +278,34 @@ def _end_matches(
 def _aligned(pairs: DataFrame, texts: DataFrame, matching: Matching, save: Save) -> DataFrame:
     """Chain the anchors of each pair where its source is, and align them where its copy is."""
     spark, pairs = texts.sparkSession, save(pairs)
-    demand = pairs.groupBy(F.col("source_id").alias("doc_id")).agg(F.count("*").alias("group_size"))
-    sources = save(_with_texts(save(demand), texts).withColumnRenamed("doc_id", "source_id"))
-    chains = join_groups(pairs, sources, ["source_id"]).mapInArrow(
-        partial(_chains, matching=matching),
-        "doc_id long, source_id long, origin long, anchors binary, source binary",
-    )
-    chain = F.struct("source_id", "origin", "anchors", "source")
-    # Chains are small for the work that they make, so adaptive execution would use too few tasks.
-    chains = chains.repartition(max(task_count(spark), shuffle_partitions(spark)), "doc_id")
-    per_doc = chains.groupBy("doc_id").agg(F.collect_list(chain).alias("chains"))
+    chain = partial(_excerpts, matching=matching)
+    excerpts = _bundles(pairs, texts, save).mapInArrow(chain, _EXCERPTS)
+    # Excerpts are small for the work that they make, so adaptive execution would use too few tasks.
+    excerpts = excerpts.repartition(max(task_count(spark), shuffle_partitions(spark)), "doc_id")
+    excerpt = F.struct("source_id", "start", "anchors", "source")
+    per_doc = excerpts.groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
     targets = key_filter(pairs.select("doc_id").distinct())(texts)
     return per_doc.join(targets, "doc_id").mapInArrow(partial(_align, matching=matching), _PASSAGES)
 
 
+def _bundles(pairs: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """Each source's ``text`` with its ``pairs``: in one row, or in several if it is much copied."""
+    count = F.ceil(F.sum(F.size("anchors")) / BUNDLE_ANCHORS).alias("bundles")
+    demand = save(pairs.groupBy("source_id").agg(count))
+    sources = (
+        texts.withColumnRenamed("doc_id", "source_id")
+        .join(broadcast_if_small(demand), "source_id")
+        .selectExpr("source_id", "text", "explode(sequence(0, bundles - 1)) AS bundle")
+    )
+    bundle = F.pmod(F.xxhash64("doc_id"), F.coalesce("bundles", F.lit(1))).alias("bundle")
+    return (
+        pairs.join(broadcast_if_small(demand.where("bundles > 1")), "source_id", "left")
+        .groupBy("source_id", bundle)
+        .agg(F.collect_list(F.struct("doc_id", "anchors")).alias("pairs"))
+        .join(sources.hint("merge"), ["source_id", "bundle"])
+    )
+
+
 def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.join(key_filter(rows.select("doc_id"))(texts), "doc_id")
 
@@ -307,6 +325,15 @@ def _covered(words: int | Column, at: Column | None = None) -> Column:
 def _ends(
     batches: Iterator[pa.RecordBatch], matching: Matching, only_open: bool
 ) -> Iterator[pa.RecordBatch]:
+    names = _names(_OPEN_ENDS if only_open else _HELD_ENDS)
+    documents = _ends_per_doc(batches, matching, only_open)
+    for part in _portions(documents, lambda columns: sum(column.nbytes for column in columns)):
+        yield pa.record_batch(list(map(np.concatenate, zip(*part, strict=True))), names)
+
+
+def _ends_per_doc(
+    batches: Iterator[pa.RecordBatch], matching: Matching, only_open: bool
+) -> Iterator[list[np.ndarray]]:
     """A hash of the first and last seed of each stretch that consists mostly of shared seeds.
 
     Open stretches have a seed's worth of words outside all passages, and come in every length that
@@ -315,9 +342,10 @@ def _ends(
     seed_words, min_words = matching.seed_words, matching.min_words
     slack = matching.max_edits if only_open else 0
     lengths = np.arange(max(min_words - slack, seed_words), min_words + slack + 1)
+    weights = mix(np.arange(min_words - seed_words + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         runs = np.stack([part.to_numpy() for part in batch["runs"].flatten().flatten()])
-        bounds, rows = offsets_of(batch["runs"].value_lengths()), []
+        bounds = offsets_of(batch["runs"].value_lengths())
         for number, doc_id in enumerate(batch["doc_id"].to_pylist()):
             own = runs[:, bounds[number] : bounds[number + 1]]
             at, words, source_id, source_at = own[:, own[2] != doc_id] if only_open else own
@@ -345,15 +373,12 @@ def _ends(
             else:
                 # Seeds say nothing of the words outside them, which no other document may share.
                 owner = np.where(shared[starts] < min_words, mix(np.int64([doc_id]).view("u8")), 0)
-                wording = gram_hashes(seeds, min_words - seed_words + 1, starts) + owner
+                wording = np.correlate(seeds, weights)[starts] + owner
                 kept = np.unique(wording, return_index=True)[1]
             detail = words if only_open else wording.view(np.int64)
             columns = seeds[starts].view(np.int64), ends, np.full(len(ends), doc_id), starts, detail
-            rows.append([column[kept] for column in columns])
-        names = [field.split()[0] for field in (_OPEN_ENDS if only_open else _HELD_ENDS).split(",")]
-        for first in range(0, len(rows), 256):
-            columns = map(np.concatenate, zip(*rows[first : first + 256], strict=True))
-            yield pa.record_batch(list(columns), names)
+            if len(kept):
+                yield [column[kept] for column in columns]
 
 
 def _spaced_stretches(
@@ -398,40 +423,90 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.append_column("letters", letters)
 
 
-def _chains(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
-    """Each chain with the source's words from ``origin`` on, which its anchors refer to."""
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
+
+
+def _portions(rows: Iterable, size: Callable[..., int]) -> Iterator[list]:
+    """The same rows in lists of about ``SLICE_BYTES``, however many one batch of input makes."""
+    portion, total = [], 0
+    for row in rows:
+        portion.append(row)
+        if (total := total + size(row)) >= SLICE_BYTES:
+            yield portion
+            portion, total = [], 0
+    if portion:
+        yield portion
+
+
+def _reach(chain: list[Anchor], matching: Matching) -> tuple[int, int]:
+    """The range of the source's words that a chain's alignments may use."""
     margin = max(MARGIN_WORDS, matching.min_words)
+    return max(chain[0].source_at - margin, 0), chain[-1].source_at + chain[-1].words + margin
+
+
+def _excerpts(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    rows = (
+        (doc_id, source_id, *excerpt)
+        for doc_id, source_id, anchors, source in _unbundled(batches)
+        for excerpt in _excerpts_of(anchors, source, matching)
+    )
+    for part in _portions(rows, lambda row: len(row[3]) + len(row[4])):
+        yield pa.record_batch(list(map(pa.array, zip(*part, strict=True))), _names(_EXCERPTS))
+
+
+def _unbundled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """One pair at a time: its two ids, its anchors, and all the words of its source."""
     for batch in text_slices(batches):
-        distinct = batch["text"].dictionary_encode()
-        codes, rows = _word_codes(distinct.dictionary), []
-        fields = (part.to_numpy().tolist() for part in batch["anchors"].flatten().flatten())
-        anchors = list(map(Anchor, *fields))
-        bounds = pairwise(offsets_of(batch["anchors"].value_lengths()).tolist())
-        pairs = (each.to_numpy().tolist() for each in (batch["doc_id"], batch["source_id"]))
-        for doc_id, source_id, text, (first, end) in zip(
-            *pairs, distinct.indices.to_numpy(), bounds, strict=True
-        ):
-            own = spaced_out(anchors[first:end], matching.spacing)
-            for chain in collinear_chains(own, matching.seed_words):
-                head, tail = chain[0], chain[-1]
-                source_end = tail.source_at + tail.words
-                if source_end <= len(codes[text]):
-                    origin = max(head.source_at - margin, 0)
-                    moved = np.int64(chain) - (0, origin, 0)
-                    source = codes[text][origin : source_end + margin]
-                    rows.append((doc_id, source_id, origin, moved.tobytes(), source.tobytes()))
-        if rows:
-            names = ["doc_id", "source_id", "origin", "anchors", "source"]
-            yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
+        doc_ids, anchors = batch["pairs"].flatten().flatten()
+        places = np.stack([part.to_numpy() for part in anchors.flatten().flatten()])
+        bounds = pairwise(offsets_of(anchors.value_lengths()).tolist())
+        owners = np.repeat(np.arange(len(batch)), batch["pairs"].value_lengths())
+        source_ids, codes = batch["source_id"].to_pylist(), _word_codes(batch["text"])
+        for doc_id, owner, (first, end) in zip(doc_ids.to_pylist(), owners, bounds, strict=True):
+            own = list(map(Anchor, *places[:, first:end].tolist()))
+            yield doc_id, source_ids[owner], own, codes[owner]
+
+
+def _excerpts_of(anchors: list[Anchor], source: np.ndarray, matching: Matching) -> Iterator[tuple]:
+    """The source's words within reach of a pair's chains, each word once.
+
+    An excerpt has its first position, its anchors with the numbers of their chains, and its words.
+    """
+    chains = collinear_chains(spaced_out(anchors, matching.spacing), matching.seed_words)
+    inside = (chain for chain in chains if chain[-1].source_at + chain[-1].words <= len(source))
+    excerpts = []
+    for number, chain in enumerate(sorted(inside, key=lambda chain: chain[0].source_at)):
+        start, end = _reach(chain, matching)
+        if not excerpts or start > excerpts[-1][1]:
+            excerpts.append([start, end, []])
+        excerpts[-1][1] = max(excerpts[-1][1], end)
+        excerpts[-1][2] += [(number, *anchor) for anchor in chain]
+    for start, end, numbered in excerpts:
+        yield start, np.int32(numbered).tobytes(), source[start:end].tobytes()
+
+
+def _chains_of(excerpts: pa.StructArray, matching: Matching) -> Iterator[dict]:
+    """Each chain with the source's words from ``origin`` on, which its anchors refer to."""
+    columns = (column.to_pylist() for column in excerpts.flatten())
+    for source_id, start, anchors, words in zip(*columns, strict=True):
+        numbered = np.frombuffer(anchors, np.int32).reshape(-1, 4).tolist()
+        for _, rows in groupby(numbered, itemgetter(0)):
+            chain = [Anchor(*row[1:]) for row in rows]
+            origin, end = _reach(chain, matching)
+            moved = np.int64([(at, source_at - origin, n) for at, source_at, n in chain]).tobytes()
+            source = memoryview(words).cast("I")[origin - start : end - start]
+            yield {"source_id": source_id, "origin": origin, "anchors": moved, "source": source}
 
 
 def _align(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        documents = batch["doc_id"].to_pylist(), batch["chains"].to_pylist()
+        chains = (_chains_of(excerpts.values, matching) for excerpts in batch["excerpts"])
+        documents = batch["doc_id"].to_pylist(), chains, _word_codes(batch["text"])
         rows = [
             (doc_id, *passage)
-            for doc_id, chains, words in zip(*documents, _word_codes(batch["text"]), strict=True)
-            for passage in _passages_of(memoryview(words), chains, matching)
+            for doc_id, own, words in zip(*documents, strict=True)
+            for passage in _passages_of(memoryview(words), own, matching)
         ]
         yield _passage_batch(rows)
 
@@ -447,7 +522,7 @@ def _passage_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(_PASSAGE_COLUMNS, columns, strict=True)))
 
 
-def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> list[tuple]:
+def _passages_of(words: memoryview, chains: Iterable[dict], matching: Matching) -> list[tuple]:
     """One document's passages, without those whose words the others cover."""
     seed_words, min_words, penalty = matching.seed_words, matching.min_words, matching.penalty
     passages, covered, left_over = [], bytearray(len(words)), []
@@ -460,7 +535,7 @@ def _passages_of(words: memoryview, chains: list[dict], matching: Matching) -> l
     for chain in sorted(chains, key=itemgetter("source_id", "origin", "anchors")):
         anchors = np.frombuffer(chain["anchors"], np.int64).reshape(-1, 3).tolist()
         anchors = [Anchor(*anchor) for anchor in anchors if anchor[0] + anchor[2] <= len(words)]
-        source = memoryview(chain["source"]).cast("I")
+        source = chain["source"]
         left_over += [(anchor, source, chain) for anchor in anchors]
         if anchors and anchors[-1].at + anchors[-1].words - anchors[0].at >= min_words:
             for part in align_chain(words, source, anchors, seed_words, penalty):

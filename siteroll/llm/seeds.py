@@ -58,8 +58,11 @@ def _seed_packs(
 
 def _first_places(packs: pa.Table, buckets: int) -> pa.Table:
     rows = _unpacked(packs, 3)
-    seed, doc_id, at = rows.take(np.argsort(rows[0]), 1)
-    is_new = np.append(True, seed[1:] != seed[:-1])
+    order = np.argsort(rows[0])
+    # Most seeds occur only once, and are dropped before anything else is copied.
+    same = np.diff(rows[0][order]) == 0
+    seed, doc_id, at = rows = rows.take(order[np.append(same, False) | np.append(False, same)], 1)
+    is_new = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
     starts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
     source_id = np.minimum.reduceat(doc_id, starts)[group]
     source_at = np.minimum.reduceat(np.where(doc_id == source_id, at, 2**31), starts)[group]
@@ -93,5 +96,9 @@ def _packed(columns: list[np.ndarray], buckets: int) -> pa.Table:
 
 
 def _unpacked(packs: pa.Table, columns: int) -> np.ndarray:
-    parts = [np.frombuffer(p, np.uint8).reshape(8 * columns, -1) for p in packs["pack"].to_pylist()]
-    return np.concatenate(parts, 1).T.copy().view(np.int64).T.copy()
+    parts = [np.frombuffer(p.as_buffer(), np.uint8).reshape(columns, 8, -1) for p in packs["pack"]]
+    rows = np.empty((columns, sum(part.shape[2] for part in parts)), np.int64)
+    for number, column in enumerate(rows):
+        for rank, plane in enumerate(np.concatenate([part[number] for part in parts], 1)):
+            column.view(np.uint8)[rank::8] = plane
+    return rows

@@ -1,5 +1,6 @@
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from siteroll.llm import passages as passage_search
@@ -184,5 +185,52 @@ def test_texts_with_only_the_same_ends_are_not_all_aligned(spark, monkeypatch):
     assert aligned[-1] < len(texts)
 
 
+def watch_batches(spark, monkeypatch, limit: int):
+    """Fail on any Arrow batch above ``limit`` bytes, and add up the bytes that reach Python."""
+    frame, received = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > limit:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            received.add(batch.nbytes)
+            yield batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(checked(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return received
+
+
+def test_a_much_quoted_text_is_not_copied_for_every_quote(spark, monkeypatch):
+    words = [f"w{at}" for at in range(20_000)]
+    starts = dict(enumerate(range(0, 18_000, 15), 1))
+    quotes = [(doc_id, " ".join(words[at : at + 60])) for doc_id, at in starts.items()]
+    rows = [(0, " ".join(words)), *quotes]
+    received = watch_batches(spark, monkeypatch, 8 << 20)
+    passages = rows_of(find_passages(documents(spark, rows)))
+    assert passages == [(doc_id, 0, 60, 0, at, at + 60, 0) for doc_id, at in starts.items()]
+    assert 0 < received.value < 10 * sum(len(text) for _, text in rows)
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure({setting: "48m"})
+    docs = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat('x', 100000) AS text")
+    received = watch_batches(spark, monkeypatch, 8 << 20)
+    assert find_passages(docs).isEmpty()
+    assert received.value >= 200 * 100_000 and spark.conf.get(setting) == "48m"
+
+
+def test_the_stretches_of_long_copies_leave_in_small_batches():
+    run = {"at": 0, "words": 5_000, "source_id": 0, "source_at": 0}
+    copies = pa.RecordBatch.from_pylist([{"doc_id": n, "runs": [run]} for n in range(200)])
+    batches = list(passage_search._ends(iter([copies]), Matching(), only_open=False))
+    assert sum(map(len, batches)) == 200 * (5_000 - 49)
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_passages(documents(spark, [])).isEmpty()
