@@ -33,8 +33,8 @@ def shared_runs(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     seeds = partial(_seed_packs, seed_words=seed_words, min_words=min_words, buckets=buckets)
     return (
         texts.mapInArrow(seeds, _PACKS)
-        .groupBy("bucket")
-        .applyInArrow(lambda packs: _first_places(packs, buckets), _PACKS)
+        .repartitionById(buckets, F.col("bucket").cast("int"))
+        .mapInArrow(partial(_first_places, buckets=buckets), _PACKS)
         .groupBy("bucket")
         .applyInArrow(
             lambda packs: _runs(packs, seed_words),
@@ -56,8 +56,11 @@ def _seed_packs(
         yield from _packed([seeds, doc_ids, at[fits]], buckets).to_batches()
 
 
-def _first_places(packs: pa.Table, buckets: int) -> pa.Table:
-    rows = _unpacked(packs, 3)
+def _first_places(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """A task has one bucket, so it never writes its large result while more input is arriving."""
+    if not (packs := list(batches)):
+        return
+    rows = _unpacked(pa.Table.from_batches(packs), 3)
     order = np.argsort(rows[0])
     # Most seeds occur only once, and are dropped before anything else is copied.
     same = np.diff(rows[0][order]) == 0
@@ -69,7 +72,8 @@ def _first_places(packs: pa.Table, buckets: int) -> pa.Table:
     shared = np.flatnonzero(source_id < np.maximum.reduceat(doc_id, starts)[group])
     shared = shared[np.argsort(doc_id[shared])]
     common = (np.bincount(group) > COMMON_SEED)[group]
-    return _packed([each[shared] for each in (doc_id, at, source_id, source_at, common)], buckets)
+    columns = [each[shared] for each in (doc_id, at, source_id, source_at, common)]
+    yield from _packed(columns, buckets).to_batches()
 
 
 def _runs(packs: pa.Table, seed_words: int) -> pa.Table:

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from siteroll.llm import passages as passage_search
+from siteroll.llm import seeds
 from siteroll.llm.chaining import GAP_COST, Anchor, collinear_chains
 from siteroll.llm.passages import Matching, cut_passages, find_passages, repeated_passages
 from tests.builders import rows_of
@@ -225,12 +226,30 @@ def test_long_texts_reach_python_in_small_batches(spark, monkeypatch, configure)
 
 
 def test_the_stretches_of_long_copies_leave_in_small_batches():
-    run = {"at": 0, "words": 5_000, "source_id": 0, "source_at": 0}
-    copies = pa.RecordBatch.from_pylist([{"doc_id": n, "runs": [run]} for n in range(200)])
+    run = pa.struct([(name, pa.int64()) for name in ("at", "words", "source_id", "source_at")])
+    runs = pa.array([[(0, 5_000, 0, 0)]] * 200, pa.list_(run))
+    copies = pa.record_batch({"doc_id": list(range(200)), "runs": runs})
     batches = list(passage_search._ends(iter([copies]), Matching(), only_open=False))
     assert sum(map(len, batches)) == 200 * (5_000 - 49)
     assert max(batch.nbytes for batch in batches) < 2 << 20
 
 
+def test_each_bucket_of_seeds_has_its_own_task(spark, monkeypatch):
+    text = " ".join(f"w{at:03}" for at in range(1_000))
+    first_places, tasks = seeds._first_places, spark.sparkContext.accumulator(0)
+
+    def counted(batches, buckets):
+        packs = list(batches)
+        tasks.add(int(len(pa.Table.from_batches(packs)["bucket"].unique()) == 1))
+        return first_places(iter(packs), buckets)
+
+    monkeypatch.setattr(seeds, "_first_places", counted)
+    monkeypatch.setattr(seeds, "BUCKET_BYTES", 1_000)
+    texts = documents(spark, [(1, text), (2, text)]).select("doc_id", "text")
+    runs = seeds.shared_runs(texts, 4, 50)
+    assert rows_of(runs) == [(doc_id, 0, 1, 0, 1_000, False) for doc_id in (1, 2)]
+    assert tasks.value == 9
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_passages(documents(spark, [])).isEmpty()
